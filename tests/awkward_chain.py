@@ -40,11 +40,12 @@ def plan(rng, store, day):
         or date(2015, 4, 6) <= day <= date(2015, 4, 8 + store % 5)
         or date(2015, 7, 28) <= day <= date(2015, 8, 4)
     )
+    spellings = ["0", "a", "c", "A", " a", "", "0.0"]
     row = {
         "day_of_week": day.isoweekday(),
         "is_open": int(store == NEVER_CLOSED or not closed),
         "promo": int(day.toordinal() % 15 < 5 + store % 3),
-        "state_holiday": rng.choices(["0", "a", "c", "A", " a", "", "0.0"], [60, 3, 2, 1, 1, 1, 1])[0],
+        "state_holiday": rng.choices(spellings, [60, 3, 2, 1, 1, 1, 1])[0],
         "school_holiday": rng.choices([0, 1, -3, 10, 2], [60, 20, 1, 1, 1])[0],
     }
     kept = {name: value for name, value in row.items() if rng.random() > 0.02}
@@ -111,12 +112,13 @@ SUITE_SIZES = {"big": 23, "Big": 3, "": 2, "a/b=c d%": 2, "007": 1, "idle": 2}
 
 
 def model_runs(rng):
+    odd_scores = [0.12, None, NAN, 1.0, -0.1]
     rows = [
         (
             suite,
             seed,
             datetime(2014, 6, 1, 2, 3, 4, rng.randrange(10**6)),
-            rng.choices([rng.uniform(0.1, 0.13), 0.12, None, NAN, 1.0, -0.1], [12, 3, 1, 1, 1, 1])[0],
+            rng.choices([rng.uniform(0.1, 0.13), *odd_scores], [12, 3, 1, 1, 1, 1])[0],
             rng.choices([rng.uniform(0.08, 0.14), None, INF], [12, 1, 1])[0],
             rng.choices(["boosted", None], [9, 1])[0],
             rng.choice(["{}", None, '{"note": "' + "x" * 5000 + '"}']),

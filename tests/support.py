@@ -101,3 +101,13 @@ def file_states(folder):
     """Size and modification time of every file under a folder."""
     files = [path for path in Path(folder).rglob("*") if path.is_file()]
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
+
+
+def exported_forecast(folder):
+    """The sales by id in the CSV files of a folder, each of which must have the header."""
+    sales = {}
+    for path in Path(folder).glob("*.csv"):
+        header, *lines = path.read_text().splitlines()
+        assert header == "Id,Sales"
+        sales.update(map(int, line.split(",")) for line in lines)
+    return sales

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from pkgutil import resolve_name
 
 from tillcast.functions.metrics import METRICS
 from tillcast.jobs import JOBS, Job
@@ -34,7 +35,9 @@ _OPTIONS = {
     "bins": {**_COUNT, "help": "the number of bins"},
     "size": {**_COUNT, "help": "the number of rows in the window"},
     "accuracy": {**_COUNT, "help": "the inverse of the greatest error in rank"},
-    "half_life_days": {**_COUNT, "help": "after how many days a day counts half"},
+    "columns": {"nargs": "+", "help": "the columns to look at"},
+    "function": {"type": resolve_name, "metavar": "MODULE:NAME", "help": "a pandas function"},
+    "schema": {"metavar": "DDL", "help": "the columns that the function returns"},
     "budget": {"choices": BUDGETS, "help": "how large the models are (default: quick)"},
     "suite": {"help": "the name of an ensemble"},
     "model_name": {"help": "the name of a saved model"},
@@ -43,7 +46,7 @@ _OPTIONS = {
     "save_below": {"type": float, "metavar": "ERROR", "help": "save only a model this good"},
     "grid": {"type": json.loads, "metavar": "JSON", "help": "the values to try for each setting"},
     "n_draws": {**_COUNT, "help": "how many points of the grid to try"},
-    "metric": {"choices": METRICS, "help": "the error by which candidates are judged"},
+    "metric": {"choices": METRICS, "help": "the error by which models are judged"},
     "files_per_batch": {**_COUNT, "help": "the most files in one batch"},
     "every": {"metavar": "INTERVAL", "help": "keep running, and look for files this often"},
     "cutoff": {**_DATE, "help": "the last training day"},
@@ -80,8 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Run a sales data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables, as a path or URI")
         command.add_argument("--local", **_COUNT, help="run on this many cores of this machine")
         command.add_argument("--save", metavar="URI", help="publish the result as a table")

@@ -25,3 +25,8 @@ def run_each[Item, Result](
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run different jobs side by side and return their results in order."""
+    return run_each(spark, lambda job: job(), jobs)

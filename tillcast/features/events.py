@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.features.panel import DAY_KEY
 from tillcast.functions.numbers import poisson_probability
-from tillcast.operators.reshape import to_long
-from tillcast.operators.runs import long_runs, merge_spans, single_day_spans
+from tillcast.operators.runs import run_length, runs_of_dates
 from tillcast.settings import FeatureSettings
 
 CLOSURE, PROMO = "closure", "promo"
@@ -28,17 +26,45 @@ PROXIMITY_INPUTS = {
 }
 
 
-def find_events(panel: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Each store's long runs of closed days and of promotion days, as date ranges."""
-    marks = {CLOSURE: F.when(F.col("is_open") == 0, 1), PROMO: F.when(F.col("promo") == 1, 1)}
-    keys = ["store", "kind"]
-    days = single_day_spans(to_long(panel, DAY_KEY, marks, "kind", "mark"), keys, "sale_date")
-    runs = long_runs(merge_spans(days, keys), keys, settings.min_event_days)
-    return (runs if settings.keep_last_run else runs.where(~F.col("is_last"))).drop("is_last")
+def events_by_store(panel: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """One row per store with its long runs of closed days and of promotion days, as two lists.
+
+    Only distinct dates are gathered, already before the shuffle, so the calendar bounds a store's
+    state however many rows it has.
+    """
+    marks = {CLOSURE: F.col("is_open") == 0, PROMO: F.col("promo") == 1}
+    day = F.col("sale_date")
+    dates = [F.collect_set(F.when(mark, day)).alias(kind) for kind, mark in marks.items()]
+
+    def events(runs: Column) -> Column:
+        n_ended = F.size(runs) - (0 if settings.keep_last_run else 1)
+
+        def is_event(run: Column, index: Column) -> Column:
+            long = run_length(run["start_date"], run["end_date"]) >= settings.min_event_days
+            return long & (index < n_ended)
+
+        return F.filter(runs, is_event)
+
+    return (
+        panel.where(marks[CLOSURE] | marks[PROMO])
+        .groupBy("store")
+        .agg(*dates)
+        .withColumns({kind: runs_of_dates(F.col(kind)) for kind in marks})
+        .withColumns({kind: events(F.col(kind)) for kind in marks})
+    )
+
+
+def list_events(by_store: DataFrame) -> DataFrame:
+    """One row per event, with its ``kind``, its first and last date and its length."""
+    return (
+        by_store.unpivot("store", [CLOSURE, PROMO], "kind", "events")
+        .select("store", "kind", F.inline("events"))
+        .withColumn("n_days", run_length(F.col("start_date"), F.col("end_date")))
+    )
 
 
 def days_around(events: DataFrame) -> DataFrame:
-    """The dates on both sides of every event, so that "near an event" is a join on equality."""
+    """The dates on both sides of every listed event, so that "near" is a join on equality."""
     offset = F.col("day_offset")
     edge = F.when(offset < 0, F.col("start_date")).otherwise(F.col("end_date"))
     return events.withColumn("day_offset", F.explode(F.lit(list(OFFSET_WEIGHTS)))).select(
@@ -46,23 +72,27 @@ def days_around(events: DataFrame) -> DataFrame:
     )
 
 
-def event_offsets(events: DataFrame) -> DataFrame:
-    """One row per store date near an event, with its distance in days for each proximity input."""
-    offset = F.col("day_offset")
-    distances = [
-        F.min(F.when((F.col("kind") == kind) & (offset * side > 0), offset * side)).alias(name)
+def event_edges(by_store: DataFrame) -> DataFrame:
+    """One row per store with, under each proximity input's name, the dates that it looks for."""
+    edges = [
+        F.col(kind)["start_date" if side < 0 else "end_date"].alias(name)
         for name, (kind, side) in PROXIMITY_INPUTS.items()
     ]
-    return days_around(events).groupBy(*DAY_KEY).agg(*distances)
+    return by_store.select("store", *edges)
+
 
+def weigh_proximity(rows: DataFrame) -> DataFrame:
+    """Replace the edges that panel rows carry with the weight of the nearest one within reach.
 
-def weigh_offsets(rows: DataFrame) -> DataFrame:
-    """Turn the distances on panel rows into weights. Only open days have any."""
+    Only days that are known to be open get a weight.
+    """
 
     def weight(name: str) -> Column:
         _, side = PROXIMITY_INPUTS[name]
-        by_distance = F.lit([OFFSET_WEIGHTS[side * days] for days in range(1, REACH_DAYS + 1)])
-        near = F.when(F.col("is_open") == 1, F.get(by_distance, F.col(name) - 1))
-        return F.coalesce(near, F.lit(0.0))
+        matches = [
+            F.when(F.array_contains(name, F.date_sub("sale_date", offset)), OFFSET_WEIGHTS[offset])
+            for offset in (side * days for days in range(1, REACH_DAYS + 1))
+        ]
+        return F.when(F.col("is_open") == 1, F.coalesce(*matches, F.lit(0.0))).otherwise(0.0)
 
     return rows.withColumns({name: weight(name) for name in PROXIMITY_INPUTS})

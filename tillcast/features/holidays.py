@@ -1,25 +1,62 @@
-"""Holidays in the week behind and the week ahead of each store day."""
+"""Holidays in the week behind and the week ahead of each store day.
 
-from pyspark.sql import DataFrame, Window
+The windows count a store's listed dates, so they reach over gaps, and a date counts once however
+many reports it has.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.features.panel import DAY_KEY
 from tillcast.functions.calendar import is_holiday
+from tillcast.operators.skew import HotKeys, salted_join
 from tillcast.settings import FeatureSettings
 
 
-def count_holidays(panel: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """One row per store and date, with the holidays among the listed dates around it.
+def with_holiday_flag(panel: DataFrame) -> DataFrame:
+    """Add ``holiday``, which the functions below count."""
+    return panel.withColumn("holiday", is_holiday(F.col("state_holiday"), F.col("school_holiday")))
+
+
+def holidays_by_date(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """One row per store and date with its holiday counts.
 
     Repeated reports are merged first, so a store's window is no longer than the calendar.
     """
-    flag = is_holiday(F.col("state_holiday"), F.col("school_holiday"))
+    dates, reach = _dates_of_store(settings), settings.holiday_window - 1
+    counts = _counts("holiday", dates.rowsBetween(-reach, 0), dates.rowsBetween(0, reach))
+    return rows.groupBy(*DAY_KEY).agg(F.max("holiday").alias("holiday")).withColumns(counts)
+
+
+def with_holiday_counts(rows: DataFrame, settings: FeatureSettings, hot: HotKeys) -> DataFrame:
+    """Add the holiday counts of its store and date to every row.
+
+    Ordinary stores are counted on their own rows, which takes one shuffle and leaves them
+    partitioned by store. Hot stores are counted by date and joined back.
+    """
+    dates, reach = _dates_of_store(settings), settings.holiday_window - 1
+
+    def in_place(part: DataFrame) -> DataFrame:
+        holiday_date = F.when(F.col("holiday"), F.col("sale_date"))
+        earlier = dates.rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.last(holiday_date, ignorenulls=True).over(earlier).eqNullSafe(F.col("sale_date"))
+        numbers = Window.partitionBy("store").orderBy("_date_number")
+        counts = _counts("_counts", numbers.rangeBetween(-reach, 0), numbers.rangeBetween(0, reach))
+        marks = {"_date_number": F.dense_rank().over(dates), "_counts": F.col("holiday") & ~seen}
+        return part.withColumns(marks).withColumns(counts).drop(*marks)
+
+    def joined_back(part: DataFrame) -> DataFrame:
+        by_date = holidays_by_date(part, settings).drop("holiday")
+        return salted_join(part, by_date, DAY_KEY, hot, ["id"])
+
+    return hot.route(rows, in_place, joined_back)
+
+
+def _dates_of_store(settings: FeatureSettings) -> WindowSpec:
     order = F.desc("sale_date") if settings.newest_first else F.asc("sale_date")
-    dates = Window.partitionBy("store").orderBy(order)
-    reach = settings.holiday_window - 1
-    windows = {
-        "holiday_last_week": dates.rowsBetween(-reach, 0),
-        "holiday_next_week": dates.rowsBetween(0, reach),
-    }
-    counts = {name: F.count_if("holiday").over(rows).cast("int") for name, rows in windows.items()}
-    return panel.groupBy(*DAY_KEY).agg(F.max(flag).alias("holiday")).withColumns(counts)
+    return Window.partitionBy("store").orderBy(order)
+
+
+def _counts(flag: str, behind: WindowSpec, ahead: WindowSpec) -> dict[str, Column]:
+    windows = {"holiday_last_week": behind, "holiday_next_week": ahead}
+    return {name: F.count_if(flag).over(window).cast("int") for name, window in windows.items()}

@@ -1,23 +1,22 @@
 """Assembly of the feature matrix.
 
-Everything that describes a store, or a store's date, is worked out at that grain. The rows
-themselves stay narrow until the last joins, which are the only ones that widen them.
+Everything that describes a store is first worked out as one row per store, its *profile*. The
+panel is then shuffled once, while its rows are still narrow, and widened only by the last joins.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from tillcast.features.columns import ROLES
-from tillcast.features.events import event_offsets, find_events, weigh_offsets
+from tillcast.features.events import event_edges, events_by_store, weigh_proximity
 from tillcast.features.history import store_statistics
-from tillcast.features.holidays import count_holidays
+from tillcast.features.holidays import with_holiday_counts, with_holiday_flag
 from tillcast.features.panel import DAY_KEY, ChainTables, build_panel, split_history, with_calendar
 from tillcast.features.repair import apply_rules, repair_rules
 from tillcast.features.stores import CODED_DAY_COLUMNS, store_inputs, with_campaign_weight
 from tillcast.features.weather import with_weather
 from tillcast.operators.categories import encode
-from tillcast.operators.skew import HotKeys, lookup, salted_join
+from tillcast.operators.reshape import merge_columns
+from tillcast.operators.skew import HotKeys, lookup
 from tillcast.settings import FeatureSettings
 from tillcast.sources.folders import materialize
 
@@ -32,15 +31,21 @@ def assemble_matrix(
         hot: The hot stores of history and future together.
     """
     panel = build_panel(tables.store_days, tables.future_days, settings.cutoff)
-    profiles = materialize(_store_profiles(tables, dictionary, settings, hot))
+    profiles = materialize(_store_profiles(tables, panel, dictionary, settings, hot))
+
+    def describe_rows(part: DataFrame, hot: HotKeys) -> DataFrame:
+        # In this order the many per-store columns compress to almost nothing, and the rows need
+        # no sorting for the write once they are wide.
+        counted = with_holiday_counts(part, settings, hot)
+        ordered = counted.sortWithinPartitions("split", *DAY_KEY, "id")
+        return lookup(ordered, profiles, ["store"], ["id"], hot)
 
-    rows = encode(panel, dictionary, CODED_DAY_COLUMNS, ["id"])
-    rows = salted_join(rows, _date_profiles(panel, settings), DAY_KEY, hot, ["id"])
-    rows = lookup(rows, profiles, ["store"], ["id"], hot)
-    rows = with_weather(rows, tables.weather_days, ["id"])
+    coded = encode(with_holiday_flag(panel), dictionary, CODED_DAY_COLUMNS, ["id"])
     return (
-        rows.transform(apply_rules)
-        .transform(weigh_offsets)
+        hot.apart(coded, describe_rows)
+        .transform(with_weather, tables.weather_days, ["id"])
+        .transform(apply_rules)
+        .transform(weigh_proximity)
         .transform(with_campaign_weight, settings)
         .transform(with_calendar)
         .select(*ROLES)
@@ -48,22 +53,25 @@ def assemble_matrix(
 
 
 def _store_profiles(
-    tables: ChainTables, dictionary: DataFrame, settings: FeatureSettings, hot: HotKeys
+    tables: ChainTables,
+    panel: DataFrame,
+    dictionary: DataFrame,
+    settings: FeatureSettings,
+    hot: HotKeys,
 ) -> DataFrame:
     """One row per store. The repair comes first: medians and ratios use the repaired sales."""
     history = split_history(tables.store_days, settings.cutoff)
     rules = repair_rules(history, settings, hot)
-    repaired = apply_rules(lookup(history, rules, ["store"], ["id"], hot))
+
+    def repaired_statistics(part: DataFrame, hot: HotKeys) -> DataFrame:
+        repaired = apply_rules(lookup(part, rules, ["store"], ["id"], hot))
+        return store_statistics(repaired, settings, hot)
+
     parts = [
-        store_statistics(repaired, settings, hot),
+        hot.apart(history, repaired_statistics),
         rules,
+        event_edges(events_by_store(panel, settings)),
         store_inputs(tables.stores, dictionary, settings),
         tables.store_states,
     ]
-    return reduce(lambda left, right: left.join(right, "store", "full"), parts)
-
-
-def _date_profiles(panel: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """One row per store and date, with its holiday counts and its distances to events."""
-    offsets = event_offsets(find_events(panel, settings))
-    return count_holidays(panel, settings).drop("holiday").join(offsets, list(DAY_KEY), "left")
+    return merge_columns(parts, ["store"])

@@ -8,18 +8,20 @@ was made from the same things.
 
 import json
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillcast
+from tillcast.concurrency import run_together
 from tillcast.features.checks import CENSUS_SCHEMA, check_values, count_outliers, require_passed
 from tillcast.features.columns import INPUTS, ROLES
 from tillcast.features.matrix import assemble_matrix
 from tillcast.features.panel import ChainTables, build_panel
 from tillcast.features.stores import input_dictionary
 from tillcast.operators.skew import HotKeys
+from tillcast.session import wide_rows
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources import folders
 from tillcast.sources.exports import read_csv_fields
@@ -114,7 +116,7 @@ def open_matrix(
     matrices = VersionedFolder(spark, workspace_path(spark, data_dir, workspace, "matrices"))
     reused = matrices.find(fingerprint) is not None
     if not reused:
-        with matrices.publish(fingerprint) as folder:
+        with matrices.publish(fingerprint) as folder, wide_rows(spark):
             write_matrix(ChainTables.read(spark, data_dir), folder, settings, strict)
     matrix = StoredMatrix(spark, matrices.latest(fingerprint), fingerprint, reused)
     if strict and reused:
@@ -126,24 +128,25 @@ def write_matrix(tables: ChainTables, folder: str, settings: FeatureSettings, st
     """Build a matrix into a new folder. The checks read the written rows, not the plan again."""
     panel = build_panel(tables.store_days, tables.future_days, settings.cutoff)
     spark = panel.sparkSession
-    hot = HotKeys.find(panel, ["store"])
-    codes = input_dictionary(tables.stores, panel)
-    dictionary = folders.materialize(codes, folders.join(folder, _DICTIONARY))
-
-    # In store order the many per-store columns compress to almost nothing, and the order in
-    # which models see the rows does not depend on the order in which reports arrived.
+    path = partial(folders.join, folder)
+    hot, dictionary = run_together(
+        spark,
+        lambda: HotKeys.find(panel, ["store"]),
+        lambda: folders.materialize(input_dictionary(tables.stores, panel), path(_DICTIONARY)),
+    )
     matrix = assemble_matrix(tables, dictionary, settings, hot)
-    ordered = matrix.sortWithinPartitions("split", "store", "sale_date", "id")
-    ordered.write.partitionBy("split").parquet(folders.join(folder, _ROWS))
-    stored = spark.read.schema(matrix.schema).parquet(folders.join(folder, _ROWS))
-
-    report = folders.materialize(check_values(stored), folders.join(folder, _VALUE_CHECK))
+    matrix.write.partitionBy("split").parquet(path(_ROWS))
+
+    stored = spark.read.schema(matrix.schema).parquet(path(_ROWS))
+    alpha = settings.outlier_alpha
+    report, _ = run_together(
+        spark,
+        lambda: folders.materialize(check_values(stored), path(_VALUE_CHECK)),
+        lambda: count_outliers(stored, alpha, hot).write.csv(path(_CENSUS), header=True),
+    )
     if strict:
         require_passed(report)
-    census = count_outliers(stored, settings.outlier_alpha, hot)
-    census.write.csv(folders.join(folder, _CENSUS), header=True)
-    manifest = _manifest_text(matrix, report.first().n_rows)
-    folders.write_text(spark, folders.join(folder, _MANIFEST), manifest)
+    folders.write_text(spark, path(_MANIFEST), _manifest_text(matrix, report.first().n_rows))
 
 
 def _manifest_text(matrix: DataFrame, n_rows: int) -> str:

@@ -9,6 +9,7 @@ from tillcast.plans import (
     features,
     forecasting,
     incremental,
+    inspection,
     loading,
     outliers,
     quality,
@@ -32,6 +33,7 @@ _MODULES = (
     outliers,
     series,
     incremental,
+    inspection,
     reports,
     scoring,
     training,

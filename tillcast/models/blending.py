@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.metrics import comparable, rmspe, whole_sales
@@ -40,7 +40,7 @@ def held_out_sales(store_days: DataFrame, holdout_rows: DataFrame) -> DataFrame:
 
 
 def board_scores(predictions: DataFrame, held_out: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of predictions and board, the number of judged rows and the error in whole sales."""
+    """Per group of predictions and board, the judged rows and their error in whole sales."""
     forecast = whole_sales(F.col("prediction"))
     on_board = {board: F.col("board") == board for board in BOARDS}
     counts = [F.count_if(rows).alias(f"n_{board}") for board, rows in on_board.items()]
@@ -65,28 +65,27 @@ def best_runs(runs: DataFrame, rank_by: str, top: int) -> DataFrame:
 
 
 def member_predictions(predictions: DataFrame, ranked: DataFrame) -> DataFrame:
-    """The usable predictions of the stored ``ranked`` runs that have a weight."""
-    weights = ranked.select(*RUN_KEY, "place", "weight")
-    rows = lookup(usable_predictions(predictions), weights, RUN_KEY, ["row_id"])
+    """The usable predictions of the stored ``ranked`` runs with a weight, beside their columns."""
+    rows = lookup(usable_predictions(predictions), ranked, RUN_KEY, ["row_id"])
     return rows.where(F.col("weight").isNotNull())
 
 
-def weighted_mean(where: Column | None = None) -> Column:
+def weighted_mean() -> Column:
     """Aggregate: the blend of the members' predictions, by the weights that are present."""
-    weight = F.col("weight") if where is None else F.when(where, F.col("weight"))
-    return F.try_divide(F.sum(weight * F.col("prediction")), F.sum(weight))
+    return F.sum(F.col("weight") * F.col("prediction")) / F.sum("weight")
 
 
-def blends_of_every_size(members: DataFrame, most: int) -> DataFrame:
-    """Per suite and row, the ``prediction`` of the best ``n_top`` runs, for 1 to ``most``.
+def blends_of_every_size(members: DataFrame) -> DataFrame:
+    """Per suite and row, the ``prediction`` of the best ``n_top`` runs, for 1 to ``n_ranked``.
 
-    All sizes are columns of one aggregate, so the predictions are shuffled once, not per size.
+    The blends are running sums down the ranking, so predictions are shuffled once, not per size.
+    A blend stays as it is until the next member that has a prediction for the row.
     """
-    blends = [weighted_mean(F.col("place") <= n_top) for n_top in range(1, most + 1)]
-    return (
-        members.groupBy("suite", "row_id")
-        .agg(F.array(*blends).alias("blends"))
-        .select("suite", "row_id", F.posexplode("blends").alias("index", "prediction"))
-        .where(F.col("prediction").isNotNull())
-        .select("suite", "row_id", (F.col("index") + 1).alias("n_top"), "prediction")
+    ranking = Window.partitionBy("suite", "row_id").orderBy("place")
+    weighted = F.sum(F.col("weight") * F.col("prediction")).over(ranking)
+    holds_until = F.coalesce(F.lead("place").over(ranking) - 1, "n_ranked")
+    blends = members.withColumns(
+        {"prediction": weighted / F.sum("weight").over(ranking), "last_size": holds_until}
     )
+    sizes = F.explode(F.sequence("place", "last_size")).alias("n_top")
+    return blends.select("suite", "row_id", sizes, "prediction")

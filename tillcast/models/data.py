@@ -1,25 +1,30 @@
 """The rows of a stored matrix in the form that MLlib takes."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.features.panel import TRAIN, VALIDATION
 from tillcast.features.storage import StoredMatrix
+from tillcast.features.weather import WEATHER_INPUTS
+from tillcast.functions.numbers import finite
 
 FEATURES, LABEL, PREDICTION = "features", "label", "prediction"
 
 
 def vectorize(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Replace the input columns with one vector, in which missing and infinite values are 0."""
-    floating = [name for name, type_name in rows.dtypes if name in inputs and type_name == "double"]
-    clean = rows.replace([math.inf, -math.inf], 0.0, floating).fillna(0, list(inputs))
-    return VectorAssembler(inputCols=list(inputs), outputCol=FEATURES).transform(clean).drop(*inputs)
+    """Replace the input columns with one vector, in which missing and infinite values are 0.
+
+    Only the weather is taken over as it was given, so nothing else can be infinite.
+    """
+    zero = F.lit(0.0)
+    values = [finite(F.col(name)) if name in WEATHER_INPUTS else name for name in inputs]
+    vector = array_to_vector(F.array(*[F.coalesce(value, zero) for value in values]))
+    return rows.withColumn(FEATURES, vector).drop(*inputs)
 
 
 def labelled_rows(matrix: StoredMatrix, split: str) -> DataFrame:

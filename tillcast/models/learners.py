@@ -1,24 +1,15 @@
-"""The three kinds of model, and how their settings map to MLlib's."""
+"""The two kinds of tree model, and how their settings map to MLlib's."""
 
 import json
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 SEED = 16
 DEEPEST_TREE = 30
 
 
-def least_squares() -> LinearRegression:
-    """Unpenalised linear regression from one pass over the rows.
-
-    Collinear inputs make MLlib solve the small normal equations iteratively, so it is given
-    enough steps to reach the minimum. They do not touch the rows again.
-    """
-    return LinearRegression(solver="normal", regParam=0.0, maxIter=10_000, tol=1e-15)
-
-
 @dataclass(frozen=True)
 class ForestSettings:
     """A forest of bootstrapped trees whose splits may use every input.

@@ -43,7 +43,8 @@ class Suite:
         """
 
         def parameters(seed: int) -> str:
-            return as_json(replace(settings, seed=seed), random_state=seed, matrix=matrix.fingerprint)
+            seeded = replace(settings, seed=seed)
+            return as_json(seeded, random_state=seed, matrix=matrix.fingerprint)
 
         finished = dict(self.runs().select("random_state", "parameters").collect())
         if any(recorded != parameters(seed) for seed, recorded in finished.items()):

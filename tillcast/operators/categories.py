@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType
 from tillcast.operators.ordering import with_running_total
 from tillcast.operators.reshape import stack_tagged
 from tillcast.operators.skew import lookup
+from tillcast.sources.folders import materialize
 
 MISSING_CODE = -1
 
@@ -35,7 +36,8 @@ def build_dictionary(sources: Mapping[str, DataFrame]) -> DataFrame:
         {name: distinct_values(name, rows) for name, rows in sources.items()}, "column_name"
     )
     is_value = F.col("column_value").isNotNull().cast("int")
-    ranked = with_running_total(values, "rank", is_value, ["column_name"], ["number", "column_value"])
+    order = ["number", "column_value"]
+    ranked = with_running_total(materialize(values), "rank", is_value, ["column_name"], order)
     code = (F.col("rank") + MISSING_CODE).cast("int").alias("code")
     return ranked.select("column_name", code, "column_value", "n_rows")
 

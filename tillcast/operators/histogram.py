@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import finite, interpolate
 from tillcast.operators.skew import lookup
 from tillcast.sources.folders import materialize
 
@@ -28,24 +29,35 @@ def histograms(counts: DataFrame, bins: int) -> DataFrame:
     )
     padding = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
     low, high = F.col("low") - padding, F.col("high") + padding
+
+    def edge(n_bins_below: Column) -> Column:
+        despite_overflow = interpolate(low, high, n_bins_below / bins)
+        return F.coalesce(finite(low + (high - low) * n_bins_below / bins), despite_overflow)
+
     return (
         ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
         .join(filled, ["series", "bin"], "left")
         .select(
             "series",
             "bin",
-            (low + (high - low) * (F.col("bin") - 1) / bins).alias("lower_edge"),
-            (low + (high - low) * F.col("bin") / bins).alias("upper_edge"),
+            edge(F.col("bin") - 1).alias("lower_edge"),
+            edge(F.col("bin")).alias("upper_edge"),
             F.zeroifnull("n_values").alias("n_values"),
         )
     )
 
 
 def _bin_of(value: Column, low: Column, high: Column, bins: int) -> Column:
-    """The bin number, in decimal arithmetic so that no value on an edge slips by rounding."""
-    exact_value, exact_low, exact_high = (x.try_cast(_EXACT) for x in (value, low, high))
+    """The bin number, in decimal arithmetic so that no value on an edge slips by rounding.
+
+    Doubles with more digits than a decimal holds are binned in floating point.
+    """
+    exact_value, exact_low, exact_high = (
+        F.when(number.try_cast(_EXACT) == number, number.try_cast(_EXACT))
+        for number in (value, low, high)
+    )
     scaled = (exact_value - exact_low) * F.lit(bins).cast("decimal(5, 0)")
     exact = F.call_function("div", scaled, F.nullifzero(exact_high - exact_low))
-    beyond_decimals = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * bins)
-    below = F.when(low == high, bins // 2).otherwise(F.coalesce(exact, beyond_decimals))
+    floating = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * bins)
+    below = F.when(low == high, bins // 2).otherwise(F.coalesce(exact, floating))
     return F.least(below + 1, F.lit(bins)).cast("int")

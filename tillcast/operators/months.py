@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def fill_months(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add a row of zeros for each month without totals inside a series' own range.
 
-    ``totals`` has one row per key and ``month_end``; all its other columns are amounts.
+    ``totals`` has one row per key and ``month_end``; all its other columns are amounts. Each row
+    brings along the months up to the next one, so the totals are computed only once.
     """
-    first, last = F.trunc(F.min("month_end"), "month"), F.max("month_end")
-    months = (
-        totals.groupBy(*keys)
-        .agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")).alias("starts"))
-        .select(*keys, F.explode(F.transform("starts", F.last_day)).alias("month_end"))
+    month, step = F.col("month_end"), F.col("_step")
+    following = F.lead(month).over(Window.partitionBy(*keys).orderBy(month))
+    n_empty = F.zeroifnull(F.months_between(following, month).cast("int") - 1)
+    amounts = [name for name in totals.columns if name not in (*keys, "month_end")]
+    return (
+        totals.withColumn("_n_empty", n_empty)
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), "_n_empty")))
+        .select(
+            *keys,
+            F.last_day(F.add_months(month, step)).alias("month_end"),
+            *[F.when(step == 0, F.col(name)).otherwise(0).alias(name) for name in amounts],
+        )
     )
-    amounts = [name for name in totals.columns if name not in months.columns]
-    return months.join(totals, months.columns, "left").fillna(0, amounts)

@@ -5,12 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.skew import HotKeys
+from tillcast.operators.skew import HotKeys, group_limit, lookup
 from tillcast.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
 
+def number_pieces(rows: DataFrame, name: str, keys: Sequence[str], piece: Column) -> DataFrame:
+    """Number the rows of each group from 1, without a shuffle, in the order in which they lie.
+
+    A group may be spread over many tasks as long as each ``piece`` of it is one unbroken stretch
+    of rows. Rows are counted within their piece and shifted by the sizes of the pieces before.
+    """
+    # Both the count and the shifts rely on where the rows lay, so that is stored first.
+    marks = {"_stretch": piece, "_serial": F.monotonically_increasing_id()}
+    counted = materialize(rows.withColumns(marks))
+    so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_stretch"))
+    shifts = (
+        counted.groupBy(*keys, "_stretch")
+        .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
+        .select(*keys, "_stretch", (so_far - F.col("_last")).alias("_shift"))
+    )
+    shifted = lookup(counted, materialize(shifts), [*keys, "_stretch"], ["_serial"])
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def with_position(
+    rows: DataFrame, name: str, keys: Sequence[str], order: Order, hot: HotKeys | None = None
+) -> DataFrame:
+    """Number all rows of each group from 1; without keys, all rows of the table.
+
+    Keys must not be null, and ``order`` must be unique within a group. A hot group is cut into
+    ordered pieces by a range shuffle.
+    """
+    if not keys:
+        return with_position(rows.withColumn("_all", F.lit(0)), name, ["_all"], order).drop("_all")
+
+    def in_one_window(part: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return part.withColumn(name, position.cast("long"))
+
+    def in_pieces(part: DataFrame) -> DataFrame:
+        ordered = part.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        return number_pieces(ordered, name, keys, F.spark_partition_id())
+
+    return (hot or HotKeys.find(rows, keys)).route(rows, in_one_window, in_pieces)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,
@@ -21,45 +62,30 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` over a group's rows up to and including each one.
 
-    ``order`` must be unique within a group. A hot group is cut into ordered slices by a range
-    shuffle; every slice is summed on its own and raised by the total of the slices before it.
+    Keys and order are as in :func:`with_position`. A hot group is summed in blocks, each raised
+    by the total of the blocks before it.
     """
+    hot = hot or HotKeys.find(rows, keys)
 
-    def total_within(*partition: str) -> Column:
+    def total_within(partition: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        # Range bounds are drawn anew by each job, so they are fixed before two jobs rely on them.
-        slice_key = F.struct(*keys, F.spark_partition_id().alias("_number"))
-        sliced = materialize(part.repartitionByRange(*keys, *order).withColumn("_slice", slice_key))
-        earlier = (
-            Window.partitionBy(*[F.col("_slice")[key] for key in keys])
-            .orderBy("_slice._number")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+    def in_blocks(part: DataFrame) -> DataFrame:
+        block = F.expr(f"_position div {group_limit(rows.sparkSession)}")
+        numbered = with_position(part, "_position", keys, order, hot.only())
+        blocked = numbered.withColumn("_block", block)
+        block_keys = [*keys, "_block"]
+        so_far = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_block"))
         offsets = (
-            sliced.groupBy("_slice")
+            blocked.groupBy(*block_keys)
             .agg(F.sum(amount).alias("_total"))
-            .select("_slice", F.zeroifnull(F.sum("_total").over(earlier)).alias("_offset"))
+            .select(*block_keys, (so_far - F.col("_total")).alias("_offset"))
         )
-        return (
-            sliced.join(offsets, "_slice")
-            .withColumn(name, F.col("_offset") + total_within("_slice"))
-            .drop("_slice", "_offset")
-        )
-
-    hot = hot or HotKeys.find(rows, keys)
-    return hot.route(rows, lambda part: part.withColumn(name, total_within(*keys)), in_slices)
+        running = F.col("_offset") + total_within(block_keys)
+        return blocked.join(offsets, block_keys).select(*part.columns, running.alias(name))
 
-
-def with_position(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Order, hot: HotKeys | None = None
-) -> DataFrame:
-    """Number all rows of each group from 1; without keys, all rows of the table."""
-    if not keys:
-        return with_position(rows.withColumn("_all", F.lit(0)), name, ["_all"], order).drop("_all")
-    return with_running_total(rows, name, F.lit(1), keys, order, hot)
+    return hot.route(rows, lambda part: part.withColumn(name, total_within(keys)), in_blocks)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -19,14 +19,22 @@ def stack_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def merge_columns(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of tables that have one row per key, in one shuffle for all of them."""
+    rows = stack(frames)
+    values = [F.any_value(name, True).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values)
+
+
 def to_long(
     rows: DataFrame, keep: Sequence[str], series: Mapping[str, Column], name: str, value: str
 ) -> DataFrame:
     """One row per input row and series in which it has a value. The series share one type."""
-    entries = [
-        F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in series.items()
-    ]
-    return rows.select(*keep, F.inline(F.array(*entries))).where(F.col(value).isNotNull())
+    # The series are numbered while they are columns, as their labels may be names of others.
+    columns = [column.alias(str(index)) for index, column in enumerate(series.values())]
+    labelled = [F.col(str(index)).alias(label) for index, label in enumerate(series)]
+    long = rows.select(*keep, *columns).unpivot(list(keep), labelled, name, value)
+    return long.where(F.col(value).isNotNull())
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], series: Mapping[str, Column]) -> DataFrame:

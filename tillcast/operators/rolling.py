@@ -45,12 +45,12 @@ def with_rolling_medians(
     def in_blocks(part: DataFrame) -> DataFrame:
         own_block = F.expr(f"_position div {block_rows}")
         last_block = F.expr(f"(_position + {size - 1}) div {block_rows}")
-        copies = with_position(part, "_position", keys, order, hot).withColumn(
+        copies = with_position(part, "_position", keys, order, hot.only()).withColumn(
             "_block", F.explode(F.sequence(own_block, last_block))
         )
         slid = materialize(slide(copies, [*keys, "_block"]).where(F.col("_block") == own_block))
         fallbacks = {f"_usual_{name}": F.col(name) for name in measures}
-        usual = materialize(group_medians(slid, keys, fallbacks, hot=hot))
+        usual = materialize(group_medians(slid, keys, fallbacks, hot=hot.only()))
         filled = [F.coalesce(name, f"_usual_{name}").alias(name) for name in measures]
         return lookup(slid, usual, keys, ["_position"], hot).select(*part.columns, *filled)
 

@@ -1,15 +1,31 @@
 """Runs of consecutive dates.
 
-The windows here are partitioned by key but see one row per distinct date, so the calendar bounds
-them however many rows a key has.
+The windows and lists here hold one entry per distinct date of a key, so the calendar bounds them
+however many rows the key has.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def run_length(start: Column, end: Column) -> Column:
+    """The number of days from one date to another, both included."""
+    return F.datediff(end, start) + 1
+
+
+def runs_of_dates(dates: Column) -> Column:
+    """The runs in an array of distinct dates, in order, as ``start_date`` and ``end_date``."""
+
+    def without_neighbour(side: int) -> Column:
+        neighboured = F.transform(dates, lambda day: F.date_sub(day, side))
+        return F.sort_array(F.array_except(dates, neighboured))
+
+    starts, ends = without_neighbour(-1), without_neighbour(1)
+    return F.arrays_zip(starts.alias("start_date"), ends.alias("end_date"))
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the ``start_date`` to ``end_date`` spans of a key that overlap or touch.
 
@@ -39,7 +55,7 @@ def long_runs(runs: DataFrame, keys: Sequence[str], min_days: int) -> DataFrame:
     """The merged runs of at least ``min_days``; ``is_last`` if no run of any length follows."""
     return runs.withColumns(
         {
-            "n_days": F.datediff("end_date", "start_date") + 1,
+            "n_days": run_length(F.col("start_date"), F.col("end_date")),
             "is_last": F.col("end_date") == F.max("end_date").over(Window.partitionBy(*keys)),
         }
     ).where(F.col("n_days") >= min_days)
@@ -47,19 +63,23 @@ def long_runs(runs: DataFrame, keys: Sequence[str], min_days: int) -> DataFrame:
 
 def date_gaps(rows: DataFrame, keys: Sequence[str], date_column: str) -> DataFrame:
     """Per key, how far its rows are from being exactly one per calendar day."""
-    previous = F.lag(date_column).over(Window.partitionBy(*keys).orderBy(date_column))
+    dates, gaps = F.col("dates"), F.col("gaps")
+    n_dates = F.size(dates).cast("long")
+    following = F.slice(dates, 2, F.size(dates))
+    between = F.zip_with(dates, following, lambda day, after: F.datediff(after, day) - 1)
+    first, last = F.array_min(dates), F.array_max(dates)
     return (
-        rows.groupBy(*keys, date_column)
-        .count()
-        .withColumn("gap", F.zeroifnull(F.datediff(date_column, previous) - 1).cast("long"))
-        .groupBy(*keys)
-        .agg(
-            F.min(date_column).alias("first_date"),
-            F.max(date_column).alias("last_date"),
-            F.count("*").alias("n_dates"),
-            F.sum(F.col("count") - 1).alias("n_extra_rows"),
-            F.sum("gap").alias("n_missing_dates"),
-            F.count_if(F.col("gap") > 0).alias("n_gaps"),
-            F.max("gap").alias("longest_gap"),
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set(date_column)).alias("dates"))
+        .withColumn("gaps", F.filter(between, lambda n_days: n_days > 0))
+        .select(
+            *keys,
+            first.alias("first_date"),
+            last.alias("last_date"),
+            n_dates.alias("n_dates"),
+            (F.col("n_rows") - n_dates).alias("n_extra_rows"),
+            (run_length(first, last) - n_dates).alias("n_missing_dates"),
+            F.size(gaps).cast("long").alias("n_gaps"),
+            F.zeroifnull(F.array_max(gaps)).cast("long").alias("longest_gap"),
         )
     )

@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ class HotKeys:
 
     columns: tuple[str, ...]
     pieces_by_hash: Mapping[int, int]
-    all_listed: bool = True
+    all_hot: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
@@ -53,13 +53,17 @@ class HotKeys:
             key: min(2 ** math.ceil(math.log2(count / limit)), most_pieces)
             for key, count in largest[:MAX_LISTED_KEYS]
         }
-        return cls(tuple(columns), pieces, all_listed=len(largest) <= MAX_LISTED_KEYS)
+        return cls(tuple(columns), pieces, all_hot=len(largest) > MAX_LISTED_KEYS)
 
     @property
     def exist(self) -> bool:
         """Whether any key is hot."""
         return bool(self.pieces_by_hash)
 
+    def only(self) -> "HotKeys":
+        """The same keys, for a table from which the ordinary ones have been taken out."""
+        return replace(self, all_hot=True)
+
     def route(self, rows: DataFrame, whole: Step, split: Step) -> DataFrame:
         """Stack ``whole`` of the rows of ordinary keys and ``split`` of the rows of hot ones.
 
@@ -67,11 +71,21 @@ class HotKeys:
         """
         if not self.exist:
             return whole(rows)
-        if not self.all_listed:
+        if self.all_hot:
             return split(rows)
         is_hot = self._among(self.pieces_by_hash)
         return whole(rows.where(~is_hot)).unionByName(split(rows.where(is_hot)))
 
+    def apart(
+        self, rows: DataFrame, steps: Callable[[DataFrame, "HotKeys"], DataFrame]
+    ) -> DataFrame:
+        """Run the same steps on the ordinary and on the hot rows, each told which it has.
+
+        Ordinary rows then go unsalted from one step to the next and keep their partitioning.
+        """
+        none, only = HotKeys(self.columns, {}), self.only()
+        return self.route(rows, lambda part: steps(part, none), lambda part: steps(part, only))
+
     def pieces(self) -> Column:
         """Into how many pieces a row's key should be cut: 1 unless it is listed."""
         hashes = defaultdict(list)

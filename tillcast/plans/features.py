@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillcast.features import history
 from tillcast.features.checks import check_values, require_passed
 from tillcast.features.columns import CALENDAR_INPUTS, REPORTED_INPUTS
-from tillcast.features.events import PROXIMITY_INPUTS, event_offsets, find_events, weigh_offsets
-from tillcast.features.holidays import count_holidays
+from tillcast.features.events import PROXIMITY_INPUTS, event_edges, events_by_store, weigh_proximity
+from tillcast.features.holidays import holidays_by_date, with_holiday_flag
 from tillcast.features.panel import DAY_KEY, ROW_KEY, read_panel, with_calendar
 from tillcast.features.storage import open_matrix
 from tillcast.features.stores import (
@@ -105,7 +105,7 @@ def store_medians(
     return group_medians(days, ["store"], history.typical_measures(settings))
 
 
-def approx_store_medians(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+def approx_store_medians(spark: SparkSession, data_dir: str, accuracy: int = 250) -> DataFrame:
     """Estimate each store's medians from sketches, to within ``1 / accuracy`` in rank."""
     on_promo = F.col("promo") == 1
     measures = {
@@ -135,7 +135,8 @@ def holiday_windows(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Count the holidays in the week behind and the week ahead of every store date."""
-    return count_holidays(read_panel(spark, data_dir, settings.cutoff), settings)
+    panel = read_panel(spark, data_dir, settings.cutoff)
+    return holidays_by_date(with_holiday_flag(panel), settings)
 
 
 def store_features(
@@ -172,8 +173,8 @@ def event_proximity(
 ) -> DataFrame:
     """Weigh the open days just before and after refurbishments and long promotions."""
     panel = read_panel(spark, data_dir, settings.cutoff)
-    offsets = materialize(event_offsets(find_events(panel, settings)))
-    rows = weigh_offsets(lookup(panel, offsets, DAY_KEY, ["id"]))
+    edges = materialize(event_edges(events_by_store(panel, settings)))
+    rows = weigh_proximity(lookup(panel, edges, ["store"], ["id"]))
     return rows.select(*ROW_KEY, *DAY_KEY, *PROXIMITY_INPUTS)
 
 

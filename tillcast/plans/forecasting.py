@@ -4,7 +4,7 @@ A forecast is what the store would sell if it traded: closed days are not set to
 correction factor is applied. Models that are not stored yet are trained first.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.panel import TEST
@@ -60,7 +60,7 @@ def ensemble_forecast(
     ensemble = trainer.trained_suite(budget, suite)
     ranked = best_runs(ensemble.runs(), rank_by, top)
     members = ranked.where(F.col("weight").isNotNull()).collect()
-    weights = small_table(spark, [run.asDict() for run in members], "random_state BIGINT, weight DOUBLE")
+    weights = small_table(spark, map(Row.asDict, members), "random_state BIGINT, weight DOUBLE")
     predictions = ensemble.predict(members, trainer.matrix.split(TEST))
     lowest, highest = F.min(PREDICTION), F.max(PREDICTION)
     # Rounding could put the mean of equal predictions a hair outside their range.

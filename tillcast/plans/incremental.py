@@ -25,7 +25,8 @@ class RatioLedger:
     def add(self, delivery: str, store_days: DataFrame) -> bool:
         """Merge in a delivery, unless one of this name is in already. Tells whether it was new."""
         terms = [term.alias(name) for name, term in ratio_terms().items()]
-        return self._table.add(delivery, store_days.select("store", F.lit(1).alias("n_rows"), *terms))
+        amounts = store_days.select("store", F.lit(1).alias("n_rows"), *terms)
+        return self._table.add(delivery, amounts)
 
     def ratios(self, delivery: str) -> DataFrame:
         """Each store's ratios so far; ``n_new`` counts its rows in the named delivery."""

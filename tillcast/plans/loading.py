@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.features.panel import TEST, TRAIN
 from tillcast.operators.skew import lookup
+from tillcast.session import wide_rows
 from tillcast.sources import folders
 from tillcast.sources.delimited import GOOD, OUTCOMES, Field, parse_lines, read_lines
 from tillcast.sources.exports import publish_table, read_published
@@ -72,7 +73,8 @@ def _store_parsed(parsed: DataFrame, columns: Sequence[str], location: str) -> D
     """
     outcome = F.col("outcome")
     filed = parsed.withColumn("line_text", F.when(outcome != GOOD, F.col("line_text")))
-    publish_table(filed, location, split_by="outcome")
+    with wide_rows(parsed.sparkSession):
+        publish_table(filed, location, split_by="outcome")
     return read_published(parsed.sparkSession, location, part=GOOD).select(*columns)
 
 

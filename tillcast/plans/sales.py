@@ -10,7 +10,7 @@ from tillcast.operators.histogram import histograms
 from tillcast.operators.months import fill_months
 from tillcast.operators.profile import correlation_matrix
 from tillcast.operators.quantiles import QUARTILES, box_statistics
-from tillcast.operators.reshape import to_long, value_counts
+from tillcast.operators.reshape import add_up, to_long, value_counts
 from tillcast.operators.skew import lookup
 from tillcast.sources.folders import materialize
 from tillcast.sources.tables import read_table
@@ -33,6 +33,18 @@ def sales_customers_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return correlation_matrix(read_table(spark, data_dir, "store_days"), ["sales", "customers"])
 
 
+def sales_customers_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Count the trading days on a grid of customers and sales: a scatter plot of any size.
+
+    Both axes are logarithmic, with ``bins`` cells per factor of ten.
+    """
+    days = trading_days(spark, data_dir).where(F.col("customers") > 0)
+    axes = ("customers", "sales")
+    cells = days.groupBy(*[F.floor(bins * F.log10(name)).alias(name) for name in axes]).count()
+    corners = [F.pow(10.0, F.col(name) / bins).alias(f"{name}_from") for name in axes]
+    return cells.select(*corners, F.col("count").alias("n_rows"))
+
+
 def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the spread of sales across holidays, promotions and weekdays, as box plots do."""
     selections = {
@@ -111,22 +123,19 @@ def monthly_totals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.sum("sales").alias("sales"))
         .join(read_table(spark, data_dir, "stores"), "store")
     )
-    totals = (
-        to_long(store_months, ["month_end", "n_rows", "sales"], segments, "segment", "segment_value")
-        .groupBy("segment", "segment_value", "month_end")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("sales").alias("sales"))
-    )
-    return fill_months(totals, ["segment", "segment_value"])
+    keys = ["segment", "segment_value"]
+    by_segment = to_long(store_months, ["month_end", "n_rows", "sales"], segments, *keys)
+    return fill_months(add_up(by_segment, [*keys, "month_end"]), keys)
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the season free of store size: sales as a percentage of each store's mean."""
-    month = [F.year("sale_date").alias("calendar_year"), F.month("sale_date").alias("month_of_year")]
+    day = F.col("sale_date")
     months_of_store = Window.partitionBy("store")
     store_mean = F.sum("sales").over(months_of_store) / F.sum("n_rows").over(months_of_store)
     return (
         trading_days(spark, data_dir)
-        .groupBy("store", *month)
+        .groupBy("store", F.year(day).alias("calendar_year"), F.month(day).alias("month_of_year"))
         .agg(F.count("*").alias("n_rows"), F.sum(F.col("sales").cast("double")).alias("sales"))
         .withColumn("relative", 100 * F.col("sales") / store_mean)
         .groupBy("calendar_year", "month_of_year")

@@ -1,6 +1,6 @@
 """Scoring jobs: judging, ranking and blending earlier runs by their stored predictions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.labels import blend_label
@@ -131,9 +131,11 @@ def blend_size_trials(
     """Score the blends of the best 1 to ``top`` runs, to see how many are worth blending."""
     held_out = materialize(_held_out(spark, data_dir))
     runs = _scored_runs(spark, data_dir, suite, held_out)
-    ranked = materialize(blending.best_runs(runs, rank_by, top).select(*RUN_KEY, "place", "weight"))
+    n_ranked = F.max("place").over(Window.partitionBy("suite")).alias("n_ranked")
+    best = blending.best_runs(runs, rank_by, top)
+    ranked = materialize(best.select(*RUN_KEY, "place", "weight", n_ranked))
     predictions = _of_suite(spark, data_dir, "run_predictions", suite)
-    blends = blending.blends_of_every_size(blending.member_predictions(predictions, ranked), top)
+    blends = blending.blends_of_every_size(blending.member_predictions(predictions, ranked))
     scores = blending.board_scores(blends, held_out, ["suite", "n_top"])
     sizes = ranked.select(
         "suite",

@@ -7,17 +7,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.events import days_around, find_events
+from tillcast.features import events
 from tillcast.features.panel import DAY_KEY, ROW_KEY, TEST, read_panel, trading_days
 from tillcast.functions.numbers import total
 from tillcast.operators.ordering import top_per_group, with_position
 from tillcast.operators.rolling import with_rolling_medians
 from tillcast.operators.skew import lookup
-from tillcast.operators.user_functions import map_daily_series
+from tillcast.operators.user_functions import TableFunction, map_daily_series
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources.folders import materialize
 from tillcast.sources.tables import read_table
 
+STORE_SERIES = "store BIGINT, sale_date DATE, n_rows BIGINT, sales BIGINT, customers BIGINT"
+
 
 def _row_order() -> list[Column]:
     """The order of a store's panel rows: by date, history before future, then by id."""
@@ -28,7 +30,8 @@ def event_runs(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Find each store's refurbishments and long promotions, as date ranges."""
-    return find_events(read_panel(spark, data_dir, settings.cutoff), settings)
+    panel = read_panel(spark, data_dir, settings.cutoff)
+    return events.list_events(events.events_by_store(panel, settings))
 
 
 def sales_around_events(
@@ -37,7 +40,8 @@ def sales_around_events(
     """Measure sales, as a percentage of the store's mean, on the open days around events."""
     days = trading_days(spark, data_dir)
     means = days.groupBy("store").agg(F.avg("sales").alias("mean_sales"))
-    nearby = materialize(days_around(event_runs(spark, data_dir, settings)))
+    nearby = materialize(events.days_around(event_runs(spark, data_dir, settings)))
+    relative = 100 * F.sum(F.col("sales") / F.col("mean_sales")) / F.sum("n_rows")
     return (
         lookup(days.where(F.col("is_open") == 1), nearby, DAY_KEY, ["row_id"])
         .where(F.col("kind").isNotNull())
@@ -45,12 +49,7 @@ def sales_around_events(
         .agg(F.count("*").alias("n_rows"), F.sum(F.col("sales").cast("double")).alias("sales"))
         .join(means, "store")
         .groupBy("kind", "day_offset")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            (100 * F.sum(F.col("sales") / F.col("mean_sales")) / F.sum("n_rows")).alias(
-                "relative_sales"
-            ),
-        )
+        .agg(F.sum("n_rows").alias("n_rows"), relative.alias("relative_sales"))
     )
 
 
@@ -91,23 +90,35 @@ def latest_store_days(
     return latest.select("store", "place", *ROW_KEY, "sale_date", "is_open", "sales")
 
 
-def per_store_function(spark: SparkSession, data_dir: str, half_life_days: int = 14) -> DataFrame:
-    """Run pandas code on each store's days: here, an exponentially weighted sales level.
+def sales_level(half_life_days: float) -> TableFunction:
+    """A function that adds the exponentially weighted level of a store's positive sales.
 
     Spark has no recursive window, which makes this the kind of step that users write themselves.
-    Days without sales carry the level on.
     """
 
     def add_level(days: pd.DataFrame) -> pd.DataFrame:
         trading = days["sales"].where(days["sales"] > 0)
-        level = trading.ewm(halflife=half_life_days).mean()
-        return days.assign(sales_level=level)
+        return days.assign(sales_level=trading.ewm(halflife=half_life_days).mean())
+
+    return add_level
 
+
+def per_store_function(
+    spark: SparkSession,
+    data_dir: str,
+    function: TableFunction | None = None,
+    schema: str = f"{STORE_SERIES}, sales_level DOUBLE",
+) -> DataFrame:
+    """Run a pandas function on each store's days and stack the results.
+
+    The function gets one row per date, in order, with the columns of ``STORE_SERIES``, and returns
+    a table with those of ``schema``. By default it adds a sales level with a half-life of 14 days.
+    """
     return map_daily_series(
         read_table(spark, data_dir, "store_days"),
         keys=["store"],
         date_column="sale_date",
-        per_day={"n_rows": F.count("*"), "sales": total("sales")},
-        function=add_level,
-        schema="store BIGINT, sale_date DATE, n_rows BIGINT, sales BIGINT, sales_level DOUBLE",
+        per_day={"n_rows": F.count("*"), "sales": total("sales"), "customers": total("customers")},
+        function=function or sales_level(14),
+        schema=schema,
     )

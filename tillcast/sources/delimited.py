@@ -9,10 +9,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite
+from tillcast.operators.ordering import number_pieces
 from tillcast.operators.skew import lookup
 from tillcast.sources.folders import materialize
 
@@ -47,28 +48,16 @@ class Field:
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The matching files of a folder as ``file_name``, ``line_no``, ``line_text`` rows.
 
-    Large files are still read in parallel pieces. Lines are numbered within each piece, and
-    shifted by the number of lines in the pieces before it.
+    Large files are still read in parallel pieces.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
-    lines = materialize(
-        text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("piece"))
-    shifts = (
-        lines.groupBy("file_name", "piece")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select("file_name", "piece", (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    numbered = lookup(lines, materialize(shifts), ["file_name", "piece"], ["serial"])
-    return numbered.select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    # Spark gives the name as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = text.select(
+        name.alias("file_name"), F.col("value").alias("line_text"), "_metadata.file_block_start"
     )
+    numbered = number_pieces(lines, "line_no", ["file_name"], F.col("file_block_start"))
+    return numbered.select("file_name", "line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[Field], separator: str = ",") -> DataFrame:
@@ -86,7 +75,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field], separator: str = ",")
         F.array_size("cells").alias("width"),
         F.array(*[F.array_position(names, field.header) - 1 for field in fields]).alias("places"),
     )
-    body = lookup(split.where(F.col("line_no") != 1), materialize(headers), ["file_name"], ["line_no"])
+    body = split.where(F.col("line_no") != 1)
+    body = lookup(body, materialize(headers), ["file_name"], ["line_no"])
 
     texts = {field: f"_{field.column}" for field in fields}
     picked = body.withColumns(

@@ -26,7 +26,7 @@ def _writer(frame: DataFrame, split_by: str | None, columns: list[str]) -> DataF
 
 
 def publish_table(frame: DataFrame, location: str, split_by: str | None = None) -> DataFrame:
-    """Store a table as Parquet, one folder per value of ``split_by``, and return the stored copy."""
+    """Store a table as Parquet, a folder per value of ``split_by``, and return the stored copy."""
     spark = frame.sparkSession
     with VersionedFolder(spark, location).publish() as folder:
         _writer(frame, split_by, frame.columns).parquet(folder)

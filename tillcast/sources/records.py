@@ -11,4 +11,5 @@ from pyspark.sql.types import StructType
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """Make a table of records by way of Arrow, so that reading it needs no Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)

@@ -40,7 +40,9 @@ def stream_forecast(
     """Stream the matrix's future rows through a saved model, and set the batch result beside it."""
     trainer = Trainer(spark, data_dir, workspace, settings)
     matrix, model = trainer.matrix, trainer.saved_boosted(budget.boosted, model_name)
-    location = state_path(spark, workspace, "streams", "forecast", digest(matrix.folder, model.folder))
-    streamed = forecast_stream(matrix.stream_split(TEST, pace.files_per_batch), model, location, pace)
-    batch = model.predict(matrix.split(TEST)).select("id", F.col(PREDICTION).alias("batch_prediction"))
-    return streamed.join(batch, "id")
+    # Another matrix or model is another stream, with its own progress and its own table.
+    name = f"forecast-{digest(matrix.folder, model.folder)}"
+    rows = matrix.stream_split(TEST, pace.files_per_batch)
+    streamed = forecast_stream(rows, model, state_path(spark, workspace, "streams", name), pace)
+    batch = model.predict(matrix.split(TEST)).withColumnRenamed(PREDICTION, "batch_prediction")
+    return streamed.join(batch.select("id", "batch_prediction"), "id")
