@@ -12,7 +12,7 @@ from pyspark.ml.tuning import TrainValidationSplit
 from tests.support import assert_same_rows, frame
 from tillcast.functions.metrics import log_error, sales_error
 from tillcast.models import boosting
-from tillcast.models.ablation import ablate
+from tillcast.models.ablation import ablate, fit_without
 from tillcast.models.budgets import FULL, Search
 from tillcast.models.data import TrainingData, cached, vectorize
 from tillcast.models.evaluation import MetricEvaluator, score
@@ -86,6 +86,14 @@ def test_leaving_out_the_informative_input_hurts_most(data):
     assert deltas["constant"] == pytest.approx(0, abs=1e-12)
 
 
+def test_an_input_that_no_tree_chose_scores_as_a_real_fit_without_it(data):
+    stumps = replace(SMALL, max_depth=1, max_round=2)
+    assert fit_without(None, data, INPUTS, stumps).used == ["signal"]
+    scores = {row.feature: row.score for row in ablate(data, INPUTS, stumps).collect()}
+    refitted = fit_without("noise", data, INPUTS, stumps)
+    assert scores["noise"] == pytest.approx(refitted.score, rel=1e-12)
+
+
 def test_draws_are_distinct_repeatable_and_valid(spark):
     for search in (FULL.forest_search, FULL.boosted_search):
         drawn = draw_candidates(search)

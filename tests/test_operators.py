@@ -60,12 +60,11 @@ def test_positions_without_keys_count_through_the_table(rows, any_limits):
 
 
 def test_running_totals(rows, any_limits):
-    expected = [
-        (*row, so_far)
-        for group in GROUPS.values()
-        for row, so_far in zip(group, accumulate(row_id % 7 for _, row_id, _ in group))
-    ]
-    totals = with_running_total(rows, "so_far", F.col("id") % 7, ["key"], ["id"])
+    expected = []
+    for group in GROUPS.values():
+        sums = list(accumulate(row_id % 7 for _, row_id, _ in group))
+        expected += [(*row, so_far, sums[-1]) for row, so_far in zip(group, sums)]
+    totals = with_running_total(rows, F.col("id") % 7, ["key"], ["id"])
     assert_same_rows(totals.collect(), expected)
 
 
@@ -101,7 +100,7 @@ def test_rolling_medians_cross_block_borders_and_fill_empty_windows(rows, any_li
 
 def test_lookup_neither_loses_nor_doubles_rows(spark, rows, any_limits):
     names = {1: "hot", 2: "small", 9: "unused"}
-    table = frame(spark, "key BIGINT, name STRING", list(names.items()))
+    table = frame(spark, "key INT, name STRING", list(names.items()))
     expected = [(*row, names.get(row[0])) for row in ROWS]
     assert_same_rows(lookup(rows, table, ["key"], ["id"]).collect(), expected)
 

@@ -51,6 +51,6 @@ def test_per_store_tables_too_large_to_broadcast_are_joined_salted(spark, sample
 def test_the_matrix_shuffles_the_panel_once_and_needs_no_python(spark, sample_dir, plan_of):
     tables = ChainTables.read(spark, sample_dir)
     dictionary = open_matrix(spark, sample_dir).dictionary()
-    plan = plan_of(assemble_matrix(tables, dictionary, DEFAULT_SETTINGS, HotKeys(("store",), {})))
+    plan = plan_of(assemble_matrix(tables, dictionary, DEFAULT_SETTINGS, HotKeys({}, {})))
     assert plan.count("Exchange hashpartitioning(store") == 1
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop|Cartesian", plan)

@@ -11,8 +11,7 @@ import pytest
 
 from tests.support import assert_same_rows, exported_forecast, file_states, run_sql
 from tillcast.features.storage import open_matrix
-from tillcast.models import ablation, suites
-from tillcast.models.boosting import BoostedFit
+from tillcast.models import suites
 from tillcast.models.budgets import QUICK
 from tillcast.models.learners import ForestSettings
 from tillcast.models.trainer import Trainer
@@ -164,11 +163,13 @@ def test_a_search_marks_the_lowest_mean_over_five_folds(spark, sample_dir, job):
         assert row.is_best == (row.candidate == min(means, key=means.get))
 
 
-def test_ablation_stores_a_row_per_input_and_no_model(spark, sample_dir, trainer, monkeypatch):
-    monkeypatch.setattr(ablation, "boost", lambda *_, **__: BoostedFit(None, [0.25], []))
+def test_ablation_stores_a_row_per_input_and_no_model(spark, sample_dir, trainer):
+    shallow = replace(QUICK, ablation=replace(QUICK.ablation, max_depth=2, max_round=1))
     before = file_states(trainer.path("models"))
-    rows = training.feature_ablation(spark, sample_dir).collect()
+    rows = training.feature_ablation(spark, sample_dir, budget=shallow).collect()
     assert sorted(row.feature for row in rows) == sorted(trainer.matrix.inputs)
+    assert len({row.score for row in rows}) > 1 == len({row.base_line for row in rows})
+    assert all(row.delta == row.base_line - row.score and row.duration > 0 for row in rows)
     assert "run_at" in read_published(spark, trainer.path("ablation")).columns
     assert file_states(trainer.path("models")) == before
 

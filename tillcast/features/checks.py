@@ -24,7 +24,7 @@ def check_values(
     """Count the faults of each input and of the target. Only the target may be missing."""
     complete = (F.col("n_missing") == 0) | (F.col("column_name") == target)
     passed = complete & (F.col("n_infinite") == 0)
-    return fault_counts(matrix, [*inputs, target]).withColumn("passed", passed)
+    return fault_counts(matrix.select(*inputs, target)).withColumn("passed", passed)
 
 
 def require_passed(report: DataFrame, columns: Sequence[str] = (*INPUTS, TARGET)) -> None:

@@ -2,6 +2,7 @@
 
 Everything that describes a store is first worked out as one row per store, its *profile*. The
 panel is then shuffled once, while its rows are still narrow, and widened only by the last joins.
+It comes out in store order, in which the many per-store columns compress to almost nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from tillcast.features.columns import ROLES
 from tillcast.features.events import event_edges, events_by_store, weigh_proximity
 from tillcast.features.history import store_statistics
 from tillcast.features.holidays import with_holiday_counts, with_holiday_flag
-from tillcast.features.panel import DAY_KEY, ChainTables, build_panel, split_history, with_calendar
+from tillcast.features.panel import ChainTables, build_panel, split_history, with_calendar
 from tillcast.features.repair import apply_rules, repair_rules
 from tillcast.features.stores import CODED_DAY_COLUMNS, store_inputs, with_campaign_weight
 from tillcast.features.weather import with_weather
@@ -34,11 +35,7 @@ def assemble_matrix(
     profiles = materialize(_store_profiles(tables, panel, dictionary, settings, hot))
 
     def describe_rows(part: DataFrame, hot: HotKeys) -> DataFrame:
-        # In this order the many per-store columns compress to almost nothing, and the rows need
-        # no sorting for the write once they are wide.
-        counted = with_holiday_counts(part, settings, hot)
-        ordered = counted.sortWithinPartitions("split", *DAY_KEY, "id")
-        return lookup(ordered, profiles, ["store"], ["id"], hot)
+        return lookup(with_holiday_counts(part, settings, hot), profiles, ["store"], ["id"], hot)
 
     coded = encode(with_holiday_flag(panel), dictionary, CODED_DAY_COLUMNS, ["id"])
     return (

@@ -21,12 +21,12 @@ from tillcast.features.matrix import assemble_matrix
 from tillcast.features.panel import ChainTables, build_panel
 from tillcast.features.stores import input_dictionary
 from tillcast.operators.skew import HotKeys
-from tillcast.session import wide_rows
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources import folders
 from tillcast.sources.exports import read_csv_fields
 from tillcast.sources.tables import file_signature, stream_files, table_path
 from tillcast.sources.versions import VersionedFolder, digest
+from tillcast.sources.wide_writes import wide_writes
 from tillcast.sources.workspace import workspace_path
 
 _ROWS = "rows"
@@ -116,7 +116,7 @@ def open_matrix(
     matrices = VersionedFolder(spark, workspace_path(spark, data_dir, workspace, "matrices"))
     reused = matrices.find(fingerprint) is not None
     if not reused:
-        with matrices.publish(fingerprint) as folder, wide_rows(spark):
+        with matrices.publish(fingerprint) as folder, wide_writes(spark):
             write_matrix(ChainTables.read(spark, data_dir), folder, settings, strict)
     matrix = StoredMatrix(spark, matrices.latest(fingerprint), fingerprint, reused)
     if strict and reused:

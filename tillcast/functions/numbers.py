@@ -11,11 +11,6 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def is_infinite(value: Column) -> Column:
-    """Whether a floating-point value is positive or negative infinity."""
-    return F.abs(value) == math.inf
-
-
 def finite(value: Column) -> Column:
     """A floating-point value with NaN and the infinities turned into null."""
     return F.when(F.abs(value) < math.inf, value)

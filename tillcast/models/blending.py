@@ -23,14 +23,18 @@ def usable_predictions(predictions: DataFrame) -> DataFrame:
     return plausible.groupBy("row_id", *RUN_KEY).agg(F.max("prediction").alias("prediction"))
 
 
-def actual_sales(store_days: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The history rows with usable sales that the rows of ``wanted`` can refer to.
+def in_span_of(rows: DataFrame) -> Column:
+    """Whether ``row_id`` lies between the least and the greatest in a table.
 
-    Row numbers follow arrival and predictions cover a few weeks, so handing their span to the
-    scan skips most files of the history without changing what a join on ``row_id`` finds.
+    Row numbers follow arrival and predictions cover a few weeks, so handing this to the scan of
+    the other side skips most of its files without changing what a join on ``row_id`` finds.
     """
-    first, last = wanted.agg(F.min("row_id"), F.max("row_id")).first()
-    return store_days.where(F.col("row_id").between(first, last) & (F.col("sales") >= 0))
+    return F.col("row_id").between(*rows.agg(F.min("row_id"), F.max("row_id")).first())
+
+
+def actual_sales(store_days: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The history rows with usable sales that the rows of ``wanted`` can refer to."""
+    return store_days.where(in_span_of(wanted) & (F.col("sales") >= 0))
 
 
 def held_out_sales(store_days: DataFrame, holdout_rows: DataFrame) -> DataFrame:

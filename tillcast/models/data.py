@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.features.panel import TRAIN, VALIDATION
@@ -16,21 +16,28 @@ from tillcast.functions.numbers import finite
 FEATURES, LABEL, PREDICTION = "features", "label", "prediction"
 
 
-def vectorize(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Replace the input columns with one vector, in which missing and infinite values are 0.
+def input_value(name: str) -> Column:
+    """An input as models see it: a double that is 0 where it is missing or infinite.
 
     Only the weather is taken over as it was given, so nothing else can be infinite.
     """
-    zero = F.lit(0.0)
-    values = [finite(F.col(name)) if name in WEATHER_INPUTS else name for name in inputs]
-    vector = array_to_vector(F.array(*[F.coalesce(value, zero) for value in values]))
+    return F.coalesce(finite(F.col(name)) if name in WEATHER_INPUTS else name, F.lit(0.0))
+
+
+def vectorize(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Replace the input columns with one ``features`` vector."""
+    vector = array_to_vector(F.array(*map(input_value, inputs)))
     return rows.withColumn(FEATURES, vector).drop(*inputs)
 
 
 def labelled_rows(matrix: StoredMatrix, split: str) -> DataFrame:
-    """The rows of a split that have a target, as ``label`` and ``features``."""
-    rows = matrix.split(split).withColumnRenamed(matrix.target, LABEL)
-    return vectorize(rows.where(F.col(LABEL).isNotNull()), matrix.inputs)
+    """The rows of a split that have a target, which is named ``label``."""
+    return matrix.split(split).withColumnRenamed(matrix.target, LABEL).dropna(subset=[LABEL])
+
+
+def labelled_vectors(matrix: StoredMatrix, split: str) -> DataFrame:
+    """The same rows with their inputs as a vector."""
+    return vectorize(labelled_rows(matrix, split), matrix.inputs)
 
 
 @contextmanager
@@ -56,8 +63,8 @@ class TrainingData:
 @contextmanager
 def training_data(matrix: StoredMatrix) -> Iterator[TrainingData]:
     """Assemble both splits once for all the fits of a job."""
-    train = labelled_rows(matrix, TRAIN).drop("sales")
-    with cached(train), cached(labelled_rows(matrix, VALIDATION)) as validation:
+    train = labelled_vectors(matrix, TRAIN).drop("sales")
+    with cached(train), cached(labelled_vectors(matrix, VALIDATION)) as validation:
         data = TrainingData(train, validation, train.count(), validation.count())
         if not data.n_train or not data.n_validation:
             raise ValueError("Training needs days with sales both up to the cutoff and after it")

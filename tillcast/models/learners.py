@@ -9,6 +9,9 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 SEED = 16
 DEEPEST_TREE = 30
 
+# Deeper forests are too large to send with every task, so executors track their rows' nodes.
+_DEEPEST_SHIPPED_TREE = 12
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -38,6 +41,7 @@ class ForestSettings:
             maxBins=self.max_bins,
             featureSubsetStrategy="all",
             bootstrap=True,
+            cacheNodeIds=self.depth_used > _DEEPEST_SHIPPED_TREE,
             seed=self.seed,
         )
 

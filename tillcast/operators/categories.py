@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillcast.operators.ordering import with_running_total
+from tillcast.operators.ordering import SO_FAR, with_running_total
 from tillcast.operators.reshape import stack_tagged
 from tillcast.operators.skew import lookup
 from tillcast.sources.folders import materialize
@@ -37,8 +37,8 @@ def build_dictionary(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     is_value = F.col("column_value").isNotNull().cast("int")
     order = ["number", "column_value"]
-    ranked = with_running_total(materialize(values), "rank", is_value, ["column_name"], order)
-    code = (F.col("rank") + MISSING_CODE).cast("int").alias("code")
+    ranked = with_running_total(materialize(values), is_value, ["column_name"], order)
+    code = (F.col(SO_FAR) + MISSING_CODE).cast("int").alias("code")
     return ranked.select("column_name", code, "column_value", "n_rows")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.operators.skew import HotKeys, group_limit, lookup
@@ -10,6 +10,8 @@ from tillcast.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
+SO_FAR, IN_ALL = "_so_far", "_in_all"
+
 
 def number_pieces(rows: DataFrame, name: str, keys: Sequence[str], piece: Column) -> DataFrame:
     """Number the rows of each group from 1, without a shuffle, in the order in which they lie.
@@ -53,39 +55,38 @@ def with_position(
 
 
 def with_running_total(
-    rows: DataFrame,
-    name: str,
-    amount: Column,
-    keys: Sequence[str],
-    order: Order,
-    hot: HotKeys | None = None,
+    rows: DataFrame, amount: Column, keys: Sequence[str], order: Order
 ) -> DataFrame:
-    """Add the sum of ``amount`` over a group's rows up to and including each one.
+    """Add a group's sum of ``amount`` through each row (``SO_FAR``) and overall (``IN_ALL``).
 
     Keys and order are as in :func:`with_position`. A hot group is summed in blocks, each raised
     by the total of the blocks before it.
     """
-    hot = hot or HotKeys.find(rows, keys)
+    hot = HotKeys.find(rows, keys)
+    group = Window.partitionBy(*keys)
+
+    def so_far(partition: WindowSpec) -> Column:
+        earlier = partition.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(earlier)
 
-    def total_within(partition: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    def in_one_window(part: DataFrame) -> DataFrame:
+        return part.withColumns({SO_FAR: so_far(group), IN_ALL: F.sum(amount).over(group)})
 
     def in_blocks(part: DataFrame) -> DataFrame:
         block = F.expr(f"_position div {group_limit(rows.sparkSession)}")
         numbered = with_position(part, "_position", keys, order, hot.only())
         blocked = numbered.withColumn("_block", block)
         block_keys = [*keys, "_block"]
-        so_far = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_block"))
+        offset = F.sum("_total").over(group.orderBy("_block")) - F.col("_total")
         offsets = (
             blocked.groupBy(*block_keys)
             .agg(F.sum(amount).alias("_total"))
-            .select(*block_keys, (so_far - F.col("_total")).alias("_offset"))
+            .withColumns({"_offset": offset, IN_ALL: F.sum("_total").over(group)})
         )
-        running = F.col("_offset") + total_within(block_keys)
-        return blocked.join(offsets, block_keys).select(*part.columns, running.alias(name))
+        raised = F.col("_offset") + so_far(Window.partitionBy(*block_keys))
+        return blocked.join(offsets, block_keys).select(*part.columns, raised.alias(SO_FAR), IN_ALL)
 
-    return hot.route(rows, lambda part: part.withColumn(name, total_within(keys)), in_blocks)
+    return hot.route(rows, in_one_window, in_blocks)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

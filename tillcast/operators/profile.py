@@ -1,52 +1,53 @@
 """Column-by-column summaries of any table."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from tillcast.functions.numbers import finite, is_infinite, nan_to_null, pearson
+from tillcast.functions.numbers import pearson
 from tillcast.operators.quantiles import QUARTILES, quantiles_of_counts
-from tillcast.operators.reshape import stack, stack_tagged, value_counts
-from tillcast.sources.folders import materialize
+from tillcast.operators.reshape import stack, stack_tagged
+from tillcast.operators.skew import lookup
+from tillcast.sources.records import small_table
 
-Figures = Callable[[str], Mapping[str, Column]]
+_FLOATING = ("float", "double")
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], figures: Figures) -> DataFrame:
-    """One row per column with the aggregates that ``figures`` gives for it, from a single scan."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[aggregate.alias(label) for label, aggregate in figures(name).items()],
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+def _value_terms(name: str, type_name: str) -> dict[str, str]:
+    """SQL for a column's ``value``, with NaN as null, and for whether it is ``infinite``."""
+    column = "`" + name.replace("`", "``") + "`"
+    if type_name not in _FLOATING:
+        return {"value": column, "infinite": "false"}
+    return {"value": f"nanvl({column}, NULL)", "infinite": f"abs({column}) = double('inf')"}
 
 
-def _is_floating(rows: DataFrame, name: str) -> bool:
-    return isinstance(rows.schema[name].dataType, (DoubleType, FloatType))
+def per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """One row per column of a table with the same aggregates of each, from a single scan.
 
-
-def _present(rows: DataFrame, name: str) -> Column:
-    return nan_to_null(F.col(name)) if _is_floating(rows, name) else F.col(name)
+    Args:
+        figures: SQL aggregates by name, in terms of ``{value}`` and ``{infinite}``. As text, the
+            hundreds of them that a wide table needs reach the JVM in one call.
+    """
+    template = ", ".join(f"{aggregate} AS {label}" for label, aggregate in figures.items())
+    entries = [f"struct({template.format(**_value_terms(*column))})" for column in rows.dtypes]
+    by_name = F.map_from_arrays(F.lit(rows.columns), F.expr(f"array({', '.join(entries)})"))
+    return (
+        rows.agg(by_name.alias("entries"))
+        .select(F.explode("entries").alias("column_name", "figures"))
+        .select("column_name", "figures.*")
+    )
 
 
-def fault_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def fault_counts(rows: DataFrame) -> DataFrame:
     """Per column, the rows in all and those with a missing (null or NaN) or infinite value."""
-
-    def figures(name: str) -> dict[str, Column]:
-        floating = _is_floating(rows, name)
-        n_infinite = F.count_if(is_infinite(F.col(name))) if floating else F.lit(0).cast("long")
-        return {
-            "n_rows": F.count("*"),
-            "n_missing": F.count("*") - F.count(_present(rows, name)),
-            "n_infinite": n_infinite,
-        }
-
-    return per_column(rows, columns or rows.columns, figures)
+    figures = {
+        "n_rows": "count(*)",
+        "n_missing": "count(*) - count({value})",
+        "n_infinite": "count(if({infinite}, 1, NULL))",
+    }
+    return per_column(rows, figures)
 
 
 def distinct_counts(rows: DataFrame, unique: Collection[str] = ()) -> DataFrame:
@@ -56,15 +57,15 @@ def distinct_counts(rows: DataFrame, unique: Collection[str] = ()) -> DataFrame:
     columnar table and does not multiply rows. Columns named in ``unique`` are only counted.
     """
 
-    def tally(name: str) -> DataFrame:
+    def tally(name: str, type_name: str) -> DataFrame:
         if name in unique:
             return rows.select(F.lit(1).cast("long").alias("count"))
-        return rows.groupBy(_present(rows, name)).count().select("count")
+        return rows.groupBy(F.expr(_value_terms(name, type_name)["value"])).count().select("count")
 
-    tallies = stack_tagged({name: tally(name) for name in rows.columns}, "column_name")
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    tallies = stack_tagged({name: tally(name, kind) for name, kind in rows.dtypes}, "column_name")
+    names = [{"column_name": name} for name in rows.columns]
     return (
-        stack([tallies, names])
+        stack([tallies, small_table(rows.sparkSession, names, "column_name STRING")])
         .groupBy("column_name")
         .agg(F.count("count").alias("n_distinct"), F.zeroifnull(F.sum("count")).alias("n_rows"))
     )
@@ -75,51 +76,33 @@ def approx_distinct_counts(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
     The standard error is about ``1.04 / sqrt(2 ** sketch_bits)``: 0.8% by default.
     """
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({{value}}), {sketch_bits}))"
+    return per_column(rows, {"n_distinct": f"least({estimate}, count(*))", "n_rows": "count(*)"})
 
-    def figures(name: str) -> dict[str, Column]:
-        sketch = F.hll_sketch_agg(F.xxhash64(_present(rows, name)), sketch_bits)
-        n_rows = F.count("*")
-        return {"n_distinct": F.least(F.hll_sketch_estimate(sketch), n_rows), "n_rows": n_rows}
-
-    return per_column(rows, rows.columns, figures)
 
+def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, range and quartiles per group of a stored count table."""
+    value, n = F.col("value"), F.col("n")
+    means = counts.groupBy(*keys).agg((F.sum(value * n) / F.sum(n)).alias("mean_value"))
+    squares = F.sum(F.pow(value - F.col("mean_value"), 2) * n)
+    others = {
+        "n_values": F.sum(n),
+        "mean_value": F.max("mean_value"),
+        "std_dev": F.sqrt(F.try_divide(squares, F.sum(n) - 1)),
+    }
+    fractions = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
+    return quantiles_of_counts(lookup(counts, means, keys, ["value"]), keys, fractions, others)
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, range and exact quartiles of each column's finite values."""
-    values = {name: finite(F.col(name).cast("double")) for name in columns}
 
-    def figures(name: str) -> dict[str, Column]:
-        return {
-            "n_values": F.count(values[name]),
-            "mean_value": F.avg(values[name]),
-            "std_dev": F.stddev_samp(values[name]),
-            "min_value": F.min(values[name]),
-            "max_value": F.max(values[name]),
-        }
-
-    counts = materialize(value_counts(rows, [], values)).withColumnRenamed("series", "column_name")
-    quartiles = quantiles_of_counts(counts, ["column_name"], QUARTILES)
-    return (
-        per_column(rows, columns, figures)
-        .join(quartiles, "column_name", "left")
-        .select(
-            "column_name", "n_values", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value"
-        )
-    )
-
-
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(rows: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, over the rows that have both."""
-
-    def entry(first: str, second: str) -> Column:
-        a, b = (_present(rows, name) for name in sorted([first, second]))
-        coefficient = pearson(a, b)
-        return F.struct(
-            F.lit(first).alias("column_a"),
-            F.lit(second).alias("column_b"),
-            F.count_if(a.isNotNull() & b.isNotNull()).alias("n_pairs"),
-            (F.signum(coefficient) if first == second else coefficient).alias("correlation"),
-        )
-
-    entries = [entry(first, second) for first in columns for second in columns]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    values = {name: F.expr(_value_terms(name, kind)["value"]) for name, kind in rows.dtypes}
+    entries = []
+    for first, second in combinations_with_replacement(values, 2):
+        a, b = values[first], values[second]
+        coefficient = F.signum(pearson(a, b)) if first == second else pearson(a, b)
+        n_pairs = F.count_if(a.isNotNull() & b.isNotNull())
+        for names in dict.fromkeys([(first, second), (second, first)]):
+            entries.append(F.struct(*map(F.lit, names), n_pairs, coefficient))
+    matrix = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return matrix.toDF("column_a", "column_b", "n_pairs", "correlation")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import interpolate, median_of_sorted
-from tillcast.operators.ordering import with_running_total
+from tillcast.operators.ordering import IN_ALL, SO_FAR, with_running_total
 from tillcast.operators.reshape import value_counts
 from tillcast.operators.skew import HotKeys, lookup
 from tillcast.sources.folders import materialize
@@ -15,31 +15,30 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 
 def quantiles_of_counts(
-    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    counts: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    alongside: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One column per named fraction, for each group of a stored ``value``, ``n`` table.
 
     The running total of ``n`` tells which sorted positions a value occupies, so the two values
-    around a quantile are picked by a filter and no group is held in memory.
-    """
-    hot = HotKeys.find(counts, keys)
-    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("_size"))
-    ranked = with_running_total(counts, "_end", F.col("n"), keys, ["value"], hot)
+    around a quantile are picked by aggregation and no group is held in memory.
 
-    def value_at(position: Column) -> Column:
-        occupies = (F.col("_end") - F.col("n") <= position) & (position < F.col("_end"))
-        return F.max(F.when(occupies, F.col("value").cast("double")))
+    Args:
+        alongside: Ordinary aggregates to compute in the same pass.
+    """
+    value, so_far = F.col("value").cast("double"), F.col(SO_FAR)
+    last_position = F.col(IN_ALL) - 1
 
     def quantile(fraction: float) -> Column:
-        position = (F.col("_size") - 1) * fraction
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        position = last_position * fraction
+        below, above = (F.min(F.when(so_far > at(position), value)) for at in (F.floor, F.ceil))
         return interpolate(below, above, F.max(position % 1))
 
-    return (
-        lookup(ranked, sizes, keys, ["value"], hot)
-        .groupBy(*keys)
-        .agg(*[quantile(fraction).alias(name) for name, fraction in fractions.items()])
-    )
+    quantiles = {name: quantile(fraction) for name, fraction in fractions.items()}
+    aggregates = [column.alias(name) for name, column in {**(alongside or {}), **quantiles}.items()]
+    return with_running_total(counts, F.col("n"), keys, ["value"]).groupBy(*keys).agg(*aggregates)
 
 
 def group_medians(

@@ -32,7 +32,7 @@ class HotKeys:
     once and hands the result to all its steps.
     """
 
-    columns: tuple[str, ...]
+    key_types: Mapping[str, str]
     pieces_by_hash: Mapping[int, int]
     all_hot: bool = False
 
@@ -53,7 +53,8 @@ class HotKeys:
             key: min(2 ** math.ceil(math.log2(count / limit)), most_pieces)
             for key, count in largest[:MAX_LISTED_KEYS]
         }
-        return cls(tuple(columns), pieces, all_hot=len(largest) > MAX_LISTED_KEYS)
+        key_types = dict(rows.select(*columns).dtypes)
+        return cls(key_types, pieces, all_hot=len(largest) > MAX_LISTED_KEYS)
 
     @property
     def exist(self) -> bool:
@@ -83,7 +84,7 @@ class HotKeys:
 
         Ordinary rows then go unsalted from one step to the next and keep their partitioning.
         """
-        none, only = HotKeys(self.columns, {}), self.only()
+        none, only = HotKeys(self.key_types, {}), self.only()
         return self.route(rows, lambda part: steps(part, none), lambda part: steps(part, only))
 
     def pieces(self) -> Column:
@@ -95,7 +96,9 @@ class HotKeys:
         return F.coalesce(*cases, F.lit(1))
 
     def _among(self, hashes: Iterable[int]) -> Column:
-        return F.xxhash64(*self.columns).isin(list(hashes))
+        # Equal numbers of different types hash differently, and a joined table may use another.
+        keys = [F.col(name).try_cast(type_name) for name, type_name in self.key_types.items()]
+        return F.xxhash64(*keys).isin(list(hashes))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.columns import MASTER_INPUTS
@@ -22,15 +22,12 @@ def input_ranges(
 ) -> DataFrame:
     """Give each model input's range and its number of zeros, to find inputs that say nothing."""
     matrix = open_matrix(spark, data_dir, workspace, settings)
-
-    def figures(name: str) -> dict[str, Column]:
-        return {
-            "n_zero": F.count_if(F.col(name) == 0),
-            "min_value": F.min(name).cast("double"),
-            "max_value": F.max(name).cast("double"),
-        }
-
-    ranges = per_column(matrix.rows, matrix.inputs, figures)
+    figures = {
+        "n_zero": "count(if({value} = 0, 1, NULL))",
+        "min_value": "double(min({value}))",
+        "max_value": "double(max({value}))",
+    }
+    ranges = per_column(matrix.rows.select(*matrix.inputs), figures)
     return ranges.withColumn("is_constant", F.col("min_value").eqNullSafe(F.col("max_value")))
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillcast.functions.calendar import NO_STATE_HOLIDAY
-from tillcast.functions.numbers import total
+from tillcast.functions.numbers import finite, total
 from tillcast.operators import profile
 from tillcast.operators.quantiles import quantiles_of_counts
 from tillcast.operators.reshape import stack, stack_tagged, value_counts
 from tillcast.operators.runs import date_gaps
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources.folders import materialize
+from tillcast.sources.records import small_table
 from tillcast.sources.tables import read_table
 
 DAY_TABLES = ("store_days", "future_days")
@@ -114,12 +115,18 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the numeric store attributes and the daily sales and customers."""
     stores = read_table(spark, data_dir, "stores").drop("store")
     numeric = [field.name for field in stores.schema if isinstance(field.dataType, NumericType)]
-    days = read_table(spark, data_dir, "store_days")
-    reports = {
-        "stores": profile.describe(stores, numeric),
-        "store_days": profile.describe(days, ["sales", "customers"]),
-    }
-    return stack_tagged(reports, "table_name")
+    described = {"stores": numeric, "store_days": ["sales", "customers"]}
+
+    def count_values(table: str) -> DataFrame:
+        series = {name: finite(F.col(name).cast("double")) for name in described[table]}
+        return value_counts(read_table(spark, data_dir, table), [], series)
+
+    keys = ["table_name", "column_name"]
+    counts = stack_tagged({table: count_values(table) for table in described}, "table_name")
+    figures = profile.describe_counts(materialize(counts.toDF(*keys, "value", "n")), keys)
+    names = [dict(zip(keys, (table, name))) for table in described for name in described[table]]
+    listed = small_table(spark, names, "table_name STRING, column_name STRING")
+    return listed.join(figures, keys, "left").fillna(0, ["n_values"])
 
 
 def closed_sales_check(spark: SparkSession, data_dir: str) -> DataFrame:

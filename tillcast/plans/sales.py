@@ -30,7 +30,8 @@ def sales_histograms(spark: SparkSession, data_dir: str, bins: int = 150) -> Dat
 
 def sales_customers_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the correlation matrix of daily sales and customers."""
-    return correlation_matrix(read_table(spark, data_dir, "store_days"), ["sales", "customers"])
+    days = read_table(spark, data_dir, "store_days")
+    return correlation_matrix(days.select("sales", "customers"))
 
 
 def sales_customers_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

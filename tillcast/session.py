@@ -1,13 +1,9 @@
-"""Sessions for the command line, and session tuning. Library functions work with any session."""
+"""Sessions for the command line. Library functions work with any session."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_LARGEST_COMPILED_METHOD = "8000"
-
 
 def open_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -29,20 +25,3 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
     spark = open_session(f"local[{cores}]", {**defaults, **(conf or {})})
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-@contextmanager
-def wide_rows(spark: SparkSession) -> Iterator[None]:
-    """Within the block, keep Spark from fusing operators into a method too large to compile.
-
-    The JVM only interprets such a method, which makes a stage with many computed columns tens of
-    times slower. A limit that the session sets itself is respected.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_METHOD_LIMIT_SETTING)

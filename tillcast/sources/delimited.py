@@ -66,51 +66,37 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field], separator: str = ",")
     Quoting follows RFC 4180 within a line. One trailing carriage return is dropped and nothing is
     trimmed. Fields that are absent or empty are null.
     """
-    split = lines.withColumn("text", _without_return(F.col("line_text"))).withColumn(
-        "cells", _cells(F.col("text"), separator)
-    )
-    names = F.transform("cells", _unquoted)
-    headers = split.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.array_size("cells").alias("width"),
-        F.array(*[F.array_position(names, field.header) - 1 for field in fields]).alias("places"),
-    )
-    body = split.where(F.col("line_no") != 1)
-    body = lookup(body, materialize(headers), ["file_name"], ["line_no"])
-
-    texts = {field: f"_{field.column}" for field in fields}
-    picked = body.withColumns(
-        {
-            texts[field]: F.get("cells", F.col("places")[index].cast("int"))
-            for index, field in enumerate(fields)
-        }
-    ).withColumns({text: F.nullif(_unquoted(F.col(text)), F.lit("")) for text in texts.values()})
-    typed = picked.withColumns(
-        {field.column: _typed(F.col(text), field.type_name) for field, text in texts.items()}
+    text = F.regexp_replace("line_text", r"\r\z", "")
+    split = lines.withColumn("text", text).withColumn("cells", _cells(F.col("text"), separator))
+    headers = materialize(_layouts(split.where(F.col("line_no") == 1), fields))
+    body = lookup(split.where(F.col("line_no") != 1), headers, ["file_name"], ["line_no"])
+
+    shape = (
+        F.when(F.coalesce("text", F.lit("")) == "", SKIPPED)
+        .when(F.array_size("cells") == F.col("width"), None)
+        .otherwise(BAD_SHAPE)
     )
+    wanted = F.transform("places", lambda place: _content(F.get("cells", place)))
+    picked = body.select(*lines.columns, shape.alias("shape"), wanted.alias("values"))
 
-    def any_fails(dates: bool) -> Column:
-        failed = F.lit(False)
-        for field in fields:
-            if (field.type_name == "date") == dates:
-                expected = F.lit(True) if field.required else F.col(texts[field]).isNotNull()
-                failed |= expected & F.col(field.column).isNull()
-        return failed
-
-    outcome = (
-        F.when(F.col("text").isNull(), SKIPPED)
-        .when(~F.coalesce(F.array_size("cells") == F.col("width"), F.lit(False)), BAD_SHAPE)
-        .when(any_fails(dates=True), BAD_DATE)
-        .when(any_fails(dates=False), BAD_NUMBER)
-        .otherwise(GOOD)
-    )
-    return typed.select(*lines.columns, outcome.alias("outcome"), *[f.column for f in fields])
+    typed, failures = {}, {BAD_DATE: F.lit(False), BAD_NUMBER: F.lit(False)}
+    for index, field in enumerate(fields):
+        value = F.get("values", index)
+        typed[field.column] = _typed(value, field.type_name)
+        failed = F.isnull(field.column) & (field.required or F.isnotnull(value))
+        failures[BAD_DATE if field.type_name == "date" else BAD_NUMBER] |= failed
+    verdicts = [F.when(failed, name) for name, failed in failures.items()]
+    outcome = F.coalesce("shape", *verdicts, F.lit(GOOD)).alias("outcome")
+    return picked.withColumns(typed).select(*lines.columns, outcome, *typed)
 
 
-def _without_return(line: Column) -> Column:
-    """A line without its carriage return; null if nothing else is in it."""
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return F.nullif(text, F.lit(""))
+def _layouts(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Per file, its number of fields and where the wanted ones stand; -1 for absent ones."""
+    names = F.transform("cells", _content)
+    wanted = F.lit([field.header for field in fields])
+    places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    width = F.when(F.col("text") != "", F.array_size("cells"))
+    return headers.select("file_name", width.alias("width"), places.alias("places"))
 
 
 def _cells(text: Column, separator: str) -> Column:
@@ -125,9 +111,10 @@ def _cells(text: Column, separator: str) -> Column:
     )
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _content(cell: Column) -> Column:
+    """A field without its quotes; null if it is empty."""
+    unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
 def _typed(text: Column, type_name: str) -> Column:

@@ -20,7 +20,7 @@ class MergedTable:
     "latest wins" do; without it the table only appends. Adding a batch then costs as much as the
     batch, not as the table. Whenever ``fan_in`` parts of equal standing have piled up they are
     rewritten as one, so reads combine few parts and a row is rewritten only a logarithmic number
-    of times. One job writes at a time.
+    of times. Only one job may write at a time, unless ``fan_in`` is ``None``.
     """
 
     def __init__(
@@ -29,9 +29,9 @@ class MergedTable:
         location: str,
         schema: str,
         merge: Merge | None = None,
-        fan_in: int = 8,
+        fan_in: int | None = 8,
     ):
-        if fan_in < 2:
+        if fan_in is not None and fan_in < 2:
             raise ValueError("fan_in must be at least 2")
         self._spark = spark
         self._folder = VersionedFolder(spark, location)
@@ -75,7 +75,7 @@ class MergedTable:
         return live
 
     def _compact(self) -> None:
-        while True:
+        while self._fan_in:
             newest = self._live_parts()[-self._fan_in :]
             if len(newest) < self._fan_in or len({size for size, _ in newest}) > 1:
                 return

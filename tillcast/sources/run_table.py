@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.labels import model_file
+from tillcast.operators.ordering import top_per_group
 from tillcast.sources.merged_table import MergedTable
 from tillcast.sources.tables import SCHEMAS
 
@@ -18,15 +19,20 @@ def with_model_file(runs: DataFrame) -> DataFrame:
     return runs.withColumn("model_file", name)
 
 
+def _first_of_each_run(runs: DataFrame) -> DataFrame:
+    return top_per_group(runs, RUN_KEY, ["run_at"], 1).drop("place")
+
+
 class RunTable:
-    """One row per suite and seed, with the name under which the run's model is saved."""
+    """One row per suite and seed. Several jobs may append to it at the same time."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = MergedTable(spark, location, SCHEMAS["model_runs"] + ", model_file STRING")
+        schema = SCHEMAS["model_runs"] + ", model_file STRING"
+        self._table = MergedTable(spark, location, schema, _first_of_each_run, fan_in=None)
 
     def append(self, runs: DataFrame) -> None:
         """Add the runs that are not in the table yet. Stored runs never change."""
-        new = runs.dropDuplicates(list(RUN_KEY)).join(self.read(), list(RUN_KEY), "left_anti")
+        new = runs.join(self.read(), list(RUN_KEY), "left_anti")
         self._table.add(uuid.uuid4().hex, with_model_file(new))
 
     def read(self, suite: str | None = None) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Session settings that make writing a wide, partitioned table cheap."""
+
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_SETTINGS = {
+    # The JVM only interprets methods beyond this size, which makes a stage that fuses many
+    # computed columns into one method tens of times slower than its unfused form.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a file open per partition, tasks need not sort their wide rows before writing them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+_lock = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
+
+@contextmanager
+def wide_writes(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, until the last such block ends."""
+    with _lock:
+        ours = [
+            key for key in _SETTINGS if _open_blocks[spark, key] or not spark.conf.get(key, None)
+        ]
+        for key in ours:
+            _open_blocks[spark, key] += 1
+            spark.conf.set(key, _SETTINGS[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in ours:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

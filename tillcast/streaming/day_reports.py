@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.features.panel import DAY_KEY
 from tillcast.functions.metrics import from_log, squared_error
-from tillcast.models.blending import usable_predictions
+from tillcast.models.blending import in_span_of, usable_predictions
 from tillcast.operators.ordering import top_per_group
 from tillcast.operators.reshape import add_up, to_long
 from tillcast.operators.runs import long_runs, merge_spans, single_day_spans
@@ -145,10 +145,12 @@ def stream_forecast_error(
 ) -> DataFrame:
     """Track every run's daily error as the sales that it predicted come in."""
     keys = [*RUN_KEY, "sale_date"]
+    is_predicted = in_span_of(read_table(spark, data_dir, "run_predictions"))
 
     def errors(reports: DataFrame) -> DataFrame:
         predictions = read_table(reports.sparkSession, data_dir, "run_predictions")
-        pairs = reports.where(F.col("sales") >= 0).join(usable_predictions(predictions), "row_id")
+        actual = reports.where(is_predicted & (F.col("sales") >= 0))
+        pairs = actual.join(usable_predictions(predictions.where(in_span_of(actual))), "row_id")
         loss = squared_error(F.col("sales"), from_log(F.col("prediction")))
         return pairs.select(*keys, F.lit(1).alias("n_rows"), loss.alias("loss"))
 
