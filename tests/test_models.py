@@ -68,8 +68,9 @@ def test_the_curve_shows_the_errors_of_the_cut_models(data, fit):
 
 def test_a_model_grown_in_stretches_is_saved_whole(spark, fit, tmp_path):
     store = ModelStore(spark, tmp_path)
-    store.save("Any name", fit.model, INPUTS, fit.best_score, fit.best_round)
+    store.save_boosted("Any name", fit, INPUTS)
     saved, rows = store.load("Any name"), observations(spark, 3, 20)
+    assert (saved.scores, saved.train_scores) == (fit.scores, fit.train_scores)
     expected = fit.best_model().transform(vectorize(rows, INPUTS)).drop("features")
     reordered = rows.select("id", "store", "label", *reversed(INPUTS))
     assert_same_rows(saved.predict(reordered).collect(), expected.collect())

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, exported_forecast, file_states, frame
+from tests.support import assert_same_rows, configured, exported_forecast, file_states, frame
 from tillcast.operators.reshape import add_up
 from tillcast.plans import scoring
 from tillcast.sources import folders
 from tillcast.sources.exports import publish_table, read_csv_fields, read_published
 from tillcast.sources.merged_table import MergedTable
 from tillcast.sources.versions import VersionedFolder
+from tillcast.tuning import FEW_PARTITIONS, tuned
 
 AMOUNTS = "key STRING, n BIGINT"
 
@@ -35,6 +36,17 @@ def test_a_cluster_gets_no_machine_local_folder(master):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_tuning_ends_with_its_last_block_and_respects_the_sessions_choice(spark):
+    (key,) = FEW_PARTITIONS
+    with tuned(spark, FEW_PARTITIONS):
+        with tuned(spark, FEW_PARTITIONS):
+            pass
+        assert spark.conf.get(key) == FEW_PARTITIONS[key]
+    assert spark.conf.get(key, None) is None
+    with configured(spark, {key: "2"}), tuned(spark, FEW_PARTITIONS):
+        assert spark.conf.get(key) == "2"
+
+
 def test_a_new_version_replaces_the_old_only_once_it_is_complete(spark, tmp_path):
     publish_table(frame(spark, AMOUNTS, [("old", 1)]), tmp_path)
     with pytest.raises(PySparkException, match="stopped"):

@@ -1,7 +1,5 @@
 """Checks of a finished feature matrix."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from tillcast.features.panel import TRAIN
 from tillcast.operators.grubbs import grubbs_fences
 from tillcast.operators.profile import fault_counts
 from tillcast.operators.skew import HotKeys
+from tillcast.sources.folders import materialize
 
 CENSUS_SCHEMA = "store BIGINT, column_name STRING, n_outliers BIGINT"
 
@@ -18,18 +17,17 @@ class FaultyMatrixError(ValueError):
     """The matrix has missing or infinite values where a model needs numbers."""
 
 
-def check_values(
-    matrix: DataFrame, inputs: Sequence[str] = INPUTS, target: str = TARGET
-) -> DataFrame:
-    """Count the faults of each input and of the target. Only the target may be missing."""
-    complete = (F.col("n_missing") == 0) | (F.col("column_name") == target)
+def check_values(matrix: DataFrame, path: str | None = None) -> DataFrame:
+    """Count and store the faults of each input and of the target, which alone may be missing."""
+    complete = (F.col("n_missing") == 0) | (F.col("column_name") == TARGET)
     passed = complete & (F.col("n_infinite") == 0)
-    return fault_counts(matrix.select(*inputs, target)).withColumn("passed", passed)
+    faults = fault_counts(matrix.select(*INPUTS, TARGET))
+    return materialize(faults.withColumn("passed", passed), path)
 
 
-def require_passed(report: DataFrame, columns: Sequence[str] = (*INPUTS, TARGET)) -> None:
-    """Raise for the first of ``columns`` that fails in a :func:`check_values` report."""
-    position = F.array_position(F.lit(list(columns)), F.col("column_name"))
+def require_passed(report: DataFrame) -> None:
+    """Raise for the first column that fails in a :func:`check_values` report."""
+    position = F.array_position(F.lit([*INPUTS, TARGET]), F.col("column_name"))
     fault = report.where(~F.col("passed")).orderBy(position).first()
     if fault:
         raise FaultyMatrixError(

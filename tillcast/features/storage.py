@@ -26,8 +26,8 @@ from tillcast.sources import folders
 from tillcast.sources.exports import read_csv_fields
 from tillcast.sources.tables import file_signature, stream_files, table_path
 from tillcast.sources.versions import VersionedFolder, digest
-from tillcast.sources.wide_writes import wide_writes
 from tillcast.sources.workspace import workspace_path
+from tillcast.tuning import FEW_PARTITIONS, WIDE_ROWS, tuned
 
 _ROWS = "rows"
 _MANIFEST = "manifest.json"
@@ -116,7 +116,7 @@ def open_matrix(
     matrices = VersionedFolder(spark, workspace_path(spark, data_dir, workspace, "matrices"))
     reused = matrices.find(fingerprint) is not None
     if not reused:
-        with matrices.publish(fingerprint) as folder, wide_writes(spark):
+        with matrices.publish(fingerprint) as folder:
             write_matrix(ChainTables.read(spark, data_dir), folder, settings, strict)
     matrix = StoredMatrix(spark, matrices.latest(fingerprint), fingerprint, reused)
     if strict and reused:
@@ -135,13 +135,14 @@ def write_matrix(tables: ChainTables, folder: str, settings: FeatureSettings, st
         lambda: folders.materialize(input_dictionary(tables.stores, panel), path(_DICTIONARY)),
     )
     matrix = assemble_matrix(tables, dictionary, settings, hot)
-    matrix.write.partitionBy("split").parquet(path(_ROWS))
+    with tuned(spark, WIDE_ROWS | FEW_PARTITIONS):
+        matrix.write.partitionBy("split").parquet(path(_ROWS))
 
     stored = spark.read.schema(matrix.schema).parquet(path(_ROWS))
     alpha = settings.outlier_alpha
     report, _ = run_together(
         spark,
-        lambda: folders.materialize(check_values(stored), path(_VALUE_CHECK)),
+        lambda: check_values(stored, path(_VALUE_CHECK)),
         lambda: count_outliers(stored, alpha, hot).write.csv(path(_CENSUS), header=True),
     )
     if strict:

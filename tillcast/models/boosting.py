@@ -6,6 +6,7 @@ trees before it left unexplained. No round is trained in vain, and the result is
 ``GBTRegressionModel``. As at the start of any MLlib fit, a stretch's first tree is not shrunk.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -22,6 +23,8 @@ from tillcast.operators.reshape import stack_tagged
 
 _ROUNDS_PER_SCAN = 25
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BoostedFit:
@@ -68,6 +71,7 @@ def boost(
         for rounds in batched(range(done, goal), _ROUNDS_PER_SCAN):
             for split, *errors in _errors_after(model, rounds, rows, metric).collect():
                 curves[split] += errors
+        log.info("Seed %d, %d trees: best error %.5f", settings.seed, goal, min(curves[VALIDATION]))
 
 
 def first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:

@@ -12,6 +12,7 @@ from tillcast.features.panel import TRAIN, VALIDATION
 from tillcast.features.storage import StoredMatrix
 from tillcast.features.weather import WEATHER_INPUTS
 from tillcast.functions.numbers import finite
+from tillcast.tuning import WIDE_ROWS, tuned
 
 FEATURES, LABEL, PREDICTION = "features", "label", "prediction"
 
@@ -43,9 +44,9 @@ def labelled_vectors(matrix: StoredMatrix, split: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for a block. Lost parts are recomputed from its source."""
-    rows.persist()
     try:
-        yield rows
+        with tuned(rows.sparkSession, WIDE_ROWS):
+            yield rows.persist()
     finally:
         rows.unpersist()
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.boosting import first_trees
+from tillcast.models.boosting import BoostedFit, first_trees
 from tillcast.models.data import FEATURES, vectorize
 from tillcast.sources import folders
 from tillcast.sources.versions import VersionedFolder
@@ -25,7 +25,11 @@ _FACTS = "facts.json"
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A published model. ``ntree_limit`` is its best tree count and ``score`` the error there."""
+    """A published model.
+
+    ``ntree_limit`` is its best tree count and ``score`` the validation error there. A boosted
+    model also has its validation and training errors after every tree.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,6 +37,8 @@ class SavedModel:
     inputs: Sequence[str]
     ntree_limit: int
     score: float
+    scores: Sequence[float] = ()
+    train_scores: Sequence[float] = ()
 
     @cached_property
     def model(self) -> TreeModel:
@@ -67,27 +73,26 @@ class ModelStore:
     def __contains__(self, name: str) -> bool:
         return self._folder.find(name) is not None
 
-    def save(
-        self,
-        name: str,
-        model: TreeModel,
-        inputs: Sequence[str],
-        score: float,
-        ntree_limit: int | None = None,
+    def save_forest(
+        self, name: str, model: RandomForestRegressionModel, inputs: Sequence[str], score: float
     ) -> None:
-        """Publish a model together with the ordered inputs that it learned from."""
-        facts = {
-            "kind": next(kind for kind, cls in _CLASSES.items() if isinstance(model, cls)),
-            "inputs": list(inputs),
-            "ntree_limit": ntree_limit or model.getNumTrees,
-            "score": score,
-        }
-        with self._folder.publish(name) as folder:
-            model.save(folders.join(folder, _MODEL))
-            folders.write_text(self._spark, folders.join(folder, _FACTS), json.dumps(facts))
+        """Publish a forest together with the ordered inputs that it learned from."""
+        n_trees = model.getNumTrees
+        self._save(name, model, kind=FOREST, inputs=inputs, ntree_limit=n_trees, score=score)
+
+    def save_boosted(self, name: str, fit: BoostedFit, inputs: Sequence[str]) -> None:
+        """Publish all boosted trees with their inputs, their best count and their error curves."""
+        best = {"ntree_limit": fit.best_round, "score": fit.best_score}
+        curves = {"scores": fit.scores, "train_scores": fit.train_scores}
+        self._save(name, fit.model, kind=BOOSTED, inputs=inputs, **best, **curves)
 
     def load(self, name: str) -> SavedModel:
         """The newest model of this name."""
         folder = self._folder.latest(name)
         facts = json.loads(folders.read_text(self._spark, folders.join(folder, _FACTS)))
         return SavedModel(self._spark, folder, **facts)
+
+    def _save(self, name: str, model: TreeModel, **facts: object) -> None:
+        with self._folder.publish(name) as folder:
+            model.save(folders.join(folder, _MODEL))
+            folders.write_text(self._spark, folders.join(folder, _FACTS), json.dumps(facts))

@@ -88,6 +88,5 @@ class Suite:
             "max_round": settings.max_round,
         }
         run = small_table(self._spark, [record], SCHEMAS["model_runs"])
-        model_file = with_model_file(run).first().model_file
-        self._models.save(model_file, fit.model, inputs, fit.best_score, fit.best_round)
+        self._models.save_boosted(with_model_file(run).first().model_file, fit, inputs)
         self._table.append(run)

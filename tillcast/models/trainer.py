@@ -51,14 +51,13 @@ class Trainer:
         model = settings.estimator().fit(data.train)
         error = score(model, data.validation, corrected_error)
         if error < save_below:
-            self.models.save(self.model_name(settings), model, self.matrix.inputs, error)
+            self.models.save_forest(self.model_name(settings), model, self.matrix.inputs, error)
         return model, error
 
     def fit_boosted(self, data: TrainingData, settings: BoostingSettings) -> BoostedFit:
         """Train boosted trees and save them with their best tree count."""
         fit = boost(data.train, data.validation, settings)
-        name = self.model_name(settings)
-        self.models.save(name, fit.model, self.matrix.inputs, fit.best_score, fit.best_round)
+        self.models.save_boosted(self.model_name(settings), fit, self.matrix.inputs)
         return fit
 
     def saved_boosted(self, settings: BoostingSettings, name: str | None = None) -> SavedModel:

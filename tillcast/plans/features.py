@@ -60,11 +60,9 @@ def feature_gate(
 
     With ``strict``, the first faulty column raises an error that names it.
     """
-    matrix = open_matrix(spark, data_dir, workspace, settings)
-    report = check_values(matrix.rows, matrix.inputs, matrix.target)
+    report = check_values(open_matrix(spark, data_dir, workspace, settings).rows)
     if strict:
-        report = materialize(report)
-        require_passed(report, [*matrix.inputs, matrix.target])
+        require_passed(report)
     return report
 
 

@@ -12,6 +12,7 @@ from tillcast.operators.histogram import histograms
 from tillcast.operators.profile import per_column
 from tillcast.operators.reshape import value_counts
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
+from tillcast.sources.folders import materialize
 
 
 def input_ranges(
@@ -27,7 +28,7 @@ def input_ranges(
         "min_value": "double(min({value}))",
         "max_value": "double(max({value}))",
     }
-    ranges = per_column(matrix.rows.select(*matrix.inputs), figures)
+    ranges = materialize(per_column(matrix.rows.select(*matrix.inputs), figures))
     return ranges.withColumn("is_constant", F.col("min_value").eqNullSafe(F.col("max_value")))
 
 

@@ -15,8 +15,8 @@ from tillcast.sources import folders
 from tillcast.sources.delimited import GOOD, OUTCOMES, Field, parse_lines, read_lines
 from tillcast.sources.exports import publish_table, read_published
 from tillcast.sources.tables import read_table
-from tillcast.sources.wide_writes import wide_writes
 from tillcast.sources.workspace import workspace_path
+from tillcast.tuning import FEW_PARTITIONS, WIDE_ROWS, tuned
 
 # The layouts of the delivered files. History has no Id, and future days have no outcomes.
 PANEL_FIELDS = (
@@ -73,7 +73,7 @@ def _store_parsed(parsed: DataFrame, columns: Sequence[str], location: str) -> D
     """
     outcome = F.col("outcome")
     filed = parsed.withColumn("line_text", F.when(outcome != GOOD, F.col("line_text")))
-    with wide_writes(parsed.sparkSession):
+    with tuned(parsed.sparkSession, WIDE_ROWS | FEW_PARTITIONS):
         publish_table(filed, location, split_by="outcome")
     return read_published(parsed.sparkSession, location, part=GOOD).select(*columns)
 

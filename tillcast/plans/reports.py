@@ -80,7 +80,7 @@ def verification_report(
     outliers = repaired.where("outlier")
     reports = {
         "feature_manifest": matrix.manifest,
-        "feature_gate": lambda: check_values(matrix.rows, matrix.inputs, matrix.target),
+        "feature_gate": lambda: check_values(matrix.rows),
         "top_outlier_stores": lambda: repair.most_repaired_stores(history, outliers, top),
         "repaired_monthly_means": lambda: repair.repair_effect_by_month(history, repaired),
         "outlier_summary": lambda: summarize_census(matrix.census()),

@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillcast.tuning import WIDE_ROWS
+
 
 def open_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillcast").config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName("tillcast").config(map={**WIDE_ROWS, **(conf or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

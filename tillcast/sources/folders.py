@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.tuning import WIDE_ROWS, tuned
+
 
 def join(base: str, *names: str) -> str:
     """Join the parts of a path or URI."""
@@ -82,5 +84,6 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or join(scratch_folder(spark), "table")
-    frame.write.parquet(path)
+    with tuned(spark, WIDE_ROWS):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
