@@ -1,12 +1,13 @@
 """The command line reaches every job and hands on what it is given."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tillcast.cli import build_parser, job_arguments, main
 from tillcast.functions.metrics import sales_error
-from tillcast.models.budgets import FULL
+from tillcast.models.budgets import FULL, QUICK
 from tillcast.settings import FeatureSettings
 from tillcast.sources.exports import read_published
 
@@ -22,6 +23,12 @@ def test_options_become_job_arguments():
     }
 
 
+def test_sizes_change_single_values_of_a_budget():
+    words = ["train_forest", "data", "--sizes", '{"forest": {"n_trees": 3}, "seeds": [1, 2]}']
+    budget = job_arguments(build_parser().parse_args(words))["budget"]
+    assert budget == replace(QUICK, forest=replace(QUICK.forest, n_trees=3), seeds=[1, 2])
+
+
 def test_parameters_without_a_default_are_required(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["merge_delivery", "data", "--workspace", "work"])

@@ -92,8 +92,8 @@ def test_which_runs_are_events(march, changes, first_days):
 
 
 def test_open_days_near_an_event_are_weighed(march):
-    edges = events.event_edges(events.events_by_store(march, DEFAULT_SETTINGS))
-    weighed = events.weigh_proximity(march.join(edges, "store"))
+    nearby = events.nearby_dates(events.events_by_store(march, DEFAULT_SETTINGS))
+    weighed = events.weigh_proximity(march.join(nearby, "store"))
     before = [0] * 5 + [0.520771044, 0.729079462, 0.947803301, 1.137363961] + [0] * 22
     after = [0] * 15 + [1.251100357, 1.125990321, 0.900792257, 0.63055458, 0.378332748] + [0] * 11
     assert column(weighed, "soon_refurbishments") == pytest.approx(before)

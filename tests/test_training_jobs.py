@@ -8,6 +8,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, exported_forecast, file_states, run_sql
 from tillcast.features.storage import open_matrix
@@ -236,6 +237,23 @@ def test_the_ensemble_is_the_weighted_mean_of_its_best_runs(
         assert row.blend == pytest.approx(fmean(values, weights), rel=1e-12)
 
 
+def test_runs_count_alike_when_none_has_a_usable_error(spark, sample_dir, monkeypatch):
+    def spoiled(suite, runs=suites.Suite.runs):
+        return runs(suite).withColumn("score", F.col("score") + 1)
+
+    monkeypatch.setattr(suites.Suite, "runs", spoiled)
+    for row in forecasting.ensemble_forecast(spark, sample_dir, top=2).collect():
+        assert row.blend == pytest.approx((row.lowest + row.highest) / 2)
+
+
+def test_the_smallest_blend_scores_like_the_best_run(spark, sample_dir, held_out):
+    trials = sorted(forecasting.ensemble_size_trials(spark, sample_dir).collect())
+    scores = [run.score for run in training.train_seed_ensemble(spark, sample_dir).collect()]
+    assert [trial[:2] for trial in trials] == [(n, len(held_out)) for n in (1, 2, 3)]
+    assert trials[0].score == pytest.approx(min(scores), rel=1e-3)
+    assert trials[-1].score < max(scores)
+
+
 def test_streamed_forecasts_equal_batch_forecasts(spark, sample_dir, trainer, check_forecast):
     def run():
         file_by_file = Pace(files_per_batch=1)

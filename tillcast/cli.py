@@ -5,13 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
 from datetime import date, datetime
 from pkgutil import resolve_name
 
-from tillcast.functions.metrics import METRICS
+from tillcast.functions.metrics import METRICS, Metric
 from tillcast.jobs import JOBS, Job
-from tillcast.models.budgets import BUDGETS
+from tillcast.models.budgets import BUDGETS, Budget, resized
 from tillcast.session import local_session, open_session
 from tillcast.settings import FeatureSettings
 from tillcast.sources.exports import publish_table
@@ -39,6 +38,7 @@ _OPTIONS = {
     "function": {"type": resolve_name, "metavar": "MODULE:NAME", "help": "a pandas function"},
     "schema": {"metavar": "DDL", "help": "the columns that the function returns"},
     "budget": {"choices": BUDGETS, "help": "how large the models are (default: quick)"},
+    "sizes": {"type": json.loads, "metavar": "JSON", "help": "values of the budget to change"},
     "suite": {"help": "the name of an ensemble"},
     "model_name": {"help": "the name of a saved model"},
     "rank_by": {"metavar": "COLUMN", "help": "the column whose lowest values mark the best runs"},
@@ -63,9 +63,17 @@ _OPTIONS = {
     "truncate_cycle_weight": {**_FLAG, "help": "cut the campaign weight to a whole number"},
 }
 
-# Parameters whose fields are options of their own, and parameters that are chosen by name.
-_BUNDLES = {"settings": FeatureSettings, "pace": Pace}
-_NAMED = {"budget": BUDGETS, "metric": METRICS}
+
+def _budget(budget: str = "quick", sizes: dict | None = None) -> Budget:
+    return resized(BUDGETS[budget], sizes or {})
+
+
+def _metric(metric: str) -> Metric:
+    return METRICS[metric]
+
+
+# Job parameters that are built from options: those that their builders take.
+_BUILDERS = {"settings": FeatureSettings, "pace": Pace, "budget": _budget, "metric": _metric}
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
@@ -73,9 +81,8 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _option_names(parameter: str) -> list[str]:
-    if parameter in _BUNDLES:
-        return [field.name for field in fields(_BUNDLES[parameter])]
-    return [parameter]
+    builder = _BUILDERS.get(parameter)
+    return list(inspect.signature(builder).parameters) if builder else [parameter]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -106,11 +113,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     arguments = {}
     for parameter in _parameters(JOBS[options.job]):
         name = parameter.name
-        if name in _BUNDLES:
-            values = {option: given[option] for option in _option_names(name) if option in given}
-            arguments[name] = _BUNDLES[name](**values)
-        elif name in given:
-            arguments[name] = _NAMED[name][given[name]] if name in _NAMED else given[name]
+        values = {option: given[option] for option in _option_names(name) if option in given}
+        if values:
+            arguments[name] = _BUILDERS[name](**values) if name in _BUILDERS else values[name]
     return arguments
 
 

@@ -72,27 +72,36 @@ def days_around(events: DataFrame) -> DataFrame:
     )
 
 
-def event_edges(by_store: DataFrame) -> DataFrame:
-    """One row per store with, under each proximity input's name, the dates that it looks for."""
-    edges = [
-        F.col(kind)["start_date" if side < 0 else "end_date"].alias(name)
-        for name, (kind, side) in PROXIMITY_INPUTS.items()
-    ]
-    return by_store.select("store", *edges)
+def nearby_dates(by_store: DataFrame) -> DataFrame:
+    """One row per store with, under each proximity input's name, the dates that it weighs.
+
+    A list has ``REACH_DAYS`` equal parts: the dates one day from an event, then two, and so on.
+    """
+
+    def dates(kind: str, side: int) -> Column:
+        edges = F.col(kind)["start_date" if side < 0 else "end_date"]
+        offsets = F.lit(_offsets(side))
+        return F.flatten(F.transform(offsets, lambda n: F.transform(edges, lambda day: day + n)))
+
+    lists = [dates(kind, side).alias(name) for name, (kind, side) in PROXIMITY_INPUTS.items()]
+    return by_store.select("store", *lists)
 
 
 def weigh_proximity(rows: DataFrame) -> DataFrame:
-    """Replace the edges that panel rows carry with the weight of the nearest one within reach.
+    """Replace the :func:`nearby_dates` that panel rows carry with the weights of their days.
 
     Only days that are known to be open get a weight.
     """
 
-    def weight(name: str) -> Column:
-        _, side = PROXIMITY_INPUTS[name]
-        matches = [
-            F.when(F.array_contains(name, F.date_sub("sale_date", offset)), OFFSET_WEIGHTS[offset])
-            for offset in (side * days for days in range(1, REACH_DAYS + 1))
-        ]
-        return F.when(F.col("is_open") == 1, F.coalesce(*matches, F.lit(0.0))).otherwise(0.0)
+    def weight(name: str, side: int) -> Column:
+        index = F.array_position(name, F.col("sale_date")) - 1
+        part = F.floor(F.try_divide(index * REACH_DAYS, F.array_size(name))).cast("int")
+        weights = F.lit([OFFSET_WEIGHTS[offset] for offset in _offsets(side)])
+        return F.coalesce(F.when(F.col("is_open") == 1, F.get(weights, part)), F.lit(0.0))
+
+    sides = {name: side for name, (_, side) in PROXIMITY_INPUTS.items()}
+    return rows.withColumns({name: weight(name, side) for name, side in sides.items()})
+
 
-    return rows.withColumns({name: weight(name) for name in PROXIMITY_INPUTS})
+def _offsets(side: int) -> list[int]:
+    return [side * days for days in range(1, REACH_DAYS + 1)]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillcast.features.panel import DAY_KEY
 from tillcast.functions.calendar import is_holiday
-from tillcast.operators.skew import HotKeys, salted_join
+from tillcast.operators.skew import HotKeys, lookup
 from tillcast.settings import FeatureSettings
+from tillcast.sources.folders import materialize
 
 
 def with_holiday_flag(panel: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def with_holiday_counts(rows: DataFrame, settings: FeatureSettings, hot: HotKeys
         return part.withColumns(marks).withColumns(counts).drop(*marks)
 
     def joined_back(part: DataFrame) -> DataFrame:
-        by_date = holidays_by_date(part, settings).drop("holiday")
-        return salted_join(part, by_date, DAY_KEY, hot, ["id"])
+        by_date = materialize(holidays_by_date(part, settings).drop("holiday"))
+        return lookup(part, by_date, DAY_KEY, ["id"])
 
     return hot.route(rows, in_place, joined_back)
 

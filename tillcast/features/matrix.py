@@ -8,7 +8,7 @@ It comes out in store order, in which the many per-store columns compress to alm
 from pyspark.sql import DataFrame
 
 from tillcast.features.columns import ROLES
-from tillcast.features.events import event_edges, events_by_store, weigh_proximity
+from tillcast.features.events import events_by_store, nearby_dates, weigh_proximity
 from tillcast.features.history import store_statistics
 from tillcast.features.holidays import with_holiday_counts, with_holiday_flag
 from tillcast.features.panel import ChainTables, build_panel, split_history, with_calendar
@@ -67,7 +67,7 @@ def _store_profiles(
     parts = [
         hot.apart(history, repaired_statistics),
         rules,
-        event_edges(events_by_store(panel, settings)),
+        nearby_dates(events_by_store(panel, settings)),
         store_inputs(tables.stores, dictionary, settings),
         tables.store_states,
     ]

@@ -29,6 +29,8 @@ from tillcast.sources.versions import VersionedFolder, digest
 from tillcast.sources.workspace import workspace_path
 from tillcast.tuning import FEW_PARTITIONS, WIDE_ROWS, tuned
 
+_ROWS_PER_FILE = 1_000_000
+
 _ROWS = "rows"
 _MANIFEST = "manifest.json"
 _DICTIONARY = "dictionary"
@@ -136,7 +138,8 @@ def write_matrix(tables: ChainTables, folder: str, settings: FeatureSettings, st
     )
     matrix = assemble_matrix(tables, dictionary, settings, hot)
     with tuned(spark, WIDE_ROWS | FEW_PARTITIONS):
-        matrix.write.partitionBy("split").parquet(path(_ROWS))
+        writer = matrix.write.partitionBy("split").option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(path(_ROWS))
 
     stored = spark.read.schema(matrix.schema).parquet(path(_ROWS))
     alpha = settings.outlier_alpha

@@ -87,9 +87,8 @@ def blends_of_every_size(members: DataFrame) -> DataFrame:
     """
     ranking = Window.partitionBy("suite", "row_id").orderBy("place")
     weighted = F.sum(F.col("weight") * F.col("prediction")).over(ranking)
+    blend = F.try_divide(weighted, F.sum("weight").over(ranking))
     holds_until = F.coalesce(F.lead("place").over(ranking) - 1, "n_ranked")
-    blends = members.withColumns(
-        {"prediction": weighted / F.sum("weight").over(ranking), "last_size": holds_until}
-    )
+    blends = members.withColumns({"prediction": blend, "last_size": holds_until})
     sizes = F.explode(F.sequence("place", "last_size")).alias("n_top")
     return blends.select("suite", "row_id", sizes, "prediction")

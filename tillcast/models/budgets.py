@@ -1,7 +1,7 @@
 """How much training each job does."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, is_dataclass, replace
 
 from tillcast.models.learners import BoostingSettings, ForestSettings
 
@@ -26,12 +26,22 @@ class Budget:
     forest: ForestSettings
     boosted: BoostingSettings
     member: BoostingSettings
-    seeds: range
+    seeds: Sequence[int]
     ablation: BoostingSettings
     forest_search: Search
     boosted_search: Search
 
 
+def resized[Sizes](sizes: Sizes, changes: Mapping[str, object]) -> Sizes:
+    """A budget with some nested values changed, as in ``{"forest": {"max_depth": 14}}``."""
+
+    def changed(name: str) -> object:
+        present = getattr(sizes, name)
+        return resized(present, changes[name]) if is_dataclass(present) else changes[name]
+
+    return replace(sizes, **{name: changed(name) for name in changes})
+
+
 # For the most accurate forecast. These jobs keep a cluster busy for hours.
 FULL = Budget(
     untuned_forest=ForestSettings(n_trees=10, max_depth=None, min_leaf_rows=1),

@@ -12,7 +12,7 @@ from tillcast.features.panel import TRAIN, VALIDATION
 from tillcast.features.storage import StoredMatrix
 from tillcast.features.weather import WEATHER_INPUTS
 from tillcast.functions.numbers import finite
-from tillcast.tuning import WIDE_ROWS, tuned
+from tillcast.tuning import SMALL_SPLITS, WIDE_ROWS, tuned
 
 FEATURES, LABEL, PREDICTION = "features", "label", "prediction"
 
@@ -45,7 +45,7 @@ def labelled_vectors(matrix: StoredMatrix, split: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for a block. Lost parts are recomputed from its source."""
     try:
-        with tuned(rows.sparkSession, WIDE_ROWS):
+        with tuned(rows.sparkSession, WIDE_ROWS | SMALL_SPLITS):
             yield rows.persist()
     finally:
         rows.unpersist()

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import run_each
 from tillcast.features.storage import StoredMatrix
+from tillcast.models.blending import best_runs
 from tillcast.models.boosting import boost
 from tillcast.models.data import PREDICTION, TrainingData, training_data
 from tillcast.models.learners import BoostingSettings, as_json
 from tillcast.models.storage import BOOSTED, ModelStore
 from tillcast.operators.reshape import stack
+from tillcast.operators.skew import lookup
 from tillcast.sources import folders
 from tillcast.sources.records import small_table
 from tillcast.sources.run_table import RunTable, with_model_file
@@ -69,9 +71,22 @@ class Suite:
             return folders.materialize(predicted.select(seed, "id", PREDICTION))
 
         if not runs:
-            raise ValueError(f"Suite {self.name} has no usable run")
+            raise ValueError(f"Suite {self.name} has no runs to predict with")
         return stack(run_each(self._spark, predict_run, runs))
 
+    def predict_with_best(self, rows: DataFrame, rank_by: str, top: int) -> DataFrame:
+        """The predictions of the best runs, with their ``place`` of ``n_ranked`` and ``weight``.
+
+        A run with an error of 100% or more has no say. One validation day with tiny sales can do
+        that to all runs, and then they count alike.
+        """
+        members = best_runs(self.runs(), rank_by, top).collect()
+        fallback = 0.0 if any(run.weight for run in members) else 1.0
+        schema = "suite STRING, random_state BIGINT, place INT, weight DOUBLE"
+        ranks = small_table(self._spark, map(Row.asDict, members), schema).fillna(fallback)
+        predictions = lookup(self.predict(members, rows), ranks, ["random_state"], ["id"])
+        return predictions.withColumn("n_ranked", F.lit(len(members)))
+
     def _add_run(
         self, data: TrainingData, inputs: Sequence[str], settings: BoostingSettings, parameters: str
     ) -> None:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -110,36 +110,49 @@ def _test_by_passes(counts: DataFrame, keys: list[str], alpha: float, hot: HotKe
 
     Each pass drops the values beyond the critical distance, and the groups that have none.
     """
+    has_outliers = (F.col("low") < F.col("high")) & (F.col("farthest") > F.col("reach"))
+    remaining, finished = counts, []
+    while True:
+        spreads = materialize(_spreads(remaining, keys, alpha, hot))
+        finished.append(spreads.where(~has_outliers))
+        if spreads.where(has_outliers).isEmpty():
+            break
+        measured = lookup(remaining, spreads, keys, ["value"], hot)
+        survivors = measured.where(has_outliers & (_distance() <= F.col("reach")))
+        remaining = materialize(survivors.select(*counts.columns))
+
+    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("n_values"))
+    n_outliers = (F.col("n_values") - F.col("n_kept")).alias("n_outliers")
+    return stack(finished).join(sizes, keys).select(*keys, "low", "high", n_outliers)
+
+
+def _distance() -> Column:
+    """How far a value is from its group's mean, in a unit in which squares cannot overflow."""
+    return F.abs(F.col("value") - F.col("mean")) / F.col("unit")
+
+
+def _spreads(counts: DataFrame, keys: list[str], alpha: float, hot: HotKeys) -> DataFrame:
+    """Per group, its range, its ``farthest`` distance and the critical distance, ``reach``."""
     value, n = F.col("value"), F.col("n")
 
     @F.arrow_udf("double")
-    def limit_for(sizes: pa.Array) -> pa.Array:
+    def critical_values(sizes: pa.Array) -> pa.Array:
         return pa.array([critical_value(size, alpha) for size in sizes.to_pylist()], pa.float64())
 
-    def beside(table: DataFrame) -> DataFrame:
-        return lookup(remaining, table, keys, ["value"], hot)
-
-    remaining, finished = counts, []
-    while not finished or not remaining.isEmpty():
-        scale = F.greatest(F.max(F.abs(value)), F.lit(sys.float_info.min))
-        centres = remaining.groupBy(*keys).agg(
-            (F.sum(value * n) / F.sum(n)).alias("mean"), scale.alias("scale")
-        )
-        centres = materialize(centres)
-        distance = F.abs(value - F.col("mean")) / F.col("scale")
-        spreads = beside(centres).groupBy(*centres.columns).agg(
+    centres = counts.groupBy(*keys).agg(
+        (F.sum(value * n) / F.sum(n)).alias("mean"),
+        F.greatest(F.max(F.abs(value)), F.lit(sys.float_info.min)).alias("unit"),
+    )
+    variance = F.try_divide(F.sum(F.pow(_distance(), 2) * n), F.sum(n) - 1)
+    return (
+        lookup(counts, materialize(centres), keys, ["value"], hot)
+        .groupBy(*centres.columns)
+        .agg(
             F.sum(n).alias("n_kept"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
-            F.max(distance).alias("farthest"),
-            F.sqrt(F.try_divide(F.sum(distance * distance * n), F.sum(n) - 1)).alias("deviation"),
+            F.max(_distance()).alias("farthest"),
+            F.sqrt(variance).alias("deviation"),
         )
-        state = materialize(spreads.withColumn("reach", limit_for("n_kept") * F.col("deviation")))
-        goes_on = (F.col("low") < F.col("high")) & (F.col("farthest") > F.col("reach"))
-        finished.append(state.where(~goes_on))
-        survivors = beside(state).where(goes_on & (distance <= F.col("reach")))
-        remaining = materialize(survivors.select(*counts.columns))
-
-    sizes = counts.groupBy(*keys).agg(F.sum(n).alias("n_values"))
-    n_outliers = (F.col("n_values") - F.col("n_kept")).alias("n_outliers")
-    return stack(finished).join(sizes, keys).select(*keys, "low", "high", n_outliers)
+        .withColumn("reach", critical_values("n_kept") * F.col("deviation"))
+    )

@@ -107,21 +107,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, spread_by: Sequence[str]
-) -> DataFrame:
-    """Left-join by shuffle, dealing out the rows of each hot key by their ``spread_by`` values.
-
-    Only the hot keys' entries of ``table`` are copied, once per piece. The salt is a hash, not a
-    random number, so a retried task sends every row to the same place again.
-    """
-    if not hot.exist:
-        return rows.join(table.hint("merge"), list(on), "left")
-    dealt = rows.withColumn("_piece", F.pmod(F.hash(*spread_by), hot.pieces()))
-    copies = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return dealt.join(copies.hint("merge"), [*on, "_piece"], "left").drop("_piece")
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -129,12 +114,21 @@ def lookup(
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Left-join a table with one row per key: by broadcast if it is small, else salted.
+    """Left-join a table that has one row, or a few, per key.
+
+    A table within the broadcast threshold is broadcast. A larger one is joined by shuffle, with
+    the rows of each hot key dealt out to several tasks and only that key's entries copied to each.
+    The salt is a hash, not a random number, so a retried task deals its rows the same way again.
 
     Args:
         spread_by: Columns of ``rows`` that vary within a key, ideally the row's id.
-        hot: The hot keys of ``rows`` in some of the ``on`` columns, if they are known already.
+        hot: The hot keys of ``rows``, if they are known already.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
-    return salted_join(rows, table, on, hot or HotKeys.find(rows, on), spread_by)
+    hot = hot or HotKeys.find(rows, on)
+    if not hot.exist:
+        return rows.join(table, list(on), "left")
+    dealt = rows.withColumn("_piece", F.pmod(F.hash(*spread_by), hot.pieces()))
+    copies = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+    return dealt.join(copies, [*on, "_piece"], "left").drop("_piece")

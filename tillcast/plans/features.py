@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features import history
+from tillcast.features import events, history
 from tillcast.features.checks import check_values, require_passed
 from tillcast.features.columns import CALENDAR_INPUTS, REPORTED_INPUTS
-from tillcast.features.events import PROXIMITY_INPUTS, event_edges, events_by_store, weigh_proximity
 from tillcast.features.holidays import holidays_by_date, with_holiday_flag
 from tillcast.features.panel import DAY_KEY, ROW_KEY, read_panel, with_calendar
 from tillcast.features.storage import open_matrix
@@ -35,7 +34,11 @@ def feature_matrix(
     settings: FeatureSettings = DEFAULT_SETTINGS,
     strict: bool = False,
 ) -> DataFrame:
-    """Build, check and store the matrix that all models use, or reuse the stored one."""
+    """Build, check and store the matrix that all models use, or reuse the stored one.
+
+    One row per history and future row. With ``strict``, missing or infinite inputs stop the build,
+    which then leaves nothing that a rerun would reuse.
+    """
     return open_matrix(spark, data_dir, workspace, settings, strict).rows
 
 
@@ -45,7 +48,10 @@ def feature_manifest(
     workspace: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """List the stored matrix's columns with their types, roles and order as model inputs."""
+    """List the stored matrix's columns with their types, roles and order as model inputs.
+
+    Models see only positions, so this list is what ties a saved model to column names.
+    """
     return open_matrix(spark, data_dir, workspace, settings).manifest()
 
 
@@ -69,7 +75,11 @@ def feature_gate(
 def feature_cache_reload(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Rehearse a restart: build into an empty workspace, reopen it and describe each split."""
+    """Rehearse a restart: build into an empty workspace, reopen it and describe each split.
+
+    ``reused`` shows that reopening built nothing, and ``n_labelled`` counts the rows that have a
+    target.
+    """
     workspace = scratch_folder(spark)
     open_matrix(spark, data_dir, workspace, settings)
     matrix = open_matrix(spark, data_dir, workspace, settings)
@@ -88,7 +98,11 @@ def feature_cache_reload(
 def sales_features(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Stack history and future, split them by date and add the calendar inputs."""
+    """Stack history and future, split them by date and add the calendar inputs.
+
+    One row per history and future row, keyed by ``split`` and ``id``. ``school_holiday`` is given
+    as its code.
+    """
     panel = read_panel(spark, data_dir, settings.cutoff)
     coded = encode(panel, materialize(input_dictionary(panel=panel)), CODED_DAY_COLUMNS, ["id"])
     carried = [*ROW_KEY, *DAY_KEY, "date_int", "is_open", "state_holiday"]
@@ -98,13 +112,20 @@ def sales_features(
 def store_medians(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Give each store its median sales and customers: overall, lately and on special days."""
+    """Give each store its median sales and customers: overall, lately and on special days.
+
+    These medians are of the sales as reported. The matrix takes the same ones after the repair.
+    """
     days = read_table(spark, data_dir, "store_days").where(history.may_enter_statistics(settings))
     return group_medians(days, ["store"], history.typical_measures(settings))
 
 
 def approx_store_medians(spark: SparkSession, data_dir: str, accuracy: int = 250) -> DataFrame:
-    """Estimate each store's medians from sketches, to within ``1 / accuracy`` in rank."""
+    """Estimate each store's medians from sketches, to within ``1 / accuracy`` in rank.
+
+    Sketches are merged before the shuffle, so every store takes the same single pass however many
+    rows it has.
+    """
     on_promo = F.col("promo") == 1
     measures = {
         "avg_sales": F.col("sales"),
@@ -123,7 +144,10 @@ def approx_store_medians(spark: SparkSession, data_dir: str, accuracy: int = 250
 def store_ratios(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Give each store its sales per customer and the shares of its sales on special days."""
+    """Give each store its sales per customer and the shares of its sales on special days.
+
+    The ratios are of totals, over the sales as reported, and null where the total is 0.
+    """
     days = read_table(spark, data_dir, "store_days").where(history.may_enter_statistics(settings))
     ratios = [ratio.alias(name) for name, ratio in history.ratio_aggregates().items()]
     return days.groupBy("store").agg(*ratios)
@@ -132,7 +156,11 @@ def store_ratios(
 def holiday_windows(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Count the holidays in the week behind and the week ahead of every store date."""
+    """Count the holidays in the week behind and the week ahead of every store date.
+
+    One row per store and date, in history and future alike. People stock up before holidays and
+    catch up after them.
+    """
     panel = read_panel(spark, data_dir, settings.cutoff)
     return holidays_by_date(with_holiday_flag(panel), settings)
 
@@ -140,7 +168,10 @@ def holiday_windows(
 def store_features(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Turn the store master data into numeric model inputs."""
+    """Turn the store master data into numeric model inputs.
+
+    One row per listed store. What cannot be worked out stays null, for ``feature_gate`` to report.
+    """
     stores = read_table(spark, data_dir, "stores")
     return store_inputs(stores, materialize(input_dictionary(stores)), settings).drop("restarts")
 
@@ -148,7 +179,10 @@ def store_features(
 def category_dictionary(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Store the values of the coded inputs with their codes, so that later data is coded alike."""
+    """Store the values of the coded inputs with their codes, so that later data is coded alike.
+
+    A code is the value's rank within its column, and null has -1.
+    """
     panel = read_panel(spark, data_dir, DEFAULT_SETTINGS.cutoff)
     dictionary = input_dictionary(read_table(spark, data_dir, "stores"), panel)
     return publish_table(dictionary, workspace_path(spark, data_dir, workspace, "dictionary"))
@@ -157,7 +191,11 @@ def category_dictionary(
 def promo_cycle_recency(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Weigh every store day by how recently the store's recurring campaign restarted."""
+    """Weigh every store day by how recently the store's recurring campaign restarted.
+
+    The weight is 0 for stores without a running campaign, before the year's first restart and more
+    than six months after the last.
+    """
     panel = read_panel(spark, data_dir, settings.cutoff)
     campaigns = read_table(spark, data_dir, "stores").select(
         "store", campaign_restarts(settings.as_of).alias("restarts")
@@ -169,17 +207,24 @@ def promo_cycle_recency(
 def event_proximity(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Weigh the open days just before and after refurbishments and long promotions."""
+    """Weigh the open days just before and after refurbishments and long promotions.
+
+    One row per history and future row. Sales shift in the five days on either side of an event, and
+    most on the nearest ones.
+    """
     panel = read_panel(spark, data_dir, settings.cutoff)
-    edges = materialize(event_edges(events_by_store(panel, settings)))
-    rows = weigh_proximity(lookup(panel, edges, ["store"], ["id"]))
-    return rows.select(*ROW_KEY, *DAY_KEY, *PROXIMITY_INPUTS)
+    nearby = materialize(events.nearby_dates(events.events_by_store(panel, settings)))
+    rows = events.weigh_proximity(lookup(panel, nearby, ["store"], ["id"]))
+    return rows.select(*ROW_KEY, *DAY_KEY, *events.PROXIMITY_INPUTS)
 
 
 def join_weather(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Attach its state, and that state's weather, to every store day."""
+    """Attach its state, and that state's weather, to every store day.
+
+    No row is lost or doubled: the measures are null where the state or the day has no weather.
+    """
     panel = read_panel(spark, data_dir, settings.cutoff)
     located = lookup(panel, read_table(spark, data_dir, "store_states"), ["store"], ["id"])
     rows = with_weather(located, read_table(spark, data_dir, "weather_days"), ["id"])

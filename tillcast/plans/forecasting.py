@@ -4,20 +4,18 @@ A forecast is what the store would sell if it traded: closed days are not set to
 correction factor is applied. Models that are not stored yet are trained first.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.panel import TEST
-from tillcast.functions.metrics import whole_sales
-from tillcast.models.blending import best_runs, weighted_mean
+from tillcast.features.panel import TEST, VALIDATION
+from tillcast.functions.metrics import rmspe, whole_sales
+from tillcast.models.blending import blends_of_every_size, weighted_mean
 from tillcast.models.budgets import QUICK, Budget
-from tillcast.models.data import PREDICTION
+from tillcast.models.data import PREDICTION, labelled_rows
 from tillcast.models.trainer import Trainer
-from tillcast.operators.skew import lookup
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources.exports import publish_forecast
 from tillcast.sources.folders import materialize
-from tillcast.sources.records import small_table
 
 
 def single_forecast(
@@ -30,7 +28,11 @@ def single_forecast(
     ntree_limit: int = 468,
     output: str | None = None,
 ) -> DataFrame:
-    """Forecast every future store day with the first ``ntree_limit`` trees of one boosted model."""
+    """Forecast every future store day with the first ``ntree_limit`` trees of one boosted model.
+
+    Without ``model_name`` it is the budget's boosted model. Every row shows the number of trees
+    used.
+    """
     trainer = Trainer(spark, data_dir, workspace, settings)
     saved = trainer.saved_boosted(budget.boosted, model_name)
     n_trees = min(ntree_limit, saved.model.getNumTrees)
@@ -58,17 +60,12 @@ def ensemble_forecast(
     """
     trainer = Trainer(spark, data_dir, workspace, settings)
     ensemble = trainer.trained_suite(budget, suite)
-    ranked = best_runs(ensemble.runs(), rank_by, top)
-    members = ranked.where(F.col("weight").isNotNull()).collect()
-    weights = small_table(spark, map(Row.asDict, members), "random_state BIGINT, weight DOUBLE")
-    predictions = ensemble.predict(members, trainer.matrix.split(TEST))
+    predictions = ensemble.predict_with_best(trainer.matrix.split(TEST), rank_by, top)
     lowest, highest = F.min(PREDICTION), F.max(PREDICTION)
     # Rounding could put the mean of equal predictions a hair outside their range.
     blend = F.least(F.greatest(weighted_mean(), lowest), highest)
     forecast = materialize(
-        lookup(predictions, weights, ["random_state"], ["id"])
-        .groupBy("id")
-        .agg(
+        predictions.groupBy("id").agg(
             whole_sales(blend).alias("sales"),
             blend.alias("blend"),
             lowest.alias("lowest"),
@@ -98,3 +95,29 @@ def forecast_each_run(
     output = output or trainer.path("exports", "forecast_each_run")
     publish_forecast(forecasts, output, split_by="random_state")
     return forecasts
+
+
+def ensemble_size_trials(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    budget: Budget = QUICK,
+    suite: str | None = None,
+    top: int = 20,
+    rank_by: str = "score",
+) -> DataFrame:
+    """Forecast the validation days with the best 1 to ``top`` saved models, to choose how many.
+
+    The same days chose each model's best round, so the scores compare sizes but are optimistic.
+    """
+    trainer = Trainer(spark, data_dir, workspace, settings)
+    validation = labelled_rows(trainer.matrix, VALIDATION)
+    members = trainer.trained_suite(budget, suite).predict_with_best(validation, rank_by, top)
+    error = rmspe(F.col("sales"), whole_sales(F.col(PREDICTION)))
+    return (
+        blends_of_every_size(members.withColumnRenamed("id", "row_id"))
+        .join(validation.select(F.col("id").alias("row_id"), "sales"), "row_id")
+        .groupBy("n_top")
+        .agg(F.count("*").alias("n_rows"), error.alias("score"))
+    )

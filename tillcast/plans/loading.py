@@ -81,7 +81,11 @@ def _store_parsed(parsed: DataFrame, columns: Sequence[str], location: str) -> D
 def load_panel_files(
     spark: SparkSession, data_dir: str, workspace: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Load the ``train_*`` and ``test_*`` files into one typed table of store days."""
+    """Load the ``train_*`` and ``test_*`` files into one typed table of store days.
+
+    A line is bad if its quoting or field count is wrong, or if its store, its date or one of its
+    numbers does not parse.
+    """
     parsed = parse_lines(_csv_lines(spark, data_dir, files, [TRAIN, TEST]), PANEL_FIELDS)
     tagged = parsed.withColumn("split", F.substring_index("file_name", "_", 1))
     columns = ["file_name", "split", *[field.column for field in PANEL_FIELDS]]
@@ -91,7 +95,10 @@ def load_panel_files(
 def load_store_files(
     spark: SparkSession, data_dir: str, workspace: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Load the ``store_*`` files into a typed table of master data."""
+    """Load the ``store_*`` files into a typed table of master data.
+
+    Values are checked for their type, not for their range, and repeated stores stay.
+    """
     parsed = parse_lines(_csv_lines(spark, data_dir, files, ["store"]), STORE_FIELDS)
     columns = ["file_name", *[field.column for field in STORE_FIELDS]]
     return _store_parsed(parsed, columns, workspace_path(spark, data_dir, workspace, "store_files"))
@@ -100,7 +107,10 @@ def load_store_files(
 def load_weather_files(
     spark: SparkSession, data_dir: str, workspace: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Load the ``STATE.csv`` file of every state that has a store into one weather table."""
+    """Load the ``STATE.csv`` file of every state that has a store into one weather table.
+
+    The state comes from the file name. Files of other states are not parsed.
+    """
     lines = read_lines(spark, files) if files else read_table(spark, data_dir, "weather_lines")
     states = read_table(spark, data_dir, "store_states").select("state_code").distinct()
     known = states.withColumn("file_name", F.concat("state_code", F.lit(".csv")))

@@ -15,7 +15,11 @@ from tillcast.sources.workspace import workspace_path
 def grubbs_flags(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """List the training days that fail their store's Grubbs test on log sales, or sold nothing."""
+    """List the training days that fail their store's Grubbs test on log sales, or sold nothing.
+
+    ``reason`` tells which. Zero days take part in the test, so in a store that often closes they
+    can mask a spike.
+    """
     flagged = repair.flagged_days(read_history(spark, data_dir, settings.cutoff), settings)
     return flagged.select(F.col("id").alias("row_id"), *DAY_KEY, "sales", "reason")
 
@@ -23,7 +27,10 @@ def grubbs_flags(
 def impute_outliers(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Repair the history: flagged training days take their store's median positive sales."""
+    """Repair the history: flagged training days take their store's median positive sales.
+
+    One row per history row. Validation days are never changed, because models are judged on them.
+    """
     repaired = repair.repair_history(read_history(spark, data_dir, settings.cutoff), settings)
     return repaired.select(
         F.col("id").alias("row_id"), *DAY_KEY, "outlier", "sales", "sales_log", "customers"
@@ -33,7 +40,10 @@ def impute_outliers(
 def top_outlier_stores(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS, top: int = 10
 ) -> DataFrame:
-    """List the stores with the most repaired training days."""
+    """List the stores with the most repaired training days.
+
+    ``n_zero`` tells how many of them merely sold nothing. Models know least about these stores.
+    """
     history = read_history(spark, data_dir, settings.cutoff)
     return repair.most_repaired_stores(history, repair.flagged_days(history, settings), top)
 
@@ -41,7 +51,10 @@ def top_outlier_stores(
 def repaired_monthly_means(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Show what the repair does to mean sales per month, and that no training zeros remain."""
+    """Show what the repair does to mean sales per month, and that no training zeros remain.
+
+    One row per month of the year. A repair that flattened December would show here.
+    """
     history = read_history(spark, data_dir, settings.cutoff)
     return repair.repair_effect_by_month(history, repair.repair_history(history, settings))
 
@@ -69,5 +82,8 @@ def outlier_summary(
     settings: FeatureSettings = DEFAULT_SETTINGS,
     output: str | None = None,
 ) -> DataFrame:
-    """Export the outlier census, read it back and total it by model input."""
+    """Export the outlier census, read it back and total it by model input.
+
+    Inputs that are rarely anything but 0, such as the event weights, are expected to lead.
+    """
     return summarize_census(outlier_census(spark, data_dir, workspace, settings, output))

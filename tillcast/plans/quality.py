@@ -34,7 +34,11 @@ def _per_table(
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns of history, future and stores that have missing values."""
+    """List the columns of history, future and stores that have missing values.
+
+    One row per such column. Null and NaN are missing; an empty text is a value. Models read a
+    missing input as 0, so this is the first thing to know about a delivery.
+    """
     return (
         _per_table(spark, data_dir, PRIMARY_KEYS, profile.fault_counts)
         .where(F.col("n_missing") > 0)
@@ -43,7 +47,11 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct values in every column of history, future and stores."""
+    """Count the distinct values in every column of history, future and stores.
+
+    One row per column, with all missing values counted as one. A flag with more than three values,
+    or a code with many, points to dirty spellings.
+    """
     reports = {
         name: profile.distinct_counts(read_table(spark, data_dir, name), unique=[key])
         for name, key in PRIMARY_KEYS.items()
@@ -52,12 +60,20 @@ def cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values in every column, in one scan of each table."""
+    """Estimate the distinct values in every column, in one scan of each table.
+
+    Use it instead of ``cardinality_report`` when shuffling every distinct value costs too much. Row
+    counts stay exact.
+    """
     return _per_table(spark, data_dir, PRIMARY_KEYS, profile.approx_distinct_counts)
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the master data lists every store of the history and of the future."""
+    """Check that the master data lists every store of the history and of the future.
+
+    One row per table. An unknown store still gets a forecast, but without its type, competitor and
+    campaign.
+    """
     listed = read_table(spark, data_dir, "stores").select("store", F.lit(True).alias("listed"))
     unknown = F.col("listed").isNull()
 
@@ -91,7 +107,11 @@ def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the periods that history and future cover, and their rows per date."""
+    """Show the periods that history and future cover, and their rows per date.
+
+    One row per table. The future should begin where the history ends, with about as many rows per
+    date.
+    """
 
     def report(days: DataFrame) -> DataFrame:
         dates = days.groupBy("sale_date").count()
@@ -107,12 +127,20 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per store how far its history is from one row per day."""
+    """Show per store how far its history is from one row per day.
+
+    Holiday windows reach over missing dates and events are broken by them, so long gaps change what
+    these inputs mean.
+    """
     return date_gaps(read_table(spark, data_dir, "store_days"), ["store"], "sale_date")
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the numeric store attributes and the daily sales and customers."""
+    """Summarise the numeric store attributes and the daily sales and customers.
+
+    One row per column, over its finite values, with exact quartiles. Impossible years and negative
+    amounts show in the range.
+    """
     stores = read_table(spark, data_dir, "stores").drop("store")
     numeric = [field.name for field in stores.schema if isinstance(field.dataType, NumericType)]
     described = {"stores": numeric, "store_days": ["sales", "customers"]}
@@ -130,7 +158,10 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_sales_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the sales of closed days add up to nothing."""
+    """Check that the sales of closed days add up to nothing.
+
+    Amounts can cancel out, so the single row also counts the closed days that have any.
+    """
     closed = read_table(spark, data_dir, "store_days").where(F.col("is_open") == 0)
     return closed.agg(
         F.count("*").alias("n_closed"),
@@ -141,7 +172,11 @@ def closed_sales_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the days on which a store was open but sold nothing: how many, where and when."""
+    """Audit the days on which a store was open but sold nothing: how many, where and when.
+
+    Three rows with ``flag_value`` "all" give the totals; the others split the days by promotion and
+    holiday. Few and scattered such days justify repairing them as outliers.
+    """
     days = read_table(spark, data_dir, "store_days")
     idle = days.where((F.col("is_open") == 1) & (F.col("sales") == 0))
     per_store = idle.groupBy("store").count()
@@ -161,7 +196,11 @@ def zero_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_spot_checks(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Give the few figures of the raw history against which a repaired matrix is checked."""
+    """Give the few figures of the raw history against which a repaired matrix is checked.
+
+    The single row counts zero days, overall and strictly before the cutoff, and gives the exact
+    median of all positive sales.
+    """
     days = read_table(spark, data_dir, "store_days")
     zero = F.col("sales") == 0
     early_zero = zero & (F.col("sale_date") < settings.cutoff)

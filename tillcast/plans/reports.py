@@ -56,7 +56,11 @@ def publish_reports(
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take the whole first look at a chain's history, future and stores."""
+    """Take the whole first look at a chain's history, future and stores.
+
+    Every report is stored under ``output``, and the result lists their sizes. A check that fails is
+    a finding in its report and stops nothing.
+    """
     reports = {job.__name__: partial(job, spark, data_dir) for job in EXPLORATION_JOBS}
     output = output or workspace_path(spark, data_dir, None, "reports", "exploration")
     return publish_reports(spark, reports, output)

@@ -17,7 +17,11 @@ from tillcast.sources.tables import read_table
 
 
 def sales_histograms(spark: SparkSession, data_dir: str, bins: int = 150) -> DataFrame:
-    """Show the distributions of daily sales and customers, for all days and for open days."""
+    """Show the distributions of daily sales and customers, for all days and for open days.
+
+    One row per series and bin. Comparing the two kinds shows how much of the peak at zero is due to
+    closed days.
+    """
     is_open = F.col("is_open") == 1
     series = {
         "sales": F.col("sales"),
@@ -29,7 +33,10 @@ def sales_histograms(spark: SparkSession, data_dir: str, bins: int = 150) -> Dat
 
 
 def sales_customers_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the correlation matrix of daily sales and customers."""
+    """Give the correlation matrix of daily sales and customers.
+
+    Customers are not known in advance, but a close link makes their past medians useful inputs.
+    """
     days = read_table(spark, data_dir, "store_days")
     return correlation_matrix(days.select("sales", "customers"))
 
@@ -47,7 +54,11 @@ def sales_customers_density(spark: SparkSession, data_dir: str, bins: int = 20)
 
 
 def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the spread of sales across holidays, promotions and weekdays, as box plots do."""
+    """Compare the spread of sales across holidays, promotions and weekdays, as box plots do.
+
+    One row per factor and value, with exact quartiles. Holidays are compared on days with sales and
+    promotions on open days, so that closures do not hide their effect.
+    """
     selections = {
         "state_holiday": F.col("sales") > 0,
         "school_holiday": F.col("sales") > 0,
@@ -65,7 +76,11 @@ def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 5000) -> DataFrame:
-    """Estimate the quartiles of sales per weekday, to within ``1 / accuracy`` in rank."""
+    """Estimate the quartiles of sales per weekday, to within ``1 / accuracy`` in rank.
+
+    One scan and no shuffle of values, for when ``sales_box_stats`` costs too much. Counts and
+    extremes stay exact.
+    """
     days = read_table(spark, data_dir, "store_days").dropna(subset=["sales", "day_of_week"])
     quartiles = F.percentile_approx(F.col("sales").cast("double"), [*QUARTILES.values()], accuracy)
     return days.groupBy("day_of_week").agg(
@@ -89,14 +104,22 @@ def open_share_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_holiday_and_promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales for every combination of state holiday, school holiday and promotion."""
+    """Total the sales for every combination of state holiday, school holiday and promotion.
+
+    Rows that lack one of the three flags are left out. Odd spellings form combinations of their
+    own.
+    """
     flags = ["state_holiday", "school_holiday", "promo"]
     days = read_table(spark, data_dir, "store_days").dropna(subset=flags)
     return days.groupBy(*flags).agg(F.count("*").alias("n_rows"), total("sales").alias("sales"))
 
 
 def sales_per_customer_by_promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the mean of the daily sales per customer with and without promotion."""
+    """Compare the mean of the daily sales per customer with and without promotion.
+
+    It tells whether promotions fill baskets or only bring more people. Days without customers have
+    no ratio.
+    """
     days = read_table(spark, data_dir, "store_days").where(F.col("promo").isin(0, 1))
     ratio = F.try_divide("sales", "customers")
     return days.groupBy("promo").agg(
@@ -105,7 +128,10 @@ def sales_per_customer_by_promo(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the chain's sales and customers per calendar month, empty months included."""
+    """Give the chain's sales and customers per calendar month, empty months included.
+
+    Only days with positive sales count, and a month is named by its last day.
+    """
     months = trading_days(spark, data_dir).groupBy(F.last_day("sale_date").alias("month_end"))
     totals = months.agg(
         F.count("*").alias("n_rows"),
@@ -116,7 +142,11 @@ def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_totals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the monthly sales of each store type and each assortment, empty months included."""
+    """Give the monthly sales of each store type and each assortment, empty months included.
+
+    Each segment runs from its own first to its own last month with sales. Stores whose segment is
+    unknown are left out of it.
+    """
     segments = {name: F.col(name) for name in ("store_type", "assortment")}
     store_months = (
         trading_days(spark, data_dir)
@@ -130,7 +160,11 @@ def monthly_totals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the season free of store size: sales as a percentage of each store's mean."""
+    """Show the season free of store size: sales as a percentage of each store's mean.
+
+    One row per year and month, over days with positive sales. Unlike totals, it is not bent by
+    stores that open, close or fail to report.
+    """
     day = F.col("sale_date")
     months_of_store = Window.partitionBy("store")
     store_mean = F.sum("sales").over(months_of_store) / F.sum("n_rows").over(months_of_store)
@@ -148,7 +182,11 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate warmth and rain with sales relative to the store's mean, per state."""
+    """Correlate warmth and rain with sales relative to the store's mean, per state.
+
+    One row per state and measure, over the trading days that have weather. It tells whether the
+    weather inputs are worth their upkeep.
+    """
     days = trading_days(spark, data_dir).select("row_id", "store", "sale_date", "sales")
     means = days.groupBy("store").agg(F.avg("sales").alias("mean_sales"))
     stores = materialize(means.join(read_table(spark, data_dir, "store_states"), "store"))

@@ -56,7 +56,10 @@ def _judged_predictions(spark: SparkSession, data_dir: str, suite: str | None) -
 def run_registry(
     spark: SparkSession, data_dir: str, workspace: str | None = None, suite: str | None = None
 ) -> DataFrame:
-    """Append the delivered runs, or one suite of them, to the run table and read them back."""
+    """Append the delivered runs, or one suite of them, to the run table and read them back.
+
+    Runs that the table already has are not added again. Without a workspace the table starts empty.
+    """
     table = RunTable(spark, state_path(spark, workspace, "runs"))
     table.append(_of_suite(spark, data_dir, "model_runs", suite))
     return table.read(suite)
@@ -88,7 +91,11 @@ def top_models(
     top: int = 9,
     rank_by: str = "private_score",
 ) -> DataFrame:
-    """Pick each suite's best runs by a held-out score, with the weights to blend them."""
+    """Pick each suite's best runs by a held-out score, with the weights to blend them.
+
+    Runs without such a score are not ranked. A run whose validation score or tree count is unusable
+    keeps its place but has no weight.
+    """
     runs = _scored_runs(spark, data_dir, suite, _held_out(spark, data_dir))
     return blending.best_runs(runs, rank_by, top).select(
         "suite", "place", "random_state", "private_score", "score", "ntree_limit", "weight"
@@ -128,7 +135,10 @@ def blend_size_trials(
     top: int = 20,
     rank_by: str = "private_score",
 ) -> DataFrame:
-    """Score the blends of the best 1 to ``top`` runs, to see how many are worth blending."""
+    """Score the blends of the best 1 to ``top`` runs, to see how many are worth blending.
+
+    One row per suite and size, with the error on both boards.
+    """
     held_out = materialize(_held_out(spark, data_dir))
     runs = _scored_runs(spark, data_dir, suite, held_out)
     n_ranked = F.max("place").over(Window.partitionBy("suite")).alias("n_ranked")
@@ -146,7 +156,10 @@ def blend_size_trials(
 
 
 def prediction_errors(spark: SparkSession, data_dir: str, suite: str | None = None) -> DataFrame:
-    """Give every run the three percentage errors used for tuning, stopping and comparing."""
+    """Give every run the three percentage errors used for tuning, stopping and comparing.
+
+    They are taken on the log scale, in sales, and in sales after the correction factor.
+    """
     sales, forecast = F.col("sales"), F.col("forecast")
     runs = _judged_predictions(spark, data_dir, suite).groupBy(*RUN_KEY)
     return runs.agg(
@@ -160,7 +173,11 @@ def prediction_errors(spark: SparkSession, data_dir: str, suite: str | None = No
 def store_forecast_errors(
     spark: SparkSession, data_dir: str, suite: str | None = None
 ) -> DataFrame:
-    """Show in which stores each run is off; a positive ``bias`` means too high."""
+    """Show in which stores each run is off; a positive ``bias`` means too high.
+
+    One row per run and store. A good overall error can hide stores that are always missed the same
+    way.
+    """
     sales, forecast = F.col("sales"), F.col("forecast")
     stores = _judged_predictions(spark, data_dir, suite).groupBy(*RUN_KEY, "store")
     return stores.agg(
@@ -195,7 +212,11 @@ def best_correction_factor(
 def penalized_model_rank(
     spark: SparkSession, data_dir: str, suite: str | None = None, top: int = 4
 ) -> DataFrame:
-    """Rank each suite's runs by the worse of their validation and training errors."""
+    """Rank each suite's runs by the worse of their validation and training errors.
+
+    A run that does better on validation than on training was probably lucky. Runs that lack either
+    error come last.
+    """
     score, train_score = nan_to_null(F.col("score")), nan_to_null(F.col("train_score"))
     summary = F.when(score.isNotNull() & train_score.isNotNull(), F.greatest(score, train_score))
     runs = _runs(spark, data_dir, suite).withColumn("summary", summary)

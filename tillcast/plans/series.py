@@ -29,7 +29,10 @@ def _row_order() -> list[Column]:
 def event_runs(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Find each store's refurbishments and long promotions, as date ranges."""
+    """Find each store's refurbishments and long promotions, as date ranges.
+
+    A run may reach from the history into the future, and a date without any report breaks it.
+    """
     panel = read_panel(spark, data_dir, settings.cutoff)
     return events.list_events(events.events_by_store(panel, settings))
 
@@ -37,7 +40,11 @@ def event_runs(
 def sales_around_events(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Measure sales, as a percentage of the store's mean, on the open days around events."""
+    """Measure sales, as a percentage of the store's mean, on the open days around events.
+
+    One row per kind of event and ``day_offset``, which is negative before the start. It shows
+    whether the proximity weights have the right shape.
+    """
     days = trading_days(spark, data_dir)
     means = days.groupBy("store").agg(F.avg("sales").alias("mean_sales"))
     nearby = materialize(events.days_around(event_runs(spark, data_dir, settings)))
@@ -56,7 +63,11 @@ def sales_around_events(
 def rolling_median(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS, size: int = 7
 ) -> DataFrame:
-    """Smooth each store's sales and customers with a moving median, on into the future days."""
+    """Smooth each store's sales and customers with a moving median, on into the future days.
+
+    The window is a row and the ``size - 1`` rows before it. Once it holds only future rows, the
+    store's median of all its window medians stands in.
+    """
     measures = {"rolling_sales": F.col("sales"), "rolling_customers": F.col("customers")}
     panel = read_panel(spark, data_dir, settings.cutoff)
     rows = panel.select(*ROW_KEY, *DAY_KEY, "sales", "customers")
@@ -71,7 +82,10 @@ def store_series_slice(
     before: date = date(2014, 8, 8),
     stores: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Cut the stores' series to the days between two dates and number them, to inspect a dip."""
+    """Cut the stores' series to the days between two dates and number them, to inspect a dip.
+
+    Both dates are excluded. Repeated reports all stay, in the order of their row numbers.
+    """
     days = read_table(spark, data_dir, "store_days")
     days = days.where((F.col("sale_date") > after) & (F.col("sale_date") < before))
     if stores is not None:
@@ -84,7 +98,10 @@ def store_series_slice(
 def latest_store_days(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS, top: int = 5
 ) -> DataFrame:
-    """Show every store's last rows, to see where its history or its plan ends."""
+    """Show every store's last rows, to see where its history or its plan ends.
+
+    ``place`` 1 is the latest; on the same date, future rows come before history.
+    """
     panel = read_panel(spark, data_dir, settings.cutoff)
     latest = top_per_group(panel, ["store"], [key.desc() for key in _row_order()], top)
     return latest.select("store", "place", *ROW_KEY, "sale_date", "is_open", "sales")

@@ -16,7 +16,11 @@ DAYS_PER_MONTH = 30
 
 
 def store_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stores by type, assortment, campaign membership and campaign months."""
+    """Count the stores by type, assortment, campaign membership and campaign months.
+
+    One row per column and value. Shares are of all stores, so what they lack of 1 is the share of
+    nulls.
+    """
     stores = read_table(spark, data_dir, "stores")
     names = ("store_type", "assortment", "promo2", "promo_interval")
     return (
@@ -29,7 +33,11 @@ def store_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_ages(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Tell for each store how long its competitor and its recurring campaign have been there."""
+    """Tell for each store how long its competitor and its recurring campaign have been there.
+
+    Ages are counted to ``settings.as_of``. A competitor that opens later has a negative age, and a
+    campaign that starts later has none.
+    """
     return read_table(spark, data_dir, "stores").select(
         "store",
         master.opening_label().alias("opening_label"),
@@ -45,7 +53,10 @@ def store_histograms(
     settings: FeatureSettings = DEFAULT_SETTINGS,
     bins: int = 100,
 ) -> DataFrame:
-    """Show the distributions of competitor distance, competitor age and campaign age."""
+    """Show the distributions of competitor distance, competitor age and campaign age.
+
+    One row per series and bin; each store counts once, whatever its number of days.
+    """
     series = {
         "competition_distance": finite(F.col("competition_distance")),
         "competition_open_months": master.competitor_age_months(settings.as_of).cast("double"),
@@ -55,7 +66,10 @@ def store_histograms(
 
 
 def top_competitor_openings(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List the months in which most competitors opened."""
+    """List the months in which most competitors opened.
+
+    An unknown year or month shows as 0, so the list also reveals how often the date is missing.
+    """
     stores = read_table(spark, data_dir, "stores")
     months = stores.groupBy(master.opening_label().alias("opening_label"))
     counts = months.agg(F.count("*").alias("n_stores"))
@@ -63,7 +77,10 @@ def top_competitor_openings(spark: SparkSession, data_dir: str, top: int = 10) -
 
 
 def store_sales_and_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each store's mean sales beside the distance to its nearest competitor."""
+    """Set each store's mean sales beside the distance to its nearest competitor.
+
+    One row per store that has days with positive sales; the mean is over these.
+    """
     distances = read_table(spark, data_dir, "stores").select(
         "store", nan_to_null(F.col("competition_distance")).alias("competition_distance")
     )

@@ -18,13 +18,8 @@ from tillcast.operators.skew import lookup
 from tillcast.sources.folders import materialize
 
 # What becomes of a line, in the order in which the cases are tried.
-OUTCOMES = SKIPPED, BAD_SHAPE, BAD_DATE, BAD_NUMBER, GOOD = (
-    "skipped",
-    "bad_shape",
-    "bad_date",
-    "bad_number",
-    "good",
-)
+OUTCOMES = ("skipped", "bad_shape", "bad_date", "bad_number", "good")
+SKIPPED, BAD_SHAPE, BAD_DATE, BAD_NUMBER, GOOD = OUTCOMES
 
 # How values of each type must be spelled.
 _SPELLINGS = {

@@ -69,4 +69,6 @@ def publish_forecast(
 ) -> str:
     """Export a forecast as CSV with the header ``Id,Sales`` and return its folder."""
     fields = [F.col(id_column).alias("Id"), F.col("sales").alias("Sales")]
-    return publish_csv(forecast.select(*fields, *filter(None, [split_by])), location, split_by)
+    if split_by:
+        fields.append(F.col(split_by))
+    return publish_csv(forecast.select(*fields), location, split_by)

@@ -43,7 +43,10 @@ def _follow(
 def stream_panel_upsert(
     spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the latest report of each store and date; an older one never replaces a newer."""
+    """Keep the latest report of each store and date; an older one never replaces a newer.
+
+    The latest is the one received last, or of those the one with the highest row number.
+    """
 
     def keep_latest(reports: DataFrame) -> DataFrame:
         newest_first = [F.desc("received_at"), F.desc("row_id")]
@@ -114,7 +117,10 @@ def stream_closure_runs(
 def stream_quality_alerts(
     spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Record every report that breaks a rule, once per rule."""
+    """Record every report that breaks a rule, once per rule.
+
+    The rules are: closed with sales, open without sales, unknown store, and any missing value.
+    """
 
     def alerts(reports: DataFrame) -> DataFrame:
         stores = read_table(reports.sparkSession, data_dir, "stores")
@@ -143,7 +149,10 @@ def stream_quality_alerts(
 def stream_forecast_error(
     spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track every run's daily error as the sales that it predicted come in."""
+    """Track every run's daily error as the sales that it predicted come in.
+
+    The table holds sums of squared errors, so a late report updates the day of its sale.
+    """
     keys = [*RUN_KEY, "sale_date"]
     is_predicted = in_span_of(read_table(spark, data_dir, "run_predictions"))
 

@@ -14,6 +14,9 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": "32", "spark.sql.codegen.hugeMethodL
 # With a file open per partition value, tasks need not sort their rows before writing them.
 FEW_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
+# The matrix compresses about thirtyfold, so a scan task of the usual size would cache gigabytes.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 _lock = threading.Lock()
 _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
 
