@@ -115,12 +115,24 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(loads.values()) < 4000 / 4
 
 
+def test_hot_rows_taken_apart_are_joined_without_a_shuffle(spark, rows, capsys):
+    table = spark.range(50_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("mark"))
+    with cramped(spark, 10), configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        joined = HotKeys.find(rows, ["key"]).apart(
+            rows, lambda part, hot: lookup(part, table, ["key"], ["id"], hot)
+        )
+        joined.explain()
+        assert joined.where(F.col("mark") == F.xxhash64("key")).count() == len(ROWS)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == plan.count("SortMergeJoin") == 1
+
+
 def test_all_keys_count_as_hot_when_too_many_are(spark, rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
     with cramped(spark, 2):
         hot = HotKeys.find(rows, ["key"])
         medians = group_medians(rows, ["key"], {"m": F.col("x")}, hot=hot).collect()
-    assert hot.all_hot and len(hot.pieces_by_hash) == 1
+    assert hot.more_than_listed and len(hot.pieces_by_hash) == 1
     assert_same_rows(medians, [(key, median(x for *_, x in g)) for key, g in GROUPS.items()])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillcast.plans import (
     features,
     forecasting,
+    importing,
     incremental,
     inspection,
     loading,
@@ -29,6 +30,7 @@ _MODULES = (
     sales,
     stores,
     loading,
+    importing,
     features,
     outliers,
     series,

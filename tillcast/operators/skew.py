@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.sources.folders import materialize
+
 GROUP_LIMIT_SETTING = "spark.tillcast.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 MAX_LISTED_KEYS = 1000
@@ -34,7 +36,8 @@ class HotKeys:
 
     key_types: Mapping[str, str]
     pieces_by_hash: Mapping[int, int]
-    all_hot: bool = False
+    more_than_listed: bool = False
+    without_ordinary: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
@@ -54,7 +57,7 @@ class HotKeys:
             for key, count in largest[:MAX_LISTED_KEYS]
         }
         key_types = dict(rows.select(*columns).dtypes)
-        return cls(key_types, pieces, all_hot=len(largest) > MAX_LISTED_KEYS)
+        return cls(key_types, pieces, more_than_listed=len(largest) > MAX_LISTED_KEYS)
 
     @property
     def exist(self) -> bool:
@@ -63,7 +66,7 @@ class HotKeys:
 
     def only(self) -> "HotKeys":
         """The same keys, for a table from which the ordinary ones have been taken out."""
-        return replace(self, all_hot=True)
+        return replace(self, without_ordinary=True)
 
     def route(self, rows: DataFrame, whole: Step, split: Step) -> DataFrame:
         """Stack ``whole`` of the rows of ordinary keys and ``split`` of the rows of hot ones.
@@ -72,7 +75,7 @@ class HotKeys:
         """
         if not self.exist:
             return whole(rows)
-        if self.all_hot:
+        if self.more_than_listed or self.without_ordinary:
             return split(rows)
         is_hot = self._among(self.pieces_by_hash)
         return whole(rows.where(~is_hot)).unionByName(split(rows.where(is_hot)))
@@ -82,11 +85,18 @@ class HotKeys:
     ) -> DataFrame:
         """Run the same steps on the ordinary and on the hot rows, each told which it has.
 
-        Ordinary rows then go unsalted from one step to the next and keep their partitioning.
+        Ordinary rows then go unsalted from one step to the next and keep their partitioning. Hot
+        rows need so few entries of any per-key table that they are mostly not shuffled at all.
         """
         none, only = HotKeys(self.key_types, {}), self.only()
         return self.route(rows, lambda part: steps(part, none), lambda part: steps(part, only))
 
+    def needed_part(self, table: DataFrame) -> DataFrame:
+        """The entries of a per-key table that the rows can match, stored if they are fewer."""
+        if self.without_ordinary and not self.more_than_listed:
+            return materialize(table.where(self._among(self.pieces_by_hash)))
+        return table
+
     def pieces(self) -> Column:
         """Into how many pieces a row's key should be cut: 1 unless it is listed."""
         hashes = defaultdict(list)
@@ -124,6 +134,8 @@ def lookup(
         spread_by: Columns of ``rows`` that vary within a key, ideally the row's id.
         hot: The hot keys of ``rows``, if they are known already.
     """
+    if hot and not fits_broadcast(table):
+        table = hot.needed_part(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
     hot = hot or HotKeys.find(rows, on)

@@ -120,8 +120,8 @@ def store_medians(
     return group_medians(days, ["store"], history.typical_measures(settings))
 
 
-def approx_store_medians(spark: SparkSession, data_dir: str, accuracy: int = 250) -> DataFrame:
-    """Estimate each store's medians from sketches, to within ``1 / accuracy`` in rank.
+def approx_store_medians(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Estimate each store's medians from sketches, to about ``1 / accuracy`` in rank.
 
     Sketches are merged before the shuffle, so every store takes the same single pass however many
     rows it has.

@@ -12,42 +12,10 @@ from pyspark.sql import functions as F
 from tillcast.features.panel import TEST, TRAIN
 from tillcast.operators.skew import lookup
 from tillcast.sources import folders
-from tillcast.sources.delimited import GOOD, OUTCOMES, Field, parse_lines, read_lines
-from tillcast.sources.exports import publish_table, read_published
+from tillcast.sources.delimited import OUTCOMES, parse_lines, publish_lines, read_lines
+from tillcast.sources.layouts import PANEL_FIELDS, STORE_FIELDS, WEATHER_FIELDS, WEATHER_SEPARATOR
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import workspace_path
-from tillcast.tuning import FEW_PARTITIONS, WIDE_ROWS, tuned
-
-# The layouts of the delivered files. History has no Id, and future days have no outcomes.
-PANEL_FIELDS = (
-    Field("Id", "id", "bigint"),
-    Field("Store", "store", "bigint", required=True),
-    Field("DayOfWeek", "day_of_week", "int"),
-    Field("Date", "sale_date", "date", required=True),
-    Field("Sales", "sales", "bigint"),
-    Field("Customers", "customers", "bigint"),
-    Field("Open", "is_open", "int"),
-    Field("Promo", "promo", "int"),
-    Field("StateHoliday", "state_holiday", "string"),
-    Field("SchoolHoliday", "school_holiday", "int"),
-)
-STORE_FIELDS = (
-    Field("Store", "store", "bigint", required=True),
-    Field("StoreType", "store_type", "string"),
-    Field("Assortment", "assortment", "string"),
-    Field("CompetitionDistance", "competition_distance", "double"),
-    Field("CompetitionOpenSinceMonth", "competition_open_since_month", "int"),
-    Field("CompetitionOpenSinceYear", "competition_open_since_year", "int"),
-    Field("Promo2", "promo2", "int"),
-    Field("Promo2SinceWeek", "promo2_since_week", "int"),
-    Field("Promo2SinceYear", "promo2_since_year", "int"),
-    Field("PromoInterval", "promo_interval", "string"),
-)
-WEATHER_FIELDS = (
-    Field("Date", "weather_date", "date", required=True),
-    Field("Max_TemperatureC", "max_temperature_c", "double"),
-    Field("Precipitationmm", "precipitation_mm", "double"),
-)
 
 
 class BadDeliveryError(ValueError):
@@ -66,18 +34,6 @@ def _csv_lines(
     return read_table(spark, data_dir, "csv_lines").where(wanted)
 
 
-def _store_parsed(parsed: DataFrame, columns: Sequence[str], location: str) -> DataFrame:
-    """Store the lines in one pass, a folder per outcome, and return the good ones.
-
-    Bad lines keep their text beside their file name and line number.
-    """
-    outcome = F.col("outcome")
-    filed = parsed.withColumn("line_text", F.when(outcome != GOOD, F.col("line_text")))
-    with tuned(parsed.sparkSession, WIDE_ROWS | FEW_PARTITIONS):
-        publish_table(filed, location, split_by="outcome")
-    return read_published(parsed.sparkSession, location, part=GOOD).select(*columns)
-
-
 def load_panel_files(
     spark: SparkSession, data_dir: str, workspace: str | None = None, files: str | None = None
 ) -> DataFrame:
@@ -89,7 +45,8 @@ def load_panel_files(
     parsed = parse_lines(_csv_lines(spark, data_dir, files, [TRAIN, TEST]), PANEL_FIELDS)
     tagged = parsed.withColumn("split", F.substring_index("file_name", "_", 1))
     columns = ["file_name", "split", *[field.column for field in PANEL_FIELDS]]
-    return _store_parsed(tagged, columns, workspace_path(spark, data_dir, workspace, "panel_files"))
+    location = workspace_path(spark, data_dir, workspace, "panel_files")
+    return publish_lines(tagged, location).select(*columns)
 
 
 def load_store_files(
@@ -101,7 +58,8 @@ def load_store_files(
     """
     parsed = parse_lines(_csv_lines(spark, data_dir, files, ["store"]), STORE_FIELDS)
     columns = ["file_name", *[field.column for field in STORE_FIELDS]]
-    return _store_parsed(parsed, columns, workspace_path(spark, data_dir, workspace, "store_files"))
+    location = workspace_path(spark, data_dir, workspace, "store_files")
+    return publish_lines(parsed, location).select(*columns)
 
 
 def load_weather_files(
@@ -115,10 +73,10 @@ def load_weather_files(
     states = read_table(spark, data_dir, "store_states").select("state_code").distinct()
     known = states.withColumn("file_name", F.concat("state_code", F.lit(".csv")))
     tagged = lookup(lines, folders.materialize(known), ["file_name"], ["line_no"])
-    parsed = parse_lines(tagged.where(F.col("state_code").isNotNull()), WEATHER_FIELDS, ";")
+    parsed = parse_lines(tagged.dropna(subset=["state_code"]), WEATHER_FIELDS, WEATHER_SEPARATOR)
     columns = ["state_code", *[field.column for field in WEATHER_FIELDS]]
-    output = workspace_path(spark, data_dir, workspace, "weather_files")
-    return _store_parsed(parsed, columns, output)
+    location = workspace_path(spark, data_dir, workspace, "weather_files")
+    return publish_lines(parsed, location).select(*columns)
 
 
 def panel_file_audit(

@@ -76,7 +76,7 @@ def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 5000) -> DataFrame:
-    """Estimate the quartiles of sales per weekday, to within ``1 / accuracy`` in rank.
+    """Estimate the quartiles of sales per weekday, to about ``1 / accuracy`` in rank.
 
     One scan and no shuffle of values, for when ``sales_box_stats`` costs too much. Counts and
     extremes stay exact.

@@ -20,9 +20,12 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
     defaults = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Short jobs spend much of their time on planning and code generation. These save some.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     spark = open_session(f"local[{cores}]", {**defaults, **(conf or {})})
     spark.sparkContext.setLogLevel("ERROR")

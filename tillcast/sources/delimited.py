@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import finite
 from tillcast.operators.ordering import number_pieces
 from tillcast.operators.skew import lookup
+from tillcast.sources.exports import publish_table, read_published
 from tillcast.sources.folders import materialize
+from tillcast.tuning import FEW_PARTITIONS, WIDE_ROWS, tuned
 
 # What becomes of a line, in the order in which the cases are tried.
 OUTCOMES = ("skipped", "bad_shape", "bad_date", "bad_number", "good")
@@ -85,6 +87,18 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field], separator: str = ",")
     return picked.withColumns(typed).select(*lines.columns, outcome, *typed)
 
 
+def publish_lines(parsed: DataFrame, location: str) -> DataFrame:
+    """Store parsed lines in one pass, a folder per outcome, and return the good ones.
+
+    Bad lines keep their text beside their file name and line number.
+    """
+    outcome = F.col("outcome")
+    filed = parsed.withColumn("line_text", F.when(outcome != GOOD, F.col("line_text")))
+    with tuned(parsed.sparkSession, WIDE_ROWS | FEW_PARTITIONS):
+        publish_table(filed, location, split_by="outcome")
+    return read_published(parsed.sparkSession, location, part=GOOD)
+
+
 def _layouts(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per file, its number of fields and where the wanted ones stand; -1 for absent ones."""
     names = F.transform("cells", _content)
