@@ -32,16 +32,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file. An existing file is an error, never replaced."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error, never replaced."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, as :func:`write_bytes` does."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = _resolve(spark, path)
@@ -76,14 +81,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Compute a table once, by default into the shared folder, and return the stored copy.
 
     The copy survives the loss of executors. Unlike a checkpoint it is columnar, and its true
-    size is known to the joins that use it.
+    size is known to the joins that use it. ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     path = path or join(scratch_folder(spark), "table")
     with tuned(spark, WIDE_ROWS):
-        frame.write.parquet(path)
+        frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
