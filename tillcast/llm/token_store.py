@@ -50,7 +50,9 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # Rows differ too much in length for the writer to guess when to check the sizes.
             "parquet.page.size.row.check.min": 8,
+            "parquet.page.size.row.check.max": 8,
         }
 
 
