@@ -98,12 +98,17 @@ class HotKeys:
         return table
 
     def pieces(self) -> Column:
-        """Into how many pieces a row's key should be cut: 1 unless it is listed."""
+        """Into how many pieces a row's key should be cut.
+
+        If hot keys had to go unlisted, every other key is cut like the smallest listed one, which
+        is at least as large.
+        """
+        others = min(self.pieces_by_hash.values()) if self.more_than_listed else 1
         hashes = defaultdict(list)
         for key, n_pieces in self.pieces_by_hash.items():
             hashes[n_pieces].append(key)
         cases = [F.when(self._among(keys), n_pieces) for n_pieces, keys in hashes.items()]
-        return F.coalesce(*cases, F.lit(1))
+        return F.coalesce(*cases, F.lit(others))
 
     def _among(self, hashes: Iterable[int]) -> Column:
         # Equal numbers of different types hash differently, and a joined table may use another.
