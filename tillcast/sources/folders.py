@@ -24,6 +24,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not taken yet, on the same file system."""
+    system, origin = _resolve(spark, source)
+    _, goal = _resolve(spark, target)
+    system.mkdirs(goal.getParent())
+    if system.exists(goal) or not system.rename(origin, goal):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself created in this application."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -21,6 +21,10 @@ class MergedTable:
     batch, not as the table. Whenever ``fan_in`` parts of equal standing have piled up they are
     rewritten as one, so reads combine few parts and a row is rewritten only a logarithmic number
     of times. Only one job may write at a time, unless ``fan_in`` is ``None``.
+
+    Replaced parts leave the list that every batch reads, so a batch costs no more in an old table
+    than in a new one. With ``expire``, those that this object wrote also lose their files, one
+    compaction later so that readers can finish.
     """
 
     def __init__(
@@ -30,6 +34,7 @@ class MergedTable:
         schema: str,
         merge: Merge | None = None,
         fan_in: int | None = 8,
+        expire: bool = False,
     ):
         if fan_in is not None and fan_in < 2:
             raise ValueError("fan_in must be at least 2")
@@ -38,10 +43,12 @@ class MergedTable:
         self._schema = schema
         self._merge = merge
         self._fan_in = fan_in
+        self._expire = expire
+        self._replaced: list[Version] = []
 
     def add(self, name: str, rows: DataFrame) -> bool:
         """Merge in a batch, unless one of this name is in already. Tells whether it was new."""
-        if self._folder.find(_BATCH + name):
+        if self._folder.find(_BATCH + name) or self._folder.find_retired(_BATCH + name):
             return False
         with self._folder.publish(_BATCH + name) as folder:
             (self._merge(rows) if self._merge else rows).write.parquet(folder)
@@ -50,11 +57,12 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._combine([version for _, version in self._live_parts()])
+        return self._combine(_live_parts(self._folder.versions()))
 
     def read_batch(self, name: str) -> DataFrame:
-        """What one batch contributed."""
-        return self._spark.read.schema(self._schema).parquet(self._folder.latest(_BATCH + name))
+        """What one batch contributed, unless it has expired."""
+        folder = self._folder.find_retired(_BATCH + name) or self._folder.latest(_BATCH + name)
+        return self._spark.read.schema(self._schema).parquet(folder)
 
     def _combine(self, parts: list[Version]) -> DataFrame:
         if not parts:
@@ -62,22 +70,41 @@ class MergedTable:
         rows = self._spark.read.schema(self._schema).parquet(*[part.folder for part in parts])
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
-    def _live_parts(self) -> list[tuple[int, Version]]:
-        """The parts that no later one replaces, each with the number of batches in it."""
-        live = []
-        for version in self._folder.versions():
-            n_batches = 1
-            if version.label.startswith(_MERGED):
-                n_replaced = int(version.label.removeprefix(_MERGED))
-                n_batches = sum(size for size, _ in live[-n_replaced:])
-                live = live[:-n_replaced]
-            live.append((n_batches, version))
-        return live
-
     def _compact(self) -> None:
-        while self._fan_in:
-            newest = self._live_parts()[-self._fan_in :]
-            if len(newest) < self._fan_in or len({size for size, _ in newest}) > 1:
-                return
-            with self._folder.publish(f"{_MERGED}{len(newest)}") as folder:
-                self._combine([version for _, version in newest]).write.parquet(folder)
+        if not self._fan_in:
+            return
+        while True:
+            versions = self._folder.versions()
+            live = _live_parts(versions)
+            newest = live[-self._fan_in :]
+            firsts, sizes = zip(*map(_extent, newest))
+            if len(newest) < self._fan_in or len(set(sizes)) > 1:
+                break
+            with self._folder.publish(f"{_MERGED}{firsts[0]}-{sum(sizes)}") as folder:
+                self._combine(newest).write.parquet(folder)
+        replaced = [version for version in versions if version not in live]
+        for version in replaced:
+            self._folder.retire(version)
+        if replaced and self._expire:
+            for version in self._replaced:
+                self._folder.discard(version)
+            self._replaced = replaced
+
+
+def _extent(part: Version) -> tuple[int, int]:
+    """The number of the first write that a part holds, and how many batches it holds."""
+    if not part.label.startswith(_MERGED):
+        return part.number, 1
+    first, n_batches = part.label.removeprefix(_MERGED).split("-")
+    return int(first), int(n_batches)
+
+
+def _live_parts(versions: list[Version]) -> list[Version]:
+    """The parts that no later one replaces. A stopped job may have left others on the list."""
+    live = []
+    for version in versions:
+        first, _ = _extent(version)
+        while first < version.number and live and live[-1].number >= first:
+            live.pop()
+        live.append(version)
+    return live

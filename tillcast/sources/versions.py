@@ -1,4 +1,4 @@
-"""All-or-nothing publishing of results, without renaming or deleting anything."""
+"""All-or-nothing publishing of results, without replacing anything."""
 
 import hashlib
 import json
@@ -15,6 +15,7 @@ from tillcast.sources import folders
 
 PLAIN_NAME = r"[a-z0-9][a-z0-9_.-]{0,79}"
 _MARKERS = "_published"
+_RETIRED = "_retired"
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._written_here: set[str] = set()
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
@@ -81,4 +83,22 @@ class VersionedFolder:
         folder = folders.join(self.root, name)
         yield folder
         folders.write_text(self.spark, folders.join(self.root, _MARKERS, name), "")
+        self._written_here.add(folder)
         log.info("Published %s", folder)
+
+    def retire(self, version: Version) -> None:
+        """Take a write off the list of versions, which keeps the list short. Its files stay."""
+        name = version.folder.rpartition("/")[2]
+        marker = folders.join(self.root, _MARKERS, name)
+        folders.move(self.spark, marker, folders.join(self.root, _RETIRED, version.label, name))
+
+    def find_retired(self, label: str) -> str | None:
+        """The folder of the newest retired write with this label, found without a search."""
+        names = folders.list_names(self.spark, folders.join(self.root, _RETIRED, file_safe(label)))
+        return folders.join(self.root, names[-1]) if names else None
+
+    def discard(self, version: Version) -> None:
+        """Remove the files of a retired write, but only if this very object wrote them."""
+        if version.folder in self._written_here:
+            self._written_here.remove(version.folder)
+            folders.remove(self.spark, version.folder)

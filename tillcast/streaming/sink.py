@@ -49,9 +49,10 @@ def stream_into_table(
     failure is not counted twice.
     """
     path = folders.join(location, "table")
+    table = MergedTable(stream.sparkSession, path, schema, merge, expire=True)
 
     def store(batch: DataFrame, number: int) -> None:
-        MergedTable(batch.sparkSession, path, schema, merge).add(str(number), prepare(batch))
+        table.add(str(number), prepare(batch))
 
     run_stream(stream.writeStream.foreachBatch(store), location, pace)
-    return MergedTable(stream.sparkSession, path, schema, merge).read()
+    return table.read()
