@@ -5,25 +5,31 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date, datetime
 from pkgutil import resolve_name
 
 from tillcast.functions.metrics import METRICS, Metric
 from tillcast.jobs import JOBS, Job
 from tillcast.models.budgets import BUDGETS, Budget, resized
+from tillcast.operators.user_functions import ByPeriod, ByRows, Cut
 from tillcast.session import local_session, open_session
 from tillcast.settings import FeatureSettings
-from tillcast.sources.exports import publish_table
+from tillcast.sources.exports import export_table
 from tillcast.streaming.sink import Pace
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _COUNT = {"type": int, "metavar": "N"}
 _FLAG = {"action": "store_true"}
+_FUNCTION = {"type": resolve_name, "metavar": "MODULE:NAME"}
 
 _OPTIONS = {
     "workspace": {"metavar": "URI", "help": "where matrices, models, runs and state are kept"},
-    "output": {"metavar": "URI", "help": "where to publish the job's reports or exports"},
+    "output": {"metavar": "URI", "help": "where to export; results lie in URI/current"},
     "files": {"metavar": "URI", "help": "a folder of delivered files to load"},
+    "weather_files": {"metavar": "URI", "help": "a folder of weather files to load"},
+    "labels": {"metavar": "URI", "help": "a table of id, board and actual sales"},
+    "horizon_days": {**_COUNT, "help": "how many days to forecast"},
     "strict": {**_FLAG, "help": "fail if the job's checks do not pass"},
     "delivery": {"help": "the name by which a repeated delivery is recognised"},
     "delivered_from": {"type": datetime.fromisoformat, "help": "when the delivery began"},
@@ -35,9 +41,15 @@ _OPTIONS = {
     "size": {**_COUNT, "help": "the number of rows in the window"},
     "accuracy": {**_COUNT, "help": "the inverse of the greatest error in rank"},
     "columns": {"nargs": "+", "help": "the columns to look at"},
-    "function": {"type": resolve_name, "metavar": "MODULE:NAME", "help": "a pandas function"},
+    "row_function": {**_FUNCTION, "help": "a function from a dict to a dict"},
+    "store_function": {**_FUNCTION, "help": "a function from a pandas table to a pandas table"},
+    "row_columns": {"metavar": "DDL", "help": "the columns that the row function adds"},
+    "store_columns": {"metavar": "DDL", "help": "the columns that the store function adds"},
+    "context": {"nargs": "*", "help": "cut stores by rows; the columns needed of other rows"},
+    "period_days": {**_COUNT, "help": "cut stores into periods of this length"},
+    "overlap_days": {**_COUNT, "help": "the days needed before and after a period"},
     "schema": {"metavar": "DDL", "help": "the columns that the function returns"},
-    "budget": {"choices": BUDGETS, "help": "how large the models are (default: quick)"},
+    "budget": {"choices": BUDGETS, "help": "how large the models are (default: full)"},
     "sizes": {"type": json.loads, "metavar": "JSON", "help": "values of the budget to change"},
     "suite": {"help": "the name of an ensemble"},
     "model_name": {"help": "the name of a saved model"},
@@ -64,7 +76,7 @@ _OPTIONS = {
 }
 
 
-def _budget(budget: str = "quick", sizes: dict | None = None) -> Budget:
+def _budget(budget: str = "full", sizes: dict | None = None) -> Budget:
     return resized(BUDGETS[budget], sizes or {})
 
 
@@ -72,12 +84,24 @@ def _metric(metric: str) -> Metric:
     return METRICS[metric]
 
 
+def _cut(context: list[str] | None = None, period_days: int = 28, overlap_days: int = 0) -> Cut:
+    return ByPeriod(period_days, overlap_days) if context is None else ByRows(context)
+
+
 # Job parameters that are built from options: those that their builders take.
-_BUILDERS = {"settings": FeatureSettings, "pace": Pace, "budget": _budget, "metric": _metric}
+_BUILDERS = {
+    "settings": FeatureSettings,
+    "pace": Pace,
+    "budget": _budget,
+    "metric": _metric,
+    "cut": _cut,
+}
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+    """What a job takes after the session and the folder, less what only other jobs can pass."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY]
 
 
 def _option_names(parameter: str) -> list[str]:
@@ -94,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables, as a path or URI")
         command.add_argument("--local", **_COUNT, help="run on this many cores of this machine")
-        command.add_argument("--save", metavar="URI", help="publish the result as a table")
+        command.add_argument("--save", metavar="URI", help="export the result to URI/current")
         command.add_argument("--show", **_COUNT, default=20, help="how many rows to print")
         for parameter in _parameters(job):
             for option in _option_names(parameter.name):
@@ -114,7 +138,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     for parameter in _parameters(JOBS[options.job]):
         name = parameter.name
         values = {option: given[option] for option in _option_names(name) if option in given}
-        if values:
+        if values and is_dataclass(_BUILDERS.get(name)):
+            arguments[name] = replace(parameter.default, **values)
+        elif values:
             arguments[name] = _BUILDERS[name](**values) if name in _BUILDERS else values[name]
     return arguments
 
@@ -127,5 +153,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = local_session(options.local) if options.local else open_session()
     result = JOBS[options.job](spark, options.data_dir, **job_arguments(options))
     if options.save:
-        result = publish_table(result, options.save)
+        result = export_table(result, options.save)
     result.show(options.show)

@@ -1,6 +1,6 @@
 """The panel: history and future store days in one table, each tagged with its split."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,13 @@ class ChainTables:
         """Scan all the tables in one folder."""
         return cls(*[read_table(spark, data_dir, name) for name in cls.names()])
 
+    def replayed(self, first: date, last: date) -> "ChainTables":
+        """The tables as they stood when the days from ``first`` through ``last`` were only plans."""
+        day = F.col("sale_date")
+        planned = self.store_days.where(day.between(first, last)).withColumnRenamed("row_id", "id")
+        history, future = self.store_days.where(day < first), planned[self.future_days.columns]
+        return replace(self, store_days=history, future_days=future)
+
 
 def split_history(store_days: DataFrame, cutoff: date) -> DataFrame:
     """History as panel rows: training days through the cutoff, validation days after it."""

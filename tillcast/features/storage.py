@@ -8,6 +8,7 @@ was made from the same things.
 
 import json
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,18 +109,24 @@ def open_matrix(
     workspace: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     strict: bool = False,
+    replay_through: date | None = None,
 ) -> StoredMatrix:
     """Return the stored matrix for these inputs and settings, building it first if need be.
 
     With ``strict``, missing or infinite values raise an error, and a new build is not published.
+    With ``replay_through``, the reports from ``settings.as_of`` through that day are the future.
     """
     paths = [table_path(data_dir, name) for name in ChainTables.names()]
-    fingerprint = digest(tillcast.__version__, asdict(settings), file_signature(spark, paths))
+    files = file_signature(spark, paths)
+    fingerprint = digest(tillcast.__version__, asdict(settings), replay_through, files)
     matrices = VersionedFolder(spark, workspace_path(spark, data_dir, workspace, "matrices"))
     reused = matrices.find(fingerprint) is not None
     if not reused:
+        tables = ChainTables.read(spark, data_dir)
+        if replay_through:
+            tables = tables.replayed(settings.as_of, replay_through)
         with matrices.publish(fingerprint) as folder:
-            write_matrix(ChainTables.read(spark, data_dir), folder, settings, strict)
+            write_matrix(tables, folder, settings, strict)
     matrix = StoredMatrix(spark, matrices.latest(fingerprint), fingerprint, reused)
     if strict and reused:
         require_passed(matrix.value_check())

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillcast.plans import (
+    backtesting,
+    custom,
     features,
     forecasting,
     importing,
@@ -34,12 +36,14 @@ _MODULES = (
     features,
     outliers,
     series,
+    custom,
     incremental,
     inspection,
     reports,
     scoring,
     training,
     forecasting,
+    backtesting,
     day_reports,
     forecasts,
 )

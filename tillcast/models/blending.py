@@ -17,9 +17,14 @@ BOARDS = ("public", "private")
 PREDICTION_LIMIT = 40
 
 
+def is_plausible() -> Column:
+    """Whether a row's ``prediction`` can be meant as sales."""
+    return F.col("prediction").between(-PREDICTION_LIMIT, PREDICTION_LIMIT)
+
+
 def usable_predictions(predictions: DataFrame) -> DataFrame:
     """The plausible predictions, each once however often it was delivered."""
-    plausible = predictions.where(F.col("prediction").between(-PREDICTION_LIMIT, PREDICTION_LIMIT))
+    plausible = predictions.where(is_plausible())
     return plausible.groupBy("row_id", *RUN_KEY).agg(F.max("prediction").alias("prediction"))
 
 
@@ -70,8 +75,9 @@ def best_runs(runs: DataFrame, rank_by: str, top: int) -> DataFrame:
 
 def member_predictions(predictions: DataFrame, ranked: DataFrame) -> DataFrame:
     """The usable predictions of the stored ``ranked`` runs with a weight, beside their columns."""
-    rows = lookup(usable_predictions(predictions), ranked, RUN_KEY, ["row_id"])
-    return rows.where(F.col("weight").isNotNull())
+    rows = lookup(predictions.where(is_plausible()), ranked, RUN_KEY, ["row_id"])
+    of_members = rows.where(F.col("weight").isNotNull())
+    return of_members.groupBy("row_id", *ranked.columns).agg(F.max("prediction").alias("prediction"))
 
 
 def weighted_mean() -> Column:

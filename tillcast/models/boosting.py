@@ -1,16 +1,19 @@
 """Boosting with early stopping on any metric.
 
-MLlib's own early stopping knows neither patience nor a custom metric. So trees are grown in
-stretches, each exactly as long as the patience rule still guarantees, and each learning what the
-trees before it left unexplained. No round is trained in vain, and the result is one ordinary
-``GBTRegressionModel``. As at the start of any MLlib fit, a stretch's first tree is not shrunk.
+MLlib's own early stopping knows neither patience nor a custom metric. So one model is fitted, its
+error after every tree is measured, and it is cut where patience runs out. If that point is not
+reached, the model is fitted again with the same seed and twice the rounds, which grows the same
+trees and then more. Patience and validation rows therefore decide only where the model ends.
 """
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +24,12 @@ from tillcast.models.data import FEATURES, LABEL, PREDICTION
 from tillcast.models.learners import BoostingSettings
 from tillcast.operators.reshape import stack_tagged
 
-_ROUNDS_PER_SCAN = 25
-
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class BoostedFit:
-    """All trees that were grown, and the errors after each of them."""
+    """The trees up to where boosting ended, and the errors after each of them."""
 
     model: GBTRegressionModel
     scores: list[float]
@@ -59,68 +60,83 @@ def boost(
     """Grow trees on ``train`` until ``metric`` on ``validation`` has stopped improving."""
     watched = {TRAIN: train, VALIDATION: validation} if track_train else {VALIDATION: validation}
     rows = stack_tagged(watched, "split").select("split", LABEL, FEATURES)
-    curves = {TRAIN: [], VALIDATION: []}
-    model = None
+    n_rounds = 2 * settings.patience
     while True:
-        done = len(curves[VALIDATION])
-        goal = min(settings.max_round, _best_round(curves[VALIDATION]) + settings.patience)
-        if done >= goal:
-            return BoostedFit(model, curves[VALIDATION], curves[TRAIN])
-        stretch = settings.estimator(goal - done, done).fit(_unexplained(train, model))
-        model = _from_trees([model, stretch], goal) if model else stretch
-        for rounds in batched(range(done, goal), _ROUNDS_PER_SCAN):
-            for split, *errors in _errors_after(model, rounds, rows, metric).collect():
-                curves[split] += errors
-        log.info("Seed %d, %d trees: best error %.5f", settings.seed, goal, min(curves[VALIDATION]))
+        # A fit that nearly reaches the limit would most likely have to be repeated.
+        n_rounds = settings.max_round if 3 * n_rounds >= settings.max_round else 2 * n_rounds
+        model = settings.estimator(n_rounds).fit(train)
+        curves = _error_curves(model, rows, metric)
+        scores = curves[VALIDATION]
+        log.info("Seed %d, %d trees: best error %.5f", settings.seed, n_rounds, min(scores))
+        end = min(_out_of_patience(scores, settings.patience), settings.max_round)
+        if end <= n_rounds:
+            return BoostedFit(first_trees(model, end), scores[:end], curves[TRAIN][:end])
 
 
 def first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
     """The model that consists of the first ``n_trees`` trees, or of all if there are fewer."""
     if n_trees < 1:
         raise ValueError("A model needs at least one tree")
-    return model if n_trees >= model.getNumTrees else _from_trees([model], n_trees)
-
-
-def _best_round(scores: Sequence[float]) -> int:
-    return scores.index(min(scores)) + 1 if scores else 1
-
-
-def _unexplained(train: DataFrame, model: GBTRegressionModel | None) -> DataFrame:
-    if model is None:
-        return train
-    return model.transform(train).select(FEATURES, (F.col(LABEL) - F.col(PREDICTION)).alias(LABEL))
-
-
-def _errors_after(
-    model: GBTRegressionModel, rounds: Sequence[int], rows: DataFrame, metric: Metric
-) -> DataFrame:
-    """Per split, the error after each of some consecutive trees, from one scan of the rows."""
-    prediction = F.lit(0.0)
-    if rounds[0] > 0:
-        rows, prediction = first_trees(model, rounds[0]).transform(rows), F.col(PREDICTION)
-    trees, weights = model.trees, model.treeWeights
-    errors = []
-    for index in rounds:
-        output = f"tree_{index}"
-        rows = trees[index].transform(rows, {trees[index].predictionCol: output})
-        prediction = prediction + weights[index] * F.col(output)
-        errors.append(metric(F.col(LABEL), prediction).alias(output))
-    return rows.groupBy("split").agg(*errors)
-
-
-def _from_trees(models: Sequence[GBTRegressionModel], n_trees: int) -> GBTRegressionModel:
-    """One model of the first trees of several. PySpark does not wrap this constructor."""
+    if n_trees >= model.getNumTrees:
+        return model
+    # PySpark does not wrap the constructor that takes trees and weights.
     context = SparkSession.active().sparkContext
     regression = context._jvm.org.apache.spark.ml.regression
     trees = context._gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
     weights = context._gateway.new_array(context._jvm.double, n_trees)
-    filled = 0
-    for model in models:
-        count = min(model.getNumTrees, n_trees - filled)
-        context._jvm.System.arraycopy(model._java_obj.trees(), 0, trees, filled, count)
-        context._jvm.System.arraycopy(model._java_obj.treeWeights(), 0, weights, filled, count)
-        filled += count
-    first = models[0]
+    context._jvm.System.arraycopy(model._java_obj.trees(), 0, trees, 0, n_trees)
+    context._jvm.System.arraycopy(model._java_obj.treeWeights(), 0, weights, 0, n_trees)
     return GBTRegressionModel(
-        regression.GBTRegressionModel(first.uid, trees, weights, first.numFeatures)
+        regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
     )
+
+
+def _best_round(scores: Sequence[float]) -> int:
+    return scores.index(min(scores)) + 1
+
+
+def _out_of_patience(scores: Sequence[float], patience: int) -> int:
+    """The round at which boosting stops, or would if no later round brought a better score."""
+    best = 1
+    for n_trees, score in enumerate(scores, start=1):
+        if n_trees > best + patience:
+            break
+        if score < scores[best - 1]:
+            best = n_trees
+    return best + patience
+
+
+def _leaf_table(model: GBTRegressionModel) -> tuple[np.ndarray, np.ndarray]:
+    """What each leaf adds to a prediction, tree after tree, and where each tree's leaves begin.
+
+    A tree's description lists its leaves from left to right, which is how MLlib numbers them.
+    """
+    values = [
+        weight * np.array(re.findall(r"Predict: (\S+)", tree.toDebugString()), float)
+        for tree, weight in zip(model._java_obj.trees(), model.treeWeights)
+    ]
+    return np.concatenate(values), np.cumsum([0, *map(len, values[:-1])])
+
+
+def _error_curves(model: GBTRegressionModel, rows: DataFrame, metric: Metric) -> dict[str, list]:
+    """Per split, the error after every tree, from one scan in which a row meets each tree once."""
+    table = rows.sparkSession.sparkContext.broadcast(_leaf_table(model))
+
+    @F.arrow_udf("array<double>")
+    def running_sums(leaves: pa.Array) -> pa.Array:
+        values, firsts = table.value
+        steps = values[leaves.flatten().to_numpy().reshape(-1, len(firsts)) + firsts]
+        return pa.ListArray.from_arrays(leaves.offsets, steps.cumsum(axis=1).ravel())
+
+    predictions = running_sums(vector_to_array("leaves").cast("array<int>"))
+    errors = (
+        model.transform(rows, {model.leafCol: "leaves"})
+        .select("split", LABEL, F.posexplode_outer(predictions).alias("round", PREDICTION))
+        .groupBy("split", "round")
+        .agg(metric(F.col(LABEL), F.col(PREDICTION)))
+    )
+    curves = {TRAIN: [], VALIDATION: []}
+    for split, _, error in sorted(errors.collect()):
+        curves[split].append(error)
+    table.destroy()
+    return curves

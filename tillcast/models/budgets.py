@@ -42,11 +42,16 @@ def resized[Sizes](sizes: Sizes, changes: Mapping[str, object]) -> Sizes:
     return replace(sizes, **{name: changed(name) for name in changes})
 
 
-# For the most accurate forecast. These jobs keep a cluster busy for hours.
+# The default, for the most accurate forecast. These jobs keep a cluster busy for hours.
 FULL = Budget(
-    untuned_forest=ForestSettings(n_trees=10, max_depth=None, min_leaf_rows=1),
+    untuned_forest=ForestSettings(n_trees=10, min_leaf_rows=1),
     untuned_boosted=BoostingSettings(
-        max_depth=3, learning_rate=0.1, row_share=1, input_share=1, min_leaf_rows=1, max_round=100
+        max_depth=3,
+        learning_rate=0.1,
+        row_share=1,
+        input_share=1,
+        min_leaf_rows=1,
+        max_round=100,
     ),
     forest=ForestSettings(),
     boosted=BoostingSettings(),
@@ -57,7 +62,7 @@ FULL = Budget(
         ForestSettings(),
         {
             "n_trees": (10, 50, 100, 150),
-            "max_depth": (10, 20, 50, 100, 200, None),
+            "max_depth": (6, 8, 10, 12, 14),
             "min_leaf_rows": (2, 5, 10, 50, 100),
             "min_split_rows": (2, 3, 4, 5, 7, 10),
         },
@@ -75,7 +80,9 @@ FULL = Budget(
     ),
 )
 
-_SMALL_BOOSTED = BoostingSettings(max_depth=6, learning_rate=0.6, max_bins=64, max_round=8)
+_SMALL_BOOSTED = BoostingSettings(
+    max_depth=6, learning_rate=0.6, max_bins=64, max_round=8, patience=2
+)
 
 # For trying things out: small models that train in seconds per million rows.
 QUICK = Budget(
@@ -83,11 +90,9 @@ QUICK = Budget(
     untuned_boosted=replace(_SMALL_BOOSTED, max_depth=5, row_share=1, input_share=1, max_round=6),
     forest=ForestSettings(n_trees=6, max_depth=10, max_bins=64),
     boosted=_SMALL_BOOSTED,
-    member=replace(_SMALL_BOOSTED, max_round=6, patience=200),
+    member=replace(_SMALL_BOOSTED, max_round=6),
     seeds=range(767, 770),
-    ablation=replace(
-        _SMALL_BOOSTED, max_depth=4, learning_rate=1.0, max_bins=32, max_round=3, patience=40
-    ),
+    ablation=replace(_SMALL_BOOSTED, max_depth=4, learning_rate=1.0, max_bins=32, max_round=3),
     forest_search=Search(
         ForestSettings(max_bins=32),
         {**FULL.forest_search.grid, "n_trees": (2, 3), "max_depth": (4, 6)},
@@ -95,7 +100,7 @@ QUICK = Budget(
     ),
     boosted_search=Search(
         replace(_SMALL_BOOSTED, max_depth=4, max_bins=32, patience=50),
-        {**FULL.boosted_search.grid, "max_round": (3, 4)},
+        {"learning_rate": (0.02, 0.05, 0.1), "max_round": (4,)},
         n_draws=2,
     ),
 )

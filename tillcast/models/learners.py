@@ -1,8 +1,7 @@
 """The two kinds of tree model, and how their settings map to MLlib's."""
 
 import json
-import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
@@ -15,33 +14,42 @@ _DEEPEST_SHIPPED_TREE = 12
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A forest of bootstrapped trees whose splits may use every input.
+    """A forest of bootstrapped trees whose splits may use every input, as MLlib receives it.
 
-    ``max_depth`` may be ``None`` for no limit. MLlib stops at ``DEEPEST_TREE`` in any case.
+    A fitted forest must fit on one machine. The default depth bounds it at 150 trees of 16,384
+    leaves, however many rows it learns from.
     """
 
     n_trees: int = 150
-    max_depth: int | None = 200
+    max_depth: int = 14
     min_leaf_rows: int = 10
-    min_split_rows: int = 2
     max_bins: int = 128
     seed: int = SEED
 
-    @property
-    def depth_used(self) -> int:
-        """The depth limit that applies."""
-        return min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE)
+    def __post_init__(self):
+        if not 0 <= self.max_depth <= DEEPEST_TREE:
+            raise ValueError(f"MLlib grows trees of a depth up to {DEEPEST_TREE}")
+
+    def varied(self, min_split_rows: int = 2, **values: int | None) -> "ForestSettings":
+        """The forest that MLlib can grow for a point of a search grid.
+
+        No depth limit, or one beyond this forest's, becomes this forest's. MLlib limits only
+        leaves, so these get at least half the rows that a split needs.
+        """
+        depth = min(values.pop("max_depth", None) or self.max_depth, self.max_depth)
+        leaf_rows = max(values.pop("min_leaf_rows", self.min_leaf_rows), -(-min_split_rows // 2))
+        return replace(self, max_depth=depth, min_leaf_rows=leaf_rows, **values)
 
     def estimator(self) -> RandomForestRegressor:
-        """The MLlib estimator. It limits leaves only, so these get half the rows a split needs."""
+        """The MLlib estimator."""
         return RandomForestRegressor(
             numTrees=self.n_trees,
-            maxDepth=self.depth_used,
-            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
             featureSubsetStrategy="all",
             bootstrap=True,
-            cacheNodeIds=self.depth_used > _DEEPEST_SHIPPED_TREE,
+            cacheNodeIds=self.max_depth > _DEEPEST_SHIPPED_TREE,
             seed=self.seed,
         )
 
@@ -61,8 +69,16 @@ class BoostingSettings:
     patience: int = 100
     seed: int = SEED
 
-    def estimator(self, n_rounds: int | None = None, rounds_done: int = 0) -> GBTRegressor:
-        """The MLlib estimator for all rounds, or for a stretch of them.
+    def __post_init__(self):
+        if min(self.max_round, self.patience) < 1:
+            raise ValueError("Boosting needs at least one round and a patience of at least one")
+
+    def varied(self, **values: float) -> "BoostingSettings":
+        """The settings for a point of a search grid."""
+        return replace(self, **values)
+
+    def estimator(self, n_rounds: int | None = None) -> GBTRegressor:
+        """The MLlib estimator for all rounds, or for the first ones.
 
         MLlib fits its trees to twice the residual, so its step is half the learning rate.
         """
@@ -75,7 +91,7 @@ class BoostingSettings:
             minInstancesPerNode=self.min_leaf_rows,
             minInfoGain=self.min_gain,
             maxBins=self.max_bins,
-            seed=self.seed + rounds_done,
+            seed=self.seed,
         )
 
 

@@ -1,5 +1,6 @@
 """Suites: boosted models that differ only in their seed, kept together with their run rows."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import run_each
 from tillcast.features.storage import StoredMatrix
-from tillcast.models.blending import best_runs
+from tillcast.models.blending import best_runs, board_scores, is_plausible
 from tillcast.models.boosting import boost
 from tillcast.models.data import PREDICTION, TrainingData, training_data
 from tillcast.models.learners import BoostingSettings, as_json
@@ -17,10 +18,13 @@ from tillcast.models.storage import BOOSTED, ModelStore
 from tillcast.operators.reshape import stack
 from tillcast.operators.skew import lookup
 from tillcast.sources import folders
+from tillcast.sources.exports import publish_table, read_published
 from tillcast.sources.records import small_table
 from tillcast.sources.run_table import RunTable, with_model_file
 from tillcast.sources.tables import SCHEMAS
-from tillcast.sources.versions import file_safe
+from tillcast.sources.versions import VersionedFolder, file_safe
+
+log = logging.getLogger(__name__)
 
 
 class Suite:
@@ -31,11 +35,24 @@ class Suite:
         self._spark = spark
         self._table = RunTable(spark, folders.join(workspace, "runs"))
         self._models = ModelStore(spark, folders.join(workspace, "suites", file_safe(name)))
+        self._scores = folders.join(workspace, "suites", file_safe(name), "held_out_scores")
 
     def runs(self) -> DataFrame:
         """The suite's rows of the run table."""
         return self._table.read(self.name)
 
+    def scored_runs(self) -> DataFrame:
+        """The runs, with their held-out scores if :meth:`score` has stored any."""
+        if not VersionedFolder(self._spark, self._scores).find():
+            return self.runs()
+        return self.runs().join(read_published(self._spark, self._scores), "random_state", "left")
+
+    def score(self, predictions: DataFrame, labels: DataFrame) -> None:
+        """Judge the runs' predictions by ``labels`` (``id``, ``board``, ``sales``); store that."""
+        actual = labels.where(F.col("sales") >= 0).select(F.col("id").alias("row_id"), "board", "sales")
+        plausible = predictions.where(is_plausible()).withColumnRenamed("id", "row_id")
+        publish_table(board_scores(plausible, actual, ["random_state"]), self._scores)
+
     def train(self, matrix: StoredMatrix, settings: BoostingSettings, seeds: Iterable[int]) -> None:
         """Train the seeds that have no run yet.
 
@@ -77,11 +94,19 @@ class Suite:
     def predict_with_best(self, rows: DataFrame, rank_by: str, top: int) -> DataFrame:
         """The predictions of the best runs, with their ``place`` of ``n_ranked`` and ``weight``.
 
+        ``rank_by`` is a column of :meth:`scored_runs`, so it may be a held-out score.
+
         A run with an error of 100% or more has no say. One validation day with tiny sales can do
         that to all runs, and then they count alike.
         """
-        members = best_runs(self.runs(), rank_by, top).collect()
-        fallback = 0.0 if any(run.weight for run in members) else 1.0
+        runs = self.scored_runs()
+        if rank_by not in runs.columns:
+            raise ValueError(f"Suite {self.name} has no {rank_by}; score_saved_suite adds scores")
+        members = best_runs(runs, rank_by, top).collect()
+        unusable = [run.random_state for run in members if run.weight is None]
+        fallback = float(len(unusable) == len(members))
+        if unusable:
+            log.warning("Runs %s err by 100%% or more and get the weight %g", unusable, fallback)
         schema = "suite STRING, random_state BIGINT, place INT, weight DOUBLE"
         ranks = small_table(self._spark, map(Row.asDict, members), schema).fillna(fallback)
         predictions = lookup(self.predict(members, rows), ranks, ["random_state"], ["id"])

@@ -1,6 +1,7 @@
 """The models of one stored matrix: training them, and finding them again."""
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
@@ -28,11 +29,18 @@ class Trainer:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, workspace: str | None, settings: FeatureSettings
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        workspace: str | None,
+        settings: FeatureSettings,
+        replay_through: date | None = None,
     ):
         self.spark = spark
         self.workspace = workspace_path(spark, data_dir, workspace)
-        self.matrix = open_matrix(spark, data_dir, self.workspace, settings)
+        self.matrix = open_matrix(
+            spark, data_dir, self.workspace, settings, replay_through=replay_through
+        )
         self.models = ModelStore(spark, self.path("models"))
 
     def path(self, *names: str) -> str:

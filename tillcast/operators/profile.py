@@ -50,14 +50,19 @@ def fault_counts(rows: DataFrame) -> DataFrame:
     return per_column(rows, figures)
 
 
-def distinct_counts(rows: DataFrame, unique: Collection[str] = ()) -> DataFrame:
+def distinct_counts(
+    rows: DataFrame, unique: Collection[str] = (), counted: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """The exact number of distinct values per column; all missing values count as one.
 
     Every column is scanned and de-duplicated on its own, which reads no more than one scan of a
     columnar table and does not multiply rows. Columns named in ``unique`` are only counted.
+    Those in ``counted`` are read from there, where a row stands for ``n`` rows.
     """
 
     def tally(name: str, type_name: str) -> DataFrame:
+        if counted and name in counted:
+            return counted[name].groupBy(name).agg(F.sum("n").alias("count")).select("count")
         if name in unique:
             return rows.select(F.lit(1).cast("long").alias("count"))
         return rows.groupBy(F.expr(_value_terms(name, type_name)["value"])).count().select("count")

@@ -37,14 +37,17 @@ def to_long(
     return long.where(F.col(value).isNotNull())
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], series: Mapping[str, Column]) -> DataFrame:
+def value_counts(
+    rows: DataFrame, keys: Sequence[str], series: Mapping[str, Column], weight: str | None = None
+) -> DataFrame:
     """How often (``n``) each non-null ``value`` of each ``series`` occurs per group.
 
     Counts are added up before the shuffle, which is spread by value, so no group is ever whole
-    in one task.
+    in one task. With ``weight``, a row counts as often as that column says.
     """
-    values = to_long(rows, keys, series, "series", "value")
-    return values.groupBy(*keys, "series", "value").agg(F.count("*").alias("n"))
+    values = to_long(rows, [*keys, weight] if weight else keys, series, "series", "value")
+    n = F.sum(weight) if weight else F.count("*")
+    return values.groupBy(*keys, "series", "value").agg(n.alias("n"))
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,73 +1,139 @@
-"""Running a user's own pandas code on Spark."""
+"""Running a user's own Python code on Spark.
+
+No general rule can split the input of an arbitrary function, and one store may be far too large
+for a task. So the caller declares what the function needs to see together, by choosing a cut, and
+that cut is applied to every store alike.
+"""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillcast.operators.skew import GROUP_LIMIT_SETTING, HotKeys, Step
+from tillcast.operators.skew import group_limit, lookup
+from tillcast.sources.folders import materialize
 
-TableFunction = Callable[[pd.DataFrame], pd.DataFrame]
+RowFunction = Callable[[dict], Mapping[str, object]]
+StoreFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
+_PIECE, _OWN = "_part", "_own"
 
-def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    function: TableFunction,
-    schema: str,
-    for_hot_groups: Step | None = None,
-) -> DataFrame:
-    """Call ``function`` on all rows of each group and stack the results.
 
-    No general rule can split the input of an arbitrary function. So groups beyond the size limit
-    go to ``for_hot_groups``, which does the same work with Spark operators. Without it they stop
-    the job before any task runs out of memory.
+@dataclass(frozen=True)
+class ByRows:
+    """For a function that gives rows for rows, and needs only an outline of the store's others.
+
+    A call gets a bounded share of the store's rows. It also gets at least one real row for every
+    date and combination of the ``context`` columns that the store has, so the function may ask
+    whether such a row exists, but not how many. Its result must have ``row_id``.
     """
 
-    def refuse(_: DataFrame) -> DataFrame:
-        raise ValueError(
-            f"A group has more rows than {GROUP_LIMIT_SETTING} allows. "
-            "Pass for_hot_groups, or use map_daily_series."
+    context: Sequence[str] = ()
+
+    owner_column = "row_id"
+
+    def pieces(self, days: DataFrame) -> DataFrame:
+        """The rows, each in its own piece, and the outline in the store's other pieces."""
+        n_pieces = F.ceil(F.count("*") / group_limit(days.sparkSession)).alias("_n_parts")
+        sizes = materialize(days.groupBy("store").agg(n_pieces).where("_n_parts > 1"))
+        sized = lookup(days, sizes, ["store"], ["row_id"]).fillna(1, ["_n_parts"])
+        home = F.pmod(F.xxhash64("row_id"), F.col("_n_parts"))
+        outline = (
+            sized.where("_n_parts > 1")
+            .groupBy("store", "sale_date", *self.context)
+            .agg(F.min_by(F.struct("*"), "row_id").alias("example"))
+            .select("example.*")
+            .withColumn(_PIECE, F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1)))
+            .where(F.col(_PIECE) != home)
         )
+        dealt = sized.withColumn(_PIECE, home).unionByName(outline)
+        return dealt.select(*days.columns, _PIECE, (F.col(_PIECE) == home).alias(_OWN))
 
-    return HotKeys.find(rows, keys).route(
-        rows,
-        lambda part: part.groupBy(*keys).applyInPandas(function, schema),
-        for_hot_groups or refuse,
-    )
 
+@dataclass(frozen=True)
+class ByPeriod:
+    """For a function that needs all rows of a store, but only of nearby dates.
+
+    A call gets a period of ``period_days`` and ``overlap_days`` on either side of it. Its result
+    must have ``sale_date``, and counts for the dates of the period on which the store has rows.
+    """
+
+    period_days: int = 28
+    overlap_days: int = 0
+
+    owner_column = "sale_date"
+
+    def pieces(self, days: DataFrame) -> DataFrame:
+        """Each row in its own period and in those that it overlaps."""
+
+        def period(shift: int) -> Column:
+            return F.floor((F.unix_date("sale_date") + shift) / self.period_days)
+
+        reached = F.sequence(period(-self.overlap_days), period(self.overlap_days))
+        dealt = days.withColumn(_PIECE, F.explode(reached))
+        return dealt.withColumn(_OWN, F.col(_PIECE) == period(0))
 
-def map_daily_series(
-    rows: DataFrame,
-    keys: Sequence[str],
-    date_column: str,
-    per_day: Mapping[str, Column],
-    function: TableFunction,
-    schema: str,
-) -> DataFrame:
-    """Call ``function`` on each group's days, in date order, and stack the results.
 
-    Spark first reduces the group to one row per date with the aggregates ``per_day``. The
-    function sees a whole series, and the calendar bounds its length whatever the group's size.
+@dataclass(frozen=True)
+class ByDay:
+    """For a function that needs a store's whole series, but only these ``aggregates`` per date."""
+
+    aggregates: Mapping[str, Column]
+
+    owner_column = None
+
+    def pieces(self, days: DataFrame) -> DataFrame:
+        """One piece per store, whose length the calendar bounds."""
+        figures = [aggregate.alias(name) for name, aggregate in self.aggregates.items()]
+        series = days.groupBy("store", "sale_date").agg(*figures)
+        return series.withColumns({_PIECE: F.lit(0), _OWN: F.lit(True)})
+
+
+Cut = ByRows | ByPeriod | ByDay
+
+
+def map_stores(days: DataFrame, function: StoreFunction, schema: str, cut: Cut) -> DataFrame:
+    """Call ``function`` on every piece of every store, and stack what it gives for their own rows.
+
+    It gets a pandas table in date order whose Arrow-backed columns keep their types and nulls,
+    and returns one with the columns of ``schema``.
     """
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    owner = cut.owner_column
 
-    def in_date_order(days: pd.DataFrame) -> pd.DataFrame:
-        return function(days.sort_values(date_column, ignore_index=True))
+    def on_piece(piece: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in ("sale_date", "row_id") if name in piece.schema.names]
+        rows = piece.sort_by(order).drop_columns([_PIECE, _OWN])
+        given = function(rows.to_pandas(types_mapper=pd.ArrowDtype))
+        result = pa.Table.from_pandas(given, fields, preserve_index=False)
+        if owner is None:
+            return result
+        return result.filter(pc.is_in(result[owner], piece[owner].filter(piece[_OWN]).unique()))
 
-    aggregates = [aggregate.alias(name) for name, aggregate in per_day.items()]
-    days = rows.groupBy(*keys, date_column).agg(*aggregates)
-    return days.groupBy(*keys).applyInPandas(in_date_order, schema)
+    return cut.pieces(days).groupBy("store", _PIECE).applyInArrow(on_piece, schema)
 
 
-def row_function(
-    function: Callable[[pd.Series], object], columns: Sequence[str], result_type: str
-) -> Column:
-    """A column computed by calling ``function`` on each row, in Arrow batches and unshuffled."""
+def map_rows(
+    rows: DataFrame, function: RowFunction, schema: str, shown: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the columns of ``schema`` to every row, in Arrow batches and without a shuffle.
+
+    ``function`` gets a dict of the ``shown`` columns, by default all, with None for null, and
+    returns a dict of the new values.
+    """
+    added = StructType.fromDDL(schema)
+    fields, shown = to_arrow_schema(added), list(shown or rows.columns)
 
-    @F.pandas_udf(result_type)
-    def on_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.apply(function, axis=1, result_type="reduce")
+            values = [function(row) for row in batch.select(shown).to_pylist()]
+            new = pa.RecordBatch.from_pylist(values, fields)
+            yield pa.record_batch(batch.columns + new.columns, batch.schema.names + fields.names)
 
-    return on_batches(F.struct(*columns))
+    return rows.mapInArrow(on_batches, StructType([*rows.schema, *added]))

@@ -1,21 +1,39 @@
 """Forecasting jobs: saved models applied to the future days, exported as ``Id,Sales`` CSV.
 
 A forecast is what the store would sell if it traded: closed days are not set to zero, and no
-correction factor is applied. Models that are not stored yet are trained first.
+correction factor is applied. Models that are not stored yet are trained first. The CSV files lie
+in the folder ``current`` of the output location.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.panel import TEST, VALIDATION
+from tillcast.features.panel import TEST, TRAIN, VALIDATION
 from tillcast.functions.metrics import rmspe, whole_sales
 from tillcast.models.blending import blends_of_every_size, weighted_mean
-from tillcast.models.budgets import QUICK, Budget
+from tillcast.models.budgets import FULL, Budget
 from tillcast.models.data import PREDICTION, labelled_rows
 from tillcast.models.trainer import Trainer
+from tillcast.plans.deliveries import delivered_tables
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
-from tillcast.sources.exports import publish_forecast
+from tillcast.sources.exports import export_forecast
 from tillcast.sources.folders import materialize
+from tillcast.sources.tables import table_path
+from tillcast.sources.workspace import workspace_path
+
+
+def _blend(members: DataFrame) -> DataFrame:
+    """Per ``id``, the weighted mean of the members' predictions, and their range."""
+    lowest, highest = F.min(PREDICTION), F.max(PREDICTION)
+    # Rounding could put the mean of equal predictions a hair outside their range.
+    blend = F.least(F.greatest(weighted_mean(), lowest), highest)
+    return members.groupBy("id").agg(
+        whole_sales(blend).alias("sales"),
+        blend.alias("blend"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
+        F.count("*").cast("int").alias("n_members"),
+    )
 
 
 def single_forecast(
@@ -23,7 +41,7 @@ def single_forecast(
     data_dir: str,
     workspace: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     model_name: str | None = None,
     ntree_limit: int = 468,
     output: str | None = None,
@@ -39,7 +57,7 @@ def single_forecast(
     predicted = saved.predict(trainer.matrix.split(TEST), n_trees)
     sales = whole_sales(F.col(PREDICTION)).alias("sales")
     forecast = materialize(predicted.select("id", sales, PREDICTION))
-    publish_forecast(forecast, output or trainer.path("exports", "single_forecast"))
+    export_forecast(forecast, output or trainer.path("exports", "single_forecast"))
     return forecast.withColumn("ntree_limit", F.lit(n_trees))
 
 
@@ -48,7 +66,7 @@ def ensemble_forecast(
     data_dir: str,
     workspace: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     suite: str | None = None,
     top: int = 9,
     rank_by: str = "score",
@@ -56,33 +74,75 @@ def ensemble_forecast(
 ) -> DataFrame:
     """Forecast every future store day with a weighted blend of a suite's best saved models.
 
-    The members are the ``top`` runs with the lowest value in the run table's column ``rank_by``.
+    The members are the ``top`` runs with the lowest ``rank_by``: a column of the run table, or a
+    score that ``score_saved_suite`` has stored.
     """
     trainer = Trainer(spark, data_dir, workspace, settings)
     ensemble = trainer.trained_suite(budget, suite)
     predictions = ensemble.predict_with_best(trainer.matrix.split(TEST), rank_by, top)
-    lowest, highest = F.min(PREDICTION), F.max(PREDICTION)
-    # Rounding could put the mean of equal predictions a hair outside their range.
-    blend = F.least(F.greatest(weighted_mean(), lowest), highest)
-    forecast = materialize(
-        predictions.groupBy("id").agg(
-            whole_sales(blend).alias("sales"),
-            blend.alias("blend"),
-            lowest.alias("lowest"),
-            highest.alias("highest"),
-            F.count("*").cast("int").alias("n_members"),
-        )
-    )
-    publish_forecast(forecast, output or trainer.path("exports", "ensemble_forecast"))
+    forecast = materialize(_blend(predictions))
+    export_forecast(forecast, output or trainer.path("exports", "ensemble_forecast"))
     return forecast
 
 
+def score_saved_suite(
+    spark: SparkSession,
+    data_dir: str,
+    labels: str,
+    workspace: str | None = None,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    budget: Budget = FULL,
+    suite: str | None = None,
+) -> DataFrame:
+    """Score a suite's saved models on future days whose sales have become known; store that.
+
+    ``labels`` is a Parquet table of ``id``, ``board`` (public or private) and ``sales``.
+    """
+    trainer = Trainer(spark, data_dir, workspace, settings)
+    ensemble = trainer.trained_suite(budget, suite)
+    predictions = ensemble.predict(ensemble.runs().collect(), trainer.matrix.split(TEST))
+    ensemble.score(predictions, spark.read.parquet(labels))
+    return ensemble.scored_runs().select(
+        "random_state", "score", "n_public", "n_private", "public_score", "private_score"
+    )
+
+
+def forecast_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files: str | None = None,
+    weather_files: str | None = None,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    budget: Budget = FULL,
+    top: int = 9,
+    output: str | None = None,
+) -> DataFrame:
+    """Go from delivered files to an exported forecast: load, build features, train and blend.
+
+    The files come from the two folders, or else from the tables of lines. One row per good line
+    of the future files, with the ``id`` that it gives, if any. A rerun on the same files reuses
+    the loaded tables, the matrix and the models.
+    """
+    workspace = workspace_path(spark, data_dir, workspace, "from_files")
+    tables = delivered_tables(spark, data_dir, workspace, files, weather_files)
+    trainer = Trainer(spark, tables, workspace, settings)
+    ensemble = trainer.trained_suite(budget)
+    blend = _blend(ensemble.predict_with_best(trainer.matrix.split(TEST), "score", top))
+    lines = spark.read.parquet(table_path(tables, "future_days"))
+    given = ["file_name", F.col("given_id").alias("id"), "store", "sale_date"]
+    forecast = materialize(lines.join(blend, "id").select(*given, *blend.columns[1:]))
+    export_forecast(forecast, output or trainer.path("exports", "forecast_from_files"))
+    n_train = labelled_rows(trainer.matrix, TRAIN).count()
+    return forecast.withColumn("n_train", F.lit(n_train).cast("long"))
+
+
 def forecast_each_run(
     spark: SparkSession,
     data_dir: str,
     workspace: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     suite: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -93,7 +153,7 @@ def forecast_each_run(
     sales = whole_sales(F.col(PREDICTION)).alias("sales")
     forecasts = predictions.select("random_state", "id", sales, PREDICTION)
     output = output or trainer.path("exports", "forecast_each_run")
-    publish_forecast(forecasts, output, split_by="random_state")
+    export_forecast(forecasts, output, split_by="random_state")
     return forecasts
 
 
@@ -102,7 +162,7 @@ def ensemble_size_trials(
     data_dir: str,
     workspace: str | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     suite: str | None = None,
     top: int = 20,
     rank_by: str = "score",

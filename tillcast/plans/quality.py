@@ -12,6 +12,7 @@ from tillcast.operators import profile
 from tillcast.operators.quantiles import quantiles_of_counts
 from tillcast.operators.reshape import stack, stack_tagged, value_counts
 from tillcast.operators.runs import date_gaps
+from tillcast.plans.history import FLAGS, History
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources.folders import materialize
 from tillcast.sources.records import small_table
@@ -33,6 +34,18 @@ def _per_table(
     return stack_tagged(reports, "table_name")
 
 
+def _past_and_future(
+    spark: SparkSession, data_dir: str, past: DataFrame, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A report on both day tables, from rows that each stand for ``n`` days."""
+    future = read_table(spark, data_dir, "future_days").withColumn("n", F.lit(1))
+    return stack_tagged(dict(zip(DAY_TABLES, map(report, (past, future)))), "table_name")
+
+
+def _days_where(condition: Column) -> Column:
+    return total(F.when(condition, F.col("n")))
+
+
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of history, future and stores that have missing values.
 
@@ -46,14 +59,21 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardinality_report(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Count the distinct values in every column of history, future and stores.
 
     One row per column, with all missing values counted as one. A flag with more than three values,
     or a code with many, points to dirty spellings.
     """
+    history = history or History.read(spark, data_dir)
+    counted = dict.fromkeys([*FLAGS, "sales"], history.by_sales)
+    counted |= {"customers": history.by_customers, "store": history.by_store}
     reports = {
-        name: profile.distinct_counts(read_table(spark, data_dir, name), unique=[key])
+        name: profile.distinct_counts(
+            read_table(spark, data_dir, name), [key], counted if name == "store_days" else None
+        )
         for name, key in PRIMARY_KEYS.items()
     }
     return stack_tagged(reports, "table_name")
@@ -68,7 +88,9 @@ def approx_cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(spark, data_dir, PRIMARY_KEYS, profile.approx_distinct_counts)
 
 
-def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_coverage(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Check that the master data lists every store of the history and of the future.
 
     One row per table. An unknown store still gets a forecast, but without its type, competitor and
@@ -78,31 +100,35 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown = F.col("listed").isNull()
 
     def report(days: DataFrame) -> DataFrame:
-        stores = days.groupBy("store").count().join(listed, "store", "left")
+        stores = days.groupBy("store").agg(F.sum("n").alias("n")).join(listed, "store", "left")
         return stores.agg(
             F.count("*").alias("n_stores"),
             F.count_if(unknown).alias("n_unknown_stores"),
-            total(F.when(unknown, F.col("count"))).alias("n_unknown_rows"),
+            _days_where(unknown).alias("n_unknown_rows"),
             (F.count_if(unknown) == 0).alias("covered"),
         )
 
-    return _per_table(spark, data_dir, DAY_TABLES, report)
+    history = history or History.read(spark, data_dir)
+    return _past_and_future(spark, data_dir, history.by_store, report)
 
 
-def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_rates(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Compare history and future by their shares of open, promotion and holiday rows.
 
     Anything but a clean "no" counts as a holiday, so that dirty flags show.
     """
     amounts = {
-        "open_share": total("is_open"),
-        "promo_share": total("promo"),
-        "state_holiday_share": F.count_if(~F.col("state_holiday").eqNullSafe(NO_STATE_HOLIDAY)),
-        "school_holiday_share": F.count_if(~F.col("school_holiday").eqNullSafe(0)),
+        "open_share": total(F.col("is_open") * F.col("n")),
+        "promo_share": total(F.col("promo") * F.col("n")),
+        "state_holiday_share": _days_where(~F.col("state_holiday").eqNullSafe(NO_STATE_HOLIDAY)),
+        "school_holiday_share": _days_where(~F.col("school_holiday").eqNullSafe(0)),
     }
-    shares = [F.try_divide(amount, F.count("*")).alias(name) for name, amount in amounts.items()]
-    return _per_table(
-        spark, data_dir, DAY_TABLES, lambda days: days.agg(F.count("*").alias("n_rows"), *shares)
+    shares = [F.try_divide(amount, F.sum("n")).alias(name) for name, amount in amounts.items()]
+    past = (history or History.read(spark, data_dir)).by_sales
+    return _past_and_future(
+        spark, data_dir, past, lambda days: days.agg(total("n").alias("n_rows"), *shares)
     )
 
 
@@ -135,7 +161,9 @@ def store_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_gaps(read_table(spark, data_dir, "store_days"), ["store"], "sale_date")
 
 
-def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_columns(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Summarise the numeric store attributes and the daily sales and customers.
 
     One row per column, over its finite values, with exact quartiles. Impossible years and negative
@@ -145,41 +173,51 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = [field.name for field in stores.schema if isinstance(field.dataType, NumericType)]
     described = {"stores": numeric, "store_days": ["sales", "customers"]}
 
-    def count_values(table: str) -> DataFrame:
-        series = {name: finite(F.col(name).cast("double")) for name in described[table]}
-        return value_counts(read_table(spark, data_dir, table), [], series)
+    def count_values(rows: DataFrame, names: Sequence[str], weight: str | None) -> DataFrame:
+        series = {name: finite(F.col(name).cast("double")) for name in names}
+        return value_counts(rows, [], series, weight)
 
+    history = history or History.read(spark, data_dir)
+    daily = count_values(history.by_sales, ["sales"], "n").union(
+        count_values(history.by_customers, ["customers"], "n")
+    )
     keys = ["table_name", "column_name"]
-    counts = stack_tagged({table: count_values(table) for table in described}, "table_name")
+    per_table = {"stores": count_values(stores, numeric, None), "store_days": daily}
+    counts = stack_tagged(per_table, "table_name")
     figures = profile.describe_counts(materialize(counts.toDF(*keys, "value", "n")), keys)
     names = [dict(zip(keys, (table, name))) for table in described for name in described[table]]
     listed = small_table(spark, names, "table_name STRING, column_name STRING")
     return listed.join(figures, keys, "left").fillna(0, ["n_values"])
 
 
-def closed_sales_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_sales_check(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Check that the sales of closed days add up to nothing.
 
     Amounts can cancel out, so the single row also counts the closed days that have any.
     """
-    closed = read_table(spark, data_dir, "store_days").where(F.col("is_open") == 0)
+    closed = (history or History.read(spark, data_dir)).by_sales.where(F.col("is_open") == 0)
+    closed_sales = total(F.col("sales") * F.col("n"))
     return closed.agg(
-        F.count("*").alias("n_closed"),
-        total("sales").alias("closed_sales"),
-        F.count_if(F.col("sales") != 0).alias("n_with_sales"),
-        (total("sales") == 0).alias("passed"),
+        total("n").alias("n_closed"),
+        closed_sales.alias("closed_sales"),
+        _days_where(F.col("sales") != 0).alias("n_with_sales"),
+        (closed_sales == 0).alias("passed"),
     )
 
 
-def zero_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_sales_audit(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Audit the days on which a store was open but sold nothing: how many, where and when.
 
     Three rows with ``flag_value`` "all" give the totals; the others split the days by promotion and
     holiday. Few and scattered such days justify repairing them as outliers.
     """
-    days = read_table(spark, data_dir, "store_days")
-    idle = days.where((F.col("is_open") == 1) & (F.col("sales") == 0))
-    per_store = idle.groupBy("store").count()
+    history = history or History.read(spark, data_dir)
+    idle = history.by_sales.where((F.col("is_open") == 1) & (F.col("sales") == 0))
+    per_store = history.by_store.where("idle").groupBy("store").agg(F.sum("n").alias("count"))
     overall = per_store.agg(
         total("count").alias("rows"),
         F.count("*").alias("stores"),
@@ -188,7 +226,7 @@ def zero_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = {
         name: F.col(name).cast("string") for name in ("promo", "state_holiday", "school_holiday")
     }
-    by_flag = value_counts(idle, [], flags).toDF("measure", "flag_value", "n")
+    by_flag = value_counts(idle, [], flags, "n").toDF("measure", "flag_value", "n")
     totals = overall.unpivot([], None, "measure", "n").withColumn("flag_value", F.lit("all"))
     return stack([by_flag, totals])
 

@@ -1,5 +1,6 @@
 """Report bundles: many jobs from one call, each stored as a table."""
 
+import inspect
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -11,11 +12,12 @@ from tillcast.features import repair
 from tillcast.features.checks import check_values, summarize_census
 from tillcast.features.panel import TEST, read_history
 from tillcast.features.storage import open_matrix
-from tillcast.operators.reshape import stack_tagged
 from tillcast.plans import quality, sales, scoring, stores
+from tillcast.plans.history import History
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources import folders
-from tillcast.sources.exports import publish_table
+from tillcast.sources.exports import export_table
+from tillcast.sources.records import small_table
 from tillcast.sources.workspace import workspace_path
 
 EXPLORATION_JOBS = (
@@ -48,20 +50,27 @@ def publish_reports(
 ) -> DataFrame:
     """Store each report under its name, in place of an earlier one, and count the stored rows."""
 
-    def publish(name: str) -> DataFrame:
-        stored = publish_table(reports[name](), folders.join(output, name))
-        return stored.agg(F.count("*").alias("n_rows"))
+    def publish(name: str) -> dict:
+        stored = export_table(reports[name](), folders.join(output, name))
+        return {"report": name, "n_rows": stored.count()}
 
-    return stack_tagged(dict(zip(reports, run_each(spark, publish, reports))), "report")
+    return small_table(spark, run_each(spark, publish, reports), "report STRING, n_rows BIGINT")
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the whole first look at a chain's history, future and stores.
 
-    Every report is stored under ``output``, and the result lists their sizes. A check that fails is
-    a finding in its report and stops nothing.
+    Every report is stored in ``output/NAME/current``, and the result lists their sizes. A check
+    that fails is a finding in its report and stops nothing. Most reports share three sums of the
+    history instead of scanning it.
     """
-    reports = {job.__name__: partial(job, spark, data_dir) for job in EXPLORATION_JOBS}
+    history = History.read(spark, data_dir).condensed()
+
+    def report(job: Callable[..., DataFrame]) -> DataFrame:
+        shares_history = "history" in inspect.signature(job).parameters
+        return job(spark, data_dir, history=history) if shares_history else job(spark, data_dir)
+
+    reports = {job.__name__: partial(report, job) for job in EXPLORATION_JOBS}
     output = output or workspace_path(spark, data_dir, None, "reports", "exploration")
     return publish_reports(spark, reports, output)
 

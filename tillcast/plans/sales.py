@@ -12,24 +12,27 @@ from tillcast.operators.profile import correlation_matrix
 from tillcast.operators.quantiles import QUARTILES, box_statistics
 from tillcast.operators.reshape import add_up, to_long, value_counts
 from tillcast.operators.skew import lookup
+from tillcast.plans.history import History
 from tillcast.sources.folders import materialize
 from tillcast.sources.tables import read_table
 
 
-def sales_histograms(spark: SparkSession, data_dir: str, bins: int = 150) -> DataFrame:
+def sales_histograms(
+    spark: SparkSession, data_dir: str, bins: int = 150, *, history: History | None = None
+) -> DataFrame:
     """Show the distributions of daily sales and customers, for all days and for open days.
 
     One row per series and bin. Comparing the two kinds shows how much of the peak at zero is due to
     closed days.
     """
-    is_open = F.col("is_open") == 1
-    series = {
-        "sales": F.col("sales"),
-        "customers": F.col("customers"),
-        "open_sales": F.when(is_open, F.col("sales")),
-        "open_customers": F.when(is_open, F.col("customers")),
-    }
-    return histograms(value_counts(read_table(spark, data_dir, "store_days"), [], series), bins)
+
+    def count_values(days: DataFrame, name: str) -> DataFrame:
+        series = {name: F.col(name), f"open_{name}": F.when(F.col("is_open") == 1, F.col(name))}
+        return value_counts(days, [], series, "n")
+
+    history = history or History.read(spark, data_dir)
+    sales = count_values(history.by_sales, "sales")
+    return histograms(sales.union(count_values(history.by_customers, "customers")), bins)
 
 
 def sales_customers_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,9 @@ def sales_customers_density(spark: SparkSession, data_dir: str, bins: int = 20)
     return cells.select(*corners, F.col("count").alias("n_rows"))
 
 
-def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_box_stats(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Compare the spread of sales across holidays, promotions and weekdays, as box plots do.
 
     One row per factor and value, with exact quartiles. Holidays are compared on days with sales and
@@ -66,11 +71,11 @@ def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "day_of_week": F.lit(True),
     }
     factors = {name: F.when(rows, F.col(name).cast("string")) for name, rows in selections.items()}
-    days = read_table(spark, data_dir, "store_days").where(F.col("sales").isNotNull())
+    days = (history or History.read(spark, data_dir)).by_sales.dropna(subset=["sales"])
     counts = (
-        to_long(days, ["sales"], factors, "factor", "factor_value")
+        to_long(days, ["sales", "n"], factors, "factor", "factor_value")
         .groupBy("factor", "factor_value", F.col("sales").alias("value"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     return box_statistics(materialize(counts), ["factor", "factor_value"])
 
@@ -91,87 +96,94 @@ def approx_sales_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 5
     )
 
 
-def open_share_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_share_by_weekday(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Show how often stores are open on each weekday. Unknown flags stay in the divisor."""
-    days = read_table(spark, data_dir, "store_days").where(F.col("day_of_week").isNotNull())
+    days = (history or History.read(spark, data_dir)).by_sales.dropna(subset=["day_of_week"])
     weekday_rows = F.sum("n_rows").over(Window.partitionBy("day_of_week"))
     return (
         days.groupBy("day_of_week", "is_open")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"))
         .withColumn("share", F.col("n_rows") / weekday_rows)
         .where(F.col("is_open").isNotNull())
     )
 
 
-def sales_by_holiday_and_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_holiday_and_promo(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Total the sales for every combination of state holiday, school holiday and promotion.
 
     Rows that lack one of the three flags are left out. Odd spellings form combinations of their
     own.
     """
     flags = ["state_holiday", "school_holiday", "promo"]
-    days = read_table(spark, data_dir, "store_days").dropna(subset=flags)
-    return days.groupBy(*flags).agg(F.count("*").alias("n_rows"), total("sales").alias("sales"))
+    days = (history or History.read(spark, data_dir)).by_sales.dropna(subset=flags)
+    sales = total(F.col("sales") * F.col("n"))
+    return days.groupBy(*flags).agg(F.sum("n").alias("n_rows"), sales.alias("sales"))
 
 
-def sales_per_customer_by_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_per_customer_by_promo(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Compare the mean of the daily sales per customer with and without promotion.
 
     It tells whether promotions fill baskets or only bring more people. Days without customers have
     no ratio.
     """
-    days = read_table(spark, data_dir, "store_days").where(F.col("promo").isin(0, 1))
-    ratio = F.try_divide("sales", "customers")
+    days = (history or History.read(spark, data_dir)).by_customers.where(F.col("promo").isin(0, 1))
+    n_ratios = total(F.when(F.col("customers") != 0, F.col("n_sales")))
+    mean = F.try_divide(F.sum(F.try_divide("sales_sum", "customers")), n_ratios)
     return days.groupBy("promo").agg(
-        F.count(ratio).alias("n_ratios"), F.avg(ratio).alias("mean_sales_per_customer")
+        n_ratios.alias("n_ratios"), mean.alias("mean_sales_per_customer")
     )
 
 
-def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_totals(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Give the chain's sales and customers per calendar month, empty months included.
 
     Only days with positive sales count, and a month is named by its last day.
     """
-    months = trading_days(spark, data_dir).groupBy(F.last_day("sale_date").alias("month_end"))
-    totals = months.agg(
-        F.count("*").alias("n_rows"),
-        total("sales").alias("sales"),
-        total("customers").alias("customers"),
-    )
-    return fill_months(totals)
+    days = (history or History.read(spark, data_dir)).trading.drop("store")
+    return fill_months(add_up(days, ["month_end"]))
 
 
-def monthly_totals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_totals_by_segment(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Give the monthly sales of each store type and each assortment, empty months included.
 
     Each segment runs from its own first to its own last month with sales. Stores whose segment is
     unknown are left out of it.
     """
     segments = {name: F.col(name) for name in ("store_type", "assortment")}
-    store_months = (
-        trading_days(spark, data_dir)
-        .groupBy("store", F.last_day("sale_date").alias("month_end"))
-        .agg(F.count("*").alias("n_rows"), F.sum("sales").alias("sales"))
-        .join(read_table(spark, data_dir, "stores"), "store")
-    )
+    days = (history or History.read(spark, data_dir)).trading.drop("customers")
+    stores = read_table(spark, data_dir, "stores")
+    store_months = add_up(days, ["store", "month_end"]).join(stores, "store")
     keys = ["segment", "segment_value"]
     by_segment = to_long(store_months, ["month_end", "n_rows", "sales"], segments, *keys)
     return fill_months(add_up(by_segment, [*keys, "month_end"]), keys)
 
 
-def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_index(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Show the season free of store size: sales as a percentage of each store's mean.
 
     One row per year and month, over days with positive sales. Unlike totals, it is not bent by
     stores that open, close or fail to report.
     """
-    day = F.col("sale_date")
+    day = F.col("month_end")
     months_of_store = Window.partitionBy("store")
     store_mean = F.sum("sales").over(months_of_store) / F.sum("n_rows").over(months_of_store)
+    months = F.year(day).alias("calendar_year"), F.month(day).alias("month_of_year")
+    history = history or History.read(spark, data_dir)
     return (
-        trading_days(spark, data_dir)
-        .groupBy("store", F.year(day).alias("calendar_year"), F.month(day).alias("month_of_year"))
-        .agg(F.count("*").alias("n_rows"), F.sum(F.col("sales").cast("double")).alias("sales"))
+        history.trading.groupBy("store", *months)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.col("sales").cast("double")).alias("sales"))
         .withColumn("relative", 100 * F.col("sales") / store_mean)
         .groupBy("calendar_year", "month_of_year")
         .agg(

@@ -8,7 +8,7 @@ from tillcast.functions.metrics import CORRECTION_FACTOR, from_log, rmspe, to_lo
 from tillcast.functions.numbers import nan_to_null
 from tillcast.models import blending
 from tillcast.operators.ordering import top_per_group
-from tillcast.sources.exports import publish_forecast, publish_table, read_published
+from tillcast.sources.exports import export_forecast, publish_table, read_published
 from tillcast.sources.folders import materialize
 from tillcast.sources.run_table import RUN_KEY, RunTable
 from tillcast.sources.tables import read_table
@@ -124,7 +124,7 @@ def ensemble_blend(
         .withColumn("sales", whole_sales(F.col("blend")))
     )
     output = output or workspace_path(spark, data_dir, workspace, "exports", "ensemble_blend")
-    publish_forecast(forecast, output, id_column="row_id", split_by="suite")
+    export_forecast(forecast, output, id_column="row_id", split_by="suite")
     return forecast
 
 

@@ -3,23 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features import events
 from tillcast.features.panel import DAY_KEY, ROW_KEY, TEST, read_panel, trading_days
-from tillcast.functions.numbers import total
 from tillcast.operators.ordering import top_per_group, with_position
 from tillcast.operators.rolling import with_rolling_medians
 from tillcast.operators.skew import lookup
-from tillcast.operators.user_functions import TableFunction, map_daily_series
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources.folders import materialize
 from tillcast.sources.tables import read_table
 
-STORE_SERIES = "store BIGINT, sale_date DATE, n_rows BIGINT, sales BIGINT, customers BIGINT"
-
 
 def _row_order() -> list[Column]:
     """The order of a store's panel rows: by date, history before future, then by id."""
@@ -105,37 +100,3 @@ def latest_store_days(
     panel = read_panel(spark, data_dir, settings.cutoff)
     latest = top_per_group(panel, ["store"], [key.desc() for key in _row_order()], top)
     return latest.select("store", "place", *ROW_KEY, "sale_date", "is_open", "sales")
-
-
-def sales_level(half_life_days: float) -> TableFunction:
-    """A function that adds the exponentially weighted level of a store's positive sales.
-
-    Spark has no recursive window, which makes this the kind of step that users write themselves.
-    """
-
-    def add_level(days: pd.DataFrame) -> pd.DataFrame:
-        trading = days["sales"].where(days["sales"] > 0)
-        return days.assign(sales_level=trading.ewm(halflife=half_life_days).mean())
-
-    return add_level
-
-
-def per_store_function(
-    spark: SparkSession,
-    data_dir: str,
-    function: TableFunction | None = None,
-    schema: str = f"{STORE_SERIES}, sales_level DOUBLE",
-) -> DataFrame:
-    """Run a pandas function on each store's days and stack the results.
-
-    The function gets one row per date, in order, with the columns of ``STORE_SERIES``, and returns
-    a table with those of ``schema``. By default it adds a sales level with a half-life of 14 days.
-    """
-    return map_daily_series(
-        read_table(spark, data_dir, "store_days"),
-        keys=["store"],
-        date_column="sale_date",
-        per_day={"n_rows": F.count("*"), "sales": total("sales"), "customers": total("customers")},
-        function=function or sales_level(14),
-        schema=schema,
-    )

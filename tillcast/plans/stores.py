@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.panel import trading_days
 from tillcast.functions import stores as master
 from tillcast.functions.numbers import finite, nan_to_null
 from tillcast.operators.histogram import histograms
 from tillcast.operators.ordering import top_overall
 from tillcast.operators.reshape import value_counts
+from tillcast.plans.history import History
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources.tables import read_table
 
@@ -76,7 +76,9 @@ def top_competitor_openings(spark: SparkSession, data_dir: str, top: int = 10) -
     return top_overall(counts, [F.desc("n_stores"), "opening_label"], top)
 
 
-def store_sales_and_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_and_distance(
+    spark: SparkSession, data_dir: str, *, history: History | None = None
+) -> DataFrame:
     """Set each store's mean sales beside the distance to its nearest competitor.
 
     One row per store that has days with positive sales; the mean is over these.
@@ -84,9 +86,10 @@ def store_sales_and_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     distances = read_table(spark, data_dir, "stores").select(
         "store", nan_to_null(F.col("competition_distance")).alias("competition_distance")
     )
+    history = history or History.read(spark, data_dir)
+    mean_sales = F.sum(F.col("sales").cast("double")) / F.sum("n_rows")
     return (
-        trading_days(spark, data_dir)
-        .groupBy("store")
-        .agg(F.count("*").alias("n_rows"), F.avg("sales").alias("mean_sales"))
+        history.trading.groupBy("store")
+        .agg(F.sum("n_rows").alias("n_rows"), mean_sales.alias("mean_sales"))
         .join(distances, "store", "left")
     )

@@ -1,6 +1,16 @@
-"""Published result tables and CSV reports. A new write takes the place of the one before."""
+"""Stored results. A new write takes the place of the one before, once it is complete.
+
+What jobs hand each other is *published* under a new name every time, so that a table never changes
+under its reader. What people and other programs fetch is *exported* to the fixed path
+``LOCATION/current``.
+"""
 
 import json
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +20,11 @@ from tillcast.sources import folders
 from tillcast.sources.versions import PLAIN_NAME, VersionedFolder
 
 PART = "part"
+CURRENT = "current"
 _SCHEMA_FILE = "_schema.json"
 
+log = logging.getLogger(__name__)
+
 
 def part_name(value: Column) -> Column:
     """A folder name for a value: the value itself if it is plain, else a hash of it."""
@@ -46,15 +59,38 @@ def read_published(spark: SparkSession, location: str, part: object = None) -> D
     return rows.select(*columns)
 
 
-def publish_csv(frame: DataFrame, location: str, split_by: str | None = None) -> str:
+@contextmanager
+def _becoming_current(spark: SparkSession, location: str) -> Iterator[str]:
+    """Yield a new folder, which becomes ``current`` if the block ends without an error.
+
+    The export before it is kept under ``_earlier``, and nothing else in the location is touched.
+    Spark skips folders whose names begin with an underscore, so no reader sees a row twice.
+    """
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, current = folders.join(location, "_drafts", name), folders.join(location, CURRENT)
+    yield draft
+    if folders.exists(spark, current):
+        folders.move(spark, current, folders.join(location, "_earlier", name))
+    folders.move(spark, draft, current)
+    log.info("Exported %s", current)
+
+
+def export_table(frame: DataFrame, location: str) -> DataFrame:
+    """Export a table as Parquet and return the stored copy, which lasts until the next export."""
+    with _becoming_current(frame.sparkSession, location) as folder:
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folders.join(location, CURRENT))
+
+
+def export_csv(frame: DataFrame, location: str, split_by: str | None = None) -> str:
     """Export a table as CSV files with a header and return their folder.
 
     With ``split_by``, each value of that column gets its own folder instead of a field.
     """
     columns = [name for name in frame.columns if name != split_by]
-    with VersionedFolder(frame.sparkSession, location).publish("csv") as folder:
+    with _becoming_current(frame.sparkSession, location) as folder:
         _writer(frame, split_by, columns).csv(folder, header=True)
-    return folder
+    return folders.join(location, CURRENT)
 
 
 def read_csv_fields(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -64,11 +100,11 @@ def read_csv_fields(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return report.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
 
-def publish_forecast(
+def export_forecast(
     forecast: DataFrame, location: str, id_column: str = "id", split_by: str | None = None
 ) -> str:
     """Export a forecast as CSV with the header ``Id,Sales`` and return its folder."""
     fields = [F.col(id_column).alias("Id"), F.col("sales").alias("Sales")]
     if split_by:
         fields.append(F.col(split_by))
-    return publish_csv(forecast.select(*fields), location, split_by)
+    return export_csv(forecast.select(*fields), location, split_by)

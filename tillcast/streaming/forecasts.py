@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.features.panel import TEST
 from tillcast.functions.metrics import whole_sales
-from tillcast.models.budgets import QUICK, Budget
+from tillcast.models.budgets import FULL, Budget
 from tillcast.models.data import PREDICTION
 from tillcast.models.storage import SavedModel
 from tillcast.models.trainer import Trainer
@@ -34,7 +34,7 @@ def stream_forecast(
     workspace: str | None = None,
     pace: Pace = CATCH_UP,
     settings: FeatureSettings = DEFAULT_SETTINGS,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     model_name: str | None = None,
 ) -> DataFrame:
     """Stream the matrix's future rows through a saved model, and set the batch result beside it."""
