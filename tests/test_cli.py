@@ -8,16 +8,16 @@ import pytest
 from tillcast.cli import build_parser, job_arguments, main
 from tillcast.functions.metrics import sales_error
 from tillcast.models.budgets import FULL, QUICK
+from tillcast.operators.user_functions import ByRows
 from tillcast.settings import FeatureSettings
-from tillcast.sources.exports import read_published
 
 
 def test_options_become_job_arguments():
-    words = ["tune_forest", "data", "--budget", "full", "--metric", "sales"]
+    words = ["tune_forest", "data", "--budget", "quick", "--metric", "sales"]
     words += ["--cutoff", "2014-01-31", "--grid", '{"n_trees": [1, 2]}']
     assert job_arguments(build_parser().parse_args(words)) == {
         "settings": FeatureSettings(cutoff=date(2014, 1, 31)),
-        "budget": FULL,
+        "budget": QUICK,
         "grid": {"n_trees": [1, 2]},
         "metric": sales_error,
     }
@@ -26,7 +26,14 @@ def test_options_become_job_arguments():
 def test_sizes_change_single_values_of_a_budget():
     words = ["train_forest", "data", "--sizes", '{"forest": {"n_trees": 3}, "seeds": [1, 2]}']
     budget = job_arguments(build_parser().parse_args(words))["budget"]
-    assert budget == replace(QUICK, forest=replace(QUICK.forest, n_trees=3), seeds=[1, 2])
+    assert budget == replace(FULL, forest=replace(FULL.forest, n_trees=3), seeds=[1, 2])
+
+
+def test_options_change_a_jobs_own_defaults():
+    options = build_parser().parse_args(["backtest_ensemble", "data", "--week-days", "14"])
+    assert job_arguments(options)["settings"].as_of == date(2014, 8, 1)
+    options = build_parser().parse_args(["custom_features", "data", "--context", "promo"])
+    assert job_arguments(options) == {"cut": ByRows(["promo"])}
 
 
 def test_parameters_without_a_default_are_required(capsys):
@@ -39,5 +46,5 @@ def test_a_job_prints_and_saves_its_result(spark, awkward_dir, tmp_path, capsys)
     slice_options = ["--stores", "2", "--after", "2013-12-30", "--before", "2014-01-02"]
     main(["store_series_slice", awkward_dir, *slice_options, "--save", str(tmp_path)])
     assert "2013-12-31" in capsys.readouterr().out
-    saved = read_published(spark, tmp_path).select("place", "sale_date").collect()
+    saved = spark.read.parquet(f"{tmp_path}/current").select("place", "sale_date").collect()
     assert dict(saved) == {1: date(2013, 12, 31), 2: date(2014, 1, 1)}

@@ -10,7 +10,6 @@ from tillcast.models.budgets import QUICK, resized
 from tillcast.plans.features import feature_matrix
 from tillcast.plans.forecasting import single_forecast
 from tillcast.plans.importing import import_files
-from tillcast.sources.versions import VersionedFolder
 
 STORES = (1, 2, 3)
 PAST = days(date(2013, 1, 1), date(2015, 7, 31))
@@ -64,5 +63,5 @@ def test_files_become_a_forecast_of_the_true_sales(spark, tmp_path):
     # Sales follow from store and promotion alone, so trees that see every input fit them exactly.
     all_inputs = resized(QUICK, {"boosted": {"input_share": 1}})
     single_forecast(spark, tables, budget=all_inputs, output=tmp_path / "forecast")
-    forecast = exported_forecast(VersionedFolder(spark, tmp_path / "forecast").latest())
+    forecast = exported_forecast(tmp_path / "forecast" / "current")
     assert forecast == pytest.approx({number: sales(*key) for number, key in PLAN.items()}, abs=1)

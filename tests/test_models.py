@@ -8,11 +8,12 @@ from dataclasses import replace
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import TrainValidationSplit
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tillcast.functions.metrics import log_error, sales_error
-from tillcast.models import boosting
-from tillcast.models.ablation import ablate, fit_without
+from tillcast.models import ablation, boosting
+from tillcast.models.ablation import ablate
 from tillcast.models.budgets import FULL, Search
 from tillcast.models.data import TrainingData, cached, vectorize
 from tillcast.models.evaluation import MetricEvaluator, score
@@ -59,6 +60,21 @@ def test_boosting_stops_exactly_when_patience_runs_out(fit):
     assert len(fit.scores) < SMALL.max_round
 
 
+def test_patience_and_validation_rows_decide_only_where_the_model_ends(data):
+    def trees(fit):
+        return [tree.toDebugString.partition("\n")[2] for tree in fit.model.trees]
+
+    train, slow = data.train.coalesce(1), replace(SMALL, learning_rate=0.3, patience=1)
+    hasty = boosting.boost(train, data.validation, slow)
+    patient = boosting.boost(train, data.validation, replace(slow, patience=40))
+    misled = boosting.boost(train, data.validation.withColumn("label", F.lit(7.0)), slow)
+    assert len(misled.scores) < 4 < len(hasty.scores) < len(patient.scores) == 40
+    assert hasty.scores == pytest.approx(patient.scores[: len(hasty.scores)], rel=1e-12)
+    for fit in (hasty, patient, misled):
+        assert fit.model.treeWeights == [1] + [0.15] * (len(fit.scores) - 1)
+        assert trees(fit) == trees(patient)[: len(fit.scores)]
+
+
 def test_the_curve_shows_the_errors_of_the_cut_models(data, fit):
     for n_trees in (1, fit.best_round, len(fit.scores)):
         model = boosting.first_trees(fit.model, n_trees)
@@ -66,7 +82,7 @@ def test_the_curve_shows_the_errors_of_the_cut_models(data, fit):
         assert errors == pytest.approx([fit.scores[n_trees - 1], fit.train_scores[n_trees - 1]])
 
 
-def test_a_model_grown_in_stretches_is_saved_whole(spark, fit, tmp_path):
+def test_a_model_cut_by_patience_is_saved_whole(spark, fit, tmp_path):
     store = ModelStore(spark, tmp_path)
     store.save_boosted("Any name", fit, INPUTS)
     saved, rows = store.load("Any name"), observations(spark, 3, 20)
@@ -87,19 +103,30 @@ def test_leaving_out_the_informative_input_hurts_most(data):
     assert deltas["constant"] == pytest.approx(0, abs=1e-12)
 
 
-def test_an_input_that_no_tree_chose_scores_as_a_real_fit_without_it(data):
-    stumps = replace(SMALL, max_depth=1, max_round=2)
-    assert fit_without(None, data, INPUTS, stumps).used == ["signal"]
-    scores = {row.feature: row.score for row in ablate(data, INPUTS, stumps).collect()}
-    refitted = fit_without("noise", data, INPUTS, stumps)
-    assert scores["noise"] == pytest.approx(refitted.score, rel=1e-12)
+def test_every_input_gets_a_fit_of_its_own(data, monkeypatch):
+    fits = []
+
+    def counted(*arguments, **options):
+        fits.append(boosting.boost(*arguments, **options))
+        return fits[-1]
+
+    monkeypatch.setattr(ablation, "boost", counted)
+    results = ablate(data, INPUTS, replace(SMALL, max_depth=1, max_round=2)).collect()
+    assert len(fits) == len(INPUTS) + 1
+    assert len({row.duration for row in results}) == len(INPUTS)
 
 
-def test_draws_are_distinct_repeatable_and_valid(spark):
+def test_draws_are_repeatable_and_differ_in_what_mllib_receives(spark):
     for search in (FULL.forest_search, FULL.boosted_search):
         drawn = draw_candidates(search)
         assert len(set(drawn)) == search.n_draws and drawn == draw_candidates(search)
-        assert all(candidate.estimator().getMaxDepth() <= 30 for candidate in drawn[:20])
+    grid = {"max_depth": (10, 200, None), "min_leaf_rows": (2, 5), "min_split_rows": (2, 4, 10)}
+    drawn = draw_candidates(Search(ForestSettings(), grid, n_draws=100))
+    received = [(e.getMaxDepth(), e.getMinInstancesPerNode()) for e in map(ForestSettings.estimator, drawn)]
+    assert received == [(forest.max_depth, forest.min_leaf_rows) for forest in drawn]
+    assert sorted(received) == [(10, 2), (10, 5), (14, 2), (14, 5)]
+    with pytest.raises(ValueError, match="depth"):
+        ForestSettings(max_depth=200)
 
 
 def test_folds_are_blocks_of_stores_with_the_larger_ones_first(spark, any_limits):

@@ -21,7 +21,6 @@ from tillcast.operators.quantiles import QUARTILES, group_medians, quantiles_of_
 from tillcast.operators.rolling import with_rolling_medians
 from tillcast.operators.runs import merge_spans, runs_of_dates, single_day_spans
 from tillcast.operators.skew import HotKeys, lookup
-from tillcast.operators.user_functions import map_groups, row_function
 
 SCHEMA = "key BIGINT, id BIGINT, x DOUBLE"
 
@@ -133,6 +132,7 @@ def test_all_keys_count_as_hot_when_too_many_are(spark, rows, monkeypatch):
         hot = HotKeys.find(rows, ["key"])
         medians = group_medians(rows, ["key"], {"m": F.col("x")}, hot=hot).collect()
     assert hot.more_than_listed and len(hot.pieces_by_hash) == 1
+    assert rows.where(hot.pieces() < 2).isEmpty()
     assert_same_rows(medians, [(key, median(x for *_, x in g)) for key, g in GROUPS.items()])
 
 
@@ -183,23 +183,3 @@ def test_both_ways_of_finding_runs_agree_with_a_loop(spark):
     assert_same_rows(listed.select(F.inline(runs_of_dates(F.col("days")))).collect(), expected)
     halves = merge_spans(single_day_spans(rows, ["key", "half"], "day"), ["key", "half"])
     assert_same_rows(merge_spans(halves, ["key"]).drop("key").collect(), expected)
-
-
-def test_a_group_function_never_receives_a_hot_group(spark, rows):
-    def size(group):
-        return group.head(1)[["key"]].assign(count=len(group))
-
-    def count_in_spark(part):
-        return part.groupBy("key").count()
-
-    schema = "key BIGINT, count BIGINT"
-    with cramped(spark, 10):
-        with pytest.raises(ValueError, match="maxGroupRows"):
-            map_groups(rows, ["key"], size, schema)
-        sizes = map_groups(rows, ["key"], size, schema, count_in_spark).collect()
-    assert_same_rows(sizes, [(key, len(group)) for key, group in GROUPS.items()])
-
-
-def test_a_row_function_sees_the_named_columns(rows):
-    label = row_function(lambda row: f"{row['key']}/{row['id']}", ["key", "id"], "string")
-    assert_same_rows(rows.select(label).collect(), [(f"{key}/{i}",) for key, i, _ in ROWS])

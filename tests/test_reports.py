@@ -5,7 +5,6 @@ import pytest
 from tests.support import assert_same_rows, frame, run_sql
 from tillcast import plain_sql
 from tillcast.plans.reports import exploration_report, publish_reports, verification_report
-from tillcast.sources.exports import read_published
 
 
 @pytest.mark.parametrize(("job", "n_reports"), [(exploration_report, 21), (verification_report, 7)])
@@ -14,7 +13,7 @@ def test_every_report_is_stored_in_full(spark, awkward_dir, tmp_path, job, n_rep
     assert len(sizes) == n_reports
     statements = plain_sql.statements()
     for name, n_rows in sizes.items():
-        stored = read_published(spark, tmp_path / name).collect()
+        stored = spark.read.parquet(f"{tmp_path}/{name}/current").collect()
         assert len(stored) == n_rows
         if name != "feature_manifest":
             assert_same_rows(stored, run_sql(awkward_dir, statements[name])[1])
@@ -25,4 +24,4 @@ def test_a_rerun_replaces_a_report_even_with_an_empty_one(spark, tmp_path):
         report = frame(spark, "n INT", rows)
         listed = publish_reports(spark, {"numbers": report.distinct}, tmp_path)
         assert dict(listed.collect()) == {"numbers": len(rows)}
-        assert_same_rows(read_published(spark, tmp_path / "numbers").collect(), rows)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/numbers/current").collect(), rows)

@@ -1,5 +1,6 @@
 """What is stored comes back unchanged, and a write that stops halfway is never seen."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from tests.support import assert_same_rows, configured, exported_forecast, file_
 from tillcast.operators.reshape import add_up
 from tillcast.plans import scoring
 from tillcast.sources import folders
-from tillcast.sources.exports import publish_table, read_csv_fields, read_published
+from tillcast.sources.exports import export_csv, publish_table, read_csv_fields, read_published
 from tillcast.sources.merged_table import MergedTable
 from tillcast.sources.versions import VersionedFolder
 from tillcast.tuning import FEW_PARTITIONS, tuned
@@ -56,6 +57,21 @@ def test_a_new_version_replaces_the_old_only_once_it_is_complete(spark, tmp_path
     assert read_published(spark, tmp_path).collect() == []
 
 
+def test_an_export_is_always_at_the_same_path_and_spares_other_files(spark, tmp_path):
+    def exported():
+        return spark.read.csv(f"{tmp_path}/current", header=True).collect()
+
+    (tmp_path / "mine.txt").write_text("keep")
+    for label in ("old", "new"):
+        export_csv(frame(spark, AMOUNTS, [(label, 1)]), tmp_path)
+        assert_same_rows(exported(), [(label, "1")])
+    with pytest.raises(PySparkException, match="stopped"):
+        export_csv(failing(spark), tmp_path)
+    assert_same_rows(exported(), [("new", "1")])
+    assert (tmp_path / "mine.txt").read_text() == "keep"
+    assert "old" in "".join(path.read_text() for path in tmp_path.glob("_earlier/*/*.csv"))
+
+
 def test_any_value_can_name_a_part(spark, tmp_path):
     keys = ["plain", "Plain", "", "007", "7", "../a=b%", "é" * 400]
     publish_table(frame(spark, AMOUNTS, [(key, 1) for key in keys]), tmp_path, split_by="key")
@@ -80,6 +96,43 @@ def test_merged_batches_count_once_through_replays_failures_and_compaction(spark
     assert table.add("5", frame(spark, AMOUNTS, []))
 
 
+def test_a_batch_costs_an_old_table_no_more_than_a_young_one(spark, tmp_path, monkeypatch):
+    # Only the bookkeeping is under test, so a part is just an empty folder.
+    rows = SimpleNamespace(write=SimpleNamespace(parquet=lambda folder: Path(folder).mkdir()))
+    monkeypatch.setattr(MergedTable, "_combine", lambda table, parts: rows)
+    calls = Counter()
+
+    def counted_listing(spark, folder, list_names=folders.list_names):
+        names = list_names(spark, folder)
+        calls[number] += 1 + len(names)
+        return names
+
+    monkeypatch.setattr(folders, "list_names", counted_listing)
+    number = 0
+    MergedTable(spark, tmp_path, AMOUNTS, expire=True).add("from-an-earlier-run", rows)
+    table = MergedTable(spark, tmp_path, AMOUNTS, expire=True)
+    for number in range(1, 201):
+        table.add(str(number), rows)
+    assert calls[200] <= calls[20]
+    assert not table.add("3", rows)
+    parts = [path.name for path in tmp_path.glob("0*")]
+    assert len(parts) < 20 and any("from-an-earlier-run" in name for name in parts)
+
+
+def test_a_compaction_that_stops_halfway_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    def stop(folder, version, retire=VersionedFolder.retire):
+        retire(folder, version)
+        raise OSError("stopped")
+
+    table, one = MergedTable(spark, tmp_path, AMOUNTS, fan_in=2), frame(spark, AMOUNTS, [("a", 1)])
+    table.add("0", one)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(VersionedFolder, "retire", stop)
+        table.add("1", one)
+    assert table.read().count() == 2 and not table.add("0", one) and not table.add("1", one)
+    assert table.add("2", one) and table.read().count() == 3
+
+
 def test_the_run_table_only_grows(spark, awkward_dir, tmp_path):
     first = scoring.run_registry(spark, awkward_dir, tmp_path, suite="Big").collect()
     assert sorted((run.suite, run.random_state) for run in first) == [("Big", n) for n in range(3)]
@@ -99,7 +152,7 @@ def test_scoring_one_suite_keeps_the_scores_of_the_others(spark, awkward_dir, tm
 
 def test_each_suites_blend_is_exported(spark, sample_dir, tmp_path):
     blend = scoring.ensemble_blend(spark, sample_dir, output=tmp_path).collect()
-    folder = Path(VersionedFolder(spark, tmp_path).latest())
+    folder = tmp_path / "current"
     for suite in {row.suite for row in blend}:
         expected = {row.row_id: row.sales for row in blend if row.suite == suite}
         assert exported_forecast(folder / f"part={suite}") == expected

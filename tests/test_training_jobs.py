@@ -3,7 +3,6 @@
 import json
 import math
 from dataclasses import replace
-from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -16,11 +15,10 @@ from tillcast.models import suites
 from tillcast.models.budgets import QUICK
 from tillcast.models.learners import ForestSettings
 from tillcast.models.trainer import Trainer
-from tillcast.plans import forecasting, training
+from tillcast.plans import forecasting, training, trials
+from tillcast.plans.loading import load_panel_files
 from tillcast.settings import DEFAULT_SETTINGS
 from tillcast.sources.exports import read_published
-from tillcast.sources.versions import VersionedFolder
-from tillcast.streaming.forecasts import stream_forecast
 from tillcast.streaming.sink import Pace
 
 
@@ -108,7 +106,7 @@ def test_every_untuned_model_beats_the_chain_median(spark, sample_dir, held_out)
            WHERE sale_date <= DATE '2015-06-15'""",
     )
     baseline = percentage_error((sales, median) for sales, _ in held_out.values())
-    results = training.compare_models(spark, sample_dir).collect()
+    results = trials.compare_models(spark, sample_dir).collect()
     assert [row.model for row in results] == ["linear", "forest", "boosted"]
     for row in results:
         assert (row.n_train, row.n_validation) == (n_train, len(held_out))
@@ -118,28 +116,29 @@ def test_every_untuned_model_beats_the_chain_median(spark, sample_dir, held_out)
 def test_the_forest_is_saved_only_if_it_is_good(
     spark, sample_dir, trainer, held_out, store_median_error
 ):
-    rows = training.train_forest(spark, sample_dir).collect()
+    rows = trials.train_forest(spark, sample_dir).collect()
     assert checked_score(rows, held_out, 0.985) < min(0.15, store_median_error)
     assert rows[0].saved and trainer.model_name(QUICK.forest) in trainer.models
 
     stump = replace(QUICK, forest=ForestSettings(n_trees=1, max_depth=1))
-    poor = training.train_forest(spark, sample_dir, budget=stump).first()
+    poor = trials.train_forest(spark, sample_dir, budget=stump).first()
     assert poor.score >= 0.15
     assert not poor.saved and trainer.model_name(stump.forest) not in trainer.models
 
 
 def test_boosted_trees_predict_at_the_best_round(spark, sample_dir, held_out, store_median_error):
-    rows = training.train_boosted(spark, sample_dir).collect()
+    rows = trials.train_boosted(spark, sample_dir).collect()
     assert checked_score(rows, held_out, 1) < store_median_error
-    curve = training.boosting_curve(spark, sample_dir).collect()
-    assert [row.n_trees for row in curve] == list(range(1, QUICK.boosted.max_round + 1))
+    curve = trials.boosting_curve(spark, sample_dir).collect()
     (best,) = [row for row in curve if row.is_best]
+    assert [row.n_trees for row in curve] == list(range(1, best.n_trees + best.patience + 1))
+    assert 5 <= len(curve) < best.max_round
     assert best == min(curve, key=lambda row: row.score)
     assert best.score < store_median_error and best.train_score < curve[0].train_score
 
 
 def test_importance_ranks_inputs_by_their_splits(spark, sample_dir, trainer):
-    rows = sorted(training.feature_importance(spark, sample_dir).collect())
+    rows = sorted(trials.feature_importance(spark, sample_dir).collect())
     assert [row.place for row in rows] == list(range(1, 11))
     assert rows == sorted(rows, key=lambda row: (-row.n_splits, row.feature))
     model = trainer.saved_boosted(QUICK.boosted).model
@@ -147,18 +146,20 @@ def test_importance_ranks_inputs_by_their_splits(spark, sample_dir, trainer):
 
 
 def test_reloaded_models_score_as_before(spark, sample_dir, held_out, store_median_error):
-    rows = training.rescore_saved_models(spark, sample_dir).collect()
+    rows = trials.rescore_saved_models(spark, sample_dir).collect()
     assert [row.model for row in rows] == ["forest", "boosted"]
     for row in rows:
         assert row.n_validation == len(held_out)
         assert store_median_error > row.score == pytest.approx(row.score_before, rel=1e-9)
 
 
-@pytest.mark.parametrize("job", [training.tune_forest, training.tune_boosted])
+@pytest.mark.parametrize("job", [trials.tune_forest, trials.tune_boosted])
 def test_a_search_marks_the_lowest_mean_over_five_folds(spark, sample_dir, job):
     rows = job(spark, sample_dir).collect()
     assert [row[:2] for row in rows] == [(n, fold) for n in (1, 2) for fold in range(1, 6)]
     means = {n: fmean(row.fold_score for row in rows if row.candidate == n) for n in (1, 2)}
+    candidates = [json.loads(row.parameters) for row in rows]
+    assert len({candidate.get("learning_rate", str(candidate)) for candidate in candidates}) == 2
     for row in rows:
         assert 0 < row.fold_score < 0.2 and row.mean_score == pytest.approx(means[row.candidate])
         assert row.is_best == (row.candidate == min(means, key=means.get))
@@ -167,10 +168,11 @@ def test_a_search_marks_the_lowest_mean_over_five_folds(spark, sample_dir, job):
 def test_ablation_stores_a_row_per_input_and_no_model(spark, sample_dir, trainer):
     shallow = replace(QUICK, ablation=replace(QUICK.ablation, max_depth=2, max_round=1))
     before = file_states(trainer.path("models"))
-    rows = training.feature_ablation(spark, sample_dir, budget=shallow).collect()
+    rows = trials.feature_ablation(spark, sample_dir, budget=shallow).collect()
     assert sorted(row.feature for row in rows) == sorted(trainer.matrix.inputs)
     assert len({row.score for row in rows}) > 1 == len({row.base_line for row in rows})
     assert all(row.delta == row.base_line - row.score and row.duration > 0 for row in rows)
+    assert len({row.duration for row in rows}) == len(rows)
     assert "run_at" in read_published(spark, trainer.path("ablation")).columns
     assert file_states(trainer.path("models")) == before
 
@@ -179,7 +181,7 @@ def test_a_restarted_suite_keeps_its_finished_seeds(
     spark, sample_dir, trainer, store_median_error, monkeypatch
 ):
     def train(budget=QUICK):
-        runs = training.train_seed_ensemble(spark, sample_dir, budget=budget, suite="spring")
+        runs = trials.train_seed_ensemble(spark, sample_dir, budget=budget, suite="spring")
         return runs.collect()
 
     finished = train(replace(QUICK, seeds=range(767, 769)))
@@ -200,14 +202,17 @@ def test_a_restarted_suite_keeps_its_finished_seeds(
         train(replace(QUICK, member=replace(QUICK.member, max_depth=2)))
 
 
-def test_a_single_forecast_uses_the_trees_asked_for(spark, sample_dir, tmp_path, check_forecast):
-    whole = forecasting.single_forecast(spark, sample_dir, output=tmp_path).collect()
+def test_a_single_forecast_uses_the_trees_asked_for(
+    spark, sample_dir, trainer, tmp_path, check_forecast
+):
+    whole = trials.single_forecast(spark, sample_dir, output=tmp_path).collect()
     check_forecast(whole)
-    assert {row.ntree_limit for row in whole} == {QUICK.boosted.max_round}
-    exported = exported_forecast(VersionedFolder(spark, tmp_path).latest())
+    all_trees = trainer.saved_boosted(QUICK.boosted).model.getNumTrees
+    assert {row.ntree_limit for row in whole} == {all_trees}
+    exported = exported_forecast(tmp_path / "current")
     assert exported == {row.id: row.sales for row in whole}
 
-    cut = forecasting.single_forecast(spark, sample_dir, ntree_limit=1).collect()
+    cut = trials.single_forecast(spark, sample_dir, ntree_limit=1).collect()
     assert len({row.prediction for row in cut}) <= 2**QUICK.boosted.max_depth
     assert len({row.prediction for row in cut}) < len({row.prediction for row in whole})
 
@@ -215,16 +220,16 @@ def test_a_single_forecast_uses_the_trees_asked_for(spark, sample_dir, tmp_path,
 def test_the_ensemble_is_the_weighted_mean_of_its_best_runs(
     spark, sample_dir, tmp_path, check_forecast
 ):
-    each = forecasting.forecast_each_run(spark, sample_dir, output=tmp_path / "each").collect()
-    runs = training.train_seed_ensemble(spark, sample_dir).collect()
-    folder = Path(VersionedFolder(spark, tmp_path / "each").latest())
+    each = trials.forecast_each_run(spark, sample_dir, output=tmp_path / "each").collect()
+    runs = trials.train_seed_ensemble(spark, sample_dir).collect()
+    folder = tmp_path / "each" / "current"
     for run in runs:
         own = [row for row in each if row.random_state == run.random_state]
         check_forecast(own)
         exported = exported_forecast(folder / f"part={run.random_state}")
         assert exported == {row.id: row.sales for row in own}
 
-    blended = forecasting.ensemble_forecast(
+    blended = trials.ensemble_forecast(
         spark, sample_dir, top=2, rank_by="train_score", output=tmp_path / "blend"
     ).collect()
     check_forecast(blended, "blend")
@@ -237,18 +242,83 @@ def test_the_ensemble_is_the_weighted_mean_of_its_best_runs(
         assert row.blend == pytest.approx(fmean(values, weights), rel=1e-12)
 
 
+def test_held_out_scores_choose_other_members(spark, sample_dir, tmp_path):
+    runs = trials.train_seed_ensemble(spark, sample_dir).collect()
+    weakest = max(runs, key=lambda run: run.score).random_state
+    # Sales made up for the test: they turn out exactly as the weakest run foretold.
+    foretold = trials.forecast_each_run(spark, sample_dir).where(F.col("random_state") == weakest)
+    labels = str(tmp_path / "labels")
+    foretold.withColumn("board", F.lit("private")).write.parquet(labels)
+    with pytest.raises(ValueError, match="score_saved_suite"):
+        trials.ensemble_forecast(spark, sample_dir, rank_by="private_score")
+
+    scores = forecasting.score_saved_suite(spark, sample_dir, labels, budget=QUICK).collect()
+    assert [run.random_state for run in scores if run.private_score == 0] == [weakest]
+    assert {(run.n_public, run.n_private) for run in scores} == {(0, foretold.count())}
+    chosen = trials.ensemble_forecast(spark, sample_dir, top=1, rank_by="private_score")
+    assert_same_rows(chosen["id", "blend"].collect(), foretold["id", "prediction"].collect())
+
+
+def test_a_backtest_blends_the_runs_that_did_best_on_withheld_sales(spark, sample_dir, tmp_path):
+    _, days = run_sql(
+        sample_dir,
+        """SELECT row_id, sales, board, median(sales) FILTER (sales > 0) OVER (PARTITION BY store)
+           FROM store_days LEFT JOIN holdout_rows USING (row_id)
+           QUALIFY sale_date BETWEEN DATE '2014-08-01' AND DATE '2014-09-17'""",
+    )
+    private = [day for day in days if day[2] == "private" and day[1] is not None and day[1] >= 0]
+    rows = trials.backtest_ensemble(spark, sample_dir, output=tmp_path).collect()
+    runs = {row.random_state: row for row in rows}
+    predicted = {(row.random_state, row.row_id): row.prediction for row in rows}
+    assert len(runs) == 4 and len(rows) == len(predicted) == 4 * len(days)
+    for seed, run in runs.items():
+        pairs = [(sales, int(math.exp(predicted[seed, key]) - 1)) for key, sales, *_ in private]
+        assert run.private_score == pytest.approx(percentage_error(pairs))
+        assert run.n_rounds == run.ntree_limit + run.patience
+
+    members = sorted(runs.values(), key=lambda run: run.private_score)[:2]
+    assert {run for run in runs.values() if run.is_member} == set(members)
+    weights = [(1 - run.score) / run.ntree_limit for run in members]
+    for row in rows:
+        values = [predicted[run.random_state, row.row_id] for run in members]
+        assert row.blend == pytest.approx(fmean(values, weights))
+    blend = exported_forecast(tmp_path / "current")
+    assert blend == {row.row_id: row.sales for row in rows}
+    usual_error = percentage_error((sales, usual) for _, sales, _, usual in private)
+    assert percentage_error((sales, blend[key]) for key, sales, *_ in private) < usual_error
+
+
+def test_every_delivered_future_line_is_forecast_and_a_rerun_trains_nothing(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    lines = load_panel_files(spark, sample_dir)
+    key = ["file_name", "id", "store", "sale_date"]
+    forecast = trials.forecast_from_files(spark, sample_dir, tmp_path)
+    assert_same_rows(forecast[key].collect(), lines.where("split = 'test'")[key].collect())
+    usual = lines.where("sales > 0").groupBy("store").agg(F.median("sales").alias("usual"))
+    open_days = forecast.join(lines.where("is_open = 1"), key, "semi").join(usual, "store")
+    assert fmean(1 / 1.5 <= row.sales / row.usual <= 1.5 for row in open_days.collect()) >= 0.85
+
+    monkeypatch.delattr(suites, "boost")
+    before = file_states(tmp_path / "from_files" / "matrices")
+    again = trials.forecast_from_files(spark, sample_dir, tmp_path)
+    assert_same_rows(again.collect(), forecast.collect())
+    assert before and file_states(tmp_path / "from_files" / "matrices") == before
+    assert 0 < again.first().n_train <= lines.where("split = 'train'").count()
+
+
 def test_runs_count_alike_when_none_has_a_usable_error(spark, sample_dir, monkeypatch):
     def spoiled(suite, runs=suites.Suite.runs):
         return runs(suite).withColumn("score", F.col("score") + 1)
 
     monkeypatch.setattr(suites.Suite, "runs", spoiled)
-    for row in forecasting.ensemble_forecast(spark, sample_dir, top=2).collect():
+    for row in trials.ensemble_forecast(spark, sample_dir, top=2).collect():
         assert row.blend == pytest.approx((row.lowest + row.highest) / 2)
 
 
 def test_the_smallest_blend_scores_like_the_best_run(spark, sample_dir, held_out):
-    trials = sorted(forecasting.ensemble_size_trials(spark, sample_dir).collect())
-    scores = [run.score for run in training.train_seed_ensemble(spark, sample_dir).collect()]
+    trials = sorted(trials.ensemble_size_trials(spark, sample_dir).collect())
+    scores = [run.score for run in trials.train_seed_ensemble(spark, sample_dir).collect()]
     assert [trial[:2] for trial in trials] == [(n, len(held_out)) for n in (1, 2, 3)]
     assert trials[0].score == pytest.approx(min(scores), rel=1e-3)
     assert trials[-1].score < max(scores)
@@ -257,7 +327,7 @@ def test_the_smallest_blend_scores_like_the_best_run(spark, sample_dir, held_out
 def test_streamed_forecasts_equal_batch_forecasts(spark, sample_dir, trainer, check_forecast):
     def run():
         file_by_file = Pace(files_per_batch=1)
-        return stream_forecast(spark, sample_dir, trainer.workspace, file_by_file).collect()
+        return trials.stream_forecast(spark, sample_dir, trainer.workspace, file_by_file).collect()
 
     streamed = run()
     check_forecast(streamed)
@@ -267,4 +337,4 @@ def test_streamed_forecasts_equal_batch_forecasts(spark, sample_dir, trainer, ch
 
 def test_training_without_history_says_so(spark, empty_dir):
     with pytest.raises(ValueError, match="Training needs days"):
-        training.train_boosted(spark, empty_dir)
+        trials.train_boosted(spark, empty_dir)
