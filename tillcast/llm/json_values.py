@@ -5,6 +5,7 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 
 _TYPES = {
     "null": (type(None),),
@@ -30,6 +31,7 @@ _KEYWORDS = {
     *("type", "enum", "required", "properties", "additionalProperties", "items"),
     *("title", "description", "default", "examples", "format", "$schema"),
 }
+_MAX_NESTING = 100
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -40,13 +42,26 @@ def _number(text: str) -> int | float:
     return int(value) if value.is_integer() and abs(value) < 2**53 else value
 
 
+def _levels(value: object) -> Iterator[list]:
+    """The value, then the values in it, then those in them, and so on."""
+    level = [value]
+    while level:
+        yield level
+        inner = [item.values() for item in level if isinstance(item, dict)]
+        level = list(chain(*inner, *[item for item in level if isinstance(item, list)]))
+
+
 def parse_object(text: str) -> dict | None:
-    """The JSON object in a text, with ``1.0`` and ``1e0`` read as ``1``; None if it holds none."""
+    """The JSON object in a text, with ``1.0`` and ``1e0`` read as ``1``.
+
+    None if the text holds anything else, or is nested too deeply to be handled safely.
+    """
     try:
         value = json.loads(text, parse_float=_number, parse_constant=_number)
     except (ValueError, RecursionError):
         return None
-    return value if isinstance(value, dict) else None
+    is_shallow = next(islice(_levels(value), _MAX_NESTING, None), None) is None
+    return value if isinstance(value, dict) and is_shallow else None
 
 
 def canonical(value: object) -> str:
@@ -64,14 +79,7 @@ def reference(value: object) -> str | None:
 
 def references(value: object) -> set[str]:
     """All calls that a value refers to, at any depth."""
-    found, waiting = set(), [value]
-    while waiting:
-        value = waiting.pop()
-        if (call_id := reference(value)) is not None:
-            found.add(call_id)
-        elif isinstance(value, (dict, list)):
-            waiting += value.values() if isinstance(value, dict) else value
-    return found
+    return set(map(reference, chain.from_iterable(_levels(value)))) - {None}
 
 
 def check_schema(schema: Mapping) -> None:
@@ -100,7 +108,8 @@ def violations(value: object, schema: Mapping | bool, path: str = "$") -> Iterat
         if keyword in schema and type(value) in types and not meets(value, schema[keyword]):
             yield f"{path}:{keyword}"
     if isinstance(value, dict):
-        yield from (f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value)
+        missing = [key for key in schema.get("required", ()) if key not in value]
+        yield from (f"{path}.{key}:required" for key in missing)
         others = schema.get("additionalProperties", True)
         for key in sorted(value):
             rules = schema.get("properties", {}).get(key, others)

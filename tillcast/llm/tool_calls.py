@@ -185,10 +185,11 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
         .withColumn("problems", _with_problem("unanswered", F.col("answered").isNull()))
     )
     callers = calls.select(*link, F.struct("step", "rank", "tool").alias("caller"))
+    at_caller = {name: F.coalesce(f"caller.{name}", name) for name in ("step", "rank", "tool")}
     placed_results = (
         results.join(callers.hint("shuffle_hash"), link, "left")
         .withColumn("problems", _with_problem("orphan_result", F.col("caller").isNull()))
-        .withColumns({name: F.coalesce(f"caller.{name}", name) for name in ("step", "rank", "tool")})
+        .withColumns(at_caller)
     )
 
     shown = ["turn", "kind", "call_id", "tool", "message", "problems"]
