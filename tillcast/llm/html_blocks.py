@@ -8,8 +8,10 @@ from enum import IntEnum
 
 # Element names of HTML, by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-TEXT_TAGS = HEADINGS | set(
-    "p pre blockquote li ul ol dl dt dd figure figcaption caption table tbody thead tr td th".split()
+TEXT_TAGS = (
+    HEADINGS
+    | set("p pre blockquote figure figcaption ul ol li dl dt dd".split())
+    | set("table caption thead tbody tfoot tr td th".split())
 )
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
 BLOCK_TAGS = (
@@ -140,7 +142,7 @@ class _Page:
             self.close(tag)
         if tag in VOID_TAGS or (source.endswith("/") and tag != "a" and not is_block):
             return
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         parent = self.current
         self.n_elements += 1

@@ -19,7 +19,7 @@ BAND_HASHES = 8
 _CHANCE_MATCH = 1 / 256
 _PAIRS_AT_ONCE = 8192
 
-SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
+SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 
 
 @dataclass(frozen=True)

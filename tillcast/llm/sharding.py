@@ -66,7 +66,9 @@ class ShardTable:
         return spark.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))
 
 
-def assign_shards(rows: DataFrame, table: ShardTable, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, table: ShardTable, key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Add ``slot`` and ``shard`` to every row, without a shuffle, replacing columns so named.
 
     Placement depends on the key alone, so it is the same in every run and under any partitioning.
