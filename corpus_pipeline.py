@@ -5,7 +5,6 @@ All but the last return documents again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import drop_contaminated
 from tillcast.llm.near_duplicates import drop_near_duplicates
