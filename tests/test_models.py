@@ -122,7 +122,8 @@ def test_draws_are_repeatable_and_differ_in_what_mllib_receives(spark):
         assert len(set(drawn)) == search.n_draws and drawn == draw_candidates(search)
     grid = {"max_depth": (10, 200, None), "min_leaf_rows": (2, 5), "min_split_rows": (2, 4, 10)}
     drawn = draw_candidates(Search(ForestSettings(), grid, n_draws=100))
-    received = [(e.getMaxDepth(), e.getMinInstancesPerNode()) for e in map(ForestSettings.estimator, drawn)]
+    estimators = [forest.estimator() for forest in drawn]
+    received = [(each.getMaxDepth(), each.getMinInstancesPerNode()) for each in estimators]
     assert received == [(forest.max_depth, forest.min_leaf_rows) for forest in drawn]
     assert sorted(received) == [(10, 2), (10, 5), (14, 2), (14, 5)]
     with pytest.raises(ValueError, match="depth"):

@@ -317,11 +317,11 @@ def test_runs_count_alike_when_none_has_a_usable_error(spark, sample_dir, monkey
 
 
 def test_the_smallest_blend_scores_like_the_best_run(spark, sample_dir, held_out):
-    trials = sorted(trials.ensemble_size_trials(spark, sample_dir).collect())
+    sizes = sorted(trials.ensemble_size_trials(spark, sample_dir).collect())
     scores = [run.score for run in trials.train_seed_ensemble(spark, sample_dir).collect()]
-    assert [trial[:2] for trial in trials] == [(n, len(held_out)) for n in (1, 2, 3)]
-    assert trials[0].score == pytest.approx(min(scores), rel=1e-3)
-    assert trials[-1].score < max(scores)
+    assert [size[:2] for size in sizes] == [(n, len(held_out)) for n in (1, 2, 3)]
+    assert sizes[0].score == pytest.approx(min(scores), rel=1e-3)
+    assert sizes[-1].score < max(scores)
 
 
 def test_streamed_forecasts_equal_batch_forecasts(spark, sample_dir, trainer, check_forecast):

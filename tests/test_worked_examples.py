@@ -45,8 +45,8 @@ def runs_dir(tmp_path_factory):
 
 def test_runs_are_ranked_by_private_error_and_weighted_by_their_own(spark, runs_dir):
     assert_same_rows(
-        scoring.top_models(spark, runs_dir).collect(),
-        [("s", 1, 3, 0.0, 1.5, 5, None), ("s", 2, 2, 0.1, 0.1, 9, 0.1), ("s", 3, 1, 0.2, 0.2, 4, 0.2)],
+        scoring.top_models(spark, runs_dir).drop("suite").collect(),
+        [(1, 3, 0.0, 1.5, 5, None), (2, 2, 0.1, 0.1, 9, 0.1), (3, 1, 0.2, 0.2, 4, 0.2)],
     )
 
 

@@ -51,6 +51,7 @@ _OPTIONS = {
     "schema": {"metavar": "DDL", "help": "the columns that the function returns"},
     "budget": {"choices": BUDGETS, "help": "how large the models are (default: full)"},
     "sizes": {"type": json.loads, "metavar": "JSON", "help": "values of the budget to change"},
+    "models": {"nargs": "+", "choices": ("linear", "forest", "boosted"), "help": "which to fit"},
     "suite": {"help": "the name of an ensemble"},
     "model_name": {"help": "the name of a saved model"},
     "rank_by": {"metavar": "COLUMN", "help": "the column whose lowest values mark the best runs"},

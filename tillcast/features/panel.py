@@ -37,7 +37,7 @@ class ChainTables:
         return cls(*[read_table(spark, data_dir, name) for name in cls.names()])
 
     def replayed(self, first: date, last: date) -> "ChainTables":
-        """The tables as they stood when the days from ``first`` through ``last`` were only plans."""
+        """The tables as they stood when the days ``first`` through ``last`` were only plans."""
         day = F.col("sale_date")
         planned = self.store_days.where(day.between(first, last)).withColumnRenamed("row_id", "id")
         history, future = self.store_days.where(day < first), planned[self.future_days.columns]

@@ -76,8 +76,8 @@ def best_runs(runs: DataFrame, rank_by: str, top: int) -> DataFrame:
 def member_predictions(predictions: DataFrame, ranked: DataFrame) -> DataFrame:
     """The usable predictions of the stored ``ranked`` runs with a weight, beside their columns."""
     rows = lookup(predictions.where(is_plausible()), ranked, RUN_KEY, ["row_id"])
-    of_members = rows.where(F.col("weight").isNotNull())
-    return of_members.groupBy("row_id", *ranked.columns).agg(F.max("prediction").alias("prediction"))
+    of_members = rows.where(F.col("weight").isNotNull()).groupBy("row_id", *ranked.columns)
+    return of_members.agg(F.max("prediction").alias("prediction"))
 
 
 def weighted_mean() -> Column:

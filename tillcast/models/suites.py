@@ -49,7 +49,7 @@ class Suite:
 
     def score(self, predictions: DataFrame, labels: DataFrame) -> None:
         """Judge the runs' predictions by ``labels`` (``id``, ``board``, ``sales``); store that."""
-        actual = labels.where(F.col("sales") >= 0).select(F.col("id").alias("row_id"), "board", "sales")
+        actual = labels.where("sales >= 0").select(F.col("id").alias("row_id"), "board", "sales")
         plausible = predictions.where(is_plausible()).withColumnRenamed("id", "row_id")
         publish_table(board_scores(plausible, actual, ["random_state"]), self._scores)
 

@@ -108,8 +108,8 @@ def map_stores(days: DataFrame, function: StoreFunction, schema: str, cut: Cut)
     owner = cut.owner_column
 
     def on_piece(piece: pa.Table) -> pa.Table:
-        order = [(name, "ascending") for name in ("sale_date", "row_id") if name in piece.schema.names]
-        rows = piece.sort_by(order).drop_columns([_PIECE, _OWN])
+        order = [name for name in ("sale_date", "row_id") if name in piece.column_names]
+        rows = piece.sort_by([(name, "ascending") for name in order]).drop_columns([_PIECE, _OWN])
         given = function(rows.to_pandas(types_mapper=pd.ArrowDtype))
         result = pa.Table.from_pandas(given, fields, preserve_index=False)
         if owner is None:

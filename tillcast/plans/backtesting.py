@@ -1,4 +1,4 @@
-"""Backtesting: the whole way from history to a blended forecast, at a time whose future is known."""
+"""Backtesting: from history to a blended forecast, at a time whose future is known."""
 
 from datetime import date, timedelta
 
