@@ -222,6 +222,7 @@ WEATHER_FILES = {
         "rain; fog;2012-03-02;1;1",
         ";2012-03-03;0,5;1",
         ";2012-02-30;1;1",
+        ";2012-03-04;1;-" + "9" * 400,
     ],
     "S.csv": ["Date;Max_TemperatureC", "2012-01-01;4", "2012-01-01;4", None],
     "W.csv": ["Date;Max_TemperatureC", "2012-01-01;5"],

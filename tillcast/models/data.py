@@ -44,9 +44,11 @@ def labelled_vectors(matrix: StoredMatrix, split: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for a block. Lost parts are recomputed from its source."""
+    # A cached table keeps the settings that it was planned with.
+    with tuned(rows.sparkSession, WIDE_ROWS | SMALL_SPLITS):
+        rows.persist()
     try:
-        with tuned(rows.sparkSession, WIDE_ROWS | SMALL_SPLITS):
-            yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

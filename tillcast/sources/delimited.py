@@ -34,12 +34,16 @@ _SPELLINGS = {
 
 @dataclass(frozen=True)
 class Field:
-    """A column to load: its name in the header, its name and type in the table."""
+    """A column to load: its name in the header, its name and type in the table.
+
+    A number too large for a double is infinite if the field is ``unbounded``, and else bad.
+    """
 
     header: str
     column: str
     type_name: str
     required: bool = False
+    unbounded: bool = False
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -79,7 +83,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field], separator: str = ",")
     typed, failures = {}, {BAD_DATE: F.lit(False), BAD_NUMBER: F.lit(False)}
     for index, field in enumerate(fields):
         value = F.get("values", index)
-        typed[field.column] = _typed(value, field.type_name)
+        typed[field.column] = _typed(value, field)
         failed = F.isnull(field.column) & (field.required or F.isnotnull(value))
         failures[BAD_DATE if field.type_name == "date" else BAD_NUMBER] |= failed
     verdicts = [F.when(failed, name) for name, failed in failures.items()]
@@ -126,9 +130,10 @@ def _content(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
-def _typed(text: Column, type_name: str) -> Column:
+def _typed(text: Column, field: Field) -> Column:
     """The value that a text spells; null if it is misspelled or does not fit the type."""
+    type_name = field.type_name
     if type_name == "string":
         return text
     value = F.when(text.rlike(rf"\A{_SPELLINGS[type_name]}\z"), text.try_cast(type_name))
-    return finite(value) if type_name == "double" else value
+    return finite(value) if type_name == "double" and not field.unbounded else value

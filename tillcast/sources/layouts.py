@@ -33,7 +33,7 @@ STATE_FIELDS = (
 )
 WEATHER_FIELDS = (
     Field("Date", "weather_date", "date", required=True),
-    Field("Max_TemperatureC", "max_temperature_c", "double"),
-    Field("Precipitationmm", "precipitation_mm", "double"),
+    Field("Max_TemperatureC", "max_temperature_c", "double", unbounded=True),
+    Field("Precipitationmm", "precipitation_mm", "double", unbounded=True),
 )
 WEATHER_SEPARATOR = ";"
