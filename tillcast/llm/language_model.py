@@ -160,12 +160,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is scored as its end alone. Rows with a repeated or null id are scored
     each on its own. An empty table gives an empty one.
     """
-    architecture, lexicon, weights = model.architecture, model.lexicon, model.weights
+    scorer = docs.sparkSession.sparkContext.broadcast(
+        MaxEnt(model.architecture, model.lexicon.value, model.weights.value)
+    )
 
     def score_in_task(texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
-        places, counts = lexicon.value.look_up(tokens)
-        shares = MaxEnt(architecture, lexicon.value, weights.value).log10_shares(tokens, places)
+        places, counts = scorer.value.lexicon.look_up(tokens)
+        shares = scorer.value.log10_shares(tokens, places)
         rare = counts == 0
         bounds = offsets_of(tokens.total(rare)).astype(np.int32)
         columns = (

@@ -141,39 +141,57 @@ class MaxEnt:
         by_class = lexicon.mass.reshape(architecture.width, -1)
         priors = np.vstack([by_class.sum(axis=1), by_class])
         self.priors = (priors / priors.sum(axis=1, keepdims=True).clip(min=1)).astype(np.float32)
+        self._factors = None
+        self._leading_use = np.zeros(len(weights), np.int32)
 
     def log10_shares(self, tokens: Tokens, places: np.ndarray) -> np.ndarray:
         """For each token, log10 of its probability divided by its count + 1."""
+        if self._factors is None:
+            # Multiplying these spares an exponential per candidate of every token.
+            limit = 2 * _MAX_LOGIT / len(self.architecture.features)
+            self._factors = np.exp(self.weights.clip(-limit, limit))
         chances = []
         for rows, choices, targets in self._steps(tokens, places):
-            scores, totals = self._scores(rows, choices)
-            chosen = scores[np.arange(len(targets)), targets].astype(np.float64) / totals
-            chances.append(chosen.reshape(2, -1).prod(axis=0))
+            scores = self.priors.take(choices, axis=0)
+            for row in rows:
+                scores *= self._factors.take(row, axis=0)
+            chosen = scores[np.arange(len(targets)), targets].astype(np.float64)
+            chances.append((chosen / np.einsum("ij->i", scores)).reshape(2, -1).prod(axis=0))
         return np.log10(np.concatenate(chances) / self.lexicon.mass[places])
 
     def learn(self, tokens: Tokens, places: np.ndarray) -> None:
         """Climb the gradient of the log likelihood, touching only the rows that the tokens use."""
-        # Taken as complex numbers, two weights are updated per indexed addition.
-        cells = self.weights.view(np.complex64).ravel()
-        columns = np.arange(self.architecture.width // 2)
+        self._factors = None
         for rows, choices, targets in self._steps(tokens, places):
-            gradient, totals = self._scores(rows, choices)
-            gradient /= -totals[:, None]
+            used = self.weights.take(rows, axis=0)
+            gradient = used.sum(axis=0)
+            np.exp(gradient.clip(-_MAX_LOGIT, _MAX_LOGIT, out=gradient), out=gradient)
+            gradient *= self.priors.take(choices, axis=0)
+            gradient *= (-1 / np.einsum("ij->i", gradient))[:, None]
             gradient[np.arange(len(targets)), targets] += 1
-            # A row that many tokens of a step use moves by their mean, lest it overshoot.
-            uses = np.bincount(rows.ravel())[rows]
-            rates = (1 / (uses + 1 / self.architecture.learning_rate)).astype(np.float32)
-            for row, rate in zip(rows, rates):
-                change = (gradient * rate[:, None]).view(np.complex64)
-                np.add.at(cells, (row[:, None] * len(columns) + columns).ravel(), change.ravel())
-
-    def _scores(self, rows: np.ndarray, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores = self.weights.take(rows[0], axis=0)
-        for row in rows[1:]:
-            scores += self.weights.take(row, axis=0)
-        np.exp(scores.clip(-_MAX_LOGIT, _MAX_LOGIT, out=scores), out=scores)
-        scores *= self.priors.take(choices, axis=0)
-        return scores, np.einsum("ij->i", scores)
+            self._update(rows.ravel(), used.reshape(rows.size, -1), gradient)
+
+    def _update(self, rows: np.ndarray, used: np.ndarray, gradient: np.ndarray) -> None:
+        """Add each decision's gradient to its rows, whose present weights are ``used``.
+
+        Indexed addition is slow, so one use of each row leads: it takes in the changes of the few
+        others, and its row is then written back whole.
+        """
+        uses = np.arange(len(rows), dtype=np.int32)
+        self._leading_use[rows] = uses
+        leader = self._leading_use[rows]
+        # A row that many tokens of a step use moves by their mean, lest it overshoot.
+        rates = 1 / (np.bincount(leader)[leader] + 1 / self.architecture.learning_rate)
+        rates = rates.astype(np.float32).reshape(-1, len(gradient), 1)
+        changes = (rates * gradient).reshape(used.shape)
+        used += changes
+        followers, leaders = np.flatnonzero(leader != uses), np.flatnonzero(leader == uses)
+        # Taken as complex numbers, two weights are added at a time.
+        pairs = changes.take(followers, axis=0).view(np.complex64)
+        cells = leader[followers, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+        np.add.at(used.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
+        whole_row = f"V{used.strides[0]}"
+        self.weights.view(whole_row).put(rows[leaders], used.take(leaders, axis=0).view(whole_row))
 
     def _steps(self, tokens: Tokens, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per decision: each feature's weight row, what is chosen among, and the right choice."""
