@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, words_of
 from tests.support import configured, frame
+from tillcast.llm import near_duplicates
 from tillcast.llm.components import connected_components
 from tillcast.llm.minhash import Similarity, sketch
 from tillcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -63,6 +64,21 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, similarity, slice_size
     }
 
 
+def test_crowds_of_copies_or_of_one_passage_need_no_second_look(spark, monkeypatch):
+    seats = []
+
+    def counted(members, roots, seat=near_duplicates._seats_across_slices):
+        seats.append(seat(members, roots).count())
+        return seat(members, roots)
+
+    monkeypatch.setattr(near_duplicates, "_seats_across_slices", counted)
+    copies = [f"{prose(1, 300)} {number}" for number in range(1500)]
+    quoting = [f"{prose(2, 80)} {prose(seed, 25)}" for seed in range(10, 1510)]
+    found = find_near_duplicates(documents(spark, copies + quoting), CLOSE_COPIES, slice_size=64)
+    assert {row.doc_id for row in found.where("kept").collect()} == {0, *range(1500, 3000)}
+    assert seats == [0]
+
+
 def test_signatures_estimate_similarity_and_the_test_keeps_its_promise():
     rng = random.Random(1)
     similarity = Similarity(shingle_words=1, min_percent=85, n_bands=32, miss_probability=0.01)

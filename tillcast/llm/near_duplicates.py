@@ -6,29 +6,35 @@
    until a pair is too unlikely to be similar. Only documents with a surviving pair have their
    text sent there, to confirm the link on the full sets.
 4. A crowded bucket is first linked slice by slice, which connects a group of true copies in linear
-   time. Its documents outside the largest component are then compared with all the others, so no
-   candidate is left out.
+   time. Documents with too many shingles of their own to be linked are set aside, which empties a
+   bucket that only a common passage has filled. Whatever is still outside the largest component is
+   then compared with all the others, so no candidate is left out.
 
 Pairs exist only inside tasks. What is shuffled is documents, and fewer links than documents.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
-from tillcast.llm.minhash import BAND_HASHES, SKETCH, Similarity, Tiles, sketch
+from tillcast.llm.minhash import BAND_HASHES, SKETCH, Similarity, Tiles, shingle_sets, sketch
 from tillcast.llm.tables import keyed_texts
-from tillcast.llm.tasks import Batches, map_batches, text_function, whole_groups
+from tillcast.llm.tasks import Batches, map_batches, text_function, text_stretches, whole_groups
 from tillcast.sources.folders import materialize
 
 # In a slice, a long document takes the room of one for every so many shingles.
 _SHINGLES_PER_PLACE = 2048
 # One in so many documents of a slice also joins the slice above it, which ties all slices together.
 _BRIDGE_EVERY = 32
+_SHINGLES_PER_TALLY = 2_000_000
+_TALLY_PIECE_BYTES = 8 << 20
+_SHARED = -1
 
 
 def _places() -> Column:
@@ -36,7 +42,7 @@ def _places() -> Column:
 
 
 def _deal(n_slices: Column) -> Column:
-    return F.pmod(F.xxhash64("digest", "bucket"), n_slices)
+    return F.pmod(F.xxhash64("serial", "bucket"), n_slices)
 
 
 def _suspects(
@@ -65,13 +71,13 @@ def _suspects(
         .groupBy("serial")
         .agg(F.collect_list(F.struct("bucket", "band", "n_slices")).alias("buckets"))
     )
-    wanted = materialize(distinct.join(shared, "serial").drop("serial"))
+    wanted = materialize(distinct.join(shared, "serial").drop("digest"))
     key = ["doc_id", "text_hash"]
     return materialize(texts.join(wanted, key).dropDuplicates(key))
 
 
 def _memberships(suspects: DataFrame) -> DataFrame:
-    return suspects.select("doc_id", "digest", "signature", "n_shingles", F.inline("buckets"))
+    return suspects.select("doc_id", "serial", "signature", "n_shingles", F.inline("buckets"))
 
 
 def _seat(members: DataFrame, own: Column, other: Column) -> DataFrame:
@@ -79,18 +85,63 @@ def _seat(members: DataFrame, own: Column, other: Column) -> DataFrame:
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     side = F.signum(own - other).cast("int")
     return members.select(
-        tile.alias("tile"), side.alias("side"), "band", "label", "digest", "signature"
+        tile.alias("tile"), side.alias("side"), "band", "label", "serial", "signature"
     )
 
 
 def _seats_within_slices(members: DataFrame) -> DataFrame:
     own = _deal(F.col("n_slices"))
-    bridges = (own > 0) & (F.pmod(F.hash("digest", "bucket"), F.lit(_BRIDGE_EVERY)) == 0)
+    bridges = (own > 0) & (F.pmod(F.hash("serial", "bucket"), F.lit(_BRIDGE_EVERY)) == 0)
     slices = F.when(bridges, F.array(own, F.shiftright(own, 1))).otherwise(F.array(own))
     seated = members.withColumn("label", F.col("doc_id")).withColumn("slice", F.explode(slices))
     return _seat(seated, F.col("slice"), F.col("slice"))
 
 
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles, each with its owner, or with ``_SHARED`` if it has several."""
+    distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+    return distinct, np.where(counts > 1, _SHARED, owners[first])
+
+
+def _linkable_in_crowds(crowd: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
+    """The documents that share enough of their shingles with the rest to be like any one of them.
+
+    Shingles are tallied within each task first, so a frequent one is shuffled once per task.
+    """
+    n_partitions = int(crowd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tallies = max(n_partitions, math.ceil(n_shingles / _SHINGLES_PER_TALLY))
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            for first, end in text_stretches(batch["text"], _TALLY_PIECE_BYTES):
+                sets = shingle_sets(batch["text"][first:end], similarity.shingle_words)
+                owners = np.repeat(batch["serial"][first:end].to_numpy(), list(map(len, sets)))
+                shingles, owners = _sole_owners(np.concatenate(sets).view(np.int64), owners)
+                # Tallies are ranges of the hash, so the sorted shingles are grouped already.
+                tallies, starts = np.unique((shingles >> 32) * n_tallies >> 32, return_index=True)
+                bounds = np.append(starts, len(shingles)).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(bounds, values) for values in (shingles, owners)]
+                yield pa.record_batch([tallies, *lists], ["tally", "shingles", "owners"])
+
+    def count_own(tally: pa.Table) -> pa.Table:
+        lists = (pc.list_flatten(tally[name]).to_numpy() for name in ("shingles", "owners"))
+        _, owners = _sole_owners(*lists)
+        serials, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        return pa.table({"serial": serials, "n_own": counts})
+
+    schema = "tally BIGINT, shingles ARRAY<BIGINT>, owners ARRAY<BIGINT>"
+    own = (
+        map_batches(crowd.select("serial", "text"), deal, schema)
+        .groupBy("tally")
+        .applyInArrow(count_own, "serial BIGINT, n_own BIGINT")
+        .groupBy("serial")
+        .agg(F.sum("n_own").alias("n_own"))
+    )
+    n_shared = F.col("n_shingles") - F.zeroifnull("n_own")
+    enough = 100 * n_shared >= similarity.min_percent * F.col("n_shingles")
+    return materialize(crowd.drop("text").join(own, "serial", "left").where(enough))
+
+
 def _seats_across_slices(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles in which the strays of a bucket meet each other and its largest component."""
     labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn(
@@ -121,7 +172,7 @@ def _seats_across_slices(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _confirmed_links(seats: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition("tile").sortWithinPartitions("tile", "label", "digest")
+        return rows.repartition("tile").sortWithinPartitions("tile", "label", "serial")
 
     def prune(batches: Batches) -> Batches:
         for rows in whole_groups(batches, "tile"):
@@ -133,7 +184,7 @@ def _confirmed_links(seats: DataFrame, suspects: DataFrame, similarity: Similari
             yield pa.record_batch({"one": links[:, 0].copy(), "other": links[:, 1].copy()})
 
     survivors = map_batches(by_tile(seats), prune, seats.drop("signature").schema.toDDL())
-    with_texts = survivors.join(suspects.select("digest", "signature", "text"), "digest")
+    with_texts = survivors.join(suspects.select("serial", "signature", "text"), "serial")
     return materialize(map_batches(by_tile(with_texts), confirm, "one BIGINT, other BIGINT"))
 
 
@@ -169,11 +220,12 @@ def find_near_duplicates(
     copies = linkable.join(originals, "digest").select("doc_id", "original")
 
     suspects = _suspects(texts, distinct, similarity, slice_size)
-    members = _memberships(suspects)
-    links = _confirmed_links(_seats_within_slices(members), suspects, similarity)
+    links = _confirmed_links(_seats_within_slices(_memberships(suspects)), suspects, similarity)
     roots = connected_components(links.union(copies))
-    crowded = members.where(F.col("n_slices") > 1)
-    if not crowded.isEmpty():
+    crowd = suspects.where(F.array_max("buckets.n_slices") > 1)
+    if n_shingles := crowd.agg(F.sum("n_shingles")).first()[0]:
+        crowded = _memberships(_linkable_in_crowds(crowd, n_shingles, similarity))
+        crowded = crowded.where(F.col("n_slices") > 1)
         links = _confirmed_links(_seats_across_slices(crowded, roots), suspects, similarity)
         if not links.isEmpty():
             roots = connected_components(links.union(roots))
