@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
-from tillcast.llm.packing import Packing, cheapest_cuts, pack_documents
+from tillcast.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
 from tillcast.llm.token_store import Layout, write_token_store
 from tillcast.llm.tokenizing import Encoder, Vocabulary, encoder_for, ids_crc32
 
@@ -54,7 +54,8 @@ def test_the_queue_finds_the_cheapest_of_all_cuts(steps):
 @pytest.fixture(scope="module")
 def rows():
     texts = [*ODD_TEXTS, "word " * 3000, prose(0, 40_000), *[prose(n, 7 * n) for n in range(60)]]
-    return [(None, "no id"), (-4, "twice"), (-4, "twice"), *[(n**7, t) for n, t in enumerate(texts)]]
+    scattered = [(number**7, text) for number, text in enumerate(texts)]
+    return [(None, "no id"), (-4, "twice"), (-4, "twice"), *scattered]
 
 
 def test_packed_sequences_are_the_token_stream(spark, vocabulary, plain_ids, rows):
@@ -82,10 +83,14 @@ def test_packed_sequences_are_the_token_stream(spark, vocabulary, plain_ids, row
     assert again.orderBy("sequence_id", "offset").collect() == pieces
 
 
-def test_a_little_padding_is_preferred_to_cutting_a_document(spark, vocabulary):
+def test_a_little_padding_is_preferred_to_cutting_a_document(spark, vocabulary, plain_ids):
     docs = documents(spark, ["a b. c d. e f."] * 6)
-    pieces = pack_documents(docs, vocabulary, Packing(length=23)).orderBy("doc_id").collect()
+    packed = pack_documents(docs, vocabulary, Packing(length=23))
+    pieces = packed.orderBy("doc_id").collect()
     assert [(p.sequence_id, p.length) for p in pieces] == [(n // 2, 10) for n in range(6)]
+    padded = plain_ids("a b. c d. e f.") * 2 + [0, 0, 0]
+    sequences = assemble_sequences(packed, 23, pad_id=0).collect()
+    assert sorted(map(tuple, sequences)) == [(n, 20, [0, 10], padded) for n in range(3)]
 
 
 @pytest.mark.parametrize(
@@ -106,7 +111,8 @@ def test_the_store_gives_back_what_was_asked_for(
         for (doc_id, _), start, own in zip(rows, starts, ids)
     ]
     stream = [token for own in ids for token in own]
-    for first, end in [(0, 1), (2, 5000), (starts[30], starts[60]), (starts[-1] - 3, 10**9), (4, 4)]:
+    ranges = [(0, 1), (2, 5000), (starts[30], starts[60]), (starts[-1] - 3, 10**9), (4, 4)]
+    for first, end in ranges:
         parts = store.token_range(first, end).orderBy("start").collect()
         assert [token for part in parts for token in part.ids] == stream[first:end]
 

@@ -198,3 +198,22 @@ def pack_documents(
     encoded = _encode_and_store(docs, vocabulary, id_type)
     planned = encoded.join(materialize(_plan_pieces(encoded, packing)), "serial")
     return map_batches(planned.select("doc_id", "doc_tokens", "ids", "pieces"), cut, _PIECES)
+
+
+def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
+    """One row per sequence: its ``ids`` padded to ``length``, and the ``offsets`` of its pieces.
+
+    The offsets tell where attention must not cross, and ``n_tokens`` where padding begins.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+    padding = F.array_repeat(F.lit(pad_id), (length - F.col("n_tokens")).cast("int"))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(parts, F.sum("length").alias("n_tokens"))
+        .select(
+            "sequence_id",
+            "n_tokens",
+            F.col("parts.offset").alias("offsets"),
+            F.concat(F.flatten("parts.ids"), padding).alias("ids"),
+        )
+    )
