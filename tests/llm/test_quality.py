@@ -61,7 +61,8 @@ def test_one_objection_is_outvoted_but_several_are_not(spark):
     words = prose(99, 120).split()
     junk = [" | ".join(words), "*** ".join(words), "!! ".join(words).upper()]
     prices = prose(98, 120) + " Only" + "".join(f" ${n}" for n in range(16)) + " today."
-    judged = by_id(judge_quality(documents(spark, [prices, *junk, *map(prose, range(40), [90] * 40)])))
+    clean = [prose(seed, 90) for seed in range(40)]
+    judged = by_id(judge_quality(documents(spark, [prices, *junk, *clean])))
     assert judged[0].objections == ["symbols"]
     assert [number for number, row in sorted(judged.items()) if not row.kept] == [1, 2, 3]
     assert not any(row.base_failed for row in judged.values())

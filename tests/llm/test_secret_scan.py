@@ -105,7 +105,8 @@ def test_every_row_is_scanned_whole_and_redacted_in_place(spark):
         (None, "hex", at, at + 16),
     ]
     cleaned = redact_secrets(docs)
-    expected = [*enumerate(ODD_TEXTS), (None, f'{lead}token = "[SECRET]" end'), *[(20, "[SECRET]")] * 2]
+    expected = [*enumerate(ODD_TEXTS), (None, f'{lead}token = "[SECRET]" end')]
+    expected += [(20, "[SECRET]")] * 2
     assert sorted(map(tuple, cleaned.collect()), key=str) == sorted(
         [(*row, "mine") for row in expected], key=str
     )

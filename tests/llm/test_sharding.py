@@ -43,7 +43,8 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     stored = write_shards(docs, table, str(tmp_path / "shards")).collect()
     assert Counter((row.doc_id, row.text) for row in stored) == Counter(rows)
     assert {row.other for row in stored} == {"mine"}
-    placement = {(row.doc_id, row.shard) for row in assign_shards(docs.coalesce(1), table).collect()}
+    placed_again = assign_shards(docs.coalesce(1), table).collect()
+    placement = {(row.doc_id, row.shard) for row in placed_again}
     assert {(row.doc_id, row.shard) for row in stored} == placement and len(placement) == 9
     folders = {path.name for path in (tmp_path / "shards").glob("shard=*")}
     assert folders == {f"shard={shard}" for _, shard in placement}
