@@ -8,7 +8,7 @@ from tillcast.features.checks import CENSUS_SCHEMA, summarize_census
 from tillcast.features.panel import DAY_KEY, read_history
 from tillcast.features.storage import open_matrix
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
-from tillcast.sources.exports import export_csv, read_csv_fields
+from tillcast.sources.exports import becoming_current, read_csv_fields
 from tillcast.sources.folders import materialize
 from tillcast.sources.workspace import workspace_path
 
@@ -73,7 +73,10 @@ def outlier_census(
     """
     census = open_matrix(spark, data_dir, workspace, settings).census()
     output = output or workspace_path(spark, data_dir, workspace, "exports", "outlier_census")
-    return materialize(read_csv_fields(spark, export_csv(census, output), CENSUS_SCHEMA))
+    # It is read back before it becomes current, where another job's export could replace it.
+    with becoming_current(spark, output) as folder:
+        census.write.csv(folder, header=True)
+        return materialize(read_csv_fields(spark, folder, CENSUS_SCHEMA))
 
 
 def outlier_summary(

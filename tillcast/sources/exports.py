@@ -7,6 +7,7 @@ under its reader. What people and other programs fetch is *exported* to the fixe
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ CURRENT = "current"
 _SCHEMA_FILE = "_schema.json"
 
 log = logging.getLogger(__name__)
+_swapping = threading.Lock()
 
 
 def part_name(value: Column) -> Column:
@@ -60,7 +62,7 @@ def read_published(spark: SparkSession, location: str, part: object = None) -> D
 
 
 @contextmanager
-def _becoming_current(spark: SparkSession, location: str) -> Iterator[str]:
+def becoming_current(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield a new folder, which becomes ``current`` if the block ends without an error.
 
     The export before it is kept under ``_earlier``, and nothing else in the location is touched.
@@ -69,15 +71,16 @@ def _becoming_current(spark: SparkSession, location: str) -> Iterator[str]:
     name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft, current = folders.join(location, "_drafts", name), folders.join(location, CURRENT)
     yield draft
-    if folders.exists(spark, current):
-        folders.move(spark, current, folders.join(location, "_earlier", name))
-    folders.move(spark, draft, current)
+    with _swapping:
+        if folders.exists(spark, current):
+            folders.move(spark, current, folders.join(location, "_earlier", name))
+        folders.move(spark, draft, current)
     log.info("Exported %s", current)
 
 
 def export_table(frame: DataFrame, location: str) -> DataFrame:
     """Export a table as Parquet and return the stored copy, which lasts until the next export."""
-    with _becoming_current(frame.sparkSession, location) as folder:
+    with becoming_current(frame.sparkSession, location) as folder:
         frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folders.join(location, CURRENT))
 
@@ -88,7 +91,7 @@ def export_csv(frame: DataFrame, location: str, split_by: str | None = None) ->
     With ``split_by``, each value of that column gets its own folder instead of a field.
     """
     columns = [name for name in frame.columns if name != split_by]
-    with _becoming_current(frame.sparkSession, location) as folder:
+    with becoming_current(frame.sparkSession, location) as folder:
         _writer(frame, split_by, columns).csv(folder, header=True)
     return folders.join(location, CURRENT)
 
