@@ -125,14 +125,15 @@ def write_token_store(
             for first, end in text_stretches(batch["text"], TOKENIZER_PIECE_BYTES):
                 part = batch[first:end]
                 encoded = encoder_for(vocabulary).encode(part["text"])
+                bounds, ids = encoded.offsets.astype(np.int32), encoded.ids.astype(np.int32)
                 columns = {
                     "doc_id": part["doc_id"].cast(pa.int64()),
                     "shard": part["shard"],
                     "shard_offset": written + encoded.offsets[:-1],
                     "shard_end": written + encoded.offsets[1:],
-                    "ids": pa.ListArray.from_arrays(encoded.offsets.astype(np.int32), encoded.ids),
+                    "ids": pa.ListArray.from_arrays(bounds, ids),
                 }
-                written += len(encoded.ids)
+                written += len(ids)
                 yield pa.record_batch(columns)
 
     spark = docs.sparkSession

@@ -1,11 +1,11 @@
 """Turning texts into token ids inside tasks."""
 
-import json
 import os
 import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillcast.llm.tasks import ship_library
-from tillcast.llm.words import Words, offsets_of
+from tillcast.llm.words import Words, hash_strings, offsets_of
 
-# Every piece searches all remembered words once, so pieces are larger here than elsewhere.
-TOKENIZER_PIECE_BYTES = 8 << 20
-REMEMBERED_WORDS = 1 << 20
+TOKENIZER_PIECE_BYTES = 2 << 20
+REMEMBERED_WORDS = 1 << 21
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 
-_STRINGS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_SEPARATOR = "`"
+_ROOM_PER_WORD = 8
 _PROBES = ("It's  two\twords.\n\nÉté: (12.5%) ﬁne Straße\r\n", " new york, 東京 a b _x ", "a b")
 
+# The ids of several strings laid end to end, and how many each string has.
+Ragged = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -41,8 +45,11 @@ class Vocabulary:
 
     def id_type(self) -> np.dtype:
         """The narrowest unsigned type that holds every id."""
-        largest = max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        return np.dtype("<u2" if largest < 1 << 16 else "<u4")
+        return _id_type(Tokenizer.from_str(self.definition), self.end_id)
+
+
+def _id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
+    return np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,49 @@ class Encoded:
     sentence_ends: np.ndarray
 
 
+class _WordMemory:
+    """The ids of the words seen first, which include the frequent ones, by their 64-bit hash.
+
+    Word ``i`` has ``ids[offsets[i]:offsets[i + 1]]``. New words are put behind the remembered
+    ones, and are overwritten by the next if the memory is full.
+    """
+
+    def __init__(self, id_type: np.dtype):
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.offsets, self.ids = np.zeros(1, np.int32), np.zeros(0, id_type)
+
+    def look_up(self, words: pa.Array, tokenize: Callable[[list[str]], Ragged]) -> np.ndarray:
+        """The number of each of some distinct words, valid until the next call."""
+        keys = hash_strings(words)
+        order = np.argsort(keys)
+        keys, n_known = keys[order], len(self.keys)
+        at = np.searchsorted(self.keys, keys)
+        known = at < n_known
+        known[known] = self.keys[at[known]] == keys[known]
+        new = np.flatnonzero(~known)
+        numbers = np.empty(len(keys), np.int32)
+        numbers[order[known]] = self.numbers[at[known]]
+        numbers[order[new]] = n_known + np.arange(len(new))
+
+        ids, sizes = tokenize(words.take(order[new]).to_numpy(zero_copy_only=False).tolist())
+        n_ids = self.offsets[n_known]
+        self.ids = _written(self.ids, n_ids, ids)
+        self.offsets = _written(self.offsets, n_known, n_ids + offsets_of(sizes))
+        if n_known < REMEMBERED_WORDS and n_ids < REMEMBERED_WORDS * _ROOM_PER_WORD:
+            self.keys = np.insert(self.keys, at[new], keys[new])
+            self.numbers = np.insert(self.numbers, at[new], numbers[order[new]])
+        return numbers
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with the values from ``start`` on, moved to a larger one if they do not fit."""
+    end = start + len(values)
+    if end > len(buffer):
+        buffer = np.pad(buffer, (0, end + end // 4 - len(buffer)))
+    buffer[start:end] = values
+    return buffer
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, followed by the end id.
 
@@ -69,11 +119,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end_id = vocabulary.end_id
-        self.known_words = pa.array([], pa.string())
-        self.known_ids = pa.array([], pa.list_(pa.int32()))
+        self.memory = _WordMemory(_id_type(self.tokenizer, self.end_id))
+        self.separator_ids = self._tokenize([_SEPARATOR])[0]
         probes = pa.array(_PROBES)
-        splits = json.loads(vocabulary.definition).get("pre_tokenizer") is not None
-        self.by_word = splits and np.array_equal(
+        self.by_word = self.tokenizer.pre_tokenizer is not None and np.array_equal(
             self._encode_words(probes).ids, self._encode_whole(probes).ids
         )
 
@@ -86,40 +135,41 @@ class Encoder:
         ends = np.concatenate([(plain.sentence_ends + following - 1)[inside], offsets[1:]])
         return Encoded(np.insert(plain.ids, plain.offsets[1:], self.end_id), offsets, np.sort(ends))
 
-    def _tokenize(self, strings: pa.Array) -> pa.ListArray:
-        parts = []
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[first : first + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False)
-            encodings = self.tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), np.int32)
-            parts.append(pa.ListArray.from_arrays(offsets_of(list(map(len, lists))), ids))
-        return pa.chunked_array(parts, self.known_ids.type).combine_chunks()
+    def _tokenize(self, strings: Sequence[str]) -> Ragged:
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return ids, np.fromiter(map(len, encodings), np.int64)
+
+    def _tokenize_words(self, words: list[str]) -> Ragged:
+        """A call costs more than a word, so words share one, with a separator between them."""
+        parts = [self._tokenize([])]
+        for some in batched(words, _WORDS_PER_CALL):
+            ids, _ = self._tokenize([f" {_SEPARATOR} ".join(["", *some, ""])])
+            between = ids == (self.separator_ids[0] if len(self.separator_ids) == 1 else -1)
+            (bounds,) = between.nonzero()
+            if len(bounds) == len(some) + 1:
+                parts.append((ids[~between], bounds[1:] - bounds[:-1] - 1))
+            else:
+                parts.append(self._tokenize(some))
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def _encode_whole(self, texts: pa.Array) -> Encoded:
-        lists = self._tokenize(texts)
-        ids = lists.flatten().to_numpy()
+        ids, sizes = self._tokenize(texts.to_pylist())
         distinct = np.unique(ids)
         spelled = pa.array(self.tokenizer.decode_batch(distinct[:, None].tolist()), pa.string())
         ends = np.flatnonzero(np.isin(ids, distinct[_ends_sentence(spelled)])) + 1
-        return Encoded(ids, lists.offsets.to_numpy(), ends)
+        return Encoded(ids, offsets_of(sizes), ends)
 
     def _encode_words(self, texts: pa.Array) -> Encoded:
-        words = Words.of(texts)
-        distinct = words.vocabulary.cast(pa.string())
-        places = pc.index_in(distinct, self.known_words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self.known_words) + np.arange(is_new.sum())
-        new_words = distinct.filter(is_new)
-        all_ids = pa.concat_arrays([self.known_ids, self._tokenize(new_words)])
-        # Frequent words turn up early, so the first ones are the ones worth remembering.
-        if len(self.known_words) < REMEMBERED_WORDS:
-            self.known_words = pa.concat_arrays([self.known_words, new_words])
-            self.known_ids = all_ids
-        per_word = all_ids.take(places[words.codes])
-        word_offsets = per_word.offsets.to_numpy()
-        ends = word_offsets[1:][_ends_sentence(distinct)[words.codes]]
-        return Encoded(per_word.flatten().to_numpy(), word_offsets[words.offsets], ends)
+        words, memory = Words.of(texts), self.memory
+        numbers = memory.look_up(words.vocabulary, self._tokenize_words)
+        starts = memory.offsets[numbers]
+        sizes = (memory.offsets[numbers + 1] - starts)[words.codes]
+        word_offsets = offsets_of(sizes).astype(np.int32)
+        sources = np.repeat(starts[words.codes] - word_offsets[:-1], sizes)
+        sources += np.arange(len(sources), dtype=np.int32)
+        ends = word_offsets[1:][_ends_sentence(words.vocabulary)[words.codes]]
+        return Encoded(memory.ids.take(sources), word_offsets[words.offsets], ends)
 
 
 def _ends_sentence(strings: pa.Array) -> np.ndarray:
