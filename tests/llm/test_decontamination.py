@@ -3,8 +3,17 @@ import re
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, ascii_lower, assert_native, by_id, documents, plan_of, prose
+from tests.llm.support import (
+    ODD_TEXTS,
+    ascii_lower,
+    assert_native,
+    by_id,
+    documents,
+    plan_of,
+    prose,
+)
 from tests.support import configured, frame
+from tillcast.llm import decontamination
 from tillcast.llm.decontamination import drop_contaminated, find_contamination
 from tillcast.llm.tables import SCHEMAS
 
@@ -39,7 +48,8 @@ def assert_exact(spark, texts, items, **options):
 
 
 @pytest.mark.parametrize("span", [13, 5])
-def test_every_shared_span_is_found_among_ties_and_short_items(spark, span):
+def test_every_shared_span_is_found_among_ties_and_short_items(spark, monkeypatch, span):
+    monkeypatch.setattr(decontamination, "_SEGMENT_WORDS", 9)
     rng = random.Random(span)
 
     def stutter(n_words):

@@ -19,11 +19,12 @@ from tillcast.sources.folders import materialize
 # Digits, small ASCII letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _FINGERPRINT_ROW_BYTES = 80
+_SEGMENT_WORDS = 2048
 
 
 @dataclass(frozen=True)
 class _Winnow:
-    """Fingerprints that find every shared span of ``shortest`` words, and confirm ``longest``."""
+    """Fingerprints for passages of ``shortest`` to ``longest`` words: each holds at least one."""
 
     shortest: int
     longest: int
@@ -33,30 +34,20 @@ class _Winnow:
         return min(self.shortest, max(4, (self.shortest + 1) // 2))
 
     def fingerprints(self, words: Column) -> Column:
-        """The chosen k-grams, each with the words ``before`` it and those from it ``onward``."""
-        gram, reach = self.gram, self.longest - self.gram
-        window = self.shortest - gram + 1
+        """The chosen k-grams: the word ``at`` which each begins, and its ``fingerprint``."""
 
-        def gram_hash(at: Column) -> Column:
-            return F.xxhash64(F.lit(self.shortest), F.slice(words, at, gram))
+        def choose(grams: Column) -> Column:
+            def describe(rank: Column) -> Column:
+                at = rank.bitwiseAND(0xFFFFFFFF).cast("int")
+                return F.struct(at.alias("at"), F.get(grams, at).alias("fingerprint"))
 
-        def least_per_window(ranks: Column) -> Column:
-            return _slide(ranks, window, lambda at: F.array_min(F.slice(ranks, at, window)))
+            # The position rides in the low half, so the least rank is the leftmost least hash.
+            ranks = F.transform(grams, lambda gram, at: F.shiftleft(gram, 32).bitwiseOR(at))
+            least = _slide(ranks, self.shortest - self.gram + 1, F.least)
+            return F.transform(F.array_distinct(least), describe)
 
-        def describe(at: Column) -> Column:
-            first = F.greatest(at - reach, F.lit(1))
-            return F.struct(
-                at.alias("at"),
-                gram_hash(at).alias("fingerprint"),
-                F.concat_ws(" ", F.slice(words, first, at - first)).alias("before"),
-                F.concat_ws(" ", F.slice(words, at, self.longest)).alias("onward"),
-            )
-
-        # The position rides in the low half, so that the least rank is the leftmost least hash.
-        ranks = _slide(words, gram, lambda at: F.shiftleft(gram_hash(at), 32) + at)
-        chosen = F.array_distinct(_once(ranks, least_per_window))
-        positions = F.transform(chosen, lambda rank: rank.bitwiseAND(0xFFFFFFFF).cast("int"))
-        return F.transform(positions, describe)
+        hashes = F.transform(words, lambda word: F.xxhash64(F.lit(self.shortest), word))
+        return _once(_slide(hashes, self.gram, F.xxhash64), choose)
 
 
 def _winnows(span: int) -> list[_Winnow]:
@@ -70,11 +61,20 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _slide(values: Column, size: int, compute: Callable[[Column], Column]) -> Column:
-    """``compute`` of each 1-based position at which ``size`` values begin."""
-    n_windows = F.size(values) - (size - 1)
-    starts = F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))
-    return F.transform(starts.otherwise(F.array().cast("array<int>")), compute)
+def _slide(values: Column, size: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every ``size`` consecutive values combined into one, by doubling the stretch covered."""
+
+    def widened(stretches: Column, step: int) -> Column:
+        n_left = F.greatest(F.size(stretches) - step, F.lit(0))
+        halves = F.slice(stretches, 1, n_left), F.slice(stretches, step + 1, n_left)
+        return F.zip_with(*halves, lambda left, right: combine(left, right))
+
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        values = _once(values, lambda stretches: widened(stretches, step))
+        covered += step
+    return values
 
 
 def _words(text: str) -> Column:
@@ -82,6 +82,27 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def _segments(span: int) -> Column:
+    """``words`` in short stretches that overlap so far that every passage lies whole in one."""
+    last_start = F.greatest(F.size("words") - span, F.lit(0))
+    shifts = F.sequence(F.lit(0), last_start, F.lit(_SEGMENT_WORDS))
+
+    def segment(shift: Column) -> Column:
+        words = F.slice("words", shift + 1, _SEGMENT_WORDS + span - 1)
+        return F.struct(shift.alias("shift"), words.alias("segment"))
+
+    return F.inline_outer(F.transform(shifts, segment))
+
+
+def _surroundings(span: int, prefix: str = "") -> list[Column]:
+    """The words ``before`` a fingerprint and those from it ``onward``, as far as a passage goes."""
+    first = F.greatest(F.col("at") - span // 2, F.lit(0))
+    before = F.slice("segment", first + 1, F.col("at") - first)
+    onward = F.slice("segment", F.col("at") + 1, span)
+    stretches = {"before": before, "onward": onward}
+    return [F.array_join(words, " ").alias(prefix + name) for name, words in stretches.items()]
+
+
 def _n_equal(left: str, right: str, backwards: bool = False) -> Column:
     """For how many words two stretches of text agree, from their start or their end."""
     sides = [F.array_remove(F.split(side, " "), "") for side in (left, right)]
@@ -106,14 +127,19 @@ def _merged(spans: Column) -> Column:
 
 
 def _item_fingerprints(benchmark: DataFrame, span: int) -> DataFrame:
-    items = benchmark.select("item_id", _words("text").alias("words"))
-    needed = F.least(F.size("words"), F.lit(span))
+    needed, segment = F.col("needed"), F.col("segment")
     by_length = [
-        F.when(needed.between(winnow.shortest, winnow.longest), winnow.fingerprints(F.col("words")))
+        F.when(needed.between(winnow.shortest, winnow.longest), winnow.fingerprints(segment))
         for winnow in _winnows(span)
     ]
-    marks = items.select("item_id", needed.alias("needed"), F.inline(F.coalesce(*by_length)))
-    return marks.drop("at").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+    return (
+        benchmark.select("item_id", _words("text").alias("words"))
+        .select("item_id", F.least(F.size("words"), F.lit(span)).alias("needed"), _segments(span))
+        .withColumn("marks", F.coalesce(*by_length))
+        .select("item_id", "needed", "segment", F.inline_outer("marks"))
+        .where(F.col("fingerprint").isNotNull())
+        .select("item_id", "needed", "fingerprint", *_surroundings(span, "item_"))
+    )
 
 
 def find_contamination(
@@ -145,21 +171,25 @@ def find_contamination(
     if (n_bytes or 0) <= max_broadcast_bytes:
         item_marks = F.broadcast(item_marks)
     marks = [
-        winnow.fingerprints(F.col("words"))
+        winnow.fingerprints(F.col("segment"))
         for winnow in _winnows(span)
         if any(winnow.shortest <= length <= winnow.longest for length in lengths or [span])
     ]
 
     document = ["doc_id", "text_hash", "n_words"]
+    position = F.col("shift") + F.col("at")
     doc_marks = (
         keyed_texts(docs)
         .withColumn("words", _words("text"))
         .withColumn("n_words", F.size("words").cast("long"))
-        .select(*document, F.posexplode_outer(F.concat(*marks)).alias("nth", "mark"))
-        .select(*document, "nth", "mark.*")
+        .select(*document, _segments(span))
+        .withColumn("marks", F.concat(*marks))
+        .select(*document, "shift", "segment", F.posexplode_outer("marks").alias("nth", "mark"))
+        .select("*", "mark.*")
+        .select(*document, "nth", "fingerprint", position.alias("position"), *_surroundings(span))
     )
-    start = F.col("at") - 1 - _n_equal("before", "item_before", backwards=True)
-    end = F.col("at") - 1 + _n_equal("onward", "item_onward")
+    start = F.col("position") - _n_equal("before", "item_before", backwards=True)
+    end = F.col("position") + _n_equal("onward", "item_onward")
     joined = F.col("needed").isNotNull()
     confirmed = F.col("shared.end") - F.col("shared.start") >= F.col("needed")
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, part: n + part.end - part.start)
