@@ -3,10 +3,13 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql
 from tillcast import plain_sql
-from tillcast.plans import features, quality, sales, series
+from tillcast.functions.numbers import total
+from tillcast.operators.user_functions import ByDay
+from tillcast.plans import custom, features, quality, sales
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -73,4 +76,12 @@ def test_the_sales_level_is_a_weighted_mean_of_the_trading_days_so_far(spark, aw
             weighted, weight = weighted + amount, weight + 1
         sums[store] = weighted, weight
         expected.append((*day, weighted / weight if weight else None))
-    assert_same_rows(series.per_store_function(spark, awkward_dir).collect(), expected)
+
+    def add_level(days):
+        trading = days["sales"].astype(float).where(lambda sales: sales > 0)
+        return days.assign(level=trading.ewm(halflife=14).mean())
+
+    cut = ByDay({"n_rows": F.count("*"), "sales": total("sales"), "customers": total("customers")})
+    schema = "store LONG, sale_date DATE, n_rows LONG, sales LONG, customers LONG, level DOUBLE"
+    levels = custom.per_store_function(spark, awkward_dir, add_level, cut, schema=schema)
+    assert_same_rows(levels.collect(), expected)
