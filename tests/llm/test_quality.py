@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, words_of
 from tillcast.llm.quality import drop_low_quality, estimate_accuracies, judge_quality
 from tillcast.llm.queries import document_quality
 
@@ -78,9 +78,10 @@ def test_verdicts_agree_with_labels_that_were_never_read(spark, sample_dir):
 def test_the_filter_decides_row_by_row_and_keeps_all_columns(spark):
     good = prose(1, 60)
     rows = [(1, good), (1, good), (1, "short"), (None, good), (None, None), (2, "")]
-    docs = documents(spark, rows, "text_hash", "kept")
+    docs = documents(spark, rows, "row", "counts")
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("apply(") == 1 and "Join" not in plan_of(kept)
     expected = [(doc_id, good, "mine", "mine") for doc_id in (1, 1, None)]
     assert Counter(map(tuple, kept.collect())) == Counter(expected)
 

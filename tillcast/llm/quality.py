@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.tables import drop_documents, keyed_texts
 from tillcast.llm.tasks import text_function
 from tillcast.llm.words import Words, mix
 from tillcast.sources.folders import materialize
@@ -142,16 +141,16 @@ def _count_traits(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS)
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the ``COUNTS`` of every row.
+def text_counts(docs: DataFrame, *carried: Column | str) -> DataFrame:
+    """The ``COUNTS`` of every row's ``text``, after the ``carried`` columns.
 
     Words are split at ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
     earlier line, ``n_repeat_words`` the words in eight-word windows that the text has more than
     once, and ``n_echoes`` the words that equal one of the two before them.
     """
     count = text_function(docs.sparkSession, _count_traits, _COUNTS_TYPE)
-    counted = keyed_texts(docs).withColumn("counts", count("text"))
-    return counted.select("doc_id", "text_hash", "counts.*")
+    counted = docs.select(*carried, count("text").alias("counts"))
+    return counted.select("*", "counts.*").drop("counts")
 
 
 def _log_odds(probability):
@@ -206,36 +205,48 @@ def fit_label_model(counts: DataFrame, rules: Sequence[Rule] = RULES) -> LabelMo
     return LabelModel(good_share, dict(zip(rules, accuracies.tolist())))
 
 
-def judge_quality(
-    docs: DataFrame,
-    rules: Sequence[Rule] = RULES,
-    min_probability: float = 0.5,
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
-) -> DataFrame:
-    """Add ``base_failed``, ``kept``, ``p_good`` and ``objections`` to :func:`text_counts`.
+@dataclass(frozen=True)
+class Standards:
+    """The rules, the posterior that they must give, and what fails a text whatever they say."""
+
+    rules: Sequence[Rule] = RULES
+    min_probability: float = 0.5
+    min_words: int = 20
+    max_repeat_percent: int = 30
+
+    def verdicts(self, model: LabelModel) -> dict[str, Column]:
+        """The columns that judge a row of :func:`text_counts`."""
+        n_words, p_good = F.col("n_words"), model.probability()
+        repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
+        failed = (n_words < self.min_words) | repetitive
+        objections = [F.when(rule.vote() < 0, rule.name) for rule in self.rules]
+        return {
+            "base_failed": failed,
+            "kept": ~failed & (p_good >= self.min_probability),
+            "p_good": p_good,
+            "objections": F.array_compact(F.array(*objections)),
+        }
+
+
+def judge_quality(docs: DataFrame, standards: Standards = Standards()) -> DataFrame:
+    """``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, ``p_good`` and ``objections``.
 
-    A text that is too short or too repetitive fails outright; any other is kept if ``p_good``
-    reaches ``min_probability``. ``objections`` names the rules that voted against it.
+    A text that is too short or too repetitive fails outright; any other is kept if ``p_good`` is
+    high enough. ``objections`` names the rules that voted against it.
 
     Every row is judged on its whole text and gives one row, also if it is repeated or has no id.
     Null and empty texts have counts of zero and fail. An empty table gives an empty one.
     """
-    counts = materialize(text_counts(docs))
-    p_good = fit_label_model(counts, rules).probability()
-    n_words = F.col("n_words")
-    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    objections = F.array(*[F.when(rule.vote() < 0, rule.name) for rule in rules])
-    return counts.withColumns(
-        {
-            "base_failed": failed,
-            "kept": ~failed & (p_good >= min_probability),
-            "p_good": p_good,
-            "objections": F.array_compact(objections),
-        }
-    )
+    counts = materialize(text_counts(docs, "doc_id"))
+    return counts.withColumns(standards.verdicts(fit_label_model(counts, standards.rules)))
 
 
-def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, that :func:`judge_quality` keeps under these options."""
-    return drop_documents(docs, judge_quality(docs, **options).where(~F.col("kept")))
+def drop_low_quality(docs: DataFrame, standards: Standards = Standards()) -> DataFrame:
+    """The rows, with all their columns, that :func:`judge_quality` keeps.
+
+    Rejected documents are too many to broadcast. So texts are counted twice, to fit the model and
+    to apply it, and are neither shuffled nor stored.
+    """
+    model = fit_label_model(text_counts(docs), standards.rules)
+    counted = text_counts(docs, F.struct("*").alias("row"))
+    return counted.where(standards.verdicts(model)["kept"]).select("row.*")
