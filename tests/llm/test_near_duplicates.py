@@ -105,12 +105,16 @@ def test_signatures_estimate_similarity_and_the_test_keeps_its_promise():
     assert max(CLOSE_COPIES.band_miss_probability, Similarity().band_miss_probability) < 2e-4
 
 
-def test_components_of_a_long_path_a_star_and_random_links(spark):
+@pytest.mark.parametrize("links_at_once", [10, 1000])
+def test_components_of_a_long_path_a_star_and_random_links(spark, links_at_once):
     rng = random.Random(2)
     path = rng.sample(range(-100, 100), 200)
     links = [*zip(path, path[1:]), *[(999, n) for n in range(900, 999)], (500, 500)]
     links += [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(120)]
-    found = connected_components(frame(spark, "a BIGINT, b BIGINT", links)).collect()
+    rng.shuffle(links)
+    table = frame(spark, "a BIGINT, b BIGINT", links)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = connected_components(table, links_at_once).collect()
     roots = plain_roots({node for link in links for node in link}, links)
     assert sorted(map(tuple, found)) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
 

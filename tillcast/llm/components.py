@@ -1,8 +1,13 @@
-"""Connected components by repeated joins."""
+"""Connected components, within tasks as far as they reach and then by repeated joins."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.tasks import Batches, map_batches
 from tillcast.sources.folders import materialize
 
 
@@ -12,15 +17,45 @@ def _downward(links: DataFrame, one: Column, other: Column, moved: Column) -> Da
     return materialize(links.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the same nodes, each straight to the smallest that it reaches."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return pa.record_batch({"one": nodes, "other": nodes[root]})
+
+
+def _shortened(links: DataFrame, links_at_once: int) -> DataFrame:
+    def shorten(batches: Batches) -> Batches:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(np.array([column.to_numpy() for column in batch.columns], np.int64))
+            n_held += batch.num_rows
+            if n_held >= links_at_once:
+                yield _stars(np.hstack(held))
+                held, n_held = [], 0
+        if held:
+            yield _stars(np.hstack(held))
+
+    stored = materialize(links.toDF("one", "other").where("one != other"))
+    n_tasks = max(1, math.ceil(stored.count() / links_at_once))
+    return map_batches(stored.coalesce(n_tasks), shorten, "one BIGINT, other BIGINT")
+
+
+def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for every node that is no root.
 
-    ``links`` has two columns of nodes. In each pass a node takes its smallest neighbour as its
-    parent, its link to the parent moves on to the grandparent, and its other links pass to the
-    parents of their ends (after Liu and Tarjan, 2019). Paths halve, so the passes are few, and no
-    step gathers a node's neighbours: a component may be of any size.
+    ``links`` has two columns of nodes. Tasks first resolve ``links_at_once`` at a time. Then, in
+    each pass, a node takes its smallest neighbour as its parent, its link to the parent moves on
+    to the grandparent, and its other links pass to the parents of their ends (after Liu and
+    Tarjan, 2019). Paths halve, so the passes are few, and no step gathers a node's neighbours: a
+    component may be of any size.
     """
-    edges = _downward(links, *map(F.col, links.columns), moved=F.lit(True))
+    edges = _downward(_shortened(links, links_at_once), F.col("one"), F.col("other"), F.lit(True))
     while not edges.where("moved").isEmpty():
         parents = materialize(edges.groupBy("node").agg(F.min("target").alias("parent")))
         onward = parents.toDF("target", "beyond")
