@@ -10,7 +10,7 @@ from tillcast.llm.decontamination import drop_contaminated
 from tillcast.llm.near_duplicates import drop_near_duplicates
 from tillcast.llm.packing import pack_documents
 from tillcast.llm.quality import drop_low_quality
-from tillcast.llm.queries import production_vocabulary, with_checksums
+from tillcast.llm.queries import production_vocabulary
 from tillcast.llm.secret_scan import redact_secrets
 from tillcast.llm.tables import read_table
 from tillcast.sources import folders
@@ -38,7 +38,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of 4,096-token sequences, each with ids and checksum."""
-    return with_checksums(pack_documents(docs, production_vocabulary()))
+    return pack_documents(docs, production_vocabulary())
 
 
 STAGES = [

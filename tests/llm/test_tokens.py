@@ -18,6 +18,10 @@ from tillcast.llm.tokenizing import Encoder, Vocabulary, encoder_for, ids_crc32
 FRAGMENTS = [*" \t\n  .!'sA1Σİ́😀", "<|endoftext|>", "<|ENDOFTEXT|>", "the", "'ll"]
 
 
+def plain_crc(ids):
+    return zlib.crc32(b"".join(number.to_bytes(4, "little") for number in ids))
+
+
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 @settings(deadline=None)
 def test_encoding_word_by_word_equals_the_tokenizer(vocabulary, plain_ids, texts):
@@ -69,7 +73,7 @@ def test_packed_sequences_are_the_token_stream(spark, vocabulary, plain_ids, row
     ids = {doc_id: plain_ids(text) for doc_id, text in rows}
     for piece in pieces:
         assert piece.ids == ids[piece.doc_id][piece.start : piece.start + piece.length]
-        assert piece.doc_tokens == len(ids[piece.doc_id])
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids[piece.doc_id]), plain_crc(piece.ids))
     for number, (sequence_id, parts) in enumerate(groupby(pieces, lambda p: p.sequence_id)):
         offsets, lengths = zip(*[(part.offset, part.length) for part in parts])
         assert list(offsets) == [0, *accumulate(lengths)][:-1]
@@ -107,7 +111,7 @@ def test_the_store_gives_back_what_was_asked_for(
     starts = [0, *accumulate(map(len, ids))]
     stored = store.documents().withColumn("crc", ids_crc32(spark, "ids")).orderBy("start")
     assert list(map(tuple, stored.collect())) == [
-        (doc_id, start, len(own), own, zlib.crc32(b"".join(n.to_bytes(4, "little") for n in own)))
+        (doc_id, start, len(own), own, plain_crc(own))
         for (doc_id, _), start, own in zip(rows, starts, ids)
     ]
     stream = [token for own in ids for token in own]

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.tables import keyed_texts
 from tillcast.llm.tasks import Batches, map_batches, text_stretches
-from tillcast.llm.tokenizing import TOKENIZER_PIECE_BYTES, Vocabulary, encoder_for
+from tillcast.llm.tokenizing import TOKENIZER_PIECE_BYTES, Vocabulary, checksums, encoder_for
 from tillcast.llm.words import offsets_of
 from tillcast.sources.folders import materialize
 
 _ENCODED = "doc_id BIGINT, text_hash BIGINT, doc_tokens BIGINT, sentences ARRAY<INT>, ids BINARY"
 _PLAN = "serial BIGINT, block BIGINT, sequence BIGINT, start BIGINT, length BIGINT, offset BIGINT"
 _PIECES = (
-    "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
-    "offset BIGINT, ids ARRAY<INT>"
+    "doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT, "
+    "sequence_id BIGINT, offset BIGINT, ids ARRAY<INT>"
 )
 
 
@@ -168,7 +168,8 @@ def pack_documents(
 
     Returns:
         One row per piece: ``doc_id``, its ``start`` and ``length`` in the document,
-        ``doc_tokens``, ``sequence_id`` (from 0, without gaps), its ``offset`` there, and ``ids``.
+        ``doc_tokens``, ``sequence_id`` (from 0, without gaps), its ``offset`` there, and its
+        ``ids`` with their checksum ``ids_crc32``.
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs.
     Every row is packed: null ids come first, and rows of one id follow the hash of their text.
@@ -184,14 +185,16 @@ def pack_documents(
                 doc = pc.list_parent_indices(part["pieces"])
                 ids = np.frombuffer(b"".join(part["ids"].to_pylist()), id_type).astype(np.int32)
                 bounds = offsets_of(pieces.field("length").to_numpy()).astype(np.int32)
+                lists = pa.ListArray.from_arrays(bounds, ids)
                 columns = {
                     "doc_id": part["doc_id"].take(doc),
                     "start": pieces.field("start"),
                     "length": pieces.field("length"),
+                    "ids_crc32": checksums(lists),
                     "doc_tokens": part["doc_tokens"].take(doc),
                     "sequence_id": pieces.field("sequence_id"),
                     "offset": pieces.field("offset"),
-                    "ids": pa.ListArray.from_arrays(bounds, ids),
+                    "ids": lists,
                 }
                 yield pa.record_batch(columns)
 

@@ -92,20 +92,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces of packed sequences with the checksum of their ids."""
-    checksum = ids_crc32(pieces.sparkSession, "ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
-
-
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens and list the pieces."""
     docs = read_table(spark, data_dir, "documents")
-    return with_checksums(pack_documents(docs, production_vocabulary(tokenizer_dir))).drop("ids")
+    return pack_documents(docs, production_vocabulary(tokenizer_dir)).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

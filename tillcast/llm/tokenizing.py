@@ -182,13 +182,14 @@ def encoder_for(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def ids_crc32(spark: SparkSession, ids: Column | str) -> Column:
-    """The CRC-32 of an array of ids, taken as little-endian unsigned 32-bit integers."""
-    ship_library(spark)
+def checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
+    values = lists.values.to_numpy()
+    bounds = pairwise(lists.offsets.to_numpy().tolist())
+    return pa.array([zlib.crc32(values[a:b].astype("<u4")) for a, b in bounds], pa.int64())
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<u4")
-        bounds = pairwise(lists.offsets.to_numpy().tolist())
-        return pa.array([zlib.crc32(values[first:end]) for first, end in bounds], pa.int64())
 
+def ids_crc32(spark: SparkSession, ids: Column | str) -> Column:
+    """:func:`checksums` of an array column."""
+    ship_library(spark)
     return F.arrow_udf(checksums, "long")(ids)
