@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import arrow_table
+from tillcast.llm.assignments import ASSIGNMENT_SIGN
 from tillcast.llm.queries import secret_findings
 from tillcast.llm.secret_scan import find_secrets, redact_secrets, secret_spans
 from tillcast.llm.tables import SCHEMAS
@@ -51,10 +52,28 @@ def test_pattern_hits_are_the_long_enough_leftmost_matches(text):
         'password = os.getenv("DB_PASSWORD_1") or "t0p!Sec"',
         'secret = decode("t0p!Sec")',
         'url = "https://example.org/?user=me&pwd=t0p!Sec&page=2"',
+        "DATABASE_URL=postgres://app:t0p!Sec@db.invalid:5432/shop",
+        "FROM base\nENV DB_PASSWORD t0p!Sec",
+        'String dbPassword =\n    "t0p!Sec";',
+        'source.setPassword("t0p!Sec");',
+        'reader.option("user", "somebody1").option("db.password", "t0p!Sec")',
+        "define('DB_PASSWORD', 't0p!Sec');",
+        "env:\n  - name: DB_PASSWORD\n    value: t0p!Sec\n  - name: HOST\n    value: node-17",
+        '<add key="MailServerPassword" value="t0p!Sec"/>',
+        "<property><name>store.secret.key</name><value>t0p!Sec</value></property>",
     ],
 )
 def test_a_literal_is_found_by_its_name_in_any_syntax(source):
     assert found(source) == [("literal", "t0p!Sec")]
+    assert re.search(ASSIGNMENT_SIGN, source)
+
+
+@pytest.mark.parametrize(
+    "source", ['signing_key = """{}"""\nport = 80', "tls:\n  private_key: |\n    {}\n  port: 80"]
+)
+def test_a_literal_of_several_lines_is_found_whole(source):
+    lines = "BEGIN KEY\n    bWFkZSB1cA9\n    END KEY"
+    assert found(source.format(lines)) == [("literal", lines)]
 
 
 @pytest.mark.parametrize(
@@ -63,6 +82,9 @@ def test_a_literal_is_found_by_its_name_in_any_syntax(source):
         'a = "Xk29!"\nb = a\nc = "Lm#41"\nmaster_key = b + c',
         'A=Xk29!\nB="Lm#41"\nAUTH="${A}$B"',
         'part = "old value 7"\npart = "Xk29!"\npart += "Lm#41"\npwd = f"{part}"',
+        'db.pwd=${both}\nboth="${left}${right}${db.pwd}"\nleft=Xk29!\nright=Lm#41',
+        'a = "Xk29!"\nb = "Lm#41"\nsource.setPassword(a + b)',
+        "A=Xk29!\nB=Lm#41\nDB_URL=mysql://app:${A}${B}@db.invalid",
     ],
 )
 def test_constants_are_followed_to_the_name_they_end_up_in(source):
@@ -80,13 +102,19 @@ def test_constants_are_followed_to_the_name_they_end_up_in(source):
         'tokenizer = "words-v2"',
         'password_error = "Please try again"',
         "Here is the secret: patience, and it's free.",
+        "source.setPassword(typed2)",
+        'pwd = later\nlater = "t0p!Sec"',
+        "- name: PASSWORD_FILE\n  value: /run/p4ss",
+        "see https://example.org:8080/a@b or mysql://app:${FROM_VAULT}@db.invalid",
     ],
 )
 def test_harmless_assignments_are_left_alone(source):
     assert found(source) == []
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "a = a + a\npwd = a\n", "<a> ", "x", "k=f(", "a: ["])
+@pytest.mark.parametrize(
+    "unit", ["a=", 'a="', "a = a + a\npwd = a\n", "<a> ", "x", "k=f(", "a: [", "://a:", " a: |\n"]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     secret_spans('a = "t0p!Sec"\n' + unit * 20_000)

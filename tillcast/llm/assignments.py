@@ -1,121 +1,187 @@
 """Lexing the assignments in source code and configuration, wherever in a text they stand.
 
-The lexer knows no single language. It finds the forms that most share (``name = value``,
-``name: value``, ``name := value``, ``"name" => value``, ``--name=value``, ``#define NAME value``
-and ``<name>value</name>``) and reads the value as literals and names, joined by operators.
+The lexer knows no single language. It finds the forms that most share:
+
+- ``name = value``, ``name: value``, ``name := value``, ``"name" => value`` and ``--name=value``
+- ``#define NAME value``, ``ENV NAME value`` and ``<name>value</name>``
+- ``setName(value)`` and ``put("name", value)``
+- an entry whose ``name`` or ``key`` is followed by its ``value``
+- ``scheme://user:value@host``, which assigns a password
+
+It reads each value as literals and names, joined by operators, and folds these into constants.
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
 
-# Every assignment holds one of these.
-ASSIGNMENT_SIGN = r"[:=]|#define|</"
+# A text that gives a literal to a name holds one of these.
+ASSIGNMENT_SIGN = r"""[:=]|#define|ENV[ \t]|</|\(\s*[bfru]*["'`]"""
 
 # A value is folded only to be scored, and doubling it line by line must not exhaust memory.
 _FOLDED_CHARS = 256
+# A value may hold what looks like assignments, as a URL does, but reading through any number of
+# them would take quadratic time on a text like ``a=a=a=...``.
+_INNER_ASSIGNMENTS = 64
 
 _TARGET = re.compile(
     r"""
-    \#define[ \t]+(?P<macro>\w+)[ \t]+
+    (?:\#define|^ENV)[ \t]++(?P<macro>\w++)[ \t]++
     | <(?P<tag>[\w.:-]++)>\s*+(?P<content>[^<>\s]++)\s*+</(?P=tag)>
+    | ://[^\s:/@]*+:(?P<login>[^\s/@]++)@
+    | \b(?i:set|put|add|define|option|config|header)\w*+
+      \(\s*+["'](?P<property>[\w.-]++)["']\s*+,\s*+
+    | \b(?:[sS]et|[wW]ith)(?P<setter>[A-Z_]\w*+)\(\s*+
     | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)["'\]]*+
       (?::[ ]?[&\w.\[\]]++(?=[ ]=[ ]))?
-      [ \t]*+(?P<sign>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+
+      [ \t]*+(?P<sign>:=|=>|\+=|=(?!=)|:(?![:/]))(?:(?<==)\s*+(?=["'])|[ \t]*+)
     """,
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
+_NAMING_GROUPS = ("name", "macro", "tag", "property", "setter")
 _TERM = re.compile(
     r"""
     (?P<lookup>[\w.:]*?(?i:env|environ|environ\.get|getproperty)[(\[]["'][\w.]*+["'](?:[)\]]|,[ ]*))
     | (?P<call>[\w.]*+\(\s*+)
-    | [bfru]{0,2}(?P<quote>\"\"\"|'''|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+    | [|>][-+]?[ \t\r]*+\n(?P<indent>[ \t]++)(?P<block>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)
+    | [bfru]{0,2}(?P<fence>\"\"\"|'''|`)(?P<lines>(?s:\\.|(?!(?P=fence))[^\\])*+)(?P=fence)
+    | [bfru]{0,2}(?P<quote>["'])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
     | (?P<bare>\$\{[\w.]++\}|[^\s,;&(){}\[\]<>"'`]++)
     """,
     re.VERBOSE | re.ASCII,
 )
+_STRING_GROUPS = ("string", "lines", "block")
 _OPERATOR = re.compile(r"""\)*+[ \t]*+(?:(?:\+|\|\||\?\?|\.(?=[ "'$])|or\b)\s*+|(?=["']))""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 
 
+class Literal(NamedTuple):
+    """A stretch of the text that stands for itself."""
+
+    start: int
+    end: int
+    value: str
+    quoted: bool
+
+
 @dataclass(eq=False)
 class Assignment:
     """A name and what it is given.
 
     Attributes:
-        literals: The spans of the literals written in this assignment.
-        sources: The earlier assignments whose names it uses.
-        value: The constant that all these make together.
+        parts: The literals written here and the assignments whose names are used, in order.
+        value: The constant that the parts make together.
         quoted: Whether any part of the value was a quoted string.
     """
 
     name: str
-    literals: list[tuple[int, int]] = field(default_factory=list)
-    sources: list["Assignment"] = field(default_factory=list)
+    parts: list["Literal | Assignment"] = field(default_factory=list, repr=False)
     value: str = ""
     quoted: bool = False
 
-    def add_literal(self, text: str, start: int, end: int, quoted: bool) -> None:
-        """Append a stretch of the text to the value."""
+    @property
+    def literals(self) -> list[Literal]:
+        """The parts that are written in this assignment."""
+        return [part for part in self.parts if isinstance(part, Literal)]
+
+    @property
+    def sources(self) -> list["Assignment"]:
+        """The assignments from which the other parts come."""
+        return [part for part in self.parts if isinstance(part, Assignment)]
+
+
+class _Reader:
+    """Reads the values of a text in order, and knows what each name means at that point."""
+
+    def __init__(self, text: str, targets: list[Assignment]):
+        self.text = text
+        self.latest: dict[str, Assignment] = {}
+        self.first = {target.name: target for target in reversed(targets)}
+
+    def read(self, target: Assignment, head: re.Match, end: int) -> None:
+        if head["sign"] == "+=" and target.name in self.latest:
+            target.parts.append(self.latest[target.name])
+        if head["content"] or head["login"]:
+            self._string(target, *head.span("content" if head["content"] else "login"))
+        else:
+            # In a call, a word without quotes is a variable.
+            self._value(target, head.end(), end, bare=not (head["setter"] or head["property"]))
+        self.latest[target.name] = target
+
+    def _literal(self, target: Assignment, start: int, end: int, quoted: bool) -> None:
         if start < end:
-            self.literals.append((start, end))
-            self._append(text[start:end], quoted)
-
-    def add_source(self, source: "Assignment") -> None:
-        """Append the value of an earlier assignment."""
-        self.sources.append(source)
-        self._append(source.value, source.quoted)
-
-    def _append(self, value: str, quoted: bool) -> None:
-        self.value = (self.value + value)[:_FOLDED_CHARS]
-        self.quoted |= quoted
-
-
-def _read_string(target: Assignment, term: re.Match, known: dict[str, Assignment]) -> None:
-    text, (start, end) = term.string, term.span("string")
-    for use in _INTERPOLATION.finditer(text, start, end):
-        source = known.get(use[1] or use[2])
-        # An unknown ``$word`` in the middle of a string may well be part of a password.
-        if source or use[1] or use.span() == term.span("string"):
-            target.add_literal(text, start, use.start(), quoted=True)
-            start = use.end()
-        if source:
-            target.add_source(source)
-    target.add_literal(text, start, end, quoted=True)
-
-
-def _read_value(target: Assignment, text: str, at: int, end: int, known: dict) -> None:
-    while term := _TERM.match(text, at, end):
-        at = term.end()
-        if term["quote"]:
-            _read_string(target, term, known)
-        elif word := term["bare"]:
-            if source := known.get(word.strip("${}")):
-                target.add_source(source)
-            elif not word.startswith("$") and text[at : at + 1] != "[":
-                target.add_literal(text, *term.span(), quoted=False)
-        elif term["call"] or term["lookup"][-1] not in ")]":
-            # The argument of a wrapper, or the default of a look-up, follows at once.
-            continue
-        if not (operator := _OPERATOR.match(text, at, end)):
-            return
-        at = operator.end()
-
-
-def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order, each name in a value resolved to its latest one."""
-    known: dict[str, Assignment] = {}
+            value = self.text[start : min(end, start + _FOLDED_CHARS)]
+            target.parts.append(Literal(start, end, value, quoted))
+
+    def _source(self, use: str) -> Assignment | None:
+        """Configuration may use ``${name}`` above the line that defines it; code may not."""
+        name = use.strip("${}")
+        return self.latest.get(name) or (self.first.get(name) if use.startswith("${") else None)
+
+    def _string(self, target: Assignment, start: int, end: int) -> None:
+        whole = start, end
+        for use in _INTERPOLATION.finditer(self.text, start, end):
+            source = self._source(use[0])
+            # An unknown ``$word`` in the middle of a string may well be part of a password.
+            if source or use[1] or use.span() == whole:
+                self._literal(target, start, use.start(), quoted=True)
+                start = use.end()
+            if source:
+                target.parts.append(source)
+        self._literal(target, start, end, quoted=True)
+
+    def _value(self, target: Assignment, at: int, end: int, bare: bool) -> None:
+        while term := _TERM.match(self.text, at, end):
+            at = term.end()
+            if group := next((name for name in _STRING_GROUPS if term.start(name) >= 0), None):
+                self._string(target, *term.span(group))
+            elif word := term["bare"]:
+                if source := self._source(word):
+                    target.parts.append(source)
+                elif bare and not word.startswith("$") and self.text[at : at + 1] != "[":
+                    self._literal(target, *term.span(), quoted=False)
+            elif term["call"] or term["lookup"][-1] not in ")]":
+                # The argument of a wrapper, or the default of a look-up, follows at once.
+                continue
+            if not (operator := _OPERATOR.match(self.text, at, end)):
+                return
+            at = operator.end()
+
+
+def _fold(targets: list[Assignment]) -> None:
+    """Give each assignment its value after those that it uses. A circular use adds nothing."""
+    entered = set()
+    waiting = [(target, False) for target in reversed(targets)]
+    while waiting:
+        target, sources_done = waiting.pop()
+        if sources_done:
+            target.value = "".join(part.value for part in target.parts)[:_FOLDED_CHARS]
+            target.quoted = any(part.quoted for part in target.parts)
+        elif target not in entered:
+            entered.add(target)
+            waiting += [(target, True), *((source, False) for source in target.sources)]
+
+
+def _join_entries(targets: list[Assignment]) -> list[Assignment]:
+    """Make one assignment of each ``name`` or ``key`` and the ``value`` that follows it."""
+    labels = set()
+    for label, target in pairwise(targets):
+        is_entry = label.name.lower() in ("name", "key") and target.name.lower() == "value"
+        if is_entry and re.fullmatch(r"[A-Za-z_][\w.:-]*", label.value):
+            target.name = label.value
+            labels.add(label)
+    return [target for target in targets if target not in labels]
+
+
+def assignments(text: str) -> list[Assignment]:
+    """The assignments of a text in order, with the names in their values resolved and folded."""
     heads = list(_TARGET.finditer(text))
-    for number, head in enumerate(heads):
-        target = Assignment(head["name"] or head["macro"] or head["tag"])
-        if head["sign"] == "+=" and target.name in known:
-            target.add_source(known[target.name])
-        if head["tag"]:
-            target.add_literal(text, *head.span("content"), quoted=True)
-        else:
-            # A value may hold what looks like assignments, as a URL does, but reading through
-            # any number of them would take quadratic time on a text like ``a=a=a=...``.
-            beyond = heads[number + 64 : number + 65]
-            _read_value(target, text, head.end(), beyond[0].start() if beyond else len(text), known)
-        known[target.name] = target
-        yield target
+    names = [next(filter(None, head.group(*_NAMING_GROUPS)), "password") for head in heads]
+    targets = [Assignment(name) for name in names]
+    ends = [head.start() for head in heads[_INNER_ASSIGNMENTS:]] + [len(text)] * _INNER_ASSIGNMENTS
+    reader = _Reader(text, targets)
+    for target, head, end in zip(targets, heads, ends):
+        reader.read(target, head, end)
+    _fold(targets)
+    return _join_entries(targets)

@@ -101,7 +101,7 @@ def _assigned_spans(text: str, min_score: float) -> Iterator[Span]:
                 reported.add(source)
                 waiting += source.sources
                 kind = "literal" if source is target else "propagated"
-                yield from (Span(kind, start, end, score) for start, end in source.literals)
+                yield from (Span(kind, part.start, part.end, score) for part in source.literals)
 
 
 def secret_spans(text: str, min_score: float = 0.5) -> list[Span]:
