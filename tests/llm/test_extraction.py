@@ -52,6 +52,9 @@ def test_the_cut_is_the_cheapest_of_all_labellings(gains, edges):
         "<table><tr><td>{menu}<td><div>{body}</div><td><a href=/x>More</a></table>",
         "<title>{noise}</title><script>'</p>{noise}'</script><!-- {noise} --><main>{body}",
         "<main>{body}<p hidden>{noise}<p style='display: none'>{noise}</p><button>Go</button>",
+        "<form id=page><nav>{menu}</nav><article>{body}</article><footer>{noise}</footer></form>",
+        "<form><div class=content-sidebar-wrap><div>{body}</div><div class=sidebar><p>{noise}",
+        "<article>{body}</article><div id=comments><h1>Replies</h1>" + "<p>{noise}" * 20,
     ],
 )
 def test_the_article_is_found_in_many_layouts(layout):

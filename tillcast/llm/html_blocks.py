@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
+from itertools import accumulate
 
 # Element names of HTML, by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -49,6 +50,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _PAGE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|layout|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_FRAME_TAGS = frozenset("form div section article table".split())
+_FRAME_TEXT_SHARE = 2 / 3
 
 
 class Zone(IntEnum):
@@ -71,6 +74,7 @@ class Element:
     unseen: bool = False
     block_tag: str = ""
     depth: int = 0
+    number: int = 0
 
 
 @dataclass(frozen=True, slots=True)
@@ -83,7 +87,7 @@ class Block:
     distance: int
 
 
-def _zone(tag: str, attributes: dict[str, str], parent: Element) -> Zone:
+def _zone(tag: str, attributes: dict[str, str], parent: Element, is_frame: bool) -> Zone:
     if tag in ("html", "body"):
         return Zone.UNMARKED
     if tag == "main" or attributes.get("role") == "main":
@@ -95,7 +99,7 @@ def _zone(tag: str, attributes: dict[str, str], parent: Element) -> Zone:
     # A header within the content holds its headline.
     is_page_header = words & HEADER_WORDS and parent.zone != Zone.CONTENT
     is_furniture = tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_page_header
-    if is_furniture or parent.zone == Zone.FURNITURE:
+    if (is_furniture and not is_frame) or parent.zone == Zone.FURNITURE:
         return Zone.FURNITURE
     return Zone.CONTENT if words & CONTENT_WORDS else parent.zone
 
@@ -103,8 +107,12 @@ def _zone(tag: str, attributes: dict[str, str], parent: Element) -> Zone:
 class _Page:
     """The open elements and the finished blocks, while tags and text arrive in order."""
 
-    def __init__(self):
+    def __init__(self, frames: frozenset[int]):
+        self.frames = frames
         self.blocks: list[Block] = []
+        # For each element that might be a frame, its first block and, once closed, its end.
+        self.firsts: dict[int, int] = {}
+        self.ends: dict[int, int] = {}
         self.current = Element("", None, container=0)
         self.open_tags = Counter()
         self.n_elements = 0
@@ -147,16 +155,20 @@ class _Page:
         parent = self.current
         self.n_elements += 1
         self.open_tags[tag] += 1
+        is_frame = self.n_elements in self.frames
         self.current = Element(
             tag,
             parent,
             container=self.n_elements if is_block and tag not in TEXT_TAGS else parent.container,
-            zone=_zone(tag, attributes, parent) if is_block else parent.zone,
+            zone=_zone(tag, attributes, parent, is_frame) if is_block else parent.zone,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             unseen=parent.unseen or tag in UNSEEN_TAGS or bool(hidden),
             block_tag=tag if is_block else parent.block_tag,
             depth=parent.depth + is_block,
+            number=self.n_elements,
         )
+        if tag in _FRAME_TAGS and self.current.zone == Zone.FURNITURE:
+            self.firsts[self.n_elements] = len(self.blocks)
 
     def close(self, tag: str) -> None:
         """Close the innermost such element and all that were left open inside it."""
@@ -166,16 +178,35 @@ class _Page:
             if closed.tag in BLOCK_TAGS:
                 self.end_block()
                 self.least_depth = min(self.least_depth, self.current.depth)
+            if closed.number in self.firsts:
+                self.ends[closed.number] = len(self.blocks)
             if closed.tag == tag:
                 return
 
+    def find_frames(self) -> frozenset[int]:
+        """The elements that pass for furniture, but hold a headline and most of the prose."""
+        if not self.firsts or any(block.element.zone == Zone.CONTENT for block in self.blocks):
+            return frozenset()
+        is_headline = [block.element.block_tag == "h1" for block in self.blocks]
+        prose_chars = [
+            0 if headline else len(block.text) * (1 - block.link_share)
+            for block, headline in zip(self.blocks, is_headline)
+        ]
+        headlines, prose = (list(accumulate(v, initial=0)) for v in (is_headline, prose_chars))
+
+        def is_frame(first: int, end: int) -> bool:
+            holds_most = prose[end] - prose[first] > _FRAME_TEXT_SHARE * prose[-1]
+            return holds_most and headlines[end] > headlines[first]
+
+        return frozenset(
+            number
+            for number, first in self.firsts.items()
+            if is_frame(first, self.ends.get(number, len(self.blocks)))
+        )
 
-def page_blocks(page: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed.
 
-    Any text is accepted: unclosed elements end with their parent, and stray end tags are ignored.
-    """
-    state, done = _Page(), 0
+def _parse(page: str, frames: frozenset[int] = frozenset()) -> _Page:
+    state, done = _Page(frames), 0
     for markup in _MARKUP.finditer(page):
         state.add_text(page[done : markup.start()])
         done = markup.end()
@@ -185,4 +216,17 @@ def page_blocks(page: str) -> list[Block]:
             state.open(markup["tag"].lower(), markup["attributes"])
     state.add_text(page[done:])
     state.end_block()
+    return state
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The visible blocks of a page in order, with references decoded and white space collapsed.
+
+    Any text is accepted: unclosed elements end with their parent, and stray end tags are ignored.
+    Some sites put the whole page into a form, or into a box named after its sidebar. Such a frame
+    does not make furniture of what it holds.
+    """
+    state = _parse(page)
+    if frames := state.find_frames():
+        state = _parse(page, frames)
     return state.blocks
