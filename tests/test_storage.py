@@ -72,6 +72,19 @@ def test_an_export_is_always_at_the_same_path_and_spares_other_files(spark, tmp_
     assert "old" in "".join(path.read_text() for path in tmp_path.glob("_earlier/*/*.csv"))
 
 
+def test_an_export_that_cannot_take_its_place_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    def refusing_drafts(spark, source, target, move=folders.move):
+        if "_drafts" in source:
+            raise OSError("refused")
+        move(spark, source, target)
+
+    current = export_csv(frame(spark, AMOUNTS, [("old", 1)]), tmp_path)
+    monkeypatch.setattr(folders, "move", refusing_drafts)
+    with pytest.raises(OSError, match="refused"):
+        export_csv(frame(spark, AMOUNTS, [("new", 1)]), tmp_path)
+    assert_same_rows(spark.read.csv(current, header=True).collect(), [("old", "1")])
+
+
 def test_any_value_can_name_a_part(spark, tmp_path):
     keys = ["plain", "Plain", "", "007", "7", "../a=b%", "é" * 400]
     publish_table(frame(spark, AMOUNTS, [(key, 1) for key in keys]), tmp_path, split_by="key")

@@ -10,7 +10,7 @@ import logging
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -65,16 +65,20 @@ def read_published(spark: SparkSession, location: str, part: object = None) -> D
 def becoming_current(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield a new folder, which becomes ``current`` if the block ends without an error.
 
-    The export before it is kept under ``_earlier``, and nothing else in the location is touched.
-    Spark skips folders whose names begin with an underscore, so no reader sees a row twice.
+    The export before it is kept under ``_earlier``, or put back if the new one cannot take its
+    place. Nothing else in the location is touched. Spark skips folders whose names begin with an
+    underscore, so no reader sees a row twice.
     """
     name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft, current = folders.join(location, "_drafts", name), folders.join(location, CURRENT)
+    earlier = folders.join(location, "_earlier", name)
     yield draft
-    with _swapping:
+    with _swapping, ExitStack() as undo:
         if folders.exists(spark, current):
-            folders.move(spark, current, folders.join(location, "_earlier", name))
+            folders.move(spark, current, earlier)
+            undo.callback(folders.move, spark, earlier, current)
         folders.move(spark, draft, current)
+        undo.pop_all()
     log.info("Exported %s", current)
 
 
