@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -15,7 +16,7 @@ from tillcast.functions.metrics import log_error, sales_error
 from tillcast.models import ablation, boosting
 from tillcast.models.ablation import ablate
 from tillcast.models.budgets import FULL, Search
-from tillcast.models.data import TrainingData, cached, vectorize
+from tillcast.models.data import TrainingData, cached, evenly_dealt, vectorize
 from tillcast.models.evaluation import MetricEvaluator, score
 from tillcast.models.learners import BoostingSettings, ForestSettings
 from tillcast.models.search import cross_validate, draw_candidates, with_folds
@@ -54,6 +55,27 @@ def test_missing_and_infinite_inputs_become_zero(spark):
     assert [list(row.features) for row in vectors] == [[0, 0], [1, 0]]
 
 
+def test_training_rows_are_dealt_evenly_and_in_a_fixed_order(spark):
+    one_large_store = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
+    dealt = evenly_dealt(spark.range(4000).repartition(4, one_large_store))
+    rows = dealt.select(F.spark_partition_id(), "id").collect()
+    assert rows == sorted(rows) and sorted(row.id for row in rows) == list(range(4000))
+    assert all(900 < size < 1100 for size in Counter(row[0] for row in rows).values())
+
+
+def test_training_rows_are_scored_once_however_often_the_fit_is_repeated(data, monkeypatch):
+    scored = []
+
+    def watched(model, rows, metric, curve=boosting._error_curve):
+        scored.append((rows is data.train, model.getNumTrees))
+        return curve(model, rows, metric)
+
+    monkeypatch.setattr(boosting, "_error_curve", watched)
+    slow = replace(SMALL, learning_rate=0.1, row_share=1, input_share=1, patience=1, max_round=8)
+    fit = boosting.boost(data.train, data.validation, slow)
+    assert scored == [(False, 4), (False, 8), (True, len(fit.scores))]
+
+
 def test_boosting_stops_exactly_when_patience_runs_out(fit):
     assert SMALL.patience < fit.best_round
     assert fit.model.getNumTrees == len(fit.scores) == fit.best_round + SMALL.patience

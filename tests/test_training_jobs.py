@@ -187,9 +187,9 @@ def test_a_restarted_suite_keeps_its_finished_seeds(
     finished = train(replace(QUICK, seeds=range(767, 769)))
     fitted = []
 
-    def watched(train, validation, settings, boost=suites.boost):
+    def watched(train, validation, settings, boost=suites.boost, **options):
         fitted.append(settings.seed)
-        return boost(train, validation, settings)
+        return boost(train, validation, settings, **options)
 
     monkeypatch.setattr(suites, "boost", watched)
     runs = train()
@@ -293,7 +293,7 @@ def test_every_delivered_future_line_is_forecast_and_a_rerun_trains_nothing(
 ):
     lines = load_panel_files(spark, sample_dir)
     key = ["file_name", "id", "store", "sale_date"]
-    forecast = trials.forecast_from_files(spark, sample_dir, tmp_path)
+    forecast = trials.forecast_from_files(spark, sample_dir, workspace=tmp_path)
     assert_same_rows(forecast[key].collect(), lines.where("split = 'test'")[key].collect())
     usual = lines.where("sales > 0").groupBy("store").agg(F.median("sales").alias("usual"))
     open_days = forecast.join(lines.where("is_open = 1"), key, "semi").join(usual, "store")
@@ -301,7 +301,7 @@ def test_every_delivered_future_line_is_forecast_and_a_rerun_trains_nothing(
 
     monkeypatch.delattr(suites, "boost")
     before = file_states(tmp_path / "from_files" / "matrices")
-    again = trials.forecast_from_files(spark, sample_dir, tmp_path)
+    again = trials.forecast_from_files(spark, sample_dir, workspace=tmp_path)
     assert_same_rows(again.collect(), forecast.collect())
     assert before and file_states(tmp_path / "from_files" / "matrices") == before
     assert 0 < again.first().n_train <= lines.where("split = 'train'").count()

@@ -1,3 +1,3 @@
 """Profile, repair and forecast the daily sales of a retail chain on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"

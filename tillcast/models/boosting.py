@@ -18,11 +18,9 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.panel import TRAIN, VALIDATION
 from tillcast.functions.metrics import Metric, sales_error
 from tillcast.models.data import FEATURES, LABEL, PREDICTION
 from tillcast.models.learners import BoostingSettings
-from tillcast.operators.reshape import stack_tagged
 
 log = logging.getLogger(__name__)
 
@@ -57,20 +55,23 @@ def boost(
     metric: Metric = sales_error,
     track_train: bool = True,
 ) -> BoostedFit:
-    """Grow trees on ``train`` until ``metric`` on ``validation`` has stopped improving."""
-    watched = {TRAIN: train, VALIDATION: validation} if track_train else {VALIDATION: validation}
-    rows = stack_tagged(watched, "split").select("split", LABEL, FEATURES)
+    """Grow trees on ``train`` until ``metric`` on ``validation`` has stopped improving.
+
+    With ``track_train`` the training rows, which are far more, are scored too: once, and only by
+    the trees that are kept.
+    """
     n_rounds = 2 * settings.patience
     while True:
         # A fit that nearly reaches the limit would most likely have to be repeated.
         n_rounds = settings.max_round if 3 * n_rounds >= settings.max_round else 2 * n_rounds
         model = settings.estimator(n_rounds).fit(train)
-        curves = _error_curves(model, rows, metric)
-        scores = curves[VALIDATION]
+        scores = _error_curve(model, validation, metric)
         log.info("Seed %d, %d trees: best error %.5f", settings.seed, n_rounds, min(scores))
         end = min(_out_of_patience(scores, settings.patience), settings.max_round)
         if end <= n_rounds:
-            return BoostedFit(first_trees(model, end), scores[:end], curves[TRAIN][:end])
+            kept = first_trees(model, end)
+            train_scores = _error_curve(kept, train, metric) if track_train else []
+            return BoostedFit(kept, scores[:end], train_scores)
 
 
 def first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
@@ -118,8 +119,8 @@ def _leaf_table(model: GBTRegressionModel) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(values), np.cumsum([0, *map(len, values[:-1])])
 
 
-def _error_curves(model: GBTRegressionModel, rows: DataFrame, metric: Metric) -> dict[str, list]:
-    """Per split, the error after every tree, from one scan in which a row meets each tree once."""
+def _error_curve(model: GBTRegressionModel, rows: DataFrame, metric: Metric) -> list[float]:
+    """The error after every tree, from one scan in which a row meets each tree once."""
     table = rows.sparkSession.sparkContext.broadcast(_leaf_table(model))
 
     @F.arrow_udf("array<double>")
@@ -131,12 +132,10 @@ def _error_curves(model: GBTRegressionModel, rows: DataFrame, metric: Metric) ->
     predictions = running_sums(vector_to_array("leaves").cast("array<int>"))
     errors = (
         model.transform(rows, {model.leafCol: "leaves"})
-        .select("split", LABEL, F.posexplode_outer(predictions).alias("round", PREDICTION))
-        .groupBy("split", "round")
+        .select(LABEL, F.posexplode_outer(predictions).alias("round", PREDICTION))
+        .groupBy("round")
         .agg(metric(F.col(LABEL), F.col(PREDICTION)))
     )
-    curves = {TRAIN: [], VALIDATION: []}
-    for split, _, error in sorted(errors.collect()):
-        curves[split].append(error)
+    curve = [error for _, error in sorted(errors.collect())]
     table.destroy()
-    return curves
+    return curve

@@ -41,6 +41,17 @@ def labelled_vectors(matrix: StoredMatrix, split: str) -> DataFrame:
     return vectorize(labelled_rows(matrix, split), matrix.inputs)
 
 
+def evenly_dealt(rows: DataFrame) -> DataFrame:
+    """Stored rows in as many partitions as their scan has, but equally full and in order of id.
+
+    The files are cut by store, and every level of every tree waits for the fullest partition.
+    The fixed order gives a recomputed partition the same random draws as the lost one.
+    """
+    with tuned(rows.sparkSession, SMALL_SPLITS):
+        n_partitions = rows.select("id").rdd.getNumPartitions()
+    return rows.repartition(max(1, n_partitions), "id").sortWithinPartitions("id")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for a block. Lost parts are recomputed from its source."""
@@ -66,7 +77,7 @@ class TrainingData:
 @contextmanager
 def training_data(matrix: StoredMatrix) -> Iterator[TrainingData]:
     """Assemble both splits once for all the fits of a job."""
-    train = labelled_vectors(matrix, TRAIN).drop("sales")
+    train = vectorize(evenly_dealt(labelled_rows(matrix, TRAIN).drop("sales")), matrix.inputs)
     with cached(train), cached(labelled_vectors(matrix, VALIDATION)) as validation:
         data = TrainingData(train, validation, train.count(), validation.count())
         if not data.n_train or not data.n_validation:

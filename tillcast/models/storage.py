@@ -28,7 +28,7 @@ class SavedModel:
     """A published model.
 
     ``ntree_limit`` is its best tree count and ``score`` the validation error there. A boosted
-    model also has its validation and training errors after every tree.
+    model also has its validation errors after every tree, and its training errors if tracked.
     """
 
     spark: SparkSession

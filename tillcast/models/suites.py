@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import run_each
 from tillcast.features.storage import StoredMatrix
+from tillcast.functions.metrics import sales_error
 from tillcast.models.blending import best_runs, board_scores, is_plausible
 from tillcast.models.boosting import boost
 from tillcast.models.data import PREDICTION, TrainingData, training_data
+from tillcast.models.evaluation import score
 from tillcast.models.learners import BoostingSettings, as_json
 from tillcast.models.storage import BOOSTED, ModelStore
 from tillcast.operators.reshape import stack
@@ -115,13 +117,13 @@ class Suite:
     def _add_run(
         self, data: TrainingData, inputs: Sequence[str], settings: BoostingSettings, parameters: str
     ) -> None:
-        fit = boost(data.train, data.validation, settings)
+        fit = boost(data.train, data.validation, settings, track_train=False)
         record = {
             "suite": self.name,
             "random_state": settings.seed,
             "run_at": datetime.now(UTC).replace(tzinfo=None),
             "score": fit.best_score,
-            "train_score": fit.train_scores[fit.best_round - 1],
+            "train_score": score(fit.best_model(), data.train, sales_error),
             "model": BOOSTED,
             "parameters": parameters,
             "ntree_limit": fit.best_round,

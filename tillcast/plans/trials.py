@@ -1,10 +1,12 @@
 """Trial runs of the training jobs: all rows, but models small enough to finish in a minute.
 
-Use them to check new data or a new cluster before spending hours on the real sizes.
+Use them to check new data or a new cluster before spending hours on the real sizes. Each takes
+the options of the job that it tries out.
 """
 
 from dataclasses import replace
-from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.budgets import QUICK
 from tillcast.models.learners import BoostingSettings
@@ -15,21 +17,90 @@ from tillcast.streaming import forecasts
 _IMPATIENT = BoostingSettings(max_depth=5, learning_rate=1.0, max_bins=64, patience=2)
 EARLY_STOPPING = replace(QUICK, boosted=_IMPATIENT, member=_IMPATIENT, seeds=range(767, 771))
 
-compare_models = partial(training.compare_models, budget=QUICK)
-train_forest = partial(training.train_forest, budget=QUICK)
-train_boosted = partial(training.train_boosted, budget=QUICK)
-feature_importance = partial(training.feature_importance, budget=QUICK)
-rescore_saved_models = partial(training.rescore_saved_models, budget=QUICK)
-train_seed_ensemble = partial(training.train_seed_ensemble, budget=QUICK)
-tune_forest = partial(training.tune_forest, budget=QUICK)
-tune_boosted = partial(training.tune_boosted, budget=QUICK)
-feature_ablation = partial(training.feature_ablation, budget=QUICK)
-single_forecast = partial(forecasting.single_forecast, budget=QUICK)
-ensemble_forecast = partial(forecasting.ensemble_forecast, budget=QUICK)
-forecast_each_run = partial(forecasting.forecast_each_run, budget=QUICK)
-ensemble_size_trials = partial(forecasting.ensemble_size_trials, budget=QUICK)
-forecast_from_files = partial(forecasting.forecast_from_files, budget=QUICK)
-stream_forecast = partial(forecasts.stream_forecast, budget=QUICK)
-
-boosting_curve = partial(training.boosting_curve, budget=EARLY_STOPPING)
-backtest_ensemble = partial(backtesting.backtest_ensemble, budget=EARLY_STOPPING, top=2)
+_SMALL = {"budget": QUICK}
+_STOPPING = {"budget": EARLY_STOPPING}
+
+
+def compare_models(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Compare the linear model with a small forest and a few boosted trees."""
+    return training.compare_models(spark, data_dir, **_SMALL | options)
+
+
+def train_forest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Train and score a small forest."""
+    return training.train_forest(spark, data_dir, **_SMALL | options)
+
+
+def train_boosted(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Train, score and save a few boosted trees."""
+    return training.train_boosted(spark, data_dir, **_SMALL | options)
+
+
+def feature_importance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Rank the inputs that those trees split on."""
+    return training.feature_importance(spark, data_dir, **_SMALL | options)
+
+
+def rescore_saved_models(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Reload the small models and score them again."""
+    return training.rescore_saved_models(spark, data_dir, **_SMALL | options)
+
+
+def train_seed_ensemble(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Train a suite of three small models."""
+    return training.train_seed_ensemble(spark, data_dir, **_SMALL | options)
+
+
+def tune_forest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Cross-validate two small forests."""
+    return training.tune_forest(spark, data_dir, **_SMALL | options)
+
+
+def tune_boosted(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Cross-validate two learning rates on a few trees."""
+    return training.tune_boosted(spark, data_dir, **_SMALL | options)
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Train a few shallow trees once without each input."""
+    return training.feature_ablation(spark, data_dir, **_SMALL | options)
+
+
+def single_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Forecast with a few boosted trees."""
+    return forecasting.single_forecast(spark, data_dir, **_SMALL | options)
+
+
+def ensemble_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Forecast with a blend of the small suite."""
+    return forecasting.ensemble_forecast(spark, data_dir, **_SMALL | options)
+
+
+def forecast_each_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Forecast with each model of the small suite."""
+    return forecasting.forecast_each_run(spark, data_dir, **_SMALL | options)
+
+
+def ensemble_size_trials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Score the blends of the small suite's best models."""
+    return forecasting.ensemble_size_trials(spark, data_dir, **_SMALL | options)
+
+
+def forecast_from_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Go from delivered files to the forecast of a small suite."""
+    return forecasting.forecast_from_files(spark, data_dir, **_SMALL | options)
+
+
+def stream_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Forecast a stream of feature rows with a few boosted trees."""
+    return forecasts.stream_forecast(spark, data_dir, **_SMALL | options)
+
+
+def boosting_curve(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show the errors of shallow trees until early stopping ends them."""
+    return training.boosting_curve(spark, data_dir, **_STOPPING | options)
+
+
+def backtest_ensemble(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Backtest four models that stop early, and blend the best two."""
+    return backtesting.backtest_ensemble(spark, data_dir, **_STOPPING | {"top": 2} | options)
