@@ -114,7 +114,7 @@ def test_components_of_a_long_path_a_star_and_random_links(spark, links_at_once)
     rng.shuffle(links)
     table = frame(spark, "a BIGINT, b BIGINT", links)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        found = connected_components(table, links_at_once).collect()
+        found = connected_components(table, len(links), links_at_once).collect()
     roots = plain_roots({node for link in links for node in link}, links)
     assert sorted(map(tuple, found)) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
 

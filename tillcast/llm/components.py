@@ -11,10 +11,22 @@ from tillcast.llm.tasks import Batches, map_batches
 from tillcast.sources.folders import materialize
 
 
-def _downward(links: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct links, each from its larger ``node`` to its smaller ``target``."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("target")
-    return materialize(links.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+    return materialize(links.where(one != other).select(*ends).distinct())
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour, if that is smaller, and whether it is the only one."""
+    ways = ("node", "target"), ("target", "node")
+    ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("other")) for one, other in ways]
+    return materialize(
+        edges.select(F.inline(F.array(*ends)))
+        .groupBy("node")
+        .agg(F.min("other").alias("parent"), (F.min("other") == F.max("other")).alias("settled"))
+        .where(F.col("parent") < F.col("node"))
+    )
 
 
 def _stars(links: np.ndarray) -> pa.RecordBatch:
@@ -26,10 +38,10 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    return pa.record_batch({"one": nodes, "other": nodes[root]})
+    return pa.record_batch({"node": nodes, "target": nodes[root]}).filter(nodes != nodes[root])
 
 
-def _shortened(links: DataFrame, links_at_once: int) -> DataFrame:
+def _shortened(links: DataFrame, n_tasks: int, links_at_once: int) -> DataFrame:
     def shorten(batches: Batches) -> Batches:
         held, n_held = [], 0
         for batch in batches:
@@ -41,29 +53,32 @@ def _shortened(links: DataFrame, links_at_once: int) -> DataFrame:
         if held:
             yield _stars(np.hstack(held))
 
-    stored = materialize(links.toDF("one", "other").where("one != other"))
-    n_tasks = max(1, math.ceil(stored.count() / links_at_once))
-    return map_batches(stored.coalesce(n_tasks), shorten, "one BIGINT, other BIGINT")
+    dealt = links.toDF("one", "other").where("one != other").repartition(n_tasks)
+    return map_batches(dealt, shorten, "node BIGINT, target BIGINT")
 
 
-def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> DataFrame:
+def connected_components(
+    links: DataFrame, expected_links: int, links_at_once: int = 1_000_000
+) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for every node that is no root.
 
-    ``links`` has two columns of nodes. Tasks first resolve ``links_at_once`` at a time. Then, in
-    each pass, a node takes its smallest neighbour as its parent, its link to the parent moves on
-    to the grandparent, and its other links pass to the parents of their ends (after Liu and
-    Tarjan, 2019). Paths halve, so the passes are few, and no step gathers a node's neighbours: a
-    component may be of any size.
+    ``links`` has two columns of nodes and is computed once. ``expected_links`` is a guess at its
+    length, which sets only the number of tasks.
+
+    Tasks first resolve ``links_at_once`` at a time. Then, in each pass, a node takes its smallest
+    neighbour as its parent, its link to the parent moves on to the grandparent, and its other
+    links pass to the parents of their ends (after Liu and Tarjan, 2019), until no node with a
+    parent has another link. Paths halve, so the passes are few, and no step gathers a node's
+    neighbours: a component may be of any size.
     """
-    edges = _downward(_shortened(links, links_at_once), F.col("one"), F.col("other"), F.lit(True))
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("node").agg(F.min("target").alias("parent")))
-        onward = parents.toDF("target", "beyond")
+    n_tasks = max(1, math.ceil(expected_links / links_at_once))
+    edges = materialize(_shortened(links, n_tasks, links_at_once))
+    while not (parents := _parents(edges)).where("NOT settled").isEmpty():
+        onward = parents.select(F.col("node").alias("target"), F.col("parent").alias("beyond"))
         to_parent = F.col("target") == F.col("parent")
         edges = _downward(
             edges.join(parents, "node").join(onward, "target", "left"),
             F.when(to_parent, F.col("node")).otherwise(F.col("parent")),
             F.coalesce("beyond", "target"),
-            moved=~to_parent | F.col("beyond").isNotNull(),
         )
-    return edges.select("node", F.col("target").alias("root"))
+    return parents.select("node", F.col("parent").alias("root"))

@@ -148,7 +148,7 @@ def _seats_across_slices(members: DataFrame, roots: DataFrame) -> DataFrame:
         "label", F.coalesce("root", "doc_id")
     )
     main_share = F.max("places") / F.sum("places")
-    unfinished = materialize(
+    unfinished = (
         labelled.groupBy("bucket", "n_slices", "label")
         .agg(F.sum(_places()).alias("places"))
         .groupBy("bucket", "n_slices")
@@ -185,7 +185,7 @@ def _confirmed_links(seats: DataFrame, suspects: DataFrame, similarity: Similari
 
     survivors = map_batches(by_tile(seats), prune, seats.drop("signature").schema.toDDL())
     with_texts = survivors.join(suspects.select("serial", "signature", "text"), "serial")
-    return materialize(map_batches(by_tile(with_texts), confirm, "one BIGINT, other BIGINT"))
+    return map_batches(by_tile(with_texts), confirm, "one BIGINT, other BIGINT")
 
 
 def find_near_duplicates(
@@ -221,14 +221,16 @@ def find_near_duplicates(
 
     suspects = _suspects(texts, distinct, similarity, slice_size)
     links = _confirmed_links(_seats_within_slices(_memberships(suspects)), suspects, similarity)
-    roots = connected_components(links.union(copies))
+    n_docs = sketches.count()
+    roots = connected_components(links.union(copies), n_docs)
     crowd = suspects.where(F.array_max("buckets.n_slices") > 1)
     if n_shingles := crowd.agg(F.sum("n_shingles")).first()[0]:
         crowded = _memberships(_linkable_in_crowds(crowd, n_shingles, similarity))
         crowded = crowded.where(F.col("n_slices") > 1)
-        links = _confirmed_links(_seats_across_slices(crowded, roots), suspects, similarity)
+        seats = _seats_across_slices(crowded, roots)
+        links = materialize(_confirmed_links(seats, suspects, similarity))
         if not links.isEmpty():
-            roots = connected_components(links.union(roots))
+            roots = connected_components(links.union(roots), n_docs)
 
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id",
