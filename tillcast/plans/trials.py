@@ -21,86 +21,86 @@ _SMALL = {"budget": QUICK}
 _STOPPING = {"budget": EARLY_STOPPING}
 
 
-def compare_models(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Compare the linear model with a small forest and a few boosted trees."""
-    return training.compare_models(spark, data_dir, **_SMALL | options)
+    return training.compare_models(spark, data_dir, *args, **_SMALL | options)
 
 
-def train_forest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Train and score a small forest."""
-    return training.train_forest(spark, data_dir, **_SMALL | options)
+    return training.train_forest(spark, data_dir, *args, **_SMALL | options)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Train, score and save a few boosted trees."""
-    return training.train_boosted(spark, data_dir, **_SMALL | options)
+    return training.train_boosted(spark, data_dir, *args, **_SMALL | options)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Rank the inputs that those trees split on."""
-    return training.feature_importance(spark, data_dir, **_SMALL | options)
+    return training.feature_importance(spark, data_dir, *args, **_SMALL | options)
 
 
-def rescore_saved_models(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def rescore_saved_models(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Reload the small models and score them again."""
-    return training.rescore_saved_models(spark, data_dir, **_SMALL | options)
+    return training.rescore_saved_models(spark, data_dir, *args, **_SMALL | options)
 
 
-def train_seed_ensemble(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def train_seed_ensemble(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Train a suite of three small models."""
-    return training.train_seed_ensemble(spark, data_dir, **_SMALL | options)
+    return training.train_seed_ensemble(spark, data_dir, *args, **_SMALL | options)
 
 
-def tune_forest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def tune_forest(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Cross-validate two small forests."""
-    return training.tune_forest(spark, data_dir, **_SMALL | options)
+    return training.tune_forest(spark, data_dir, *args, **_SMALL | options)
 
 
-def tune_boosted(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def tune_boosted(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Cross-validate two learning rates on a few trees."""
-    return training.tune_boosted(spark, data_dir, **_SMALL | options)
+    return training.tune_boosted(spark, data_dir, *args, **_SMALL | options)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Train a few shallow trees once without each input."""
-    return training.feature_ablation(spark, data_dir, **_SMALL | options)
+    return training.feature_ablation(spark, data_dir, *args, **_SMALL | options)
 
 
-def single_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def single_forecast(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Forecast with a few boosted trees."""
-    return forecasting.single_forecast(spark, data_dir, **_SMALL | options)
+    return forecasting.single_forecast(spark, data_dir, *args, **_SMALL | options)
 
 
-def ensemble_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ensemble_forecast(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Forecast with a blend of the small suite."""
-    return forecasting.ensemble_forecast(spark, data_dir, **_SMALL | options)
+    return forecasting.ensemble_forecast(spark, data_dir, *args, **_SMALL | options)
 
 
-def forecast_each_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def forecast_each_run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Forecast with each model of the small suite."""
-    return forecasting.forecast_each_run(spark, data_dir, **_SMALL | options)
+    return forecasting.forecast_each_run(spark, data_dir, *args, **_SMALL | options)
 
 
-def ensemble_size_trials(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ensemble_size_trials(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Score the blends of the small suite's best models."""
-    return forecasting.ensemble_size_trials(spark, data_dir, **_SMALL | options)
+    return forecasting.ensemble_size_trials(spark, data_dir, *args, **_SMALL | options)
 
 
-def forecast_from_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def forecast_from_files(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Go from delivered files to the forecast of a small suite."""
-    return forecasting.forecast_from_files(spark, data_dir, **_SMALL | options)
+    return forecasting.forecast_from_files(spark, data_dir, *args, **_SMALL | options)
 
 
-def stream_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_forecast(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Forecast a stream of feature rows with a few boosted trees."""
-    return forecasts.stream_forecast(spark, data_dir, **_SMALL | options)
+    return forecasts.stream_forecast(spark, data_dir, *args, **_SMALL | options)
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Show the errors of shallow trees until early stopping ends them."""
-    return training.boosting_curve(spark, data_dir, **_STOPPING | options)
+    return training.boosting_curve(spark, data_dir, *args, **_STOPPING | options)
 
 
-def backtest_ensemble(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def backtest_ensemble(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
     """Backtest four models that stop early, and blend the best two."""
-    return backtesting.backtest_ensemble(spark, data_dir, **_STOPPING | {"top": 2} | options)
+    return backtesting.backtest_ensemble(spark, data_dir, *args, **_STOPPING | {"top": 2} | options)
