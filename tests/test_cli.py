@@ -8,6 +8,7 @@ import pytest
 from tillcast.cli import build_parser, job_arguments, main
 from tillcast.functions.metrics import sales_error
 from tillcast.models.budgets import FULL, QUICK
+from tillcast.operators.summaries import Median, Sum
 from tillcast.operators.user_functions import ByRows
 from tillcast.settings import FeatureSettings
 
@@ -32,8 +33,17 @@ def test_sizes_change_single_values_of_a_budget():
 def test_options_change_a_jobs_own_defaults():
     options = build_parser().parse_args(["backtest_ensemble", "data", "--week-days", "14"])
     assert job_arguments(options)["settings"].as_of == date(2014, 8, 1)
-    options = build_parser().parse_args(["custom_features", "data", "--context", "promo"])
-    assert job_arguments(options) == {"cut": ByRows(["promo"])}
+
+
+def test_figures_are_given_by_name_and_sql():
+    words = ["custom_group_features", "data", "--by", "state", "--cut", "rows"]
+    words += ["--sums", "all=sales", "promoted=if(promo = 1, sales, 0)", "--medians", "usual=sales"]
+    figures = {"all": Sum("sales"), "promoted": Sum("if(promo = 1, sales, 0)")}
+    assert job_arguments(build_parser().parse_args(words)) == {
+        "by": ["state"],
+        "figures": {**figures, "usual": Median("sales")},
+        "cut": ByRows(),
+    }
 
 
 def test_parameters_without_a_default_are_required(capsys):

@@ -12,7 +12,8 @@ from pkgutil import resolve_name
 from tillcast.functions.metrics import METRICS, Metric
 from tillcast.jobs import JOBS, Job
 from tillcast.models.budgets import BUDGETS, Budget, resized
-from tillcast.operators.user_functions import ByPeriod, ByRows, Cut
+from tillcast.operators.summaries import Figures, Median, Series, Sum
+from tillcast.operators.user_functions import ByPeriod, ByRows, Cut, Whole
 from tillcast.session import local_session, open_session
 from tillcast.settings import FeatureSettings
 from tillcast.sources.exports import export_table
@@ -22,6 +23,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _COUNT = {"type": int, "metavar": "N"}
 _FLAG = {"action": "store_true"}
 _FUNCTION = {"type": resolve_name, "metavar": "MODULE:NAME"}
+_FIGURES = {"nargs": "+", "type": lambda text: text.split("=", 1), "metavar": "NAME=SQL"}
 
 _OPTIONS = {
     "workspace": {"metavar": "URI", "help": "where matrices, models, runs and state are kept"},
@@ -45,8 +47,15 @@ _OPTIONS = {
     "store_function": {**_FUNCTION, "help": "a function from a pandas table to a pandas table"},
     "row_columns": {"metavar": "DDL", "help": "the columns that the row function adds"},
     "store_columns": {"metavar": "DDL", "help": "the columns that the store function adds"},
-    "context": {"nargs": "*", "help": "cut stores by rows; the columns needed of other rows"},
-    "period_days": {**_COUNT, "help": "cut stores into periods of this length"},
+    "group_function": {**_FUNCTION, "help": "a function from a table and figures to a table"},
+    "group_columns": {"metavar": "DDL", "help": "the columns that the group function adds"},
+    "by": {"nargs": "+", "metavar": "COLUMN", "help": "group by each of these in turn"},
+    "sums": {**_FIGURES, "help": "sums over the whole group that the function takes"},
+    "medians": {**_FIGURES, "help": "medians of the whole group that the function takes"},
+    "aggregates": {**_FIGURES, "help": "other aggregates that the function takes"},
+    "series": {**_FIGURES, "help": "aggregates per date that the function takes"},
+    "cut": {"choices": ("rows", "period", "whole"), "help": "how a group may be cut into pieces"},
+    "period_days": {**_COUNT, "help": "cut groups into periods of this length"},
     "overlap_days": {**_COUNT, "help": "the days needed before and after a period"},
     "schema": {"metavar": "DDL", "help": "the columns that the function returns"},
     "budget": {"choices": BUDGETS, "help": "how large the models are (default: full)"},
@@ -85,8 +94,15 @@ def _metric(metric: str) -> Metric:
     return METRICS[metric]
 
 
-def _cut(context: list[str] | None = None, period_days: int = 28, overlap_days: int = 0) -> Cut:
-    return ByPeriod(period_days, overlap_days) if context is None else ByRows(context)
+def _cut(cut: str = "period", period_days: int = 28, overlap_days: int = 0) -> Cut:
+    return {"rows": ByRows(), "period": ByPeriod(period_days, overlap_days), "whole": Whole()}[cut]
+
+
+def _figures(
+    sums: Sequence = (), medians: Sequence = (), aggregates: Sequence = (), series: Sequence = ()
+) -> Figures:
+    kinds = {Sum: sums, Median: medians, str: aggregates, Series: series}
+    return {name: kind(sql) for kind, given in kinds.items() for name, sql in given}
 
 
 # Job parameters that are built from options: those that their builders take.
@@ -96,6 +112,7 @@ _BUILDERS = {
     "budget": _budget,
     "metric": _metric,
     "cut": _cut,
+    "figures": _figures,
 }
 
 

@@ -22,6 +22,18 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def require_within_limit(sizes: DataFrame, advice: str) -> None:
+    """Raise an error that names the largest group, if its ``count`` is too much for one task."""
+    limit = group_limit(sizes.sparkSession)
+    if largest := sizes.where(F.col("count") > limit).orderBy(F.desc("count")).first():
+        group = largest.asDict()
+        n_rows = group.pop("count")
+        raise ValueError(
+            f"{group} would bring {n_rows} rows together, but {GROUP_LIMIT_SETTING} is {limit}. "
+            f"{advice}."
+        )
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that have more rows than :func:`group_limit` allows.

@@ -1,122 +1,243 @@
 """Running a user's own Python code on Spark.
 
-No general rule can split the input of an arbitrary function, and one store may be far too large
-for a task. So the caller declares what the function needs to see together, by choosing a cut, and
-that cut is applied to every store alike.
+One group may be far too large for a task, so a function of a group runs in two passes. Spark first
+reduces each group to the *figures* that the caller names. The function is then called on *pieces*
+of the group, and every call gets the figures of the whole group.
+
+No general rule can split the input of an arbitrary function, so the caller chooses the *cut*. It is
+applied to every group alike, and where it cannot give the answer of the uncut group, the job fails.
 """
 
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillcast.operators.skew import group_limit, lookup
+from tillcast.operators.skew import group_limit, lookup, require_within_limit
+from tillcast.operators.summaries import N_ROWS, Expression, Figures, Series, as_column, summarise
 from tillcast.sources.folders import materialize
 
 RowFunction = Callable[[dict], Mapping[str, object]]
-StoreFunction = Callable[[pd.DataFrame], pd.DataFrame]
+GroupFunction = Callable[..., pd.DataFrame]
+
+# The rows, and the summary of their group, each once for every piece that needs it.
+_Pieces = tuple[DataFrame, DataFrame]
+_Call = Callable[[pa.Table], pa.Table]
 
 _PIECE, _OWN = "_part", "_own"
 
+# Tasks receive this code with their closures, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-@dataclass(frozen=True)
+
+def _call_once(call: _Call, piece: pa.Table) -> pa.Table:
+    return call(piece)
+
+
+def _call_for_own_dates(call: _Call, piece: pa.Table) -> pa.Table:
+    result = call(piece.drop_columns(_OWN))
+    own_dates = piece["sale_date"].filter(piece[_OWN]).unique()
+    return result.filter(pc.is_in(result["sale_date"], own_dates))
+
+
+def _same_rows(one: pa.Table, other: pa.Table) -> bool:
+    """Whether two tables differ at most in their order and by rounding."""
+    flat = [field for field in one.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
+    return one.num_rows == other.num_rows and all(
+        np.allclose(left, right, rtol=1e-9, atol=1e-15, equal_nan=True)
+        if pa.types.is_floating(left.type)
+        else left.equals(right)
+        for left, right in zip(one.sort_by(order).columns, other.sort_by(order).columns)
+    )
+
+
+def _call_and_verify(call: _Call, piece: pa.Table) -> pa.Table:
+    result = call(piece)
+    shares = [share for share in (piece[:1], piece[1::2], piece[2::2]) if share.num_rows]
+    if len(shares) > 1 and not _same_rows(result, pa.concat_tables(map(call, shares))):
+        raise ValueError(
+            "The function's result depends on which rows it is given together. Pass what it needs "
+            "of the other rows as figures, or choose another cut than ByRows."
+        )
+    return result
+
+
+@dataclass(frozen=True, kw_only=True)
 class ByRows:
-    """For a function that gives rows for rows, and needs only an outline of the store's others.
+    """For a function that needs nothing of a group's other rows but the figures. Takes any size.
+
+    A call gets a share of the group's rows, of at most about ``spark.tillcast.maxGroupRows``.
 
-    A call gets a bounded share of the store's rows. It also gets at least one real row for every
-    date and combination of the ``context`` columns that the store has, so the function may ask
-    whether such a row exists, but not how many. Its result must have ``row_id``.
+    Attributes:
+        verify: Also run every piece in three parts, and fail if that changes the result. A function
+            that sums or shifts the rows it is given then fails on the smallest test, instead of
+            going wrong on the first large group. This doubles the function's work.
     """
 
-    context: Sequence[str] = ()
-
-    owner_column = "row_id"
-
-    def pieces(self, days: DataFrame) -> DataFrame:
-        """The rows, each in its own piece, and the outline in the store's other pieces."""
-        n_pieces = F.ceil(F.count("*") / group_limit(days.sparkSession)).alias("_n_parts")
-        sizes = materialize(days.groupBy("store").agg(n_pieces).where("_n_parts > 1"))
-        sized = lookup(days, sizes, ["store"], ["row_id"]).fillna(1, ["_n_parts"])
-        home = F.pmod(F.xxhash64("row_id"), F.col("_n_parts"))
-        outline = (
-            sized.where("_n_parts > 1")
-            .groupBy("store", "sale_date", *self.context)
-            .agg(F.min_by(F.struct("*"), "row_id").alias("example"))
-            .select("example.*")
-            .withColumn(_PIECE, F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1)))
-            .where(F.col(_PIECE) != home)
+    verify: bool = True
+
+    @property
+    def run(self) -> Callable[[_Call, pa.Table], pa.Table]:
+        """How a task gets the result of a piece."""
+        return _call_and_verify if self.verify else _call_once
+
+    def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
+        """Deal the rows by hash, so that a retried task deals them the same way again."""
+        n_pieces = F.ceil(F.col(N_ROWS) / group_limit(rows.sparkSession))
+        large = materialize(summary.select(*by, n_pieces.alias("_n_parts")).where("_n_parts > 1"))
+        piece = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_n_parts")), F.lit(0))
+        return (
+            lookup(rows, large, by, rows.columns).select(*rows.columns, piece.alias(_PIECE)),
+            summary.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), n_pieces - 1))),
         )
-        dealt = sized.withColumn(_PIECE, home).unionByName(outline)
-        return dealt.select(*days.columns, _PIECE, (F.col(_PIECE) == home).alias(_OWN))
 
 
 @dataclass(frozen=True)
 class ByPeriod:
-    """For a function that needs all rows of a store, but only of nearby dates.
+    """For a function that needs all rows of a group, but only of nearby dates.
 
     A call gets a period of ``period_days`` and ``overlap_days`` on either side of it. Its result
-    must have ``sale_date``, and counts for the dates of the period on which the store has rows.
+    must have ``sale_date``, and counts for the dates of the period on which the group has rows.
+    If any call would get more rows than a task may hold, the job is refused before it starts.
     """
 
     period_days: int = 28
     overlap_days: int = 0
 
-    owner_column = "sale_date"
+    run = staticmethod(_call_for_own_dates)
 
-    def pieces(self, days: DataFrame) -> DataFrame:
-        """Each row in its own period and in those that it overlaps."""
+    def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
+        """Put each row into its own period and those that it overlaps."""
 
         def period(shift: int) -> Column:
             return F.floor((F.unix_date("sale_date") + shift) / self.period_days)
 
         reached = F.sequence(period(-self.overlap_days), period(self.overlap_days))
-        dealt = days.withColumn(_PIECE, F.explode(reached))
-        return dealt.withColumn(_OWN, F.col(_PIECE) == period(0))
+        dealt = rows.withColumn(_PIECE, F.explode_outer(reached))
+        sizes = materialize(dealt.groupBy(*by, _PIECE).count())
+        require_within_limit(sizes.drop(_PIECE), "Shorten the period, or use ByRows with figures")
+        return (
+            dealt.withColumn(_OWN, F.col(_PIECE).eqNullSafe(period(0))),
+            lookup(sizes.drop("count"), summary, by, [_PIECE]),
+        )
 
 
 @dataclass(frozen=True)
 class ByDay:
-    """For a function that needs a store's whole series, but only these ``aggregates`` per date."""
+    """For a function that needs a group's whole series, but only these ``aggregates`` per date."""
 
-    aggregates: Mapping[str, Column]
+    aggregates: Mapping[str, Expression]
 
-    owner_column = None
+    run = staticmethod(_call_once)
 
-    def pieces(self, days: DataFrame) -> DataFrame:
-        """One piece per store, whose length the calendar bounds."""
-        figures = [aggregate.alias(name) for name, aggregate in self.aggregates.items()]
-        series = days.groupBy("store", "sale_date").agg(*figures)
-        return series.withColumns({_PIECE: F.lit(0), _OWN: F.lit(True)})
+    def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
+        """Make one piece of each group, whose length the calendar bounds."""
+        figures = [as_column(aggregate).alias(name) for name, aggregate in self.aggregates.items()]
+        series = rows.groupBy(*by, "sale_date").agg(*figures)
+        return series.withColumn(_PIECE, F.lit(0)), summary.withColumn(_PIECE, F.lit(0))
 
 
-Cut = ByRows | ByPeriod | ByDay
+@dataclass(frozen=True)
+class Whole:
+    """For any function at all: a call gets all rows of a group.
+
+    If any group has more rows than a task may hold, the job is refused before it starts.
+    """
+
+    run = staticmethod(_call_once)
+
+    def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
+        """Make one piece of each group."""
+        sizes = summary.select(*by, F.col(N_ROWS).alias("count"))
+        require_within_limit(sizes, "Use ByRows with figures, ByPeriod or ByDay")
+        return rows.withColumn(_PIECE, F.lit(0)), summary.withColumn(_PIECE, F.lit(0))
+
+
+Cut = ByRows | ByPeriod | ByDay | Whole
 
 
-def map_stores(days: DataFrame, function: StoreFunction, schema: str, cut: Cut) -> DataFrame:
-    """Call ``function`` on every piece of every store, and stack what it gives for their own rows.
+def _as_series(pairs: pa.ChunkedArray) -> pd.Series:
+    index, values = map(pd.arrays.ArrowExtensionArray, pc.list_flatten(pairs).flatten())
+    return pd.Series(values, index)
+
+
+def map_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    function: GroupFunction,
+    schema: StructType | str,
+    figures: Figures | None = None,
+    cut: Cut | None = None,
+) -> DataFrame:
+    """Call ``function(piece, **figures)`` on every piece of every group, and stack the results.
+
+    A piece is a pandas table, in order of ``sale_date`` and ``row_id`` if it has them, whose
+    Arrow-backed columns keep their types and nulls. A figure arrives as a plain value, None for
+    null, or as a pandas series. The function returns a table with the columns of ``schema``.
+
+    Args:
+        by: The grouping columns. A row with a null in one is in no group. The function never sees
+            it, and it is handed through with null in the columns of ``schema`` that it lacks.
+        cut: By default ``ByRows`` if there are figures, and otherwise ``Whole``.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    cut, figures = cut or (ByRows() if figures else Whole()), figures or {}
+    fields, run = to_arrow_schema(schema), cut.run
+    is_series = {name: isinstance(figure, Series) for name, figure in figures.items()}
+
+    def on_piece(piece: pa.Table, summary: pa.Table) -> pa.Table:
+        def call(share: pa.Table) -> pa.Table:
+            values = {
+                name: _as_series(summary[name]) if series else summary[name][0].as_py()
+                for name, series in is_series.items()
+            }
+            given = function(share.to_pandas(types_mapper=pd.ArrowDtype), **values)
+            return pa.Table.from_pandas(given, fields, preserve_index=False, nthreads=1)
+
+        if not piece.num_rows:
+            return fields.empty_table()
+        order = [name for name in (_PIECE, "sale_date", "row_id") if name in piece.column_names]
+        ordered = piece.sort_by([(name, "ascending") for name in order])
+        return run(call, ordered.drop_columns(_PIECE))
+
+    has_no_group = reduce(or_, [F.col(key).isNull() for key in by])
+    grouped = rows.where(~has_no_group)
+    pieces, summaries = cut.pieces(grouped, materialize(summarise(grouped, by, figures)), by)
+    both = pieces.groupBy(*by, _PIECE).cogroup(summaries.groupBy(*by, _PIECE))
+    as_they_are = [
+        (rows[field.name] if field.name in rows.columns else F.lit(None)).try_cast(field.dataType)
+        for field in schema
+    ]
+    return both.applyInArrow(on_piece, schema).union(rows.where(has_no_group).select(as_they_are))
+
+
+def with_group_columns(
+    rows: DataFrame,
+    by: Sequence[str],
+    function: GroupFunction,
+    added: str,
+    figures: Figures | None = None,
+    cut: Cut | None = None,
+) -> DataFrame:
+    """:func:`map_groups` for a function that returns its rows with the columns ``added``.
 
-    It gets a pandas table in date order whose Arrow-backed columns keep their types and nulls,
-    and returns one with the columns of ``schema``.
+    An added column that the rows have already takes that one's place, with its new type.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    owner = cut.owner_column
-
-    def on_piece(piece: pa.Table) -> pa.Table:
-        order = [name for name in ("sale_date", "row_id") if name in piece.column_names]
-        rows = piece.sort_by([(name, "ascending") for name in order]).drop_columns([_PIECE, _OWN])
-        given = function(rows.to_pandas(types_mapper=pd.ArrowDtype))
-        result = pa.Table.from_pandas(given, fields, preserve_index=False)
-        if owner is None:
-            return result
-        return result.filter(pc.is_in(result[owner], piece[owner].filter(piece[_OWN]).unique()))
-
-    return cut.pieces(days).groupBy("store", _PIECE).applyInArrow(on_piece, schema)
+    fields = {field.name: field for field in (*rows.schema, *StructType.fromDDL(added))}
+    return map_groups(rows, by, function, StructType(list(fields.values())), figures, cut)
 
 
 def map_rows(

@@ -1,18 +1,24 @@
 """Jobs that run a user's own functions on the day reports, each with a useful one as default."""
 
 import sys
+from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillcast.operators.reshape import stack_tagged
+from tillcast.operators.skew import lookup
+from tillcast.operators.summaries import Figures, Median, Series, Sum
 from tillcast.operators.user_functions import (
-    ByRows,
     Cut,
+    GroupFunction,
     RowFunction,
-    StoreFunction,
+    map_groups,
     map_rows,
-    map_stores,
+    with_group_columns,
 )
 from tillcast.sources.tables import SCHEMAS, read_table
 
@@ -20,6 +26,21 @@ DAY_COLUMNS = SCHEMAS["store_days"]
 AFTER_PROMO_DAYS = 5
 FATIGUE_HALF_LIFE_DAYS = 14
 
+PROMO_DAYS = {"promoted": Series("count_if(promo = 1) > 0")}
+OPEN_PROMO_DAYS = {"promoted": Series("max(double(promo <=> 1)) FILTER (WHERE is_open = 1)")}
+SALES_FIGURES = {
+    "all_sales": Sum("double(sales)"),
+    "all_customers": Sum("double(customers)"),
+    "school_holiday_sales": Sum("if(school_holiday = 1, double(sales), 0)"),
+    "promo_sales": Sum("if(promo = 1, double(sales), 0)"),
+    "saturday_sales": Sum("if(day_of_week = 6, double(sales), 0)"),
+    "usual_sales": Median("if(sales > 0, sales, NULL)"),
+}
+SALES_RATIOS = (
+    "sales_per_customer DOUBLE, ratio_on_school_holiday DOUBLE, ratio_on_promo DOUBLE, "
+    "ratio_on_saturday DOUBLE, sales_share DOUBLE, ratio_to_median DOUBLE"
+)
+
 # The default functions travel with their tasks, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,55 +50,67 @@ def count_missing(row: dict) -> dict:
     return {"n_missing": sum(value is None for value in row.values())}
 
 
-def add_days_after_promo(days: pd.DataFrame) -> pd.DataFrame:
+def add_days_after_promo(days: pd.DataFrame, promoted: pd.Series) -> pd.DataFrame:
     """On open days, how many days ago the last promotion was, if that is one to five."""
-    day_number = days["sale_date"].astype("int32[pyarrow]").astype("int64")
-    promoted = day_number.where((days["promo"] == 1).fillna(False))
-    latest_before = promoted.groupby(day_number).max().ffill().shift()
-    gap = day_number - day_number.map(latest_before)
+    today, promo_days = (
+        dates.astype("int32[pyarrow]").to_numpy(float)
+        for dates in (days["sale_date"], promoted[promoted].index)
+    )
+    gap = today - np.append(-np.inf, promo_days)[np.searchsorted(promo_days, today)]
     counts = (days["is_open"] == 1).fillna(False) & (gap <= AFTER_PROMO_DAYS)
-    return days.assign(days_after_promo=gap.where(counts))
+    return days.assign(days_after_promo=np.where(counts, gap, np.nan))
 
 
-def add_promo_fatigue(days: pd.DataFrame) -> pd.DataFrame:
+def add_promo_fatigue(days: pd.DataFrame, promoted: pd.Series) -> pd.DataFrame:
     """The exponentially weighted share of the store's earlier open days that had a promotion.
 
     Spark has no recursive window, which makes this the kind of step that users write themselves.
     """
-    flags = (days[["is_open", "promo"]] == 1).fillna(False).astype(float)
-    daily = flags["promo"].where(flags["is_open"] == 1).groupby(days["sale_date"]).max()
-    fatigue = daily.ewm(halflife=FATIGUE_HALF_LIFE_DAYS, ignore_na=True).mean().shift()
-    return days.assign(promo_fatigue=days["sale_date"].map(fatigue))
+    shares = promoted.astype(float).ewm(halflife=FATIGUE_HALF_LIFE_DAYS, ignore_na=True).mean()
+    return days.assign(promo_fatigue=shares.shift().reindex(days["sale_date"]).to_numpy())
+
 
+def add_sales_ratios(days: pd.DataFrame, **group: float | None) -> pd.DataFrame:
+    """How the group's sales are made up, and how each day compares with its total and median."""
 
-def _declared(cut: Cut | None) -> Cut:
-    if cut is None:
-        raise ValueError("A store function of your own needs a cut: ByRows, ByPeriod or ByDay")
-    return cut
+    def over(amount: pd.Series | float, divisor: str) -> pd.Series | float | None:
+        return amount / group[divisor] if group[divisor] else None
+
+    sales = days["sales"].astype(float)
+    return days.assign(
+        sales_per_customer=over(group["all_sales"], "all_customers"),
+        ratio_on_school_holiday=over(group["school_holiday_sales"], "all_sales"),
+        ratio_on_promo=over(group["promo_sales"], "all_sales"),
+        ratio_on_saturday=over(group["saturday_sales"], "all_sales"),
+        sales_share=over(sales, "all_sales"),
+        ratio_to_median=over(sales, "usual_sales"),
+    )
 
 
 def per_store_function(
     spark: SparkSession,
     data_dir: str,
-    store_function: StoreFunction | None = None,
+    store_function: GroupFunction | None = None,
     cut: Cut | None = None,
     row_function: RowFunction | None = None,
     schema: str = f"{DAY_COLUMNS}, promo_fatigue DOUBLE",
+    figures: Figures | None = None,
 ) -> DataFrame:
     """Run a function on each store's day reports, or on each report, and stack the results.
 
     Either kind sees all reports with all their columns, nulls and repeated days as they are. A
-    ``store_function`` returns a table with the columns of ``schema``; a ``row_function`` adds
-    those to its row. By default every report gets its store's ``promo_fatigue``.
+    ``store_function`` also gets the store's ``figures``, and returns a table with the columns of
+    ``schema``; a ``row_function`` adds those to its row. By default every report gets its store's
+    ``promo_fatigue``.
     """
     days = read_table(spark, data_dir, "store_days")
     if row_function and store_function:
         raise ValueError("Pass one function here, or both to custom_features")
     if row_function:
         return map_rows(days, row_function, schema)
-    if store_function:
-        return map_stores(days, store_function, schema, _declared(cut))
-    return map_stores(days, add_promo_fatigue, schema, cut or ByRows(["is_open", "promo"]))
+    if store_function is None:
+        store_function, figures = add_promo_fatigue, figures or OPEN_PROMO_DAYS
+    return map_groups(days, ["store"], store_function, schema, figures, cut)
 
 
 def custom_features(
@@ -85,9 +118,10 @@ def custom_features(
     data_dir: str,
     row_function: RowFunction = count_missing,
     row_columns: str = "n_missing INT",
-    store_function: StoreFunction | None = None,
+    store_function: GroupFunction | None = None,
     store_columns: str = "days_after_promo INT",
     cut: Cut | None = None,
+    figures: Figures | None = None,
 ) -> DataFrame:
     """Add columns to every day report, from a function of a row and one of a store's rows.
 
@@ -95,9 +129,49 @@ def custom_features(
     are ``n_missing``, the nulls in the report, and ``days_after_promo``.
     """
     days = read_table(spark, data_dir, "store_days")
-    cut = _declared(cut) if store_function else cut or ByRows(["promo"])
-    function = store_function or add_days_after_promo
-    by_store = map_stores(days, function, f"{DAY_COLUMNS}, {store_columns}", cut)
+    if store_function is None:
+        store_function, figures = add_days_after_promo, figures or PROMO_DAYS
+    by_store = with_group_columns(days, ["store"], store_function, store_columns, figures, cut)
     both = map_rows(by_store, row_function, row_columns, shown=days.columns)
     from_store = by_store.columns[len(days.columns) :]
     return both.select(*both.drop(*from_store).columns, *from_store)
+
+
+def _reports_with(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """The day reports with a column that is their own, their state, or from the master data."""
+    days = read_table(spark, data_dir, "store_days")
+    if column in days.columns:
+        return days
+    if column in ("state", "state_code"):
+        stores = read_table(spark, data_dir, "store_states").toDF("store", column)
+    else:
+        stores = read_table(spark, data_dir, "stores").select("store", column)
+    return lookup(days, stores, ["store"], ["row_id"]).select(*days.columns, column)
+
+
+def custom_group_features(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("store", "state"),
+    group_function: GroupFunction | None = None,
+    group_columns: str = SALES_RATIOS,
+    figures: Figures | None = None,
+    cut: Cut | None = None,
+) -> DataFrame:
+    """Add columns to every day report from a function that needs figures of its whole group.
+
+    The reports are grouped by each of ``by`` in turn: a column of theirs, ``state``, or a column
+    of the store master. One row per grouping and report; a report without that key gets nulls.
+    By default the function adds the group's four sales ratios, and the day's sales as a share of
+    the group's total and as a multiple of its median trading day.
+    """
+    if group_function is None:
+        group_function, figures = add_sales_ratios, {**SALES_FIGURES, **(figures or {})}
+
+    def grouped_by(key: str) -> DataFrame:
+        days = _reports_with(spark, data_dir, key)
+        result = with_group_columns(days, [key], group_function, group_columns, figures, cut)
+        group_key = F.col(key).cast("string").alias("group_key")
+        return result.select("row_id", group_key, "sales", *result.columns[len(days.columns) :])
+
+    return stack_tagged({key: grouped_by(key) for key in by}, "grouped_by")
