@@ -142,12 +142,14 @@ def test_draws_are_repeatable_and_differ_in_what_mllib_receives(spark):
     for search in (FULL.forest_search, FULL.boosted_search):
         drawn = draw_candidates(search)
         assert len(set(drawn)) == search.n_draws and drawn == draw_candidates(search)
-    grid = {"max_depth": (10, 200, None), "min_leaf_rows": (2, 5), "min_split_rows": (2, 4, 10)}
+    depths = 10, 20, 200, None
+    grid = {"max_depth": depths, "min_leaf_rows": (2, 5), "min_split_rows": (2, 4, 10)}
     drawn = draw_candidates(Search(ForestSettings(), grid, n_draws=100))
     estimators = [forest.estimator() for forest in drawn]
     received = [(each.getMaxDepth(), each.getMinInstancesPerNode()) for each in estimators]
     assert received == [(forest.max_depth, forest.min_leaf_rows) for forest in drawn]
-    assert sorted(received) == [(10, 2), (10, 5), (14, 2), (14, 5)]
+    assert sorted(received) == [(10, 2), (10, 5), (20, 2), (20, 5), (30, 2), (30, 5)]
+    assert ForestSettings().varied(n_trees=3).max_depth == 14
     with pytest.raises(ValueError, match="depth"):
         ForestSettings(max_depth=200)
 

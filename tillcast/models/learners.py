@@ -33,10 +33,11 @@ class ForestSettings:
     def varied(self, min_split_rows: int = 2, **values: int | None) -> "ForestSettings":
         """The forest that MLlib can grow for a point of a search grid.
 
-        No depth limit, or one beyond this forest's, becomes this forest's. MLlib limits only
-        leaves, so these get at least half the rows that a split needs.
+        A depth of None, or one beyond ``DEEPEST_TREE``, becomes that. MLlib limits only leaves, so
+        these get at least half the rows that a split needs.
         """
-        depth = min(values.pop("max_depth", None) or self.max_depth, self.max_depth)
+        depth = values.pop("max_depth", self.max_depth)
+        depth = DEEPEST_TREE if depth is None else min(depth, DEEPEST_TREE)
         leaf_rows = max(values.pop("min_leaf_rows", self.min_leaf_rows), -(-min_split_rows // 2))
         return replace(self, max_depth=depth, min_leaf_rows=leaf_rows, **values)
 
