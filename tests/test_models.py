@@ -18,6 +18,7 @@ from tillcast.models.ablation import ablate
 from tillcast.models.budgets import FULL, Search
 from tillcast.models.data import TrainingData, cached, evenly_dealt, vectorize
 from tillcast.models.evaluation import MetricEvaluator, score
+from tillcast.models.forests import grow_forest
 from tillcast.models.learners import BoostingSettings, ForestSettings
 from tillcast.models.search import cross_validate, draw_candidates, with_folds
 from tillcast.models.storage import ModelStore
@@ -138,6 +139,21 @@ def test_every_input_gets_a_fit_of_its_own(data, monkeypatch):
     assert len({row.duration for row in results}) == len(INPUTS)
 
 
+def test_groves_grown_side_by_side_are_one_forest_that_can_be_saved(spark, data, tmp_path):
+    settings = ForestSettings(n_trees=5, min_leaf_rows=3)
+    forest = grow_forest(data.train, data.n_train, settings)
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (5, settings.max_depth)
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 5
+    rows = forest.transform(data.validation).collect()
+    assert rows[0].prediction == pytest.approx(
+        sum(tree.predict(rows[0].features) for tree in forest.trees) / 5
+    )
+    assert score(forest, data.validation, log_error) < 0.03
+    store = ModelStore(spark, str(tmp_path))
+    store.save_forest("deep", forest, INPUTS, 0.0)
+    assert store.load("deep").model.transform(data.validation).collect() == rows
+
+
 def test_draws_are_repeatable_and_differ_in_what_mllib_receives(spark):
     for search in (FULL.forest_search, FULL.boosted_search):
         drawn = draw_candidates(search)

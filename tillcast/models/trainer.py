@@ -12,6 +12,7 @@ from tillcast.models.boosting import BoostedFit, boost
 from tillcast.models.budgets import Budget
 from tillcast.models.data import TrainingData, training_data
 from tillcast.models.evaluation import score
+from tillcast.models.forests import grow_forest
 from tillcast.models.learners import BoostingSettings, ForestSettings
 from tillcast.models.storage import BOOSTED, FOREST, ModelStore, SavedModel
 from tillcast.models.suites import Suite
@@ -56,7 +57,7 @@ class Trainer:
         self, data: TrainingData, settings: ForestSettings, save_below: float
     ) -> tuple[RandomForestRegressionModel, float]:
         """Train a forest, and save it if its corrected validation error is below a limit."""
-        model = settings.estimator().fit(data.train)
+        model = grow_forest(data.train, data.n_train, settings)
         error = score(model, data.validation, corrected_error)
         if error < save_below:
             self.models.save_forest(self.model_name(settings), model, self.matrix.inputs, error)
