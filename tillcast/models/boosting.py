@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.metrics import Metric, sales_error
 from tillcast.models.data import FEATURES, LABEL, PREDICTION
 from tillcast.models.learners import BoostingSettings
+from tillcast.tuning import tuned
+
+_PREDICTIONS_PER_BATCH = 250_000
 
 log = logging.getLogger(__name__)
 
@@ -136,6 +139,8 @@ def _error_curve(model: GBTRegressionModel, rows: DataFrame, metric: Metric) ->
         .groupBy("round")
         .agg(metric(F.col(LABEL), F.col(PREDICTION)))
     )
-    curve = [error for _, error in sorted(errors.collect())]
+    batch_rows = max(1, _PREDICTIONS_PER_BATCH // model.getNumTrees)
+    with tuned(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        curve = [error for _, error in sorted(errors.collect())]
     table.destroy()
     return curve
