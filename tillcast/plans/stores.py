@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.features.competitors import complete_competitors
 from tillcast.functions import stores as master
 from tillcast.functions.numbers import finite, nan_to_null
 from tillcast.operators.histogram import histograms
@@ -10,7 +11,10 @@ from tillcast.operators.ordering import top_overall
 from tillcast.operators.reshape import value_counts
 from tillcast.plans.history import History
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
+from tillcast.sources.exports import export_csv
+from tillcast.sources.layouts import STORE_FIELDS
 from tillcast.sources.tables import read_table
+from tillcast.sources.workspace import workspace_path
 
 DAYS_PER_MONTH = 30
 
@@ -93,3 +97,18 @@ def store_sales_and_distance(
         .agg(F.sum("n_rows").alias("n_rows"), mean_sales.alias("mean_sales"))
         .join(distances, "store", "left")
     )
+
+
+def complete_store_master(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Fill missing competitor data with the chain's medians, and export a complete master file.
+
+    The CSV files in the folder ``current`` of the output location have the header of a delivered
+    master file, so they load like one. The result also tells which values were filled.
+    """
+    completed = complete_competitors(read_table(spark, data_dir, "stores"))
+    fields = [F.col(field.column).alias(field.header) for field in STORE_FIELDS]
+    location = output or workspace_path(spark, data_dir, workspace, "exports", "store_master")
+    export_csv(completed.select(*fields), location)
+    return completed

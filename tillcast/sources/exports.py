@@ -23,6 +23,11 @@ from tillcast.sources.versions import PLAIN_NAME, VersionedFolder
 PART = "part"
 CURRENT = "current"
 _SCHEMA_FILE = "_schema.json"
+_TEXTS_AS_GIVEN = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 log = logging.getLogger(__name__)
 _swapping = threading.Lock()
@@ -96,7 +101,7 @@ def export_csv(frame: DataFrame, location: str, split_by: str | None = None) ->
     """
     columns = [name for name in frame.columns if name != split_by]
     with becoming_current(frame.sparkSession, location) as folder:
-        _writer(frame, split_by, columns).csv(folder, header=True)
+        _writer(frame, split_by, columns).csv(folder, header=True, **_TEXTS_AS_GIVEN)
     return folders.join(location, CURRENT)
 
 
