@@ -5,14 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.columns import MASTER_INPUTS
-from tillcast.features.storage import open_matrix
+from tillcast.features.columns import CALENDAR_INPUTS, CONSTANT_PER_STORE, MASTER_INPUTS
+from tillcast.features.panel import TEST, TRAIN, VALIDATION
+from tillcast.features.storage import StoredMatrix, open_matrix
 from tillcast.functions.numbers import finite
+from tillcast.operators.drift import distribution_distances
 from tillcast.operators.histogram import histograms
 from tillcast.operators.profile import per_column
-from tillcast.operators.reshape import value_counts
+from tillcast.operators.reshape import stack, value_counts
 from tillcast.settings import DEFAULT_SETTINGS, FeatureSettings
 from tillcast.sources.folders import materialize
+from tillcast.sources.records import small_table
+
+# Values that agree to so many decimals differ only by the order in which they were summed.
+DRIFT_DECIMALS = 9
 
 
 def input_ranges(
@@ -44,3 +50,60 @@ def input_histograms(
     rows = open_matrix(spark, data_dir, workspace, settings).rows
     series = {name: finite(F.col(name).cast("double")) for name in columns}
     return histograms(value_counts(rows, [], series), bins)
+
+
+def _input_counts(matrix: StoredMatrix) -> DataFrame:
+    """How often each finite value of each input occurs in each split.
+
+    Most inputs depend only on the store or on the date. Their few combinations are counted first,
+    so that only the other inputs are turned into one row per matrix row.
+    """
+
+    def values(names: list[str]) -> dict:
+        return {name: finite(F.col(name).cast("double")) for name in names}
+
+    parts, others = [], matrix.inputs
+    for kind in (CONSTANT_PER_STORE, CALENDAR_INPUTS):
+        names = [name for name in others if name in kind]
+        others = [name for name in others if name not in kind]
+        combinations = matrix.rows.groupBy("split", *names).count()
+        parts.append(value_counts(combinations, ["split"], values(names), weight="count"))
+    return stack([*parts, value_counts(matrix.rows, ["split"], values(others))])
+
+
+def input_drift(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Measure how far each model input on the validation and future days lies from training.
+
+    One row per input and later split. ``distance`` is the exact Kolmogorov-Smirnov distance: 0 for
+    the same distribution, and 1 if the models have to extrapolate on every row. Null and infinite
+    values take no part in it, and are reported as the missing shares of both sides.
+    """
+    matrix = open_matrix(spark, data_dir, workspace, settings)
+    later = [VALIDATION, TEST]
+    n_rows = dict(matrix.rows.groupBy("split").count().collect())
+    counts = _input_counts(matrix).withColumn("value", F.round("value", DRIFT_DECIMALS))
+    wanted = [
+        {"series": name, "split": split, "n_rows": n_rows.get(split)}
+        for name in matrix.inputs
+        for split in later
+    ]
+    n_train_rows = F.lit(n_rows.get(TRAIN)).cast("long")
+    return (
+        small_table(spark, wanted, "series STRING, split STRING, n_rows BIGINT")
+        .join(distribution_distances(counts, "split", TRAIN, later), ["series", "split"], "left")
+        .fillna(0, ["n_base", "n_values"])
+        .select(
+            F.col("series").alias("column_name"),
+            "split",
+            F.col("n_base").alias("n_train_values"),
+            "n_values",
+            ((n_train_rows - F.col("n_base")) / n_train_rows).alias("train_missing_share"),
+            ((F.col("n_rows") - F.col("n_values")) / F.col("n_rows")).alias("missing_share"),
+            "distance",
+        )
+    )
