@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, write_tables
-from tillcast.plans import sales, scoring, series
+from tillcast.plans import quality, sales, scoring, series, stores
 from tillcast.sources.tables import SCHEMAS
 
 NEW_YEAR = date(2015, 1, 1)
@@ -155,3 +155,69 @@ def test_density_cells_begin_at_powers_of_ten(spark, tmp_path):
     data_dir = chain(tmp_path, [{"customers": c, "sales": s} for c, s in pairs])
     cells = sales.sales_customers_density(spark, data_dir, bins=1)
     assert_same_rows(cells.collect(), [(10.0, 100.0, 2), (100.0, 1000.0, 1)])
+
+
+@pytest.fixture(scope="module")
+def six_days_dir(tmp_path_factory):
+    """Store 1 trades in January and March. Store 2, which is not listed, sells on one day."""
+    names = "store sale_date day_of_week is_open promo state_holiday school_holiday sales customers"
+    march = date(2015, 3, 1)
+    reports = [
+        (1, NEW_YEAR, 4, 1, 1, "a", 1, 100, 10),
+        (1, NEW_YEAR, 4, 1, 1, "a", 1, 300, 10),
+        (1, march, 7, None, 0, "0", 0, 200, 0),
+        (2, march, 7, 1, 0, "0", 0, 0, 5),
+        (2, march, 7, 1, None, "0", 0, 0, None),
+        (2, march, 7, 0, 0, None, None, 400, 50),
+    ]
+    return chain(
+        tmp_path_factory.mktemp("six_days"),
+        [dict(zip(names.split(), report)) for report in reports],
+        future_days=[(1, 1, 6, date(2015, 8, 1), 1, 0, "0", 1)],
+        stores=[(1, "a", "c", 250.0), (9, "b", "c", 10.0)],
+    )
+
+
+JANUARY, FEBRUARY, MARCH = date(2015, 1, 31), date(2015, 2, 28), date(2015, 3, 31)
+SIX_DAYS = {
+    quality.flag_rates: [
+        ("store_days", 6, 4 / 6, 2 / 6, 3 / 6, 3 / 6),
+        ("future_days", 1, 1.0, 0.0, 0.0, 1.0),
+    ],
+    quality.key_coverage: [("store_days", 2, 1, 3, False), ("future_days", 1, 0, 0, True)],
+    quality.zero_sales_audit: [
+        ("rows", "all", 2),
+        ("stores", "all", 1),
+        ("most_in_one_store", "all", 2),
+        ("promo", "0", 1),
+        ("state_holiday", "0", 2),
+        ("school_holiday", "0", 2),
+    ],
+    sales.open_share_by_weekday: [(4, 1, 2, 1.0), (7, 0, 1, 0.25), (7, 1, 2, 0.5)],
+    sales.sales_by_holiday_and_promo: [("a", 1, 1, 2, 400), ("0", 0, 0, 2, 200)],
+    sales.sales_per_customer_by_promo: [(0, 2, (0 + 8) / 2), (1, 2, (10 + 30) / 2)],
+    sales.monthly_totals: [(JANUARY, 2, 400, 20), (FEBRUARY, 0, 0, 0), (MARCH, 2, 600, 50)],
+    sales.monthly_totals_by_segment: [
+        (*segment, *month)
+        for segment in (("store_type", "a"), ("assortment", "c"))
+        for month in ((JANUARY, 2, 400), (FEBRUARY, 0, 0), (MARCH, 1, 200))
+    ],
+    stores.store_sales_and_distance: [(1, 3, 200.0, 250.0), (2, 1, 400.0, None)],
+}
+
+
+@pytest.mark.parametrize("job", SIX_DAYS)
+def test_reports_on_six_days(spark, six_days_dir, job):
+    assert_same_rows(job(spark, six_days_dir).collect(), SIX_DAYS[job])
+
+
+def test_a_value_on_an_edge_opens_the_next_bin_but_closes_the_last(spark, six_days_dir):
+    assert_same_rows(
+        sales.sales_histograms(spark, six_days_dir, bins=2).collect(),
+        [
+            *[("sales", 1, 0.0, 200.0, 3), ("sales", 2, 200.0, 400.0, 3)],
+            *[("customers", 1, 0.0, 25.0, 4), ("customers", 2, 25.0, 50.0, 1)],
+            *[("open_sales", 1, 0.0, 150.0, 3), ("open_sales", 2, 150.0, 300.0, 1)],
+            *[("open_customers", 1, 5.0, 7.5, 1), ("open_customers", 2, 7.5, 10.0, 2)],
+        ],
+    )
