@@ -3,13 +3,15 @@
 import json
 import math
 from dataclasses import replace
+from datetime import date
+from functools import partial
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, exported_forecast, file_states, run_sql
+from tests.support import assert_same_rows, exported_forecast, file_states, frame, run_sql
 from tillcast.features.storage import open_matrix
 from tillcast.models import suites
 from tillcast.models.budgets import QUICK
@@ -19,6 +21,7 @@ from tillcast.plans import forecasting, training, trials
 from tillcast.plans.loading import load_panel_files
 from tillcast.settings import DEFAULT_SETTINGS
 from tillcast.sources.exports import read_published
+from tillcast.sources.tables import SCHEMAS, read_table
 from tillcast.streaming.sink import Pace
 
 
@@ -242,6 +245,31 @@ def test_the_ensemble_is_the_weighted_mean_of_its_best_runs(
         assert row.blend == pytest.approx(fmean(values, weights), rel=1e-12)
 
 
+def test_a_revised_plan_moves_only_the_days_whose_inputs_change(
+    spark, sample_dir, trainer, tmp_path
+):
+    old = {row.id: row.sales for row in trials.ensemble_forecast(spark, sample_dir).collect()}
+    stored = file_states(trainer.workspace)
+    future = read_table(spark, sample_dir, "future_days")
+    promoted = F.col("sale_date").between("2015-08-10", "2015-08-23") & (F.col("store") % 2 == 0)
+    added = frame(spark, SCHEMAS["future_days"], [(-1, 10**9, 1, date(2015, 8, 3), 1, 0, "0", 7)])
+    plan = future.withColumn("promo", F.when(promoted, 1).otherwise(F.col("promo"))).union(added)
+
+    revise = partial(forecasting.forecast_revised_plan, spark, sample_dir, budget=QUICK)
+    rows = {row.id: row for row in revise(plan, output=tmp_path).collect()}
+    assert {key: row.old_sales for key, row in rows.items()} == {**old, -1: None}
+    assert exported_forecast(tmp_path / "current") == {key: r.new_sales for key, r in rows.items()}
+    same = [row for row in rows.values() if not row.inputs_changed]
+    assert all(row.new_sales == row.old_sales for row in same) and rows[-1].inputs_changed
+    assert not any(row.inputs_changed for row in rows.values() if row.store % 2)
+    switched = [rows[day.id] for day in future.where(promoted & (future.promo == 0)).collect()]
+    assert all(row.inputs_changed and row.promo == 1 for row in switched)
+    assert sum(row.new_sales - row.old_sales for row in switched) > 0
+    assert stored and file_states(trainer.workspace) == stored
+    with pytest.raises(ValueError, match="an id of its own"):
+        revise(plan.union(added))
+
+
 def test_held_out_scores_choose_other_members(spark, sample_dir, tmp_path):
     runs = trials.train_seed_ensemble(spark, sample_dir).collect()
     weakest = max(runs, key=lambda run: run.score).random_state

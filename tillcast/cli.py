@@ -31,6 +31,7 @@ _OPTIONS = {
     "files": {"metavar": "URI", "help": "a folder of delivered files to load"},
     "weather_files": {"metavar": "URI", "help": "a folder of weather files to load"},
     "labels": {"metavar": "URI", "help": "a table of id, board and actual sales"},
+    "plan": {"metavar": "URI", "help": "a table of future days to forecast instead"},
     "horizon_days": {**_COUNT, "help": "how many days to forecast"},
     "strict": {**_FLAG, "help": "fail if the job's checks do not pass"},
     "delivery": {"help": "the name by which a repeated delivery is recognised"},

@@ -6,13 +6,14 @@ It comes out in store order, in which the many per-store columns compress to alm
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillcast.features.columns import ROLES
+from tillcast.features.columns import MEDIAN_INPUTS, RATIO_INPUTS, ROLES
 from tillcast.features.events import events_by_store, nearby_dates, weigh_proximity
 from tillcast.features.history import store_statistics
 from tillcast.features.holidays import with_holiday_counts, with_holiday_flag
-from tillcast.features.panel import ChainTables, build_panel, split_history, with_calendar
-from tillcast.features.repair import apply_rules, repair_rules
+from tillcast.features.panel import TEST, ChainTables, build_panel, split_history, with_calendar
+from tillcast.features.repair import RULES, apply_rules, repair_rules
 from tillcast.features.stores import CODED_DAY_COLUMNS, store_inputs, with_campaign_weight
 from tillcast.features.weather import with_weather
 from tillcast.operators.categories import encode
@@ -31,8 +32,40 @@ def assemble_matrix(
         dictionary: The stored codes of the categorical inputs.
         hot: The hot stores of history and future together.
     """
+    return _assemble(tables, _sales_profiles(tables, settings, hot), dictionary, settings, hot)
+
+
+def assemble_future(
+    tables: ChainTables, matrix: DataFrame, dictionary: DataFrame, settings: FeatureSettings
+) -> DataFrame:
+    """The test rows of :func:`assemble_matrix`, given a ``matrix`` of the same history.
+
+    The medians and ratios, which are the costly part of a build, are taken from that matrix. Only
+    the history's flags are read again, as holiday windows and events reach into it.
+    """
+    panel = build_panel(tables.store_days, tables.future_days, settings.cutoff)
+    known = [F.max(name).alias(name) for name in MEDIAN_INPUTS + RATIO_INPUTS]
+    no_repair = dict.fromkeys(RULES, F.lit(None).cast("double"))
+    from_sales = matrix.groupBy("store").agg(*known).withColumns(no_repair)
+    rows = _assemble(tables, [from_sales], dictionary, settings, HotKeys.find(panel, ["store"]))
+    return rows.where(F.col("split") == TEST)
+
+
+def _assemble(
+    tables: ChainTables,
+    from_sales: list[DataFrame],
+    dictionary: DataFrame,
+    settings: FeatureSettings,
+    hot: HotKeys,
+) -> DataFrame:
     panel = build_panel(tables.store_days, tables.future_days, settings.cutoff)
-    profiles = materialize(_store_profiles(tables, panel, dictionary, settings, hot))
+    parts = [
+        *from_sales,
+        nearby_dates(events_by_store(panel, settings)),
+        store_inputs(tables.stores, dictionary, settings),
+        tables.store_states,
+    ]
+    profiles = materialize(merge_columns(parts, ["store"]))
 
     def describe_rows(part: DataFrame, hot: HotKeys) -> DataFrame:
         return lookup(with_holiday_counts(part, settings, hot), profiles, ["store"], ["id"], hot)
@@ -49,14 +82,10 @@ def assemble_matrix(
     )
 
 
-def _store_profiles(
-    tables: ChainTables,
-    panel: DataFrame,
-    dictionary: DataFrame,
-    settings: FeatureSettings,
-    hot: HotKeys,
-) -> DataFrame:
-    """One row per store. The repair comes first: medians and ratios use the repaired sales."""
+def _sales_profiles(
+    tables: ChainTables, settings: FeatureSettings, hot: HotKeys
+) -> list[DataFrame]:
+    """What sales say of each store. The repair comes first: medians and ratios use its result."""
     history = split_history(tables.store_days, settings.cutoff)
     rules = repair_rules(history, settings, hot)
 
@@ -64,11 +93,4 @@ def _store_profiles(
         repaired = apply_rules(lookup(part, rules, ["store"], ["id"], hot))
         return store_statistics(repaired, settings, hot)
 
-    parts = [
-        hot.apart(history, repaired_statistics),
-        rules,
-        nearby_dates(events_by_store(panel, settings)),
-        store_inputs(tables.stores, dictionary, settings),
-        tables.store_states,
-    ]
-    return merge_columns(parts, ["store"])
+    return [hot.apart(history, repaired_statistics), rules]

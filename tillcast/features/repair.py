@@ -18,7 +18,7 @@ from tillcast.operators.skew import HotKeys, lookup
 from tillcast.settings import FeatureSettings
 from tillcast.sources.folders import materialize
 
-_RULES = ("low", "high", "usual_sales", "usual_sales_log")
+RULES = ("low", "high", "usual_sales", "usual_sales_log")
 
 
 def sales_fences(history: DataFrame, alpha: float, hot: HotKeys) -> DataFrame:
@@ -53,7 +53,7 @@ def apply_rules(rows: DataFrame) -> DataFrame:
         "sales": F.when(outlier, F.col("usual_sales")).otherwise(sales.cast("double")),
         "sales_log": F.when(outlier, F.col("usual_sales_log")).otherwise(to_log(sales)),
     }
-    return rows.withColumn("outlier", _is_outlier()).withColumns(repaired).drop(*_RULES)
+    return rows.withColumn("outlier", _is_outlier()).withColumns(repaired).drop(*RULES)
 
 
 def repair_history(history: DataFrame, settings: FeatureSettings) -> DataFrame:

@@ -5,10 +5,13 @@ correction factor is applied. Models that are not stored yet are trained first.
 in the folder ``current`` of the output location.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.panel import TEST, TRAIN, VALIDATION
+from tillcast.features.matrix import assemble_future
+from tillcast.features.panel import DAY_KEY, TEST, TRAIN, VALIDATION, ChainTables
 from tillcast.functions.metrics import rmspe, whole_sales
 from tillcast.models.blending import blends_of_every_size, weighted_mean
 from tillcast.models.budgets import FULL, Budget
@@ -85,6 +88,64 @@ def ensemble_forecast(
     return forecast
 
 
+def _as_future_days(plan: DataFrame, like: DataFrame) -> DataFrame:
+    days = plan.select(*[F.col(name).cast(type_name) for name, type_name in like.dtypes])
+    is_complete = F.col("store").isNotNull() & F.col("sale_date").isNotNull()
+    n_rows, n_ids = days.agg(F.count("*"), F.count_distinct(F.when(is_complete, days.id))).first()
+    if n_ids != n_rows:
+        raise ValueError("Every row of a plan needs a store, a date and an id of its own")
+    return days
+
+
+def forecast_revised_plan(
+    spark: SparkSession,
+    data_dir: str,
+    plan: DataFrame | str,
+    workspace: str | None = None,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    budget: Budget = FULL,
+    suite: str | None = None,
+    top: int = 9,
+    rank_by: str = "score",
+    output: str | None = None,
+) -> DataFrame:
+    """Forecast another plan of future days with the saved models, and show how the forecast moves.
+
+    ``plan`` is a table, or the path of one, with the columns of ``future_days``. Its rows get the
+    inputs that a build would give them, so a new promotion also changes the days around it. The
+    stored matrix, codes, models and runs stay as they are, and the new forecast is exported.
+
+    One row per planned day, with ``old_sales`` from ``ensemble_forecast`` beside ``new_sales``.
+    Days are matched by ``id``: a new one has no old sales and counts as ``inputs_changed``.
+    """
+    tables = ChainTables.read(spark, data_dir)
+    plan = spark.read.parquet(plan) if isinstance(plan, str) else plan
+    tables = replace(tables, future_days=_as_future_days(plan, tables.future_days))
+    trainer = Trainer(spark, data_dir, workspace, settings)
+    matrix, ensemble = trainer.matrix, trainer.trained_suite(budget, suite)
+
+    def sales_of(rows: DataFrame, name: str) -> DataFrame:
+        blend = _blend(ensemble.predict_with_best(rows, rank_by, top))
+        return blend.select("id", F.col("sales").alias(name))
+
+    inputs = F.struct(*matrix.inputs)
+    revised = materialize(
+        assemble_future(tables, matrix.rows, matrix.dictionary(), settings)
+        .join(matrix.split(TEST).select("id", inputs.alias("before")), "id", "left")
+        .withColumn("inputs_changed", ~inputs.eqNullSafe(F.col("before")))
+        .select("id", *DAY_KEY, *matrix.inputs, "inputs_changed")
+    )
+    forecast = materialize(
+        revised.select("id", *DAY_KEY, "promo", "soon_promo", "was_promo", "inputs_changed")
+        .join(sales_of(matrix.split(TEST), "old_sales"), "id", "left")
+        .join(sales_of(revised.where("inputs_changed"), "new_sales"), "id", "left")
+        .withColumn("new_sales", F.coalesce("new_sales", "old_sales"))
+    )
+    new_forecast = forecast.withColumnRenamed("new_sales", "sales")
+    export_forecast(new_forecast, output or trainer.path("exports", "forecast_revised_plan"))
+    return forecast
+
+
 def score_saved_suite(
     spark: SparkSession,
     data_dir: str,
