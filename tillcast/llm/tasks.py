@@ -14,12 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 import tillcast
 from tillcast.sources import folders
 
 # A piece of this much text, and the arrays made from it, stay close to the processor's cache.
 PIECE_BYTES = 1 << 20
+# What a row takes beside its text, so that empty texts fill a batch too.
+_ROW_BYTES = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -55,6 +58,23 @@ def text_stretches(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[
     return stretches(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def recut(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batches:
+    """The same rows in batches of about ``limit`` bytes of text, wherever the given ones end."""
+    waiting, n_bytes, current = [], 0, 0
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
+        ends = n_bytes + np.cumsum(sizes)
+        runs, firsts = np.unique((ends - sizes) // limit, return_index=True)
+        for run, (first, end) in zip(runs, pairwise([*firsts.tolist(), len(sizes)])):
+            if run != current:
+                yield pa.concat_batches(waiting)
+                waiting, current = [], run
+            waiting.append(batch[first:end])
+        n_bytes += int(sizes.sum())
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def text_function(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result: pa.DataType
 ) -> Callable[[Column | str], Column]:
@@ -68,7 +88,9 @@ def text_function(
     return F.arrow_udf(apply, from_arrow_type(result))
 
 
-def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for a task that needs this package."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(task, schema)
