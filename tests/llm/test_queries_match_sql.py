@@ -9,8 +9,9 @@ from tillcast.llm import plain_sql, queries
     [
         (queries.near_duplicate_groups, plain_sql.NEAR_DUPLICATE_GROUPS, "kept"),
         (queries.benchmark_overlap, plain_sql.BENCHMARK_OVERLAP, "contaminated"),
+        (queries.infilling_examples, plain_sql.INFILLING_EXAMPLES, "form"),
     ],
-    ids=["near_duplicate_groups", "benchmark_overlap"],
+    ids=["near_duplicate_groups", "benchmark_overlap", "infilling_examples"],
 )
 def test_a_query_returns_what_its_statement_does(spark, sample_dir, query, statement, verdict):
     types, expected = run_sql(sample_dir, statement)
@@ -18,4 +19,4 @@ def test_a_query_returns_what_its_statement_does(spark, sample_dir, query, state
     rows = result.collect()
     assert result.dtypes == types
     assert_same_rows(rows, expected)
-    assert {row[verdict] for row in rows} == {False, True}
+    assert {row[verdict] for row in rows} in ({False, True}, {"plain", "psm", "spm"})

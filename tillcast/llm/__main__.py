@@ -17,6 +17,9 @@ JOBS = (
     queries.packed_sequences,
     queries.stored_token_ids,
     queries.document_shards,
+    queries.vector_codes,
+    queries.infilling_examples,
+    queries.byte_pair_round_trip,
 )
 _OPTIONS = {
     "tokenizer_dir": {"metavar": "FOLDER", "help": "default: the variable TOKENIZER_DIR"},

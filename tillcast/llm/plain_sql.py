@@ -1,4 +1,4 @@
-"""DuckDB statements of what two of the queries return, by comparing everything with everything.
+"""DuckDB statements of what some of the queries return, by comparing everything with everything.
 
 They share no code with the operators, and serve to check them on tables that fit one machine.
 """
@@ -77,3 +77,28 @@ SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id)
 FROM sizes LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+        [('0x' || sha256('1:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+        coalesce(array_to_string(units[1:cuts[1]], ''), '') AS prefix,
+        coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1:n], ''), '') AS suffix,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                     ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -5,8 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.byte_pairs import ByteVocabulary, decoded_bytes, encode_documents
 from tillcast.llm.decontamination import find_contamination
 from tillcast.llm.extraction import extract_main_text, fit_block_model
+from tillcast.llm.fill_in_middle import fill_in_middle, restored_text
 from tillcast.llm.language_model import score_documents, train_language_model
 from tillcast.llm.minhash import Similarity
 from tillcast.llm.near_duplicates import find_near_duplicates
@@ -17,19 +19,31 @@ from tillcast.llm.sharding import ShardTable, write_shards
 from tillcast.llm.tables import read_table
 from tillcast.llm.token_store import write_token_store
 from tillcast.llm.tokenizing import Vocabulary, ids_crc32
+from tillcast.llm.vector_codes import compress_vectors
+from tillcast.operators.skew import lookup
 from tillcast.sources import folders
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
 CLOSE_COPIES = Similarity(shingle_words=3, min_percent=85, n_bands=32)
 
 
-def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The word-piece vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+def _tokenizer_path(tokenizer_dir: str | None, file_name: str) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return Vocabulary.from_file(os.path.join(folder, TOKENIZER_FILE), END_ID)
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {file_name}")
+    return os.path.join(folder, file_name)
+
+
+def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The word-piece vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.from_file(_tokenizer_path(tokenizer_dir, TOKENIZER_FILE), END_ID)
+
+
+def byte_vocabulary(tokenizer_dir: str | None = None) -> ByteVocabulary:
+    """The byte-level vocabulary in the same folder."""
+    return ByteVocabulary.from_file(_tokenizer_path(tokenizer_dir, RANK_FILE))
 
 
 def _output(spark: SparkSession, output: str | None) -> str:
@@ -134,3 +148,44 @@ def document_shards(
     stored = write_shards(docs, ShardTable.fill(range(n_shards)), _output(spark, output))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return stored.select("doc_id", "slot", "shard", n_bytes.alias("n_bytes"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight codes, and total what that loses by label."""
+    codebooks, codes = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    # In a struct, a null label equals another.
+    codes = codes.withColumn("label", F.struct("label"))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error"))
+    by_label = folders.materialize(codes.groupBy("label").agg(total.alias("label_error")))
+    components = ",".join(map(str, codebooks.entries.ravel()))
+    return lookup(codes, by_label, ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(components), 256).alias("codebooks_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example and back, with digests of both."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it again, with digests of both."""
+    vocabulary = byte_vocabulary(tokenizer_dir)
+    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+    )

@@ -10,6 +10,7 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
