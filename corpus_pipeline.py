@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return documents again.
+All but the last return documents again, with any further columns unchanged, whatever their names.
+Every stage reads long texts whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,42 @@ from tillcast.sources import folders
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. Repeated rows are each judged, and a null id is no reason to go.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are at least 80% alike."""
+    """Keep one of each group of documents whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, once. Rows without an id or without words are like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Repeated rows and rows without an id are judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a marker, and bring ``n_chars`` up to date where that happens."""
+    """Replace credentials with a marker, and bring ``n_chars`` up to date where that happens.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     return redact_secrets(docs, length_column="n_chars")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of 4,096-token sequences, each with ids and checksum."""
+    """Cut the documents into the pieces of 4,096-token sequences, each with ids and checksum.
+
+    A null or empty text is just the end id. Every row is packed, in order of id with nulls first.
+    """
     return pack_documents(docs, production_vocabulary())
 
 
