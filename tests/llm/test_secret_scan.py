@@ -84,6 +84,7 @@ def test_a_literal_of_several_lines_is_found_whole(source):
         'part = "old value 7"\npart = "Xk29!"\npart += "Lm#41"\npwd = f"{part}"',
         'db.pwd=${both}\nboth="${left}${right}${db.pwd}"\nleft=Xk29!\nright=Lm#41',
         'a = "Xk29!"\nb = "Lm#41"\nsource.setPassword(a + b)',
+        'a = "Xk29!"\nb = "Lm#41"\nconnect("host=db password=" + a + b)',
         "A=Xk29!\nB=Lm#41\nDB_URL=mysql://app:${A}${B}@db.invalid",
     ],
 )
@@ -99,6 +100,10 @@ def test_constants_are_followed_to_the_name_they_end_up_in(source):
         'password = "<yours>"',
         'password = "${FROM_VAULT_1}"',
         'if pwd == "t0p!Sec"',
+        'api_key = "your api key goes here"',
+        "DB_PASSWORD=CHANGE_ME",
+        '{"password": "Enter your password", "wrong_password": "Please try again"}',
+        'connect("host=db password=" + typed, "for 30 s")',
         'tokenizer = "words-v2"',
         'password_error = "Please try again"',
         "Here is the secret: patience, and it's free.",
@@ -113,7 +118,36 @@ def test_harmless_assignments_are_left_alone(source):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", 'a="', "a = a + a\npwd = a\n", "<a> ", "x", "k=f(", "a: [", "://a:", " a: |\n"]
+    "source, secret",
+    [
+        ('passphrase = "{}"', "correct horse battery staple"),
+        ("DB_PASSWORD={}", "Yourk3y!9z"),
+        ("DB_PASSWORD={}", "plainword"),
+        ("pwd={}", "Ab3xY9!k&Lm2Qrs"),
+        ("OPTS=--define=db.pwd={} --quiet", "t0p!Sec"),
+        ("note: 'tis said that pwd = '{}'", "t0p!Sec"),
+        ('pwd = "{}"', "plain words " * 100_000 + "Zq9!x7"),
+        ('credentials = """{}"""', "".join(f"k{n}=v{n}\n" for n in range(10_000))),
+        ("secret: |\n  {}\nport: 80", "\n\n  ".join(f"k{n}: v{n}" for n in range(10_000))),
+        ("pwd={} next", "k=v&" * 10_000),
+    ],
+    ids=lambda text: text[:20],
+)
+def test_a_value_is_found_whole_whatever_it_holds(source, secret):
+    assert found(source.format(secret)) == [("literal", secret)]
+
+
+def test_strings_that_end_like_assignments_are_still_joined():
+    pieces = ["bWFkZQ1=", "dXA2=", "Zm9y3="]
+    assert found('pwd = "{}" "{}" + "{}"'.format(*pieces)) == [("literal", p) for p in pieces]
+
+
+@pytest.mark.parametrize(
+    "unit",
+    [
+        *["a=", 'a="', "a = a + a\npwd = a\n", "<a> ", "x", "k=f(", "a: [", "://a:", " a: |\n"],
+        *["secret=", "?pwd=", "key:value:", "pwd=b + ", "a= +b + ", '"pwd=" + ', 'a="x" + '],
+    ],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
@@ -139,7 +173,8 @@ def test_every_row_is_scanned_whole_and_redacted_in_place(spark):
         [(*row, "mine") for row in expected], key=str
     )
     assert find_secrets(cleaned).where("size(spans) > 0").isEmpty()
-    assert find_secrets(documents(spark, [])).collect() == []
+    nothing = documents(spark, [])
+    assert find_secrets(nothing).collect() == redact_secrets(nothing).collect() == []
 
 
 def test_the_report_lists_all_spans_and_digests_the_pattern_hits(spark, tmp_path):

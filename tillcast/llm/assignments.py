@@ -8,10 +8,14 @@ The lexer knows no single language. It finds the forms that most share:
 - an entry whose ``name`` or ``key`` is followed by its ``value``
 - ``scheme://user:value@host``, which assigns a password
 
-It reads each value as literals and names, joined by operators, and folds these into constants.
+It reads each value as literals and names, joined by operators. A literal is taken whole, however
+long it is, and the assignments inside it, as in a URL, are read within its bounds. Outside its
+literals a value ends where the next one begins, which keeps the work linear.
 """
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,12 +23,6 @@ from typing import NamedTuple
 # A text that gives a literal to a name holds one of these.
 ASSIGNMENT_SIGN = r"""[:=]|#define|ENV[ \t]|</|\(\s*[bfru]*["'`]"""
 
-# A value is folded only to be scored, and doubling it line by line must not exhaust memory.
-_FOLDED_CHARS = 256
-# A value may hold what looks like assignments, as a URL does, but reading through any number of
-# them would take quadratic time on a text like ``a=a=a=...``.
-_INNER_ASSIGNMENTS = 64
-
 _TARGET = re.compile(
     r"""
     (?:\#define|^ENV)[ \t]++(?P<macro>\w++)[ \t]++
@@ -42,43 +40,40 @@ _TARGET = re.compile(
 _NAMING_GROUPS = ("name", "macro", "tag", "property", "setter")
 _TERM = re.compile(
     r"""
-    (?P<lookup>[\w.:]*?(?i:env|environ|environ\.get|getproperty)[(\[]["'][\w.]*+["'](?:[)\]]|,[ ]*))
+    (?P<lookup>
+      (?:[\w.]|::)*?(?i:env|environ|environ\.get|getproperty)[(\[]["'][\w.]*+["'](?:[)\]]|,[ ]*))
     | (?P<call>[\w.]*+\(\s*+)
-    | [|>][-+]?[ \t\r]*+\n(?P<indent>[ \t]++)(?P<block>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)
-    | [bfru]{0,2}(?P<fence>\"\"\"|'''|`)(?P<lines>(?s:\\.|(?!(?P=fence))[^\\])*+)(?P=fence)
+    | [|>][-+]?[ \t\r]*+\n(?P<indent>[ \t]++)
+    | [bfru]{0,2}(?P<fence>\"\"\"|'{3}|`)(?P<lines>(?s:\\.|(?!(?P=fence))[^\\])*+)(?P=fence)
     | [bfru]{0,2}(?P<quote>["'])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-    | (?P<bare>\$\{[\w.]++\}|[^\s,;&(){}\[\]<>"'`]++)
     """,
     re.VERBOSE | re.ASCII,
 )
-_STRING_GROUPS = ("string", "lines", "block")
+_BLOCK = re.compile(r"([ \t]++)(?P<block>[^\r\n]*+(?:(?:[ \t\r]*+\n)++\1[^\r\n]*+)*+)")
+# In ``"password=" + name`` the quote after the sign closes a string, and the value follows it.
+_CLOSING_QUOTE = re.compile(r"""["'] [+.] """)
+_WORD = re.compile(r"""\$\{[\w.]++\}|[^\s,;(){}\[\]<>"'`]*+""", re.ASCII)
+_URL_WORD = re.compile(r"""\$\{[\w.]++\}|[^\s,;&(){}\[\]<>"'`]*+""", re.ASCII)
+_VARIABLE = re.compile(r"\$\{[\w.]++\}|\$?[\w.-]++", re.ASCII)
+_ENTRY_NAME = re.compile(r"[A-Za-z_][\w.:-]*+")
 _OPERATOR = re.compile(r"""\)*+[ \t]*+(?:(?:\+|\|\||\?\?|\.(?=[ "'$])|or\b)\s*+|(?=["']))""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 
 
 class Literal(NamedTuple):
-    """A stretch of the text that stands for itself."""
+    """A stretch of the text that stands for itself. If ``quoted``, it is surely no variable."""
 
     start: int
     end: int
-    value: str
     quoted: bool
 
 
 @dataclass(eq=False)
 class Assignment:
-    """A name and what it is given.
-
-    Attributes:
-        parts: The literals written here and the assignments whose names are used, in order.
-        value: The constant that the parts make together.
-        quoted: Whether any part of the value was a quoted string.
-    """
+    """A name, and the ``parts`` of its value: literals, and the assignments whose names it uses."""
 
     name: str
     parts: list["Literal | Assignment"] = field(default_factory=list, repr=False)
-    value: str = ""
-    quoted: bool = False
 
     @property
     def literals(self) -> list[Literal]:
@@ -91,28 +86,40 @@ class Assignment:
         return [part for part in self.parts if isinstance(part, Assignment)]
 
 
+class _Stretch(NamedTuple):
+    """The content of a string, and its indentation if it is a block of lines."""
+
+    start: int
+    end: int
+    indent: int = 0
+
+
 class _Reader:
     """Reads the values of a text in order, and knows what each name means at that point."""
 
-    def __init__(self, text: str, targets: list[Assignment]):
-        self.text = text
+    def __init__(self, text: str, heads: list[re.Match], targets: list[Assignment]):
+        self.text, self.targets = text, targets
+        self.starts = [*(head.end() for head in heads), len(text) + 1]
         self.latest: dict[str, Assignment] = {}
         self.first = {target.name: target for target in reversed(targets)}
+        # The strings of earlier values that the reader has not passed yet, the nearest last.
+        self.ahead = [_Stretch(0, len(text) + 1)]
+        self.last_words = dict.fromkeys([_WORD, _URL_WORD], (0, 0))
 
-    def read(self, target: Assignment, head: re.Match, end: int) -> None:
+    def read(self, target: Assignment, head: re.Match) -> None:
         if head["sign"] == "+=" and target.name in self.latest:
             target.parts.append(self.latest[target.name])
+        while self.ahead[-1].end <= head.end():
+            self.ahead.pop()
         if head["content"] or head["login"]:
             self._string(target, *head.span("content" if head["content"] else "login"))
-        else:
-            # In a call, a word without quotes is a variable.
-            self._value(target, head.end(), end, bare=not (head["setter"] or head["property"]))
+        elif self.ahead[-1].start <= head.end():
+            self.ahead += reversed(list(self._value(target, head, self.ahead[-1])))
         self.latest[target.name] = target
 
     def _literal(self, target: Assignment, start: int, end: int, quoted: bool) -> None:
         if start < end:
-            value = self.text[start : min(end, start + _FOLDED_CHARS)]
-            target.parts.append(Literal(start, end, value, quoted))
+            target.parts.append(Literal(start, end, quoted))
 
     def _source(self, use: str) -> Assignment | None:
         """Configuration may use ``${name}`` above the line that defines it; code may not."""
@@ -131,57 +138,86 @@ class _Reader:
                 target.parts.append(source)
         self._literal(target, start, end, quoted=True)
 
-    def _value(self, target: Assignment, at: int, end: int, bare: bool) -> None:
-        while term := _TERM.match(self.text, at, end):
-            at = term.end()
-            if group := next((name for name in _STRING_GROUPS if term.start(name) >= 0), None):
-                self._string(target, *term.span(group))
-            elif word := term["bare"]:
-                if source := self._source(word):
-                    target.parts.append(source)
-                elif bare and not word.startswith("$") and self.text[at : at + 1] != "[":
-                    self._literal(target, *term.span(), quoted=False)
-            elif term["call"] or term["lookup"][-1] not in ")]":
-                # The argument of a wrapper, or the default of a look-up, follows at once.
-                continue
+    def _word(self, target: Assignment, head: re.Match, at: int, in_code: bool) -> int:
+        """Read a term without quotes, which ``in_code`` is a variable, and return its end."""
+        pattern = _URL_WORD if self.text.endswith(("?", "&"), 0, head.start()) else _WORD
+        # In ``a=b=c=...`` all values end together, so that end is looked for once.
+        if not self.last_words[pattern][0] <= at < self.last_words[pattern][1]:
+            self.last_words[pattern] = pattern.match(self.text, at).span()
+        end = self.last_words[pattern][1]
+        name = _VARIABLE.fullmatch(self.text, at, end)
+        is_variable = self.text.startswith("$", at) or self.text.startswith("[", end)
+        if name and (source := self._source(name[0])):
+            target.parts.append(source)
+        elif not (is_variable or in_code):
+            sets_environment = target.name.isupper() and head[0] == f"{target.name}="
+            self._literal(target, at, end, quoted=sets_environment)
+        return end
+
+    def _value(self, target: Assignment, head: re.Match, within: _Stretch) -> Iterator[_Stretch]:
+        """Read term after term. Yields the strings, and an empty stretch after each operator."""
+        following, end = bisect_right(self.starts, head.end()), within.end
+        closing = _CLOSING_QUOTE.match(self.text, head.end(), end)
+        at, in_code = (closing or head).end(), bool(closing or head["setter"] or head["property"])
+        while at < self.starts[following]:
+            if not (term := _TERM.match(self.text, at, end)):
+                if at == (at := self._word(target, head, at, in_code)):
+                    return
+            elif term["quote"] or term["fence"] or term["indent"]:
+                if not term["indent"]:
+                    string = _Stretch(*term.span("string" if term["quote"] else "lines"))
+                elif len(term["indent"]) > within.indent:
+                    term = _BLOCK.match(self.text, term.start("indent"), end)
+                    string = _Stretch(*term.span("block"), indent=len(term[1]))
+                else:
+                    return
+                self._string(target, string.start, string.end)
+                yield string
+                following = bisect_left(self.starts, at := term.end())
+            else:
+                at = term.end()
+                if term["call"] or term["lookup"][-1] not in ")]":
+                    # The argument of a wrapper, or the default of a look-up, follows at once.
+                    continue
             if not (operator := _OPERATOR.match(self.text, at, end)):
                 return
             at = operator.end()
+            yield _Stretch(at, at)
+        if at == self.starts[following]:
+            target.parts.append(self.targets[following])
 
 
-def _fold(targets: list[Assignment]) -> None:
-    """Give each assignment its value after those that it uses. A circular use adds nothing."""
-    entered = set()
-    waiting = [(target, False) for target in reversed(targets)]
+def sources_first(targets: Iterable[Assignment]) -> Iterator[Assignment]:
+    """These assignments and all that they use, each after its sources unless it is in a circle."""
+    entered, waiting = set(), [(target, False) for target in targets][::-1]
     while waiting:
         target, sources_done = waiting.pop()
         if sources_done:
-            target.value = "".join(part.value for part in target.parts)[:_FOLDED_CHARS]
-            target.quoted = any(part.quoted for part in target.parts)
+            yield target
         elif target not in entered:
             entered.add(target)
             waiting += [(target, True), *((source, False) for source in target.sources)]
 
 
-def _join_entries(targets: list[Assignment]) -> list[Assignment]:
+def _join_entries(text: str, heads: list[re.Match], targets: list[Assignment]) -> list[Assignment]:
     """Make one assignment of each ``name`` or ``key`` and the ``value`` that follows it."""
     labels = set()
-    for label, target in pairwise(targets):
+    for (label, target), head in zip(pairwise(targets), heads[1:]):
         is_entry = label.name.lower() in ("name", "key") and target.name.lower() == "value"
-        if is_entry and re.fullmatch(r"[A-Za-z_][\w.:-]*", label.value):
-            target.name = label.value
-            labels.add(label)
+        if is_entry and len(label.parts) == len(label.literals) == 1:
+            start, end, _ = label.parts[0]
+            if end <= head.start() and _ENTRY_NAME.fullmatch(text, start, end):
+                target.name = text[start:end]
+                labels.add(label)
     return [target for target in targets if target not in labels]
 
 
 def assignments(text: str) -> list[Assignment]:
-    """The assignments of a text in order, with the names in their values resolved and folded."""
+    """The assignments of a text in order, with the names in their values resolved."""
     heads = list(_TARGET.finditer(text))
     names = [next(filter(None, head.group(*_NAMING_GROUPS)), "password") for head in heads]
     targets = [Assignment(name) for name in names]
-    ends = [head.start() for head in heads[_INNER_ASSIGNMENTS:]] + [len(text)] * _INNER_ASSIGNMENTS
-    reader = _Reader(text, targets)
-    for target, head, end in zip(targets, heads, ends):
-        reader.read(target, head, end)
-    _fold(targets)
-    return _join_entries(targets)
+    reader = _Reader(text, heads, targets)
+    for target, head in zip(targets, heads):
+        reader.read(target, head)
+    return _join_entries(text, heads, targets)

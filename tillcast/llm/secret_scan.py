@@ -5,9 +5,7 @@ constants are followed from name to name, and each literal is scored by the name
 up. That finds short, oddly spelled, split and renamed secrets, and passes over placeholders.
 """
 
-import math
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -17,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.assignments import ASSIGNMENT_SIGN, Assignment, assignments
+from tillcast.llm.assignments import ASSIGNMENT_SIGN, assignments
+from tillcast.llm.spelling import Spelling, spellings
 from tillcast.llm.tasks import text_function
 
 # For each kind, the pattern whose group is the secret, and the least length of that.
@@ -41,11 +40,8 @@ SENSITIVE_NAMES = {
 # Names that tell about a secret instead of holding it.
 DESCRIPTIVE_NAME = (
     r"\b(file|path|dir|url|uri|name|id|type|len|length|size|count|field|label|header|hint|prompt"
-    r"|policy|ttl|expiry|timeout|env|var)$|^(max|min|num|is|has|use|eos|bos|pad|unk|public)\b"
-)
-PLACEHOLDER = (
-    r"(?i)^(<.*>|\[.*\]|\{.*\}|%.*|none|null|true|false|string|password|secret)$"
-    r"|change.?me|your.?|example|placeholder|redacted|dummy|x{4}|\*{3}|\.{3}"
+    r"|policy|ttl|expiry|timeout|env|var|endpoint)$"
+    r"|^(max|min|num|is|has|use|eos|bos|pad|unk|public|invalid|wrong|forgot)\b"
 )
 
 _WORTH_A_LOOK = rf"{ASSIGNMENT_SIGN}|AKIA|[0-9a-f]{{16}}"
@@ -64,22 +60,31 @@ class Span(NamedTuple):
     score: float
 
 
+def _name_words(name: str) -> str:
+    return " ".join(_NAME_WORD.findall(name)).lower()
+
+
 def _name_score(name: str) -> float:
-    words = " ".join(_NAME_WORD.findall(name)).lower()
+    words = _name_words(name)
     scores = [score for pattern, score in SENSITIVE_NAMES.items() if re.search(pattern, words)]
     return 0.0 if not scores or re.search(DESCRIPTIVE_NAME, words) else max(scores)
 
 
-def _value_score(target: Assignment) -> float:
-    value = target.value
-    if len(value) < 6 or re.search(PLACEHOLDER, value):
+def _leaves_no_doubt(name: str) -> bool:
+    """Whether a name ends in one of the surest words, as ``db_password`` does."""
+    surest = "|".join(pattern for pattern, score in SENSITIVE_NAMES.items() if score == 1)
+    return bool(re.search(f"({surest})s?$", _name_words(name)))
+
+
+def _value_score(name: str, value: Spelling) -> float:
+    if value.length < 6 or not value.meant:
         return 0.0
     # Without quotes a plain word is prose or a variable, and plain words in quotes are a message.
-    irregular = re.search(r"[0-9!@#$%^&*+/=].|[0-9]", value) and re.search(r"[A-Za-z]", value)
-    if not irregular and (not target.quoted or " " in value):
+    irregular = value.letters and (value.digits or value.signs)
+    one_word = value.quoted and not value.spaces
+    if not (irregular or one_word or ((value.quoted or value.digits) and _leaves_no_doubt(name))):
         return 0.0
-    bits = sum(n * math.log2(len(value) / n) for n in Counter(value).values())
-    return min(1.0, 0.5 + bits / 128)
+    return min(1.0, 0.5 + value.bits / 128)
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
@@ -90,10 +95,11 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 
 def _assigned_spans(text: str, min_score: float) -> Iterator[Span]:
-    reported = set()
-    for target in assignments(text):
-        score = _name_score(target.name)
-        if not score or (score := score * _value_score(target)) < min_score:
+    sensitive = [target for target in assignments(text) if _name_score(target.name)]
+    values, reported = spellings(text, sensitive), set()
+    for target in sensitive:
+        score = _name_score(target.name) * _value_score(target.name, values[target])
+        if not score or score < min_score:
             continue
         waiting = [target]
         while waiting:
@@ -135,7 +141,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     there through other names; both need ``min_score``.
 
     Every row is scanned whole and on its own, also if it is repeated or has no id. Null and empty
-    texts have no spans. An empty table gives an empty one.
+    texts have no spans. Other columns are left out, whatever their names. An empty table gives an
+    empty one.
     """
     spans = _scan(docs, lambda text: secret_spans(text, min_score), pa.list_(_SPAN))
     return docs.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
@@ -150,7 +157,9 @@ def redact_secrets(
     """Replace what :func:`find_secrets` finds in ``text``, overlapping spans by one marker.
 
     A changed text has its new length put into ``length_column``, if the table has that. Rows
-    without a finding and all other columns stay as they are.
+    without a finding, null and empty texts among them, stay as they are, and so do all other
+    columns, whatever their names. Long texts are redacted whole, and repeated rows each. An empty
+    table gives an empty one.
     """
 
     def redacted(text: str) -> str | None:
