@@ -62,6 +62,58 @@ def test_the_article_is_found_in_many_layouts(layout):
     assert main_text(page) == ["Head line", FIRST, "Yes", SECOND]
 
 
+def test_misleading_markup_loses_no_text_and_an_inline_advert_goes(spark, sample_dir, tmp_path):
+    title, first, second = "<h2>Title</h2>", f"<p>{FIRST}</p>", f"<p>{SECOND}</p>"
+    sections = f"<section id=discussion>{first}</section><section id=related-work>{second}"
+    layouts = [
+        f"<article>{title}{sections}</section></article>",
+        f"<article class='post comments-open'>{title}{first}{second}</article>",
+        f"<form><article>{title}{first}{second}</article></form>",
+        f"<form><div>{title}{first}{second}</div></form>",
+        f"<article>{title}{first}<ins class=advert>{NOISE}</ins>{second}</article>",
+        f"<article>{title}{first}<p class=ad-unit>{NOISE}</p>{second}</article>",
+    ]
+    rows = [
+        (-n, "u", f"<nav>{MENU}</nav>{layout}<footer>{NOISE}</footer>")
+        for n, layout in enumerate(layouts, 1)
+    ]
+    pages = frame(spark, SCHEMAS["pages"], rows).union(read_table(spark, sample_dir, "pages"))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = page_main_text(spark, str(tmp_path)).where("page_id < 0").collect()
+    assert [row.text for row in found] == [f"Title\n{FIRST}\n{SECOND}"] * len(layouts)
+    assert [main_text(row[2]) for row in rows] == [["Title", FIRST, SECOND]] * len(layouts)
+
+
+@pytest.mark.parametrize("name", ["class=related", "class=social-history", "id=cookie-recipes"])
+def test_prose_outweighs_a_misleading_name_but_links_do_not(name):
+    page = f"<article><p>{FIRST}</p><section {name}>{{}}</section></article>"
+    assert main_text(page.format(f"<h2>More</h2><p>{SECOND}")) == [FIRST, "More", SECOND]
+    if name.startswith("class"):
+        assert main_text(page.format(MENU)) == [FIRST]
+
+
+@pytest.mark.parametrize("box", ["footer", "aside", "div class=cookie-notice", "form"])
+def test_furniture_alone_is_no_article(box):
+    assert main_text(f"<nav>{MENU}</nav><{box}><p>{NOISE}</p>") == []
+
+
+def test_any_number_of_deep_comments_stays_out_of_a_short_post():
+    comment = f"<li><article><div><div><p>{FIRST}</p></div></div></article></li>"
+    page = f"<main><article><p>A short post of one line.</article><ol id=comments>{comment * 300}"
+    assert main_text(page) == ["A short post of one line."]
+
+
+def test_a_marked_span_does_not_take_its_paragraph_with_it():
+    page = f"<article><p><span class=comment>First</span> {FIRST}</p><p>{SECOND}</p></article>"
+    assert main_text(page) == [f"First {FIRST}", SECOND]
+
+
+@pytest.mark.parametrize("n_zeros", [0, 6, 100, 10_000])
+def test_leading_zeros_do_not_change_a_reference(n_zeros):
+    (block,) = page_blocks("&#{0}65;&#{0}128512&#x{0}42;&#{0}0;".format("0" * n_zeros))
+    assert block.text == "A😀B�"
+
+
 def test_neighbours_decide_what_the_classifier_gets_wrong():
     page = f"<div><p>{FIRST}</p><ul><li>See <a href=/x>it</a></li></ul><p>{SECOND}</p></div>"
     assert main_text(page) == [FIRST, "See it", SECOND]

@@ -1,9 +1,10 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
-A classifier gives each block the log odds of being content, which become its capacity towards
-the source or the sink. Blocks that follow each other or share a container are tied by edges, the
-more firmly the closer they are in the element tree. The minimum cut is the labelling that agrees
-best with both, so a short line inside an article stays and a wordy teaser among links goes.
+A classifier weighs a block's text and the hints of the markup around it. Its log odds of content
+become the block's capacity towards the source or the sink. Blocks that follow each other or share
+a container are tied by edges, the more firmly the closer they are in the element tree. The minimum
+cut is the labelling that agrees best with both, so a short line inside an article stays, a wordy
+teaser among links goes, and a misleading name alone loses no text.
 """
 
 import math
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.html_blocks import HEADINGS, Block, Zone, page_blocks
+from tillcast.llm.html_blocks import HEADINGS, Block, page_blocks
+from tillcast.llm.markup_hints import block_hints
 from tillcast.llm.min_cut import cheapest_labels
 from tillcast.llm.tasks import text_function
 
-# The features of a block, with the weights that they have before any page is seen.
+# The features of a block's text, with the weights that they have before any page is seen.
 PRIOR_WEIGHTS = {
     "constant": -3.5,
     "log_words": 0.5,
@@ -36,12 +38,11 @@ _EXAMPLES = pa.list_(pa.struct([("is_content", pa.bool_()), ("features", pa.list
 _MAIN_TEXT = pa.struct([("text", pa.string()), ("n_blocks", pa.int64()), ("n_kept", pa.int64())])
 
 
-def _features(blocks: list[Block]) -> np.ndarray:
+def _features(blocks: list[Block], furniture: np.ndarray) -> np.ndarray:
     """One row per block. ``container_share`` sets its container's text against the fullest's."""
     plain_chars = Counter()
-    for block in blocks:
-        if block.element.zone != Zone.FURNITURE:
-            plain_chars[block.element.container] += len(block.text) * (1 - block.link_share)
+    for block, weight in zip(blocks, (1 - furniture).tolist()):
+        plain_chars[block.element.container] += weight * len(block.text) * (1 - block.link_share)
     fullest = max([1, *plain_chars.values()])
     rows = [
         (
@@ -63,51 +64,54 @@ class BlockModel:
     """What speaks for a block being content, and what ties it to others, all in log odds.
 
     Attributes:
-        weights: Those of the features. Their sum counts for at most ``max_text_evidence``.
-        in_content, in_furniture: What the markup's zones add.
-        beside_content: What is added to an unmarked block if the page marks its content.
+        weights: Those of the text's features.
+        in_content, in_furniture: Those of the markup's two hints.
+        beside_content: That of the content hint which a block lacks although others have it.
         adjacency: The tie between consecutive blocks that are siblings. It fades with distance.
-        kinship: The tie between a block and the previous one in its container.
+        kinship: The tie between a block and the previous one in its container. Both ties loosen
+            as far as the furniture hints of their ends differ.
     """
 
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
-    max_text_evidence: float = 6.0
     in_content: float = 4.0
-    in_furniture: float = -10.0
+    in_furniture: float = -8.0
     beside_content: float = -4.0
     adjacency: float = 1.0
     kinship: float = 1.0
 
     def labels(self, blocks: list[Block]) -> list[bool]:
         """Which blocks of a page are content."""
-        zones = [block.element.zone for block in blocks]
-        from_zone = {
-            Zone.CONTENT: self.in_content,
-            Zone.FURNITURE: self.in_furniture,
-            Zone.UNMARKED: self.beside_content if Zone.CONTENT in zones else 0.0,
-        }
-        limit = self.max_text_evidence
-        log_odds = (_features(blocks) @ self.weights).clip(-limit, limit)
-        log_odds += [from_zone[zone] for zone in zones]
-        gains = np.rint(log_odds * _CAPACITY_PER_LOG_ODDS).astype(int).tolist()
-        return cheapest_labels(gains, self._edges(blocks))
-
-    def _edges(self, blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+        content, furniture = block_hints(blocks)
+        marked = content * (1 - furniture)
+        beside = (marked.max(initial=0) - content).clip(min=0)
+        features = np.column_stack([_features(blocks, furniture), marked, furniture, beside])
+        weights = *self.weights, self.in_content, self.in_furniture, self.beside_content
+        gains = np.rint(features @ weights * _CAPACITY_PER_LOG_ODDS).astype(int).tolist()
+        hints = furniture.tolist()
+        edges = [
+            (one, other, round(tie * (1 - abs(hints[one] - hints[other])) * _CAPACITY_PER_LOG_ODDS))
+            for one, other, tie in self._ties(blocks)
+        ]
+        return cheapest_labels(gains, edges)
+
+    def _ties(self, blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
         latest_in = {}
         for number, block in enumerate(blocks):
             if number:
-                tie = self.adjacency * 2 / max(2, block.distance)
-                yield number - 1, number, round(tie * _CAPACITY_PER_LOG_ODDS)
+                yield number - 1, number, self.adjacency * 2 / max(2, block.distance)
             container = block.element.container
             if container in latest_in:
-                yield latest_in[container], number, round(self.kinship * _CAPACITY_PER_LOG_ODDS)
+                yield latest_in[container], number, self.kinship
             latest_in[container] = number
 
 
 def _examples(pages: pa.Array) -> pa.Array:
     def of_page(blocks: list[Block]) -> list[tuple[bool, list[float]]]:
-        rows = zip((block.element.zone for block in blocks), _features(blocks).tolist())
-        return [(zone == Zone.CONTENT, row) for zone, row in rows if zone != Zone.UNMARKED]
+        content, furniture = block_hints(blocks)
+        is_content = (content > 0.5) & (furniture == 0)
+        is_clear = is_content | (furniture > 0.5)
+        rows = _features(blocks, furniture)[is_clear]
+        return list(zip(is_content[is_clear].tolist(), rows.tolist()))
 
     return pa.array([of_page(page_blocks(page)) for page in pages.to_pylist()], _EXAMPLES)
 
@@ -158,7 +162,8 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
 
     A null or empty page, or one without content, gives an empty text. Pages of any length and
     with any faults in their markup are read whole. Null ids and URLs stay null, repeated rows
-    stay repeated, and an empty table gives an empty one.
+    stay repeated, and an empty table gives an empty one. Of equally cheap cuts, the one that keeps
+    least is taken. Other columns are left out, whatever their names.
     """
 
     def main_text(page: str) -> tuple[str, int, int]:

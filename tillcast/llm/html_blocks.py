@@ -4,36 +4,23 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
-from itertools import accumulate
 
 # Element names of HTML, by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_TAGS = (
     HEADINGS
-    | set("p pre blockquote figure figcaption ul ol li dl dt dd".split())
+    | set("section p pre blockquote figure figcaption ul ol li dl dt dd".split())
     | set("table caption thead tbody tfoot tr td th".split())
 )
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
 BLOCK_TAGS = (
     TEXT_TAGS
     | FURNITURE_TAGS
-    | set("html body main article section header div address center details fieldset br hr".split())
+    | set("html body main article header div address center details fieldset br hr".split())
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset("template svg canvas object audio video select button".split())
 
-# Words in a class, id or role that mark the page's furniture or its content.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar "
-    "navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot "
-    "contentinfo copyright legal sidebar side aside complementary widget related recommended share "
-    "sharing social comment comments reply replies discussion cookie cookies consent notice alert "
-    "popup modal dialog newsletter subscribe signup login search".split()
-)
-HEADER_WORDS = frozenset("header head".split())
-CONTENT_WORDS = frozenset("article content main post entry story".split())
-
 _MARKUP = re.compile(
     r"""
     <!--.*?(?:-->|\Z)
@@ -46,40 +33,34 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Classes like ``has-sidebar`` or ``tag-social`` describe the page, not the element.
-_PAGE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|layout|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_FRAME_TAGS = frozenset("form div section article table".split())
-_FRAME_TEXT_SHARE = 2 / 3
-
-
-class Zone(IntEnum):
-    """What the markup says about a part of the page."""
-
-    FURNITURE = -1
-    UNMARKED = 0
-    CONTENT = 1
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*+([0-9]*+);?")
+_CODE_POINT_DIGITS = 7
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A node of the tree. ``container`` numbers the nearest one that is more than text markup."""
+    """A node of the tree. ``container`` numbers the nearest one that is more than text markup.
+
+    ``level`` counts all elements from the root down to it, and ``depth`` the block-level ones.
+    """
 
     tag: str
+    attributes: dict[str, str]
     parent: "Element | None"
     container: int
-    zone: Zone = Zone.UNMARKED
     in_link: bool = False
     unseen: bool = False
     block_tag: str = ""
     depth: int = 0
-    number: int = 0
+    level: int = 0
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """A run of text between block-level tags, ``distance`` tree edges from the one before."""
+    """A run of text between block-level tags, ``distance`` tree edges from the one before.
+
+    Its ``element`` is the outermost one that holds any of the text directly.
+    """
 
     text: str
     link_share: float
@@ -87,33 +68,17 @@ class Block:
     distance: int
 
 
-def _zone(tag: str, attributes: dict[str, str], parent: Element, is_frame: bool) -> Zone:
-    if tag in ("html", "body"):
-        return Zone.UNMARKED
-    if tag == "main" or attributes.get("role") == "main":
-        return Zone.CONTENT
-    words = {tag} if tag in ("article", "header") else set()
-    if attributes:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words.update(word.lower() for word in _NAME_WORD.findall(_PAGE_CLASS.sub("", names)))
-    # A header within the content holds its headline.
-    is_page_header = words & HEADER_WORDS and parent.zone != Zone.CONTENT
-    is_furniture = tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_page_header
-    if (is_furniture and not is_frame) or parent.zone == Zone.FURNITURE:
-        return Zone.FURNITURE
-    return Zone.CONTENT if words & CONTENT_WORDS else parent.zone
+def _shortened(reference: re.Match) -> str:
+    """The same reference without leading zeros, as Python refuses to read very long numbers."""
+    return f"&#{reference[1] or 0};" if len(reference[1]) <= _CODE_POINT_DIGITS else "\ufffd"
 
 
 class _Page:
     """The open elements and the finished blocks, while tags and text arrive in order."""
 
-    def __init__(self, frames: frozenset[int]):
-        self.frames = frames
+    def __init__(self):
         self.blocks: list[Block] = []
-        # For each element that might be a frame, its first block and, once closed, its end.
-        self.firsts: dict[int, int] = {}
-        self.ends: dict[int, int] = {}
-        self.current = Element("", None, container=0)
+        self.current = Element("", {}, None, container=0)
         self.open_tags = Counter()
         self.n_elements = 0
         self.texts: list[str] = []
@@ -125,10 +90,10 @@ class _Page:
         if not text or self.current.unseen:
             return
         if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_LONG_REFERENCE.sub(_shortened, text))
         self.texts.append(text)
         self.link_chars += len(text) * self.current.in_link
-        if self.owner is None and text.strip():
+        if (self.owner is None or self.current.level < self.owner.level) and text.strip():
             self.owner = self.current
 
     def end_block(self) -> None:
@@ -155,20 +120,17 @@ class _Page:
         parent = self.current
         self.n_elements += 1
         self.open_tags[tag] += 1
-        is_frame = self.n_elements in self.frames
         self.current = Element(
             tag,
+            attributes,
             parent,
             container=self.n_elements if is_block and tag not in TEXT_TAGS else parent.container,
-            zone=_zone(tag, attributes, parent, is_frame) if is_block else parent.zone,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             unseen=parent.unseen or tag in UNSEEN_TAGS or bool(hidden),
             block_tag=tag if is_block else parent.block_tag,
             depth=parent.depth + is_block,
-            number=self.n_elements,
+            level=parent.level + 1,
         )
-        if tag in _FRAME_TAGS and self.current.zone == Zone.FURNITURE:
-            self.firsts[self.n_elements] = len(self.blocks)
 
     def close(self, tag: str) -> None:
         """Close the innermost such element and all that were left open inside it."""
@@ -178,35 +140,16 @@ class _Page:
             if closed.tag in BLOCK_TAGS:
                 self.end_block()
                 self.least_depth = min(self.least_depth, self.current.depth)
-            if closed.number in self.firsts:
-                self.ends[closed.number] = len(self.blocks)
             if closed.tag == tag:
                 return
 
-    def find_frames(self) -> frozenset[int]:
-        """The elements that pass for furniture, but hold a headline and most of the prose."""
-        if not self.firsts or any(block.element.zone == Zone.CONTENT for block in self.blocks):
-            return frozenset()
-        is_headline = [block.element.block_tag == "h1" for block in self.blocks]
-        prose_chars = [
-            0 if headline else len(block.text) * (1 - block.link_share)
-            for block, headline in zip(self.blocks, is_headline)
-        ]
-        headlines, prose = (list(accumulate(v, initial=0)) for v in (is_headline, prose_chars))
-
-        def is_frame(first: int, end: int) -> bool:
-            holds_most = prose[end] - prose[first] > _FRAME_TEXT_SHARE * prose[-1]
-            return holds_most and headlines[end] > headlines[first]
-
-        return frozenset(
-            number
-            for number, first in self.firsts.items()
-            if is_frame(first, self.ends.get(number, len(self.blocks)))
-        )
 
+def page_blocks(page: str) -> list[Block]:
+    """The visible blocks of a page in order, with references decoded and white space collapsed.
 
-def _parse(page: str, frames: frozenset[int] = frozenset()) -> _Page:
-    state, done = _Page(frames), 0
+    Any text is accepted: unclosed elements end with their parent, and stray end tags are ignored.
+    """
+    state, done = _Page(), 0
     for markup in _MARKUP.finditer(page):
         state.add_text(page[done : markup.start()])
         done = markup.end()
@@ -216,17 +159,4 @@ def _parse(page: str, frames: frozenset[int] = frozenset()) -> _Page:
             state.open(markup["tag"].lower(), markup["attributes"])
     state.add_text(page[done:])
     state.end_block()
-    return state
-
-
-def page_blocks(page: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed.
-
-    Any text is accepted: unclosed elements end with their parent, and stray end tags are ignored.
-    Some sites put the whole page into a form, or into a box named after its sidebar. Such a frame
-    does not make furniture of what it holds.
-    """
-    state = _parse(page)
-    if frames := state.find_frames():
-        state = _parse(page, frames)
     return state.blocks
