@@ -1,12 +1,17 @@
 """All chat turns in this file are made up for the tests."""
 
 import json
+import random
+from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import cramped, frame
 from tillcast.llm.json_values import canonical, check_schema, parse_object, violations
+from tillcast.llm.queries import formatted_conversations
 from tillcast.llm.tables import SCHEMAS
 from tillcast.llm.tool_calls import link_tool_calls
 
@@ -120,6 +125,108 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
     ]
 
 
+def test_no_field_and_no_stretch_of_prose_is_lost(spark):
+    calls = [
+        '{"id": "a", "name": "look", "parameters": {"q": "x"}, "trace": 7}',
+        '{"id": "b", "function": {"name": "look", "arguments": "{\\"q\\": \\"y\\"}"}, "args": 1}',
+        '{"id": "c", "name": "look", "name": "twice"}',
+    ]
+    results = ['{"id": "a", "output": "42", "is_error": true}', '{"tool_call_id": "b", "n": 0}']
+    said = "Before<tool_call>{}</tool_call>between<tool_call>{}</tool_call>after<tool_call>{}"
+    answered = "<tool_response>{}</tool_response><tool_response>{}</tool_response>"
+    rows = [(1, 0, "assistant", said.format(*calls)), (1, 1, "tool", answered.format(*results))]
+
+    def asked(call_id, q, **extra):
+        return {"id": call_id, "name": "look", "arguments": {"q": q}, "extra": extra}
+
+    def shown(message):
+        fields = json.loads(message.message)
+        body = fields.get("tool_calls", fields.get("content"))
+        return body, fields.get("extra"), message.problems
+
+    assert list(map(shown, linked(spark, rows))) == [
+        ("Before", None, []),
+        ([asked("a", "x", trace=7)], None, []),
+        ("42", {"is_error": True}, []),
+        ("between", None, []),
+        ([asked("b", "y", args=1)], None, []),
+        (None, {"n": 0}, ["missing_content"]),
+        ("after", None, []),
+        (calls[2], None, ["malformed_call"]),
+    ]
+
+
+VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text('[]{}",\\é', max_size=4),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("ab[", max_size=2), inner),
+    max_leaves=8,
+)
+
+
+@settings(deadline=None, max_examples=20)
+@given(VALUES)
+def test_json_of_any_depth_is_read_and_written_like_shallow_json(value):
+    def wrapped(text):
+        return '{"a":[' * 15_000 + text + "]}" * 15_000
+
+    parsed = parse_object(wrapped(json.dumps(value, indent=1)))
+    assert canonical(parsed) == wrapped(canonical(value))
+
+
+@pytest.mark.parametrize("inner, after", [("1,", ""), ("[}", ""), ('"', ""), ("", "]"), ("", "{}")])
+def test_deep_json_is_checked_as_strictly(inner, after):
+    assert parse_object('{"a":[' * 15_000 + inner + "]}" * 15_000 + after) is None
+
+
+def plain_links(turns):
+    """The kind, id and problems of each message, for turns of ``(id, needed id or None)``."""
+    results, first_made = defaultdict(list), {}
+    for step, (role, entries) in enumerate(turns):
+        for place, (call_id, _) in enumerate(entries):
+            if role == "tool":
+                results[call_id].append((step, place))
+            else:
+                first_made.setdefault(call_id, step)
+    by_step = defaultdict(list)
+    for step, (role, entries) in enumerate(turns):
+        waiting = dict(entries if role == "assistant" else ())
+        while waiting:
+            ready = [call_id for call_id, need in waiting.items() if need not in waiting]
+            for call_id in ready or list(waiting):
+                need = waiting.pop(call_id)
+                problems = {
+                    "circular_reference": not ready,
+                    "unresolved_reference": need and first_made.get(need, step + 1) > step,
+                    "unanswered": not results[call_id],
+                }
+                by_step[step].append((step, "call", call_id, list(filter(problems.get, problems))))
+                if results[call_id]:
+                    by_step[step].append((results[call_id].pop(0)[0], "result", call_id, []))
+    for step, _, call_id in sorted((*at, key) for key, left in results.items() for at in left):
+        by_step[step].append((step, "result", call_id, ["orphan_result"]))
+    return [message for step in sorted(by_step) for message in by_step[step]]
+
+
+def test_random_conversations_are_linked_as_by_a_plain_loop(spark, tmp_path):
+    rng, rows, expected = random.Random(4), [], []
+    for conv_id, n_turns in enumerate([300, *range(1, 20)]):
+        ids, turns = [f"c{n}" for n in range(n_turns // 2 + 3)], []
+        for step in range(n_turns):
+            role, chosen = rng.choice(["assistant", "tool"]), rng.sample(ids, rng.randint(1, 3))
+            entries = [(key, rng.choice([None, *chosen, rng.choice(ids)])) for key in chosen]
+            calls = [call(key, uses(need) if need else "x") for key, need in entries]
+            text = "".join(map(result, chosen) if role == "tool" else calls)
+            turns.append((role, entries))
+            rows.append((conv_id, step, role, text))
+        expected += [(conv_id, n, *message) for n, message in enumerate(plain_links(turns))]
+    table = frame(spark, SCHEMAS["conversations"], rng.sample(rows, len(rows)))
+    table.write.parquet(str(tmp_path / "conversations.parquet"))
+    (tmp_path / "tools.json").write_text(json.dumps({"look": LOOK}))
+    with cramped(spark, 100):
+        found = formatted_conversations(spark, str(tmp_path), str(tmp_path / "tools.json"))
+        assert sorted(found.drop("tool", "message").collect()) == expected
+
+
 def test_odd_rows(spark):
     long_text = "long " * 500_000
     rows = [(None, 0, "user", ""), (1, None, None, None), (1, 5, "user", long_text)]

@@ -13,6 +13,7 @@ JOBS = (
     queries.near_duplicate_groups,
     queries.benchmark_overlap,
     queries.secret_findings,
+    queries.formatted_conversations,
     queries.language_model_scores,
     queries.packed_sequences,
     queries.stored_token_ids,
@@ -24,6 +25,7 @@ JOBS = (
 _OPTIONS = {
     "tokenizer_dir": {"metavar": "FOLDER", "help": "default: the variable TOKENIZER_DIR"},
     "output": {"metavar": "URI", "help": "a new folder for the files that the job writes"},
+    "tools_file": {"metavar": "URI", "help": "a JSON object with each tool's argument schema"},
     "n_shards": {"type": int, "metavar": "N", "help": "the number of shards"},
 }
 

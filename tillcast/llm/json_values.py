@@ -5,7 +5,7 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
-from itertools import chain, islice
+from itertools import chain
 
 _TYPES = {
     "null": (type(None),),
@@ -31,7 +31,7 @@ _KEYWORDS = {
     *("type", "enum", "required", "properties", "additionalProperties", "items"),
     *("title", "description", "default", "examples", "format", "$schema"),
 }
-_MAX_NESTING = 100
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^\[\]{}"]++', re.DOTALL)
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -51,22 +51,82 @@ def _levels(value: object) -> Iterator[list]:
         level = list(chain(*inner, *[item for item in level if isinstance(item, list)]))
 
 
+def _object(pairs: list[tuple[str, object]]) -> dict:
+    if len(fields := dict(pairs)) < len(pairs):
+        raise ValueError("A key is given twice")
+    return fields
+
+
+_decode = json.JSONDecoder(
+    parse_float=_number, parse_constant=_number, object_pairs_hook=_object
+).decode
+_encode = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False).encode
+
+
+def _decode_deep(text: str) -> object:
+    """Decode each container on its own, with ``[]`` standing in for those inside it."""
+    pieces, inner, outer = [], [], []
+    for token in _STRING_OR_BRACKET.findall(text):
+        if token in ("[", "{"):
+            outer.append((pieces, inner))
+            pieces, inner = [], []
+        pieces.append(token)
+        if token in ("]", "}"):
+            value = _decode("".join(pieces))
+            keys = range(len(value)) if isinstance(value, list) else value
+            for key, item in zip([key for key in keys if value[key] == []], inner):
+                value[key] = item
+            pieces, inner = outer.pop()
+            pieces.append("[]")
+            inner.append(value)
+    if outer or _decode("".join(pieces)) != []:
+        raise ValueError("Not one closed container")
+    return inner[0]
+
+
+def _encode_deep(value: object) -> str:
+    """Encode with a stack of what is still to be written: text, or a value in a tuple."""
+    pieces, waiting = [], [(value,)]
+    while waiting:
+        match waiting.pop():
+            case str(text):
+                pieces.append(text)
+            case (dict(fields),) if fields:
+                waiting.append("}")
+                for key in sorted(fields, reverse=True):
+                    waiting += (fields[key],), f"{_encode(key)}:", ","
+                waiting[-1] = "{"
+            case (list(items),) if items:
+                waiting.append("]")
+                for item in reversed(items):
+                    waiting += (item,), ","
+                waiting[-1] = "["
+            case (plain,):
+                pieces.append(_encode(plain))
+    return "".join(pieces)
+
+
 def parse_object(text: str) -> dict | None:
-    """The JSON object in a text, with ``1.0`` and ``1e0`` read as ``1``.
+    """The JSON object in a text, at any depth of nesting, with ``1.0`` and ``1e0`` read as ``1``.
 
-    None if the text holds anything else, or is nested too deeply to be handled safely.
+    None if the text holds anything else, or repeats a key, which would lose a value.
     """
     try:
-        value = json.loads(text, parse_float=_number, parse_constant=_number)
-    except (ValueError, RecursionError):
+        try:
+            value = _decode(text)
+        except RecursionError:
+            value = _decode_deep(text)
+    except ValueError:
         return None
-    is_shallow = next(islice(_levels(value), _MAX_NESTING, None), None) is None
-    return value if isinstance(value, dict) and is_shallow else None
+    return value if isinstance(value, dict) else None
 
 
 def canonical(value: object) -> str:
     """One spelling per value: sorted keys, no spaces, and no more escapes than JSON needs."""
-    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    try:
+        text = _encode(value)
+    except RecursionError:
+        text = _encode_deep(value)
     return _LONE_SURROGATE.sub(lambda found: f"\\u{ord(found[0]):04x}", text)
 
 

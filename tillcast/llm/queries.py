@@ -1,5 +1,6 @@
 """Each operator applied to its whole table in an input folder, with production settings."""
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tillcast.llm.sharding import ShardTable, write_shards
 from tillcast.llm.tables import read_table
 from tillcast.llm.token_store import write_token_store
 from tillcast.llm.tokenizing import Vocabulary, ids_crc32
+from tillcast.llm.tool_calls import link_tool_calls
 from tillcast.llm.vector_codes import compress_vectors
 from tillcast.operators.skew import lookup
 from tillcast.sources import folders
@@ -68,6 +70,14 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept")
 
 
+def formatted_conversations(
+    spark: SparkSession, data_dir: str, tools_file: str | None = None
+) -> DataFrame:
+    """Link, order and serialise all conversations, checking calls against a file of schemas."""
+    tools = json.loads(folders.read_text(spark, tools_file)) if tools_file else {}
+    return link_tool_calls(read_table(spark, data_dir, "conversations"), tools)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where every document holds credentials, with counts and a digest of the pattern hits."""
 

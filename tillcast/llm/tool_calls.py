@@ -6,13 +6,15 @@ An assistant turn may hold calls, and a tool turn results::
     <tool_response>{"id": "b", "content": "..."}</tool_response>
 
 Logs list parallel calls in any order and results as they happen to arrive. Here every call comes
-after the calls whose results it uses, and is followed by its own result.
+after the calls whose results it uses, and is followed by its own result. Nothing is lost: each
+stretch of prose stays a message of its own, and unknown fields are kept under ``extra``.
 """
 
 import re
 from collections.abc import Mapping
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
+from itertools import zip_longest
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +29,14 @@ from tillcast.sources.folders import materialize
 
 Tools = Mapping[str, Mapping]
 
+# The names that common logs give to the fields of calls and results, in order of preference.
+SPELLINGS = {
+    "id": ("tool_call_id", "tool_use_id", "call_id", "id"),
+    "name": ("name", "tool"),
+    "arguments": ("arguments", "parameters", "input", "args"),
+    "content": ("content", "output", "result"),
+}
+
 _TAGS = {
     "assistant": re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL),
     "tool": re.compile(r"<tool_response>(.*?)(?:</tool_response>|\Z)", re.DOTALL),
@@ -59,16 +69,29 @@ def _text(role: str | None, content: str, *problems: str) -> _Message:
     return _Message("text", canonical({"role": role, "content": content}), problems=problems)
 
 
+def _take(fields: dict, meaning: str, default: object = None) -> object:
+    """Remove and return a field by the first of its spellings that is there."""
+    name = next((name for name in SPELLINGS[meaning] if name in fields), meaning)
+    return fields.pop(name, default)
+
+
+def _with_extra(known: dict, others: dict) -> dict:
+    return {**known, "extra": others} if others else known
+
+
 def _call(body: str, tools: Tools) -> _Message:
     fields = parse_object(body) or {}
-    call_id, tool = _label(fields.get("id")), _label(fields.get("name"))
+    if isinstance(inner := fields.get("function"), dict) and inner.keys().isdisjoint(fields):
+        fields |= fields.pop("function")
+    given_id, name = _take(fields, "id"), _take(fields, "name")
+    call_id, tool = _label(given_id), _label(name)
     if call_id is None or tool is None:
         return _text("assistant", body, "malformed_call")
-    arguments = fields.get("arguments", {})
+    arguments = _take(fields, "arguments", {})
     if isinstance(arguments, str) and (decoded := parse_object(arguments)) is not None:
         arguments = decoded
     problems = violations(arguments, tools[tool]) if tool in tools else ["unknown_tool"]
-    call = {"id": str(fields["id"]), "name": str(fields["name"]), "arguments": arguments}
+    call = _with_extra({"id": str(given_id), "name": str(name), "arguments": arguments}, fields)
     message = canonical({"role": "assistant", "tool_calls": [call]})
     needs = sorted(map(_label, references(arguments)))
     return _Message("call", message, call_id, tool, tuple(problems), tuple(needs))
@@ -76,10 +99,12 @@ def _call(body: str, tools: Tools) -> _Message:
 
 def _result(body: str) -> _Message:
     fields = parse_object(body) or {}
-    if (call_id := _label(fields.get("id"))) is None:
+    given_id = _take(fields, "id")
+    if (call_id := _label(given_id)) is None:
         return _text("tool", body, "malformed_result")
-    result = {"role": "tool", "tool_call_id": str(fields["id"]), "content": fields.get("content")}
-    return _Message("result", canonical(result), call_id)
+    problems = ("missing_content",) if fields.keys().isdisjoint(SPELLINGS["content"]) else ()
+    result = {"role": "tool", "tool_call_id": str(given_id), "content": _take(fields, "content")}
+    return _Message("result", canonical(_with_extra(result, fields)), call_id, problems=problems)
 
 
 def _in_dependency_order(calls: list[_Message]) -> list[_Message]:
@@ -108,12 +133,13 @@ def _turn_messages(role: str | None, text: str, tools: Tools) -> list[_Message]:
     parts = _TAGS[role].split(text) if role in _TAGS else [text]
     if len(parts) == 1:
         return [_text(role, text)]
-    prose, bodies = "".join(parts[::2]).strip(), parts[1::2]
+    prose, bodies = [part.strip() for part in parts[::2]], parts[1::2]
     if role == "tool":
         tagged = [_result(body) for body in bodies]
     else:
         tagged = _in_dependency_order([_call(body, tools) for body in bodies])
-    return [_text(role, prose), *tagged] if prose else tagged
+    texts = [_text(role, part) if part else None for part in prose]
+    return [message for pair in zip_longest(texts, tagged) for message in pair if message]
 
 
 def _parse(turns: DataFrame, tools: Tools) -> DataFrame:
@@ -150,13 +176,14 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
         One row per message: ``conv_id``, ``position`` (from 0), the ``turn`` it was logged in,
         ``kind`` (text, call or result), ``call_id``, ``tool``, ``message`` as canonical JSON, and
         ``problems``. These are violations of the schema as ``path:keyword``, ``unknown_tool``,
-        ``malformed_call``, ``malformed_result``, ``unanswered``, ``orphan_result``,
-        ``circular_reference`` and ``unresolved_reference``. No message is dropped for them.
+        ``malformed_call``, ``malformed_result``, ``missing_content``, ``unanswered``,
+        ``orphan_result``, ``circular_reference`` and ``unresolved_reference``. No message is
+        dropped for them.
 
     If an id is used again, its n-th call gets its n-th result. A null text is empty, and a null
     role stays null. Turns without a number come last, and equal numbers are ordered by role and
-    text. Repeated rows stay repeated. Rows without a ``conv_id`` form one conversation. An empty
-    table gives an empty one.
+    text. Repeated rows stay repeated. Rows without a ``conv_id`` form one conversation. Other
+    columns are left out, whatever their names. An empty table gives an empty one.
     """
     for schema in tools.values():
         check_schema(schema)
