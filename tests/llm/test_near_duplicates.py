@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, words_of
 from tests.support import configured, frame
@@ -64,14 +66,55 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, similarity, slice_size
     }
 
 
-def test_crowds_of_copies_or_of_one_passage_need_no_second_look(spark, monkeypatch):
-    seats = []
+@pytest.fixture
+def seats(monkeypatch):
+    """For each second look at crowded buckets, how many rows it sent to tiles."""
+    counts = []
 
-    def counted(members, roots, seat=near_duplicates._seats_across_slices):
-        seats.append(seat(members, roots).count())
-        return seat(members, roots)
+    def counted(*arguments, seat=near_duplicates._seats_across_slices):
+        counts.append(seat(*arguments).count())
+        return seat(*arguments)
 
     monkeypatch.setattr(near_duplicates, "_seats_across_slices", counted)
+    return counts
+
+
+def all_pairs_roots(texts, similarity):
+    """The same as ``plain_roots`` of all similar pairs, fast enough for thousands of texts."""
+    sets = [plain_set(text, similarity.shingle_words) for text in texts]
+    shared = [shingle for shingle, n in Counter(s for own in sets for s in own).items() if n > 1]
+    holds = np.array([[shingle in own for shingle in shared] for own in sets], np.float32)
+    sizes, roots = np.array([*map(len, sets)]), np.arange(len(sets))
+    for first in range(0, len(sets), 1000):
+        both = holds[first : first + 1000] @ holds.T
+        either = sizes[first : first + 1000, None] + sizes - both
+        for is_linked in 100 * both >= similarity.min_percent * either:
+            if len(joined := np.unique(roots[is_linked])) > 1:
+                roots[np.isin(roots, joined)] = joined[0]
+    return dict(enumerate(roots.tolist()))
+
+
+def test_variants_of_a_template_are_seated_in_proportion_to_their_number(spark, seats):
+    rng, template = random.Random(3), prose(1, 300)
+    texts = [edited(template, 8, rng) for _ in range(8000)]
+    for some in (texts[:2000], texts):
+        found = find_near_duplicates(documents(spark, some), CLOSE_COPIES)
+        expected = all_pairs_roots(some, CLOSE_COPIES)
+        assert dict(found["doc_id", "component_id"].collect()) == expected
+    assert seats[1] < 15 * len(texts) and seats[1] < 8 * seats[0]
+
+
+def test_crowds_divided_again_and_again_lose_no_link(spark, seats):
+    rng, template = random.Random(4), prose(1, 200)
+    texts = [edited(template, rng.randint(3, 5), rng) for _ in range(1500)]
+    texts += [edited(text, 1, rng) for text in texts[:50]]
+    found = find_near_duplicates(documents(spark, texts), slice_size=2)
+    expected = all_pairs_roots(texts, Similarity())
+    assert dict(found["doc_id", "component_id"].collect()) == expected
+    assert seats[0] and 100 < len(set(expected.values())) < 1400
+
+
+def test_crowds_of_copies_or_of_one_passage_need_no_second_look(spark, seats):
     copies = [f"{prose(1, 300)} {number}" for number in range(1500)]
     quoting = [f"{prose(2, 80)} {prose(seed, 25)}" for seed in range(10, 1510)]
     found = find_near_duplicates(documents(spark, copies + quoting), CLOSE_COPIES, slice_size=64)
@@ -123,7 +166,8 @@ def test_the_filter_keeps_one_row_per_group_with_all_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (5, text), (6, text + " more"), (6, other), (7, other), (None, text)]
     docs = documents(spark, [*rows, (8, None), (9, None)], "row", "kept")
-    kept = drop_near_duplicates(docs)
+    later = documents(spark, [(5, text)], "row").withColumn("kept", F.lit("other"))
+    kept = drop_near_duplicates(later.union(docs).union(later))
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == [
         (*row, "mine", "mine") for row in [(5, text), (8, None), (9, None), (None, text)]

@@ -18,8 +18,12 @@ from tillcast.llm.words import Words, hash_strings, mix, offsets_of
 BAND_HASHES = 8
 _CHANCE_MATCH = 1 / 256
 _PAIRS_AT_ONCE = 8192
+_PARITY_BITS = 2048
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
+FULL_SET = pa.struct({"shingles": pa.list_(pa.int64()), "parity": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -124,12 +128,30 @@ def sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.StructArray.from_arrays(columns, fields=list(SKETCH))
 
 
+def full_sets(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """Each text's shingles, and one bit per class of shingles: whether it has an odd number.
+
+    Two sets differ in at least as many shingles as in these bits.
+    """
+    sets = [each.view(np.int64) for each in shingle_sets(texts, similarity.shingle_words)]
+    counts = [np.bincount(shingles % _PARITY_BITS, minlength=_PARITY_BITS) for shingles in sets]
+    bits = [np.packbits(per_class & 1).tobytes() for per_class in counts]
+    return pa.StructArray.from_arrays([pa.array(sets), pa.array(bits)], fields=list(FULL_SET))
+
+
+def _matrix(column: pa.Array, dtype: type) -> np.ndarray:
+    joined = b"".join(column.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, dtype).reshape(len(column), -1)
+
+
 class Tiles:
-    """A batch of whole tiles: small groups of documents that share a band.
+    """A batch of whole tiles: small groups of documents from one bucket or one crowd.
 
-    Rows are sorted by ``tile``. They carry that ``band``, the document's ``signature``, a
-    ``label`` that is equal for documents known to be connected, and a ``side``: 0 if all rows of
-    the tile are to be compared, else 1 or -1 for two slices to be compared with each other.
+    Rows are sorted by ``tile`` and by a ``label`` that is equal for documents known to be
+    connected. They carry the document's ``signature``, and a ``side``: 0 if all rows of the tile
+    are to be compared, else 1 or -1 for two slices to be compared with each other. Rows of a bucket
+    also have its ``band``; those of a crowd have ``excess``, ``tolerance``, ``n_shingles`` and
+    ``parity``.
     """
 
     def __init__(self, rows: pa.RecordBatch, similarity: Similarity):
@@ -137,13 +159,14 @@ class Tiles:
         tile = rows["tile"].to_numpy()
         self.first, self.end = np.searchsorted(tile, tile), np.searchsorted(tile, tile, "right")
         self.labels = rows["label"].to_numpy().copy()
-        signatures = b"".join(rows["signature"].to_numpy(zero_copy_only=False))
-        self.signatures = np.frombuffer(signatures, np.uint8).reshape(len(tile), -1)
+        self.signatures = _matrix(rows["signature"], np.uint8)
 
     def with_survivor(self) -> np.ndarray:
         """Which rows are in a pair that the signatures cannot rule out."""
         found = np.zeros(len(self.labels), bool)
-        for left, right in self._survivors():
+        for left, right in self._candidates():
+            is_news = ~(found[left] & found[right])
+            left, right = self._survivors(left[is_news], right[is_news])
             found[left] = found[right] = True
         return found
 
@@ -155,7 +178,8 @@ class Tiles:
         """
         sets = shingle_sets(self.rows["text"], self.similarity.shingle_words)
         labels, links = self.labels, []
-        for lefts, rights in self._survivors():
+        for candidates in self._candidates():
+            lefts, rights = self._survivors(*candidates)
             for left, right in zip(lefts.tolist(), rights.tolist()):
                 one, other = labels[left], labels[right]
                 if one != other and self.similarity.confirms(sets[left], sets[right]):
@@ -164,26 +188,44 @@ class Tiles:
                     tile[tile == max(one, other)] = min(one, other)
         return links
 
-    def _candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Unconnected pairs, each only in the first band that it shares."""
-        side, band = self.rows["side"].to_numpy(), self.rows["band"].to_numpy()
-        bands = self.signatures.view(np.uint64)
+    def _candidates(self) -> Iterator[Pairs]:
+        """The unconnected pairs that this tile has to decide."""
+        side = self.rows["side"].to_numpy()
+        narrowed = self._in_first_band if "band" in self.rows.column_names else self._close_enough
         n_later = self.end - np.arange(len(side)) - 1
         for first, end in stretches(n_later, _PAIRS_AT_ONCE):
             counts = n_later[first:end]
             left = np.repeat(np.arange(first, end), counts)
             right = left + 1 + np.arange(len(left)) - np.repeat(offsets_of(counts)[:-1], counts)
             is_open = (self.labels[left] != self.labels[right]) & (side[left] == -side[right])
-            left, right = left[is_open], right[is_open]
-            is_first = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-            yield left[is_first], right[is_first]
+            yield narrowed(left[is_open], right[is_open])
 
-    def _survivors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for left, right in self._candidates():
-            matches, seen = np.zeros(len(left), np.int64), 0
-            for n_hashes, least in self.similarity.least_matches.items():
-                batch = self.signatures[:, seen:n_hashes]
-                matches += np.count_nonzero(batch[left] == batch[right], axis=1)
-                alive = matches >= least
-                left, right, matches, seen = left[alive], right[alive], matches[alive], n_hashes
-            yield left, right
+    def _in_first_band(self, left: np.ndarray, right: np.ndarray) -> Pairs:
+        bands, band = self.signatures.view(np.uint64), self.rows["band"].to_numpy()
+        is_first = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+        return left[is_first], right[is_first]
+
+    @cached_property
+    def _bounds(self) -> tuple[np.ndarray, ...]:
+        counts = (self.rows[name].to_numpy() for name in ("excess", "tolerance", "n_shingles"))
+        return *counts, _matrix(self.rows["parity"], np.uint64)
+
+    def _close_enough(self, left: np.ndarray, right: np.ndarray) -> Pairs:
+        """The pairs that two exact bounds leave possible."""
+        excess, tolerance, sizes, parity = self._bounds
+        fits = (excess[left] <= tolerance[right]) & (excess[right] <= tolerance[left])
+        left, right, percent = left[fits], right[fits], self.similarity.min_percent
+        n_apart = np.bitwise_count(parity.take(left, 0) ^ parity.take(right, 0)).sum(axis=1)
+        fits = (100 + percent) * n_apart <= (100 - percent) * (sizes[left] + sizes[right])
+        return left[fits], right[fits]
+
+    def _survivors(self, left: np.ndarray, right: np.ndarray) -> Pairs:
+        matches, seen = np.zeros(len(left), np.int64), 0
+        for n_hashes, least in self.similarity.least_matches.items():
+            if not len(left):
+                break
+            batch = self.signatures[:, seen:n_hashes]
+            matches += np.count_nonzero(batch[left] == batch[right], axis=1)
+            alive = matches >= least
+            left, right, matches, seen = left[alive], right[alive], matches[alive], n_hashes
+        return left, right

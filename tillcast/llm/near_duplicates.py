@@ -6,45 +6,42 @@
    until a pair is too unlikely to be similar. Only documents with a surviving pair have their
    text sent there, to confirm the link on the full sets.
 4. A crowded bucket is first linked slice by slice, which connects a group of true copies in linear
-   time. Documents with too many shingles of their own to be linked are set aside, which empties a
-   bucket that only a common passage has filled. Whatever is still outside the largest component is
-   then compared with all the others, so no candidate is left out.
+   time. Buckets that this leaves in several components, as a template or a common passage does, are
+   regrouped by what their documents share beyond that (see ``crowds``) and go back to step 3.
 
 Pairs exist only inside tasks. What is shuffled is documents, and fewer links than documents.
 """
 
-import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
-from tillcast.llm.minhash import BAND_HASHES, SKETCH, Similarity, Tiles, shingle_sets, sketch
+from tillcast.llm.crowds import divide_crowds, unsettled_crowds
+from tillcast.llm.minhash import BAND_HASHES, FULL_SET, SKETCH, Similarity, Tiles, full_sets, sketch
 from tillcast.llm.tables import keyed_texts
-from tillcast.llm.tasks import Batches, map_batches, text_function, text_stretches, whole_groups
+from tillcast.llm.tasks import Batches, map_batches, text_function, whole_groups
+from tillcast.operators.skew import lookup
 from tillcast.sources.folders import materialize
 
 # In a slice, a long document takes the room of one for every so many shingles.
 _SHINGLES_PER_PLACE = 2048
 # One in so many documents of a slice also joins the slice above it, which ties all slices together.
-_BRIDGE_EVERY = 32
-_SHINGLES_PER_TALLY = 2_000_000
-_TALLY_PIECE_BYTES = 8 << 20
-_SHARED = -1
+_BRIDGE_EVERY = 16
+# The first slices of a crowded bucket only have to connect true copies, so they are thin. In the
+# groups of a crowd most pairs fall to cheap bounds, so their slices are thick.
+_THIN, _THICK = 1 / 4, 8
+
+_SEAT = ("tile", "side", "label", "serial", "signature")
 
 
 def _places() -> Column:
     return F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
 
 
-def _deal(n_slices: Column) -> Column:
-    return F.pmod(F.xxhash64("serial", "bucket"), n_slices)
-
-
 def _suspects(
     texts: DataFrame, distinct: DataFrame, similarity: Similarity, slice_size: int
 ) -> DataFrame:
@@ -57,6 +54,8 @@ def _suspects(
         "serial", _places().alias("places"), F.posexplode(F.array(*keys)).alias("band", "bucket")
     )
     roster = F.bit_xor(F.xxhash64("serial")).alias("roster")
+    n_thin = F.ceil(F.col("places") / max(2, _THIN * slice_size))
+    n_slices = F.when(F.col("places") > slice_size, n_thin).otherwise(1)
     buckets = materialize(
         members.groupBy("bucket", "band")
         .agg(F.count("*").alias("size"), F.sum("places").alias("places"), roster)
@@ -64,110 +63,47 @@ def _suspects(
         # Close copies meet again in band after band. The first of equal buckets is enough.
         .groupBy("roster", "size", "places")
         .agg(F.min_by("bucket", "band").alias("bucket"))
-        .select("bucket", F.ceil(F.col("places") / slice_size).alias("n_slices"))
+        .select("bucket", n_slices.alias("n_slices"))
     )
     shared = (
         members.join(buckets, "bucket")
         .groupBy("serial")
         .agg(F.collect_list(F.struct("bucket", "band", "n_slices")).alias("buckets"))
     )
-    wanted = materialize(distinct.join(shared, "serial").drop("digest"))
+    wanted = materialize(distinct.join(shared, "serial").drop("digest", "copied"))
     key = ["doc_id", "text_hash"]
     return materialize(texts.join(wanted, key).dropDuplicates(key))
 
 
-def _memberships(suspects: DataFrame) -> DataFrame:
-    return suspects.select("doc_id", "serial", "signature", "n_shingles", F.inline("buckets"))
-
-
-def _seat(members: DataFrame, own: Column, other: Column) -> DataFrame:
-    """Put each row into the tile in which its own slice meets the other one."""
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    side = F.signum(own - other).cast("int")
-    return members.select(
-        tile.alias("tile"), side.alias("side"), "band", "label", "serial", "signature"
-    )
-
-
-def _seats_within_slices(members: DataFrame) -> DataFrame:
-    own = _deal(F.col("n_slices"))
+def _seats_within_slices(suspects: DataFrame) -> DataFrame:
+    """Each document in one slice of each of its buckets, and a few also in the slice above."""
+    own = F.pmod(F.xxhash64("serial", "bucket"), F.col("n_slices"))
     bridges = (own > 0) & (F.pmod(F.hash("serial", "bucket"), F.lit(_BRIDGE_EVERY)) == 0)
     slices = F.when(bridges, F.array(own, F.shiftright(own, 1))).otherwise(F.array(own))
-    seated = members.withColumn("label", F.col("doc_id")).withColumn("slice", F.explode(slices))
-    return _seat(seated, F.col("slice"), F.col("slice"))
-
-
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles, each with its owner, or with ``_SHARED`` if it has several."""
-    distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
-    return distinct, np.where(counts > 1, _SHARED, owners[first])
-
-
-def _linkable_in_crowds(crowd: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
-    """The documents that share enough of their shingles with the rest to be like any one of them.
-
-    Shingles are tallied within each task first, so a frequent one is shuffled once per task.
-    """
-    n_partitions = int(crowd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tallies = max(n_partitions, math.ceil(n_shingles / _SHINGLES_PER_TALLY))
-
-    def deal(batches: Batches) -> Batches:
-        for batch in batches:
-            for first, end in text_stretches(batch["text"], _TALLY_PIECE_BYTES):
-                sets = shingle_sets(batch["text"][first:end], similarity.shingle_words)
-                owners = np.repeat(batch["serial"][first:end].to_numpy(), list(map(len, sets)))
-                shingles, owners = _sole_owners(np.concatenate(sets).view(np.int64), owners)
-                # Tallies are ranges of the hash, so the sorted shingles are grouped already.
-                tallies, starts = np.unique((shingles >> 32) * n_tallies >> 32, return_index=True)
-                bounds = np.append(starts, len(shingles)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(bounds, values) for values in (shingles, owners)]
-                yield pa.record_batch([tallies, *lists], ["tally", "shingles", "owners"])
-
-    def count_own(tally: pa.Table) -> pa.Table:
-        lists = (pc.list_flatten(tally[name]).to_numpy() for name in ("shingles", "owners"))
-        _, owners = _sole_owners(*lists)
-        serials, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-        return pa.table({"serial": serials, "n_own": counts})
-
-    schema = "tally BIGINT, shingles ARRAY<BIGINT>, owners ARRAY<BIGINT>"
-    own = (
-        map_batches(crowd.select("serial", "text"), deal, schema)
-        .groupBy("tally")
-        .applyInArrow(count_own, "serial BIGINT, n_own BIGINT")
-        .groupBy("serial")
-        .agg(F.sum("n_own").alias("n_own"))
+    return (
+        suspects.select(F.col("doc_id").alias("label"), "serial", "signature", F.inline("buckets"))
+        .withColumn("slice", F.explode(slices))
+        .withColumns({"tile": F.xxhash64("bucket", "slice"), "side": F.lit(0)})
+        .select(*_SEAT, "band")
     )
-    n_shared = F.col("n_shingles") - F.zeroifnull("n_own")
-    enough = 100 * n_shared >= similarity.min_percent * F.col("n_shingles")
-    return materialize(crowd.drop("text").join(own, "serial", "left").where(enough))
 
 
-def _seats_across_slices(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles in which the strays of a bucket meet each other and its largest component."""
-    labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn(
-        "label", F.coalesce("root", "doc_id")
-    )
-    main_share = F.max("places") / F.sum("places")
-    unfinished = (
-        labelled.groupBy("bucket", "n_slices", "label")
-        .agg(F.sum(_places()).alias("places"))
-        .groupBy("bucket", "n_slices")
-        .agg(
-            F.max_by("label", F.struct("places", "label")).alias("main"),
-            F.ceil(F.col("n_slices") * main_share).alias("main_slices"),
-            F.ceil(F.col("n_slices") * (1 - main_share)).alias("stray_slices"),
-        )
-        .where(F.col("stray_slices") > 0)
-        .drop("n_slices")
-    )
-    is_stray = F.col("label") != F.col("main")
-    n_main, n_stray = F.col("main_slices"), F.col("stray_slices")
-    own = F.when(is_stray, _deal(n_stray)).otherwise(n_stray + _deal(n_main))
-    n_to_meet = F.when(is_stray, n_stray + n_main).otherwise(n_stray)
-    seated = labelled.join(unfinished, "bucket").withColumn(
-        "other", F.explode(F.sequence(F.lit(0), n_to_meet - 1))
+def _seats_across_slices(members: DataFrame, slice_places: int) -> DataFrame:
+    """Tiles in which the strays of a group meet each other and the rest. A small group is one."""
+    is_small = F.col("group_places") <= slice_places
+    is_stray = is_small | F.col("is_stray")
+    n_stray = F.ceil(F.col("stray_places") / slice_places)
+    n_rest = F.ceil((F.col("group_places") - F.col("stray_places")) / slice_places)
+    draw = F.xxhash64("serial", "group")
+    own = F.when(is_stray, F.pmod(draw, n_stray)).otherwise(n_stray + F.pmod(draw, n_rest))
+    n_to_meet = F.when(is_stray & ~is_small, n_stray + n_rest).otherwise(n_stray)
+    other = F.col("other")
+    tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
+    return (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), n_to_meet - 1)))
+        .withColumns({"tile": tile, "side": F.signum(own - other).cast("int")})
+        .select(*_SEAT, "excess", "tolerance", "n_shingles", "parity")
     )
-    return _seat(seated, own, F.col("other"))
 
 
 def _confirmed_links(seats: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,6 +124,29 @@ def _confirmed_links(seats: DataFrame, suspects: DataFrame, similarity: Similari
     return map_batches(by_tile(with_texts), confirm, "one BIGINT, other BIGINT")
 
 
+def _links_in_crowds(
+    suspects: DataFrame, roots: DataFrame, similarity: Similarity, slice_places: int
+) -> DataFrame | None:
+    """The links that the slices of crowded buckets have missed; None if they cannot have."""
+    members = (
+        suspects.where(F.array_max("buckets.n_slices") > 1)
+        .join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        .select("serial", F.coalesce("root", "doc_id").alias("label"), F.inline("buckets"))
+    )
+    if (crowds := unsettled_crowds(members.where("n_slices > 1"))) is None:
+        return None
+    set_of = text_function(roots.sparkSession, partial(full_sets, similarity=similarity), FULL_SET)
+    documents = materialize(
+        suspects.join(crowds, "serial")
+        .withColumns({"set": set_of("text"), "places": _places()})
+        .select(*crowds.columns, "places", "n_shingles", "signature", "set.*")
+    )
+    division = divide_crowds(documents, similarity, slice_places)
+    sketches = documents.select("serial", "n_shingles", "signature", "parity")
+    seats = _seats_across_slices(division.members.join(sketches, "serial"), slice_places)
+    return materialize(_confirmed_links(seats, suspects, similarity).union(division.links))
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_size: int = 256
 ) -> DataFrame:
@@ -203,7 +162,7 @@ def find_near_duplicates(
 
     Null and empty texts are linked with nothing. Rows that share an id are one document with the
     links of all their texts. A row without an id is linked with nothing, has no component and is
-    kept. An empty table gives an empty one.
+    kept. Other columns are left out, whatever their names. An empty table gives an empty one.
     """
     texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     sketch_of = text_function(docs.sparkSession, partial(sketch, similarity=similarity), SKETCH)
@@ -213,24 +172,22 @@ def find_near_duplicates(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     distinct = materialize(
         linkable.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first"))
-        .select("digest", "first.*", F.monotonically_increasing_id().alias("serial"))
+        .agg(
+            F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first"),
+            (F.count("*") > 1).alias("copied"),
+        )
+        .select("digest", "copied", "first.*", F.monotonically_increasing_id().alias("serial"))
     )
-    originals = distinct.select("digest", F.col("doc_id").alias("original"))
-    copies = linkable.join(originals, "digest").select("doc_id", "original")
+    originals = distinct.where("copied").select("digest", F.col("doc_id").alias("original"))
+    copies = lookup(linkable, materialize(originals), ["digest"], ["doc_id"])
 
     suspects = _suspects(texts, distinct, similarity, slice_size)
-    links = _confirmed_links(_seats_within_slices(_memberships(suspects)), suspects, similarity)
+    links = _confirmed_links(_seats_within_slices(suspects), suspects, similarity)
     n_docs = sketches.count()
-    roots = connected_components(links.union(copies), n_docs)
-    crowd = suspects.where(F.array_max("buckets.n_slices") > 1)
-    if n_shingles := crowd.agg(F.sum("n_shingles")).first()[0]:
-        crowded = _memberships(_linkable_in_crowds(crowd, n_shingles, similarity))
-        crowded = crowded.where(F.col("n_slices") > 1)
-        seats = _seats_across_slices(crowded, roots)
-        links = materialize(_confirmed_links(seats, suspects, similarity))
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots), n_docs)
+    roots = connected_components(links.union(copies.select("doc_id", "original")), n_docs)
+    links = _links_in_crowds(suspects, roots, similarity, _THICK * slice_size)
+    if links is not None and not links.isEmpty():
+        roots = connected_components(links.union(roots), n_docs)
 
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id",
@@ -245,14 +202,16 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, of each group of :func:`find_near_duplicates`.
 
     It is the one with the smallest id and, of several with that id, the first text in sort order.
-    Rows without an id all stay.
+    If that too is equal, the other columns decide, as JSON. They may have any names. Rows without
+    an id all stay, and so does one row per id that has no words. An empty table stays empty.
     """
     dropped = materialize(find_near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
+    others = F.to_json(F.col("row").dropFields("text"))
     one_each = (
         rows.where(F.col("doc_id").isNotNull())
         .join(dropped.hint("merge"), "doc_id", "left_anti")
         .groupBy("doc_id")
-        .agg(F.min_by("row", F.struct("row.text")).alias("row"))
+        .agg(F.min_by("row", F.struct("row.text", others)).alias("row"))
     )
     return one_each.union(rows.where(F.col("doc_id").isNull())).select("row.*")
