@@ -80,6 +80,23 @@ def test_odd_rows_and_the_edges_of_the_rule(spark, max_broadcast_bytes):
     assert_native(result)
 
 
+def test_a_preamble_of_many_items_is_extended_once_per_document(spark, monkeypatch):
+    n_extended = []
+
+    def counted(*arguments, extend=decontamination._extended_hits):
+        n_extended.append(extend(*arguments).count())
+        return extend(*arguments)
+
+    monkeypatch.setattr(decontamination, "_extended_hits", counted)
+    preamble = prose(0, 40)
+    items = [(n, f"{preamble} {prose(n, 10)}") for n in range(1, 10_001)]
+    texts = [f"{prose(f'doc {n}', 9)} {preamble} {prose(f'end {n}', 9)}" for n in range(2)]
+    for n_items in (100, 10_000):
+        assert_exact(spark, [*texts, items[7][1], items[7][1][-110:]], items[:n_items])
+    # More items can only fill up the few reaches of the preamble's last fingerprints.
+    assert n_extended[0] < 4 * 40 and n_extended[1] - n_extended[0] <= 4 * 6
+
+
 def test_the_filter_decides_row_by_row_and_keeps_all_columns(spark):
     item, clean = prose(1, 20), prose(2, 20)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, None)]

@@ -2,8 +2,12 @@
 
 Both sides hash their k-grams and keep the least hash of every sliding window of hashes (Schleimer,
 Wilkerson and Aiken, 2003). Any shared span that is long enough holds a whole window, so both sides
-keep the same k-gram of it. The fingerprints are joined, and each hit is extended word by word to
-the left and right, which also undoes hash collisions. The result is exact.
+keep the same k-gram of it. The fingerprints are joined, and each hit is extended to the left and
+right as far as the passages reach that chose it. Looking those words up among the benchmark's
+passages undoes hash collisions, so the result is exact.
+
+Fingerprints and passages are listed once, however many items share them. A document therefore
+meets a common preamble once, and items are named only at the end, once per distinct finding.
 """
 
 from collections.abc import Callable
@@ -14,13 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.tables import drop_documents, keyed_texts
+from tillcast.operators.skew import lookup
 from tillcast.sources.folders import materialize
 
 # Digits, small ASCII letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_FINGERPRINT_ROW_BYTES = 80
+# What a broadcast row takes beside its text, and what each entry of its list takes.
+_ROW_BYTES, _ENTRY_BYTES = 80, 32
 _SEGMENT_WORDS = 2048
 
+_DOCUMENT = ("doc_id", "text_hash", "n_words")
+
 
 @dataclass(frozen=True)
 class _Winnow:
@@ -33,7 +41,7 @@ class _Winnow:
     def gram(self) -> int:
         return min(self.shortest, max(4, (self.shortest + 1) // 2))
 
-    def fingerprints(self, words: Column) -> Column:
+    def fingerprints(self, words: Column, per_window: bool = False) -> Column:
         """The chosen k-grams: the word ``at`` which each begins, and its ``fingerprint``."""
 
         def choose(grams: Column) -> Column:
@@ -44,7 +52,7 @@ class _Winnow:
             # The position rides in the low half, so the least rank is the leftmost least hash.
             ranks = F.transform(grams, lambda gram, at: F.shiftleft(gram, 32).bitwiseOR(at))
             least = _slide(ranks, self.shortest - self.gram + 1, F.least)
-            return F.transform(F.array_distinct(least), describe)
+            return F.transform(least if per_window else F.array_distinct(least), describe)
 
         hashes = F.transform(words, lambda word: F.xxhash64(F.lit(self.shortest), word))
         return _once(_slide(hashes, self.gram, F.xxhash64), choose)
@@ -94,22 +102,10 @@ def _segments(span: int) -> Column:
     return F.inline_outer(F.transform(shifts, segment))
 
 
-def _surroundings(span: int, prefix: str = "") -> list[Column]:
-    """The words ``before`` a fingerprint and those from it ``onward``, as far as a passage goes."""
-    first = F.greatest(F.col("at") - span // 2, F.lit(0))
-    before = F.slice("segment", first + 1, F.col("at") - first)
-    onward = F.slice("segment", F.col("at") + 1, span)
-    stretches = {"before": before, "onward": onward}
-    return [F.array_join(words, " ").alias(prefix + name) for name, words in stretches.items()]
-
-
-def _n_equal(left: str, right: str, backwards: bool = False) -> Column:
-    """For how many words two stretches of text agree, from their start or their end."""
-    sides = [F.array_remove(F.split(side, " "), "") for side in (left, right)]
-    if backwards:
-        sides = [F.reverse(side) for side in sides]
-    equal = F.zip_with(*sides, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(equal, False), False) - 1
+def _passage(start: Column) -> Column:
+    """The ``needed`` words of the ``segment`` from a start on; null if they are not all there."""
+    fits = (start >= 0) & (start + F.col("needed") <= F.size("segment"))
+    return F.when(fits, F.array_join(F.slice("segment", start + 1, F.col("needed")), " "))
 
 
 def _merged(spans: Column) -> Column:
@@ -126,90 +122,163 @@ def _merged(spans: Column) -> Column:
     return _once(F.sort_array(F.array_distinct(words)), runs)
 
 
-def _item_fingerprints(benchmark: DataFrame, span: int) -> DataFrame:
+def _item_passages(benchmark: DataFrame, span: int) -> DataFrame:
+    """Every ``passage`` of every item, its ``fingerprint``, and the ``lead`` words before that."""
     needed, segment = F.col("needed"), F.col("segment")
     by_length = [
-        F.when(needed.between(winnow.shortest, winnow.longest), winnow.fingerprints(segment))
-        for winnow in _winnows(span)
+        F.when(needed.between(each.shortest, each.longest), each.fingerprints(segment, True))
+        for each in _winnows(span)
     ]
     return (
         benchmark.select("item_id", _words("text").alias("words"))
         .select("item_id", F.least(F.size("words"), F.lit(span)).alias("needed"), _segments(span))
         .withColumn("marks", F.coalesce(*by_length))
-        .select("item_id", "needed", "segment", F.inline_outer("marks"))
-        .where(F.col("fingerprint").isNotNull())
-        .select("item_id", "needed", "fingerprint", *_surroundings(span, "item_"))
+        .select("item_id", "needed", "segment", F.posexplode_outer("marks").alias("start", "mark"))
+        .withColumns({"passage": _passage(F.col("start")), "lead": F.expr("mark.at - start")})
+        .where(F.col("passage").isNotNull())
+        .select("item_id", "passage", "mark.fingerprint", "lead", "needed")
     )
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    span: int = 13,
-    min_hit_percent: int = 5,
-    max_broadcast_bytes: int = 64 << 20,
-) -> DataFrame:
-    """Mark the words of each document that lie in a passage of a benchmark item.
+@dataclass(frozen=True)
+class _Index:
+    """A stored table with one row per key, and whether it measures little enough to broadcast."""
 
-    A passage is ``span`` consecutive words of an item (``item_id``, ``text``), or all words of a
-    shorter item. ASCII case and punctuation are ignored. The benchmark's fingerprints are
-    broadcast if they measure at most ``max_broadcast_bytes``, and then no text is shuffled;
-    beyond that they are joined by shuffle.
+    table: DataFrame
+    is_small: bool
 
-    Returns:
-        ``doc_id``, ``text_hash``, ``n_words``, ``spans`` (word numbers from 0, end exclusive),
-        ``item_ids``, ``n_hit``, and whether hits make up ``min_hit_percent`` of the words
-        (``contaminated``).
+    @classmethod
+    def of(cls, table: DataFrame, row_bytes: Column, max_broadcast_bytes: int) -> "_Index":
+        stored = materialize(table)
+        n_bytes = stored.agg(F.sum(row_bytes + _ROW_BYTES)).first()[0] or 0
+        return cls(stored, n_bytes <= max_broadcast_bytes)
 
-    Null and empty texts have no words on either side, and long ones are read whole. Rows equal in
-    id and text give one row; a null id is an id like any other. An item without an id marks words
-    but is not listed. An empty benchmark marks nothing; no documents give no rows.
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Left-join it. In a shuffle, the documents of a frequent key are spread over tasks."""
+        key = self.table.columns[:1]
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), key, "left")
+        return lookup(rows, self.table, key, _DOCUMENT)
+
+
+def _extended_hits(docs: DataFrame, fingerprints: _Index, span: int) -> DataFrame:
+    """The ``passage`` at each ``place`` to which a hit extends, and a row for every document.
+
+    A hit has at most one extension per position in a passage, whatever the number of items.
     """
-    item_marks = materialize(_item_fingerprints(benchmark, span))
-    row_bytes = F.octet_length(F.concat("item_before", "item_onward")) + _FINGERPRINT_ROW_BYTES
-    n_bytes, lengths = item_marks.agg(F.sum(row_bytes), F.collect_set("needed")).first()
-    if (n_bytes or 0) <= max_broadcast_bytes:
-        item_marks = F.broadcast(item_marks)
+    reaches = fingerprints.table.select(F.inline("reaches"))
+    lengths = reaches.agg(F.collect_set("needed")).first()[0] or [span]
     marks = [
         winnow.fingerprints(F.col("segment"))
         for winnow in _winnows(span)
-        if any(winnow.shortest <= length <= winnow.longest for length in lengths or [span])
+        if any(winnow.shortest <= length <= winnow.longest for length in lengths)
     ]
-
-    document = ["doc_id", "text_hash", "n_words"]
-    position = F.col("shift") + F.col("at")
-    doc_marks = (
+    marked = (
         keyed_texts(docs)
         .withColumn("words", _words("text"))
         .withColumn("n_words", F.size("words").cast("long"))
-        .select(*document, _segments(span))
+        .select(*_DOCUMENT, _segments(span))
         .withColumn("marks", F.concat(*marks))
-        .select(*document, "shift", "segment", F.posexplode_outer("marks").alias("nth", "mark"))
+        .select(*_DOCUMENT, "shift", "segment", F.posexplode_outer("marks").alias("nth", "mark"))
         .select("*", "mark.*")
-        .select(*document, "nth", "fingerprint", position.alias("position"), *_surroundings(span))
     )
-    start = F.col("position") - _n_equal("before", "item_before", backwards=True)
-    end = F.col("position") + _n_equal("onward", "item_onward")
-    joined = F.col("needed").isNotNull()
-    confirmed = F.col("shared.end") - F.col("shared.start") >= F.col("needed")
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, part: n + part.end - part.start)
-    enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
+    at, shift = F.col("at"), F.col("shift")
+    if not fingerprints.is_small:
+        # Only the words within reach of a fingerprint are shuffled with it.
+        first = F.greatest(at - span, F.lit(0))
+        near = F.slice("segment", first + 1, 2 * span)
+        marked = marked.withColumns({"segment": near, "shift": shift + first, "at": at - first})
+    start = at - F.col("lead")
+    place = F.struct((shift + start).alias("start"), (shift + start + F.col("needed")).alias("end"))
     return (
-        doc_marks.join(item_marks, "fingerprint", "left")
+        fingerprints.attach_to(marked)
         # One row of every document goes on, so that clean ones are reported without a second scan.
-        .where(joined | (F.coalesce("nth", F.lit(0)) == 0))
-        .withColumn("shared", F.when(joined, F.struct(start.alias("start"), end.alias("end"))))
-        .groupBy(*document)
+        .where(F.col("reaches").isNotNull() | (F.coalesce("nth", F.lit(0)) == 0))
+        .select("*", F.inline_outer("reaches"))
+        .select(*_DOCUMENT, place.alias("place"), _passage(start).alias("passage"))
+    )
+
+
+def _judge(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    span: int = 13,
+    min_hit_percent: int = 5,
+    max_broadcast_bytes: int = 64 << 20,
+) -> tuple[DataFrame, DataFrame]:
+    """The verdicts, and the items of each ``circle``: a set of items that share some passage."""
+    passages = materialize(_item_passages(benchmark, span))
+    reaches = F.collect_set(F.struct("lead", "needed")).alias("reaches")
+    fingerprints = _Index.of(
+        passages.groupBy("fingerprint").agg(reaches),
+        _ENTRY_BYTES * F.size("reaches"),
+        max_broadcast_bytes,
+    )
+    holders = passages.select("passage", "item_id").distinct()
+    circles = _Index.of(
+        holders.groupBy("passage").agg(F.bit_xor(F.xxhash64("item_id")).alias("circle")),
+        F.octet_length("passage"),
+        max_broadcast_bytes,
+    )
+    members = lookup(holders, circles.table, ["passage"], ["item_id"]).drop("passage").distinct()
+
+    confirmed = F.when(F.col("circle").isNotNull(), F.col("place"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, part: n + part.end - part.start)
+    enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
+    verdicts = (
+        circles.attach_to(materialize(_extended_hits(docs, fingerprints, span)))
+        .groupBy(*_DOCUMENT)
         .agg(
-            _merged(F.collect_set(F.when(confirmed, F.col("shared")))).alias("spans"),
-            F.sort_array(F.collect_set(F.when(confirmed, F.col("item_id")))).alias("item_ids"),
+            _merged(F.collect_set(confirmed)).alias("spans"),
+            F.sort_array(F.collect_set("circle")).alias("circles"),
         )
         .withColumn("n_hit", n_hit)
         .withColumn("contaminated", enough)
     )
+    return verdicts, members
+
+
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    span: int = 13,
+    min_hit_percent: int = 5,
+    max_broadcast_bytes: int = 64 << 20,
+) -> DataFrame:
+    """Mark the words of each document that lie in a passage of a benchmark item.
+
+    A passage is ``span`` consecutive words of an item (``item_id``, ``text``), or all words of a
+    shorter item. ASCII case and punctuation are ignored. The benchmark's fingerprints and its
+    passages are each broadcast if they measure at most ``max_broadcast_bytes``, and then no text is
+    shuffled; beyond that they are joined by shuffle.
+
+    Returns:
+        ``doc_id``, ``text_hash``, ``n_words``, ``spans`` (word numbers from 0, end exclusive),
+        ``item_ids``, ``n_hit``, and whether hits make up ``min_hit_percent`` of the words
+        (``contaminated``).
+
+    Null and empty texts have no words on either side, and long ones are read whole. Rows equal in
+    id and text give one row; a null id is an id like any other. An item without an id marks words
+    but is not listed. Other columns are left out, whatever their names. An empty benchmark marks
+    nothing; no documents give no rows.
+    """
+    verdicts, members = _judge(docs, benchmark, span, min_hit_percent, max_broadcast_bytes)
+    verdicts = materialize(verdicts.withColumn("finding", F.xxhash64("circles")))
+    findings = verdicts.select("finding", F.explode("circles").alias("circle")).distinct()
+    items = (
+        lookup(materialize(findings), materialize(members), ["circle"], ["finding"])
+        .groupBy("finding")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    listed = _Index.of(items, _ENTRY_BYTES * F.size("item_ids"), max_broadcast_bytes)
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    return listed.attach_to(verdicts).select(*_DOCUMENT, "spans", item_ids, "n_hit", "contaminated")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, that :func:`find_contamination` finds clean enough."""
-    found = find_contamination(docs, benchmark, **options)
-    return drop_documents(docs, found.where("contaminated"))
+    """The rows that :func:`find_contamination` finds clean enough, repeated ones included.
+
+    They keep all their columns, whatever their names. The items are never listed.
+    """
+    verdicts, _ = _judge(docs, benchmark, **options)
+    return drop_documents(docs, verdicts.where("contaminated"))
