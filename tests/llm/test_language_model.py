@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -7,9 +8,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, words_of
+from tests.support import configured
 from tillcast.llm.language_model import score_documents, train_language_model
 from tillcast.llm.maxent import Architecture, MaxEnt, Tokens
 from tillcast.llm.queries import language_model_scores
+from tillcast.llm.tables import read_table
 
 SMALL = Architecture(width=8, hash_bits=14)
 
@@ -72,8 +75,44 @@ def test_probabilities_add_up_to_one(spark):
     assert lexicon.mass @ 10 ** shares.reshape(-1, 3) == pytest.approx([1, 1, 1], abs=1e-5)
 
 
+def test_the_same_rows_give_the_same_weights_in_any_partitioning(spark):
+    docs = documents(spark, [prose(n, 200) for n in range(60)] + [(0, prose(0, 200)), (None, None)])
+    first = train_language_model(docs, SMALL, tokens_per_task=1000)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        second = train_language_model(docs.repartition(7), SMALL, tokens_per_task=1000)
+    assert first.weights.value.any() and (first.weights.value == second.weights.value).all()
+
+
+def test_a_dense_softmax_gives_the_score_and_the_gradient_step(spark):
+    texts = [prose(n, 300) for n in range(4)]
+    model = train_language_model(documents(spark, texts), SMALL, n_mixings=1)
+    lexicon, weights, width = model.lexicon.value, model.weights.value, SMALL.width
+    tokens = Tokens.of(pa.array(texts[:1]))
+    places, counts = lexicon.look_up(tokens)
+    learner = MaxEnt(SMALL, lexicon, weights.copy())
+    ((rows, _, _),) = learner._steps(tokens, places)
+    uses = np.array([np.bincount(used, minlength=len(weights)) for used in rows.T])
+
+    mass = lexicon.mass.reshape(width, width)
+    priors = np.vstack([np.tile(mass.sum(axis=1), (len(places), 1)), mass[places // width]])
+    chances = priors * np.exp(uses @ weights)
+    chances /= chances.sum(axis=1, keepdims=True)
+    right = np.eye(width)[np.concatenate([places // width, places % width])]
+    in_place = (counts + 1) / lexicon.mass[places]
+    score = np.log10(chances[right == 1]).sum() + np.log10(in_place).sum()
+    assert score_documents(documents(spark, texts[:1]), model).first().score == pytest.approx(score)
+
+    step = uses.T @ (right - chances) / (uses.sum(axis=0) + 1 / SMALL.learning_rate)[:, None]
+    learner.learn(tokens, places)
+    assert np.allclose(learner.weights, weights + step, atol=1e-5)
+
+
 def test_the_model_beats_the_unigram_model_on_held_out_documents(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").collect()
+    held_out = {doc.doc_id for doc in docs if zlib.crc32(str(doc.doc_id).encode()) % 7 == 2}
+    n_tokens = sum(len(tokens_of(doc.text)) for doc in docs if doc.doc_id not in held_out)
     rows = language_model_scores(spark, sample_dir).where("held_out").collect()
+    assert {(row.doc_id, row.train_tokens) for row in rows} == {(n, n_tokens) for n in held_out}
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.maxent import Architecture, Lexicon, MaxEnt, Tokens
-from tillcast.llm.tasks import Batches, map_batches, text_function, text_stretches
+from tillcast.llm.tasks import Batches, map_batches, recut, text_function, text_stretches
 from tillcast.llm.words import offsets_of
 from tillcast.sources.folders import materialize
 
@@ -68,6 +68,7 @@ def _frequent_words(counts: DataFrame, limit: int) -> pa.Table:
 
 
 def _mean_change(group: pa.Table) -> pa.Table:
+    group = group.sort_by([("n_tokens", "ascending"), ("change", "ascending")])
     n_tokens = group["n_tokens"].to_numpy()
     mean = sum(
         np.frombuffer(change, np.float16) * np.float32(share)
@@ -83,11 +84,10 @@ def _mixed_change(texts: DataFrame, n_tasks: int, model: LanguageModel) -> np.nd
 
     def learn(batches: Batches) -> Batches:
         learner, n_tokens = MaxEnt(architecture, lexicon.value, start.value.copy()), 0
-        for batch in batches:
-            for first, end in text_stretches(batch["text"]):
-                tokens = Tokens.of(batch["text"][first:end])
-                learner.learn(tokens, lexicon.value.look_up(tokens)[0])
-                n_tokens, task = n_tokens + len(tokens.codes), batch["task"][0].as_py()
+        for piece in recut(batches, "text"):
+            tokens = Tokens.of(piece["text"])
+            learner.learn(tokens, lexicon.value.look_up(tokens)[0])
+            n_tokens, task = n_tokens + len(tokens.codes), piece["task"][0].as_py()
         if n_tokens:
             change = (learner.weights - start.value).astype(np.float16)
             yield pa.RecordBatch.from_pylist(
@@ -97,7 +97,11 @@ def _mixed_change(texts: DataFrame, n_tasks: int, model: LanguageModel) -> np.nd
                 ]
             )
 
-    dealt = texts.coalesce(n_tasks).withColumn("task", F.spark_partition_id())
+    dealt = (
+        texts.withColumn("task", F.pmod(F.hash("draw"), F.lit(n_tasks)))
+        .repartitionById(n_tasks, "task")
+        .sortWithinPartitions("draw")
+    )
     changes = map_batches(dealt, learn, _CHANGES)
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _MIXED_AT_ONCE)
@@ -124,8 +128,9 @@ def train_language_model(
         max_frequent_words: How many words' counts are broadcast at most.
 
     A null text is empty and has one token, its end. Repeated rows count as often as they come. An
-    empty table gives a model that knows no word. Counts never depend on the partitioning; weights
-    do slightly, as in any parallel gradient descent.
+    empty table gives a model that knows no word. Documents are dealt to tasks and ordered there by
+    a hash of id and text, so the same rows give the same weights in any partitioning. No other
+    column is looked at.
     """
     context = docs.sparkSession.sparkContext
     counts = materialize(_count_words(docs.select("text"), architecture.n_shared))
@@ -142,9 +147,9 @@ def train_language_model(
 
     model = with_weights(architecture.zero_weights())
     n_tasks = max(1, math.ceil(n_tokens / n_mixings / tokens_per_task))
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_mixings))
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     for number in range(n_mixings):
-        change = _mixed_change(docs.where(part == number).select("text"), n_tasks, model)
+        change = _mixed_change(texts.where(F.pmod("draw", n_mixings) == number), n_tasks, model)
         earlier, model = model, with_weights(model.weights.value + change)
         earlier.weights.destroy()
     return model
@@ -158,7 +163,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ``base_score`` (under the add-one unigram model) and ``score`` (under the model).
 
     A null or empty text is scored as its end alone. Rows with a repeated or null id are scored
-    each on its own. An empty table gives an empty one.
+    each on its own. Other columns are left out, whatever their names. An empty table gives an
+    empty one.
     """
     scorer = docs.sparkSession.sparkContext.broadcast(
         MaxEnt(model.architecture, model.lexicon.value, model.weights.value)

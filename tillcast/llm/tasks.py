@@ -58,7 +58,7 @@ def text_stretches(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[
     return stretches(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def recut(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batches:
+def recut(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Batches:
     """The same rows in batches of about ``limit`` bytes of text, wherever the given ones end."""
     waiting, n_bytes, current = [], 0, 0
     for batch in batches:
