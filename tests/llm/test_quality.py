@@ -5,7 +5,12 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, words_of
-from tillcast.llm.quality import drop_low_quality, estimate_accuracies, judge_quality
+from tillcast.llm.quality import (
+    drop_low_quality,
+    estimate_accuracies,
+    fit_label_model,
+    judge_quality,
+)
 from tillcast.llm.queries import document_quality
 
 
@@ -88,3 +93,17 @@ def test_the_filter_decides_row_by_row_and_keeps_all_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_low_quality(documents(spark, [])).collect() == []
+
+
+def test_the_posterior_follows_from_the_votes_by_bayes_rule(spark):
+    texts = [*ODD_TEXTS, *[prose(n, 30 * n) for n in range(1, 9)], "$$$ ### " * 40, "BUY NOW " * 30]
+    judged = judge_quality(documents(spark, texts))
+    model = fit_label_model(judged)
+    rows = judged.select("p_good", *[rule.vote() for rule in model.accuracies]).collect()
+    for p_good, *votes in rows:
+        if_good, if_bad = model.good_share, 1 - model.good_share
+        for vote, accuracy in zip(votes, model.accuracies.values()):
+            if_good *= {1: accuracy, 0: 1, -1: 1 - accuracy}[vote]
+            if_bad *= {1: 1 - accuracy, 0: 1, -1: accuracy}[vote]
+        assert p_good == pytest.approx(if_good / (if_good + if_bad))
+    assert min(rows).p_good < 0.5 < max(rows).p_good

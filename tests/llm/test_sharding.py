@@ -1,9 +1,13 @@
+import hashlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from tests.llm.support import ODD_TEXTS, assert_native, documents, plan_of
+from tillcast.llm.queries import document_shards
 from tillcast.llm.sharding import ShardTable, assign_shards, write_shards
+from tillcast.llm.tables import read_table
 
 
 def test_shards_get_equal_shares_or_one_per_turn():
@@ -13,6 +17,39 @@ def test_shards_get_equal_shares_or_one_per_turn():
     assert ShardTable.fill([2, 0, 1], 101) == ShardTable.fill(range(3), 101)
 
 
+def plain_table(shards, n_slots):
+    wishes = {}
+    for shard in shards:
+        seed = int(hashlib.sha256(str(shard).encode()).hexdigest(), 16)
+        first, step = seed % n_slots, seed // n_slots % (n_slots - 1) + 1
+        wishes[shard] = [(first + n * step) % n_slots for n in reversed(range(n_slots))]
+        assert len(set(wishes[shard])) == n_slots
+    owners = {}
+    for turn in range(n_slots):
+        shard = sorted(shards)[turn % len(shards)]
+        while wishes[shard][-1] in owners:
+            wishes[shard].pop()
+        owners[wishes[shard][-1]] = shard
+    return tuple(owners[slot] for slot in range(n_slots))
+
+
+@pytest.mark.parametrize("shards, n_slots", [([4], 2), ([9, 2, 9], 13), (range(40), 1009)])
+def test_each_turn_claims_the_first_free_slot_of_a_whole_permutation(shards, n_slots):
+    assert ShardTable.fill(shards, n_slots).owners == plain_table(shards, n_slots)
+
+
+def test_the_report_finds_each_document_in_the_shard_of_its_slot(spark, sample_dir):
+    owners = plain_table(range(3), 65_537)
+
+    def expected(doc):
+        digest = xxhash.xxh64_digest(doc.doc_id.to_bytes(8, "little", signed=True), seed=42)
+        slot = int.from_bytes(digest, signed=True) % len(owners)
+        return doc.doc_id, slot, owners[slot], len(doc.text.encode())
+
+    docs = read_table(spark, sample_dir, "documents").collect()
+    assert sorted(document_shards(spark, sample_dir, 3).collect()) == sorted(map(expected, docs))
+
+
 def test_removing_a_shard_moves_little_between_the_others():
     before = ShardTable.fill(range(50))
     after = ShardTable.fill([shard for shard in range(50) if shard != 17], before.n_slots)

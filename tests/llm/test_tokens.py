@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
 from tillcast.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
+from tillcast.llm.queries import packed_sequences, stored_token_ids
+from tillcast.llm.tables import read_table
 from tillcast.llm.token_store import Layout, write_token_store
 from tillcast.llm.tokenizing import Encoder, Vocabulary, encoder_for, ids_crc32
 
@@ -138,3 +140,29 @@ def test_empty_tables_and_existing_stores(spark, vocabulary, tmp_path):
     assert store.documents().collect() == store.token_range(0, 10).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_store(nothing, vocabulary, str(tmp_path))
+
+
+def test_of_equally_cheap_cuts_the_later_is_taken():
+    assert cheapest_cuts([0, 1, 2, 3, 4], [0] * 5, length=3) == [0, 3, 4]
+
+
+def test_no_pieces_give_no_sequences(spark):
+    pieces = spark.createDataFrame([], "sequence_id INT, offset INT, length INT, ids ARRAY<INT>")
+    assert assemble_sequences(pieces, length=8, pad_id=0).collect() == []
+
+
+def test_both_reports_account_for_every_id_of_the_sample(spark, sample_dir, plain_ids):
+    docs = sorted(read_table(spark, sample_dir, "documents").collect())
+    ids = {doc.doc_id: plain_ids(doc.text) for doc in docs}
+    starts = accumulate(map(len, ids.values()), initial=0)
+    assert sorted(stored_token_ids(spark, sample_dir).collect()) == [
+        (key, start, len(own), plain_crc(own)) for (key, own), start in zip(ids.items(), starts)
+    ]
+    done = dict.fromkeys(ids, 0)
+    for piece in sorted(packed_sequences(spark, sample_dir).collect()):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(own))
+        assert piece.ids_crc32 == plain_crc(own[piece.start : piece.start + piece.length])
+        assert piece.offset + piece.length <= 4096
+        done[piece.doc_id] += piece.length
+    assert done == {key: len(own) for key, own in ids.items()}

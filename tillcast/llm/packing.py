@@ -54,7 +54,8 @@ def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> li
 
     A sequence from i to j pads ``length - (positions[j] - positions[i])``. The best i for j is
     therefore the one in reach with the least ``cost[i] + positions[i]``, and the queue holds the
-    candidates for that in rising order. Neighbouring positions are at most ``length`` apart.
+    candidates for that in rising order. Neighbouring positions are at most ``length`` apart. Of
+    equally cheap choices for i the latest wins, so earlier sequences are the fuller ones.
     """
     previous = [0] * len(positions)
     queue = deque([(positions[0], 0)])
@@ -173,7 +174,8 @@ def pack_documents(
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs.
     Every row is packed: null ids come first, and rows of one id follow the hash of their text.
-    An empty table gives an empty one.
+    Of equally cheap cuts, the later is taken. Other columns are left out, whatever their names. An
+    empty table gives an empty one.
     """
     id_type = vocabulary.id_type()
 
@@ -207,6 +209,9 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame
     """One row per sequence: its ``ids`` padded to ``length``, and the ``offsets`` of its pieces.
 
     The offsets tell where attention must not cross, and ``n_tokens`` where padding begins.
+
+    It takes the pieces of :func:`pack_documents`, which hold no nulls and no repeated places, and
+    leaves other columns out. No pieces give no sequences.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     padding = F.array_repeat(F.lit(pad_id), (length - F.col("n_tokens")).cast("int"))

@@ -235,14 +235,15 @@ def judge_quality(docs: DataFrame, standards: Standards = Standards()) -> DataFr
     high enough. ``objections`` names the rules that voted against it.
 
     Every row is judged on its whole text and gives one row, also if it is repeated or has no id.
-    Null and empty texts have counts of zero and fail. An empty table gives an empty one.
+    Null and empty texts have counts of zero and fail. Other columns are left out, whatever their
+    names. An empty table gives an empty one.
     """
     counts = materialize(text_counts(docs, "doc_id"))
     return counts.withColumns(standards.verdicts(fit_label_model(counts, standards.rules)))
 
 
 def drop_low_quality(docs: DataFrame, standards: Standards = Standards()) -> DataFrame:
-    """The rows, with all their columns, that :func:`judge_quality` keeps.
+    """The rows that :func:`judge_quality` keeps, with all their columns, whatever their names.
 
     Rejected documents are too many to broadcast. So texts are counted twice, to fit the model and
     to apply it, and are neither shuffled nor stored.

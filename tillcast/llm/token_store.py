@@ -115,8 +115,8 @@ def write_token_store(
     the way into the files.
 
     A null or empty text is just the end id. Every row is stored: null ids come first, and rows of
-    one id follow the hash of their text. An empty table gives an empty store. A store that exists
-    is an error and stays untouched.
+    one id follow the hash of their text. Other columns are not stored, whatever their names. An
+    empty table gives an empty store. A store that exists is an error and stays untouched.
     """
 
     def encode(batches: Batches) -> Batches:
