@@ -8,20 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.tasks import Batches, map_batches
-from tillcast.sources.folders import materialize
+from tillcast.sources import folders
 
 
 def _downward(links: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct links, each from its larger ``node`` to its smaller ``target``."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("target")
-    return materialize(links.where(one != other).select(*ends).distinct())
+    return links.where(one != other).select(*ends).distinct()
 
 
 def _parents(edges: DataFrame) -> DataFrame:
     """Each node's smallest neighbour, if that is smaller, and whether it is the only one."""
     ways = ("node", "target"), ("target", "node")
     ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("other")) for one, other in ways]
-    return materialize(
+    return (
         edges.select(F.inline(F.array(*ends)))
         .groupBy("node")
         .agg(F.min("other").alias("parent"), (F.min("other") == F.max("other")).alias("settled"))
@@ -69,11 +69,18 @@ def connected_components(
     neighbour as its parent, its link to the parent moves on to the grandparent, and its other
     links pass to the parents of their ends (after Liu and Tarjan, 2019), until no node with a
     parent has another link. Paths halve, so the passes are few, and no step gathers a node's
-    neighbours: a component may be of any size.
+    neighbours: a component may be of any size. A pass removes the tables of the one before it.
     """
     n_tasks = max(1, math.ceil(expected_links / links_at_once))
-    edges = materialize(_shortened(links, n_tasks, links_at_once))
-    while not (parents := _parents(edges)).where("NOT settled").isEmpty():
+    spark, edges, earlier = links.sparkSession, _shortened(links, n_tasks, links_at_once), None
+    while True:
+        folder = folders.scratch_folder(spark)
+        edges = folders.materialize(edges, folders.join(folder, "edges"))
+        parents = folders.materialize(_parents(edges), folders.join(folder, "parents"))
+        if earlier:
+            folders.remove(spark, earlier)
+        if parents.where("NOT settled").isEmpty():
+            return parents.select("node", F.col("parent").alias("root"))
         onward = parents.select(F.col("node").alias("target"), F.col("parent").alias("beyond"))
         to_parent = F.col("target") == F.col("parent")
         edges = _downward(
@@ -81,4 +88,4 @@ def connected_components(
             F.when(to_parent, F.col("node")).otherwise(F.col("parent")),
             F.coalesce("beyond", "target"),
         )
-    return parents.select("node", F.col("parent").alias("root"))
+        earlier = folder
