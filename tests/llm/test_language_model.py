@@ -76,7 +76,8 @@ def test_probabilities_add_up_to_one(spark):
 
 
 def test_the_same_rows_give_the_same_weights_in_any_partitioning(spark):
-    docs = documents(spark, [prose(n, 200) for n in range(60)] + [(0, prose(0, 200)), (None, None)])
+    texts = [prose(n, 2000) for n in range(60)]
+    docs = documents(spark, [*texts, (0, texts[0]), (None, None)])
     first = train_language_model(docs, SMALL, tokens_per_task=1000)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         second = train_language_model(docs.repartition(7), SMALL, tokens_per_task=1000)

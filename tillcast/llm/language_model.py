@@ -124,7 +124,8 @@ def train_language_model(
 
     Args:
         n_mixings: Into how many parts the documents are dealt. Weights are mixed after each.
-        tokens_per_task: About how much a task learns from before it reports its changes.
+        tokens_per_task: About how much a task learns from before it reports its changes. It
+            reports every weight row, so it gets no fewer tokens than there are rows.
         max_frequent_words: How many words' counts are broadcast at most.
 
     A null text is empty and has one token, its end. Repeated rows count as often as they come. An
@@ -146,7 +147,8 @@ def train_language_model(
         return LanguageModel(architecture, counts, n_tokens, n_words, lexicon, shared)
 
     model = with_weights(architecture.zero_weights())
-    n_tasks = max(1, math.ceil(n_tokens / n_mixings / tokens_per_task))
+    share = max(tokens_per_task, len(model.weights.value))
+    n_tasks = max(1, math.ceil(n_tokens / n_mixings / share))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     for number in range(n_mixings):
         change = _mixed_change(texts.where(F.pmod("draw", n_mixings) == number), n_tasks, model)
