@@ -123,7 +123,7 @@ class ByteVocabulary:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: ByteVocabulary, share_bytes: int = 8 << 20
+    docs: DataFrame, vocabulary: ByteVocabulary, share_bytes: int = 4 << 20
 ) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole ``text`` of every row, without special tokens.
 
