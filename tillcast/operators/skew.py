@@ -23,11 +23,14 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def require_within_limit(sizes: DataFrame, advice: str) -> None:
-    """Raise an error that names the largest group, if its ``count`` is too much for one task."""
-    limit = group_limit(sizes.sparkSession)
-    if largest := sizes.where(F.col("count") > limit).orderBy(F.desc("count")).first():
+    """Raise an error that names the largest group, if it is too much for one task.
+
+    The last column of ``sizes`` counts a group's rows, and the others name it.
+    """
+    limit, size = group_limit(sizes.sparkSession), sizes.columns[-1]
+    if largest := sizes.where(F.col(size) > limit).orderBy(F.desc(size)).first():
         group = largest.asDict()
-        n_rows = group.pop("count")
+        n_rows = group.pop(size)
         raise ValueError(
             f"{group} would bring {n_rows} rows together, but {GROUP_LIMIT_SETTING} is {limit}. "
             f"{advice}."
@@ -138,7 +141,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join a table that has one row, or a few, per key.

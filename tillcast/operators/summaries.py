@@ -18,6 +18,8 @@ from tillcast.operators.skew import require_within_limit
 from tillcast.sources.folders import materialize
 
 Expression = Column | str
+# The working name of each grouping column, and the name that the caller knows it by.
+Keys = Mapping[str, str]
 
 N_ROWS = "_n_rows"
 
@@ -52,10 +54,10 @@ class Quantile:
     value: Expression
     fraction: float
 
-    def per_group(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    def per_group(self, rows: DataFrame, keys: Keys, name: str) -> DataFrame:
         """The figure of each group that has values."""
-        counts = materialize(value_counts(rows, keys, {name: _number(self.value)}))
-        return quantiles_of_counts(counts, keys, {name: self.fraction})
+        counts = materialize(value_counts(rows, list(keys), {name: _number(self.value)}))
+        return quantiles_of_counts(counts, list(keys), {name: self.fraction})
 
 
 @dataclass(frozen=True)
@@ -65,10 +67,10 @@ class GrubbsRange:
     value: Expression
     alpha: float = 0.05
 
-    def per_group(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    def per_group(self, rows: DataFrame, keys: Keys, name: str) -> DataFrame:
         """The figure of each group that has values."""
         values = rows.select(*keys, _number(self.value).alias(name))
-        fences = grubbs_fences(values, keys, [name], self.alpha)
+        fences = grubbs_fences(values, list(keys), [name], self.alpha)
         return fences.select(*keys, F.array("low", "high").alias(name))
 
 
@@ -83,13 +85,14 @@ class Series:
     aggregate: Expression
     index: Expression = "sale_date"
 
-    def per_group(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    def per_group(self, rows: DataFrame, keys: Keys, name: str) -> DataFrame:
         """The ``_index`` and ``_value`` pairs of each group that has any."""
         by_index = rows.groupBy(*keys, as_column(self.index).alias("_index"))
         entries = by_index.agg(as_column(self.aggregate).alias("_value")).dropna(subset=["_index"])
         entries = materialize(entries)
         if dict(entries.dtypes)["_index"] != "date":
-            require_within_limit(entries.groupBy(*keys).count(), f"Give {name} a coarser index")
+            sizes = entries.groupBy(*keys).count().toDF(*keys.values(), N_ROWS)
+            require_within_limit(sizes, f"Choose a coarser index than {self.index}")
         pairs = F.sort_array(F.collect_list(F.struct("_index", "_value")))
         return entries.groupBy(*keys).agg(pairs.alias(name))
 
@@ -101,12 +104,16 @@ Figures = Mapping[str, Figure]
 def summarise(rows: DataFrame, keys: Sequence[str], figures: Figures) -> DataFrame:
     """One row per group, with its size ``N_ROWS`` and a column per figure. Keys must not be null.
 
-    All sums, medians and plain aggregates share one pass over the rows.
+    All sums, medians and plain aggregates share one pass over the rows. Keys and figures go by
+    working names meanwhile, so theirs may be those of intermediate columns, such as ``value``.
     """
     if taken := sorted(figures.keys() & set(keys)):
         raise ValueError(f"Figures need names of their own, but {taken} are grouping columns")
+    by = {f"_key_{number}": key for number, key in enumerate(keys)}
+    numbered = {f"_figure_{number}": figure for number, figure in enumerate(figures.values())}
+    rows = rows.withColumns({alias: F.col(key) for alias, key in by.items()})
     aggregates, medians, others = {N_ROWS: F.count("*")}, {}, []
-    for name, figure in figures.items():
+    for name, figure in numbered.items():
         if isinstance(figure, Expression):
             aggregates[name] = as_column(figure)
         elif isinstance(figure, Sum):
@@ -114,9 +121,11 @@ def summarise(rows: DataFrame, keys: Sequence[str], figures: Figures) -> DataFra
         elif isinstance(figure, Median):
             medians[name] = _number(figure.value)
         else:
-            others.append(figure.per_group(rows, keys, name))
+            others.append(figure.per_group(rows, by, name))
     if medians:
-        summary = group_medians(rows, keys, medians, aggregates)
+        summary = group_medians(rows, list(by), medians, aggregates)
     else:
-        summary = rows.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
-    return merge_columns([summary, *others], keys) if others else summary
+        summary = rows.groupBy(*by).agg(*[each.alias(name) for name, each in aggregates.items()])
+    if others:
+        summary = merge_columns([summary, *others], list(by))
+    return summary.select(*by, N_ROWS, *numbered).toDF(*keys, N_ROWS, *figures)

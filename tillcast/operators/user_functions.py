@@ -35,7 +35,7 @@ GroupFunction = Callable[..., pd.DataFrame]
 _Pieces = tuple[DataFrame, DataFrame]
 _Call = Callable[[pa.Table], pa.Table]
 
-_PIECE, _OWN = "_part", "_own"
+_PIECE, _N_PIECES, _OWN = "_part", "_n_parts", "_own"
 
 # Tasks receive this code with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,10 +51,21 @@ def _call_for_own_dates(call: _Call, piece: pa.Table) -> pa.Table:
     return result.filter(pc.is_in(result["sale_date"], own_dates))
 
 
+def _flat(table: pa.Table) -> pa.Table:
+    """A table that can be sorted by all its columns: the nested ones are written as text."""
+    columns = [
+        pa.array(map(repr, column.to_pylist()), pa.string())
+        if pa.types.is_nested(column.type)
+        else column
+        for column in table.columns
+    ]
+    return pa.table(columns, table.column_names)
+
+
 def _same_rows(one: pa.Table, other: pa.Table) -> bool:
     """Whether two tables differ at most in their order and by rounding."""
-    flat = [field for field in one.schema if not pa.types.is_nested(field.type)]
-    exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    one, other = _flat(one), _flat(other)
+    exact_first = sorted(one.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     return one.num_rows == other.num_rows and all(
         np.allclose(left, right, rtol=1e-9, atol=1e-15, equal_nan=True)
@@ -75,11 +86,20 @@ def _call_and_verify(call: _Call, piece: pa.Table) -> pa.Table:
     return result
 
 
+def _comparable(rows: DataFrame) -> list[Column]:
+    """All columns in a form that Spark can hash and sort."""
+    return [
+        rows[name].cast("string") if "map<" in kind or "variant" in kind else rows[name]
+        for name, kind in rows.dtypes
+    ]
+
+
 @dataclass(frozen=True, kw_only=True)
 class ByRows:
     """For a function that needs nothing of a group's other rows but the figures. Takes any size.
 
-    A call gets a share of the group's rows, of at most about ``spark.tillcast.maxGroupRows``.
+    A call gets a share of the group's rows, of at most about ``spark.tillcast.maxGroupRows``, even
+    if they are all copies of one row.
 
     Attributes:
         verify: Also run every piece in three parts, and fail if that changes the result. A function
@@ -95,14 +115,21 @@ class ByRows:
         return _call_and_verify if self.verify else _call_once
 
     def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
-        """Deal the rows by hash, so that a retried task deals them the same way again."""
+        """Deal the rows of large groups by their place in their partition.
+
+        A hash of the row would keep copies together. The partition is sorted first, so that a
+        retried task deals the same way again, in whatever order its rows arrive.
+        """
         n_pieces = F.ceil(F.col(N_ROWS) / group_limit(rows.sparkSession))
-        large = materialize(summary.select(*by, n_pieces.alias("_n_parts")).where("_n_parts > 1"))
-        piece = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_n_parts")), F.lit(0))
-        return (
-            lookup(rows, large, by, rows.columns).select(*rows.columns, piece.alias(_PIECE)),
-            summary.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), n_pieces - 1))),
-        )
+        summaries = summary.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+        large = summary.where(n_pieces > 1).select(*by, n_pieces.alias(_N_PIECES))
+        if large.isEmpty():
+            return rows.withColumn(_PIECE, F.lit(0).cast("long")), summaries
+        values = _comparable(rows)
+        sized = lookup(rows, materialize(large), by, values)
+        piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(_N_PIECES, F.lit(1)))
+        ordered = sized.sortWithinPartitions(F.xxhash64(*values), *values)
+        return ordered.select(*rows.columns, piece.alias(_PIECE)), summaries
 
 
 @dataclass(frozen=True)
@@ -127,11 +154,11 @@ class ByPeriod:
 
         reached = F.sequence(period(-self.overlap_days), period(self.overlap_days))
         dealt = rows.withColumn(_PIECE, F.explode_outer(reached))
-        sizes = materialize(dealt.groupBy(*by, _PIECE).count())
+        sizes = materialize(dealt.groupBy(*by, _PIECE).agg(F.count("*").alias(N_ROWS)))
         require_within_limit(sizes.drop(_PIECE), "Shorten the period, or use ByRows with figures")
         return (
             dealt.withColumn(_OWN, F.col(_PIECE).eqNullSafe(period(0))),
-            lookup(sizes.drop("count"), summary, by, [_PIECE]),
+            lookup(sizes.drop(N_ROWS), summary, by, [_PIECE]),
         )
 
 
@@ -161,7 +188,7 @@ class Whole:
 
     def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
         """Make one piece of each group."""
-        sizes = summary.select(*by, F.col(N_ROWS).alias("count"))
+        sizes = summary.select(*by, N_ROWS)
         require_within_limit(sizes, "Use ByRows with figures, ByPeriod or ByDay")
         return rows.withColumn(_PIECE, F.lit(0)), summary.withColumn(_PIECE, F.lit(0))
 
@@ -193,6 +220,8 @@ def map_groups(
             it, and it is handed through with null in the columns of ``schema`` that it lacks.
         cut: By default ``ByRows`` if there are figures, and otherwise ``Whole``.
     """
+    if reserved := sorted({_PIECE, _N_PIECES, _OWN, N_ROWS} & set(rows.columns)):
+        raise ValueError(f"Rename the columns {reserved}: these names are needed to cut groups")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     cut, figures = cut or (ByRows() if figures else Whole()), figures or {}
     fields, run = to_arrow_schema(schema), cut.run
@@ -224,6 +253,11 @@ def map_groups(
     return both.applyInArrow(on_piece, schema).union(rows.where(has_no_group).select(as_they_are))
 
 
+def _extended(schema: StructType, added: str) -> StructType:
+    fields = {field.name: field for field in (*schema, *StructType.fromDDL(added))}
+    return StructType(list(fields.values()))
+
+
 def with_group_columns(
     rows: DataFrame,
     by: Sequence[str],
@@ -236,8 +270,7 @@ def with_group_columns(
 
     An added column that the rows have already takes that one's place, with its new type.
     """
-    fields = {field.name: field for field in (*rows.schema, *StructType.fromDDL(added))}
-    return map_groups(rows, by, function, StructType(list(fields.values())), figures, cut)
+    return map_groups(rows, by, function, _extended(rows.schema, added), figures, cut)
 
 
 def map_rows(
@@ -246,15 +279,15 @@ def map_rows(
     """Add the columns of ``schema`` to every row, in Arrow batches and without a shuffle.
 
     ``function`` gets a dict of the ``shown`` columns, by default all, with None for null, and
-    returns a dict of the new values.
+    returns a dict of the new values. A column that the rows have already is replaced in its place.
     """
-    added = StructType.fromDDL(schema)
-    fields, shown = to_arrow_schema(added), list(shown or rows.columns)
+    fields, shown = to_arrow_schema(StructType.fromDDL(schema)), list(shown or rows.columns)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [function(row) for row in batch.select(shown).to_pylist()]
             new = pa.RecordBatch.from_pylist(values, fields)
-            yield pa.record_batch(batch.columns + new.columns, batch.schema.names + fields.names)
+            columns = zip(batch.schema.names + fields.names, batch.columns + new.columns)
+            yield pa.record_batch(dict(columns))
 
-    return rows.mapInArrow(on_batches, StructType([*rows.schema, *added]))
+    return rows.mapInArrow(on_batches, _extended(rows.schema, schema))
