@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id
 from tillcast.llm.anchor_tree import AnchorTree, whole_numbers
-from tillcast.llm.queries import vector_codes
+from tillcast.llm.queries import compressed_embeddings, vector_codes
 from tillcast.llm.tables import read_table
-from tillcast.llm.vector_codes import Quantizer, compress_vectors, encode_vectors
+from tillcast.llm.vector_codes import Codebooks, Quantizer, compress_vectors, encode_vectors
 
 SMALL = Quantizer(n_parts=2, n_entries=5, n_rounds=3, scale=4, block_values=200, leaf_size=2)
 COORDINATE = st.integers(-3, 3) | st.sampled_from([2**40, 2**40 + 1, -(2**100), 2**139])
@@ -118,3 +118,22 @@ def test_the_report_totals_errors_by_label_with_nulls_together(spark, sample_dir
         (vec_id, code.hex(), error, totals[rows[vec_id].label], digest)
         for vec_id, code, error in expected
     ]
+
+
+@pytest.mark.parametrize("n_entries, largest", [(0, 1), (3, 9), (3, 2**100 + 1)])
+def test_saved_codebooks_are_read_back_exactly(spark, tmp_path, n_entries, largest):
+    values = np.array([largest, -7, 0, 1] * n_entries, object)
+    entries, path = whole_numbers(values.reshape(2, n_entries, 2)), str(tmp_path / "books.json")
+    Codebooks(SMALL, entries).save(spark, path)
+    loaded = Codebooks.load(spark, path)
+    assert loaded.quantizer == SMALL
+    np.testing.assert_array_equal(loaded.entries, entries, strict=True)
+
+
+def test_a_later_delivery_is_coded_by_the_stored_codebooks(spark, sample_dir, tmp_path):
+    path = str(tmp_path / "books.json")
+    first = by_id(compressed_embeddings(spark, sample_dir, path))
+    later = read_table(spark, sample_dir, "embeddings").where("vec_id >= 50")
+    later.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = by_id(compressed_embeddings(spark, str(tmp_path), path))
+    assert found and found == {vec_id: row for vec_id, row in first.items() if vec_id >= 50}

@@ -19,7 +19,9 @@ JOBS = (
     queries.stored_token_ids,
     queries.document_shards,
     queries.vector_codes,
+    queries.compressed_embeddings,
     queries.infilling_examples,
+    queries.infilling_token_ids,
     queries.byte_pair_round_trip,
 )
 _OPTIONS = {
@@ -27,6 +29,8 @@ _OPTIONS = {
     "output": {"metavar": "URI", "help": "a new folder for the files that the job writes"},
     "tools_file": {"metavar": "URI", "help": "a JSON object with each tool's argument schema"},
     "n_shards": {"type": int, "metavar": "N", "help": "the number of shards"},
+    "codebooks_file": {"required": True, "metavar": "URI", "help": "read, or written if absent"},
+    "seed": {"type": int, "metavar": "N", "help": "another seed gives other cuts"},
 }
 
 

@@ -124,16 +124,21 @@ def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataF
     )
 
 
+def parts_of(output: Column, form: str, infilling: Infilling = Infilling()) -> dict[str, Column]:
+    """The prefix, middle and suffix of an ``output`` in one of the ``FORMS``."""
+    marks = [infilling.sentinel(part) for part in FORMS[form]]
+    onward = [F.substring_index(output, mark, -1) for mark in marks]
+    ended = [F.substring_index(rest, mark, 1) for rest, mark in zip(onward, marks[1:])]
+    return dict(zip(FORMS[form], [*ended, onward[-1]]))
+
+
 def restored_text(output: Column, form: Column, infilling: Infilling = Infilling()) -> Column:
     """The text that an ``output`` of :func:`fill_in_middle` was made from.
 
     This also puts a middle that a model has written into its place. An unknown form gives null.
     """
     restored = F.when(form == PLAIN, output)
-    for name, order in FORMS.items():
-        marks = [infilling.sentinel(part) for part in order]
-        onward = [F.substring_index(output, mark, -1) for mark in marks]
-        ended = [F.substring_index(rest, mark, 1) for rest, mark in zip(onward, marks[1:])]
-        parts = dict(zip(order, [*ended, onward[-1]]))
+    for name in FORMS:
+        parts = parts_of(output, name, infilling)
         restored = restored.when(form == name, F.concat(*[parts[part] for part in PARTS]))
     return restored

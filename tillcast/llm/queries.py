@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillcast.llm.byte_pairs import ByteVocabulary, decoded_bytes, encode_documents
 from tillcast.llm.decontamination import find_contamination
 from tillcast.llm.extraction import extract_main_text, fit_block_model
-from tillcast.llm.fill_in_middle import fill_in_middle, restored_text
+from tillcast.llm.fill_in_middle import Infilling, fill_in_middle, restored_text
+from tillcast.llm.infilling_ids import encode_examples
 from tillcast.llm.language_model import score_documents, train_language_model
 from tillcast.llm.minhash import Similarity
 from tillcast.llm.near_duplicates import find_near_duplicates
@@ -21,7 +22,7 @@ from tillcast.llm.tables import read_table
 from tillcast.llm.token_store import write_token_store
 from tillcast.llm.tokenizing import Vocabulary, ids_crc32
 from tillcast.llm.tool_calls import link_tool_calls
-from tillcast.llm.vector_codes import compress_vectors
+from tillcast.llm.vector_codes import Codebooks, compress_vectors, encode_vectors
 from tillcast.operators.skew import lookup
 from tillcast.sources import folders
 
@@ -177,6 +178,17 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str, codebooks_file: str) -> DataFrame:
+    """Give every embedding its code by a file of codebooks, which is learned first if absent."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    if folders.exists(spark, codebooks_file):
+        return encode_vectors(embeddings, Codebooks.load(spark, codebooks_file))
+    codebooks, codes = compress_vectors(embeddings)
+    if codebooks.entries.size:
+        codebooks.save(spark, codebooks_file)
+    return codes
+
+
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every document into a fill-in-the-middle example and back, with digests of both."""
     return fill_in_middle(read_table(spark, data_dir, "documents")).select(
@@ -188,6 +200,15 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, seed: int = 1
+) -> DataFrame:
+    """Turn every document into the byte-level ids of a fill-in-the-middle example."""
+    infilling = Infilling(seed=seed)
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"), infilling)
+    return encode_examples(examples, byte_vocabulary(tokenizer_dir), infilling)
+
+
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -58,11 +58,15 @@ def text_stretches(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[
     return stretches(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def recut(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Batches:
+def recut(
+    batches: Iterable[pa.RecordBatch], columns: str | Sequence[str], limit: int = PIECE_BYTES
+) -> Batches:
     """The same rows in batches of about ``limit`` bytes of text, wherever the given ones end."""
+    names = [columns] if isinstance(columns, str) else columns
     waiting, n_bytes, current = [], 0, 0
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
+        lengths = [pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in names]
+        sizes = sum(lengths) + _ROW_BYTES
         ends = n_bytes + np.cumsum(sizes)
         runs, firsts = np.unique((ends - sizes) // limit, return_index=True)
         for run, (first, end) in zip(runs, pairwise([*firsts.tolist(), len(sizes)])):

@@ -7,18 +7,20 @@ most 256 entries per part, reach the driver. All sums are exact, so the result d
 the partitioning.
 """
 
+import json
 import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.anchor_tree import AnchorTree, whole_numbers
 from tillcast.llm.tasks import Batches, map_batches
-from tillcast.sources.folders import materialize
+from tillcast.sources.folders import materialize, read_text, write_text
 from tillcast.tuning import tuned
 
 # Beyond every scaled 32-bit float, yet safe to square in 64 bits.
@@ -74,6 +76,18 @@ class Codebooks:
         """The length of the vectors."""
         return self.entries.shape[0] * self.entries.shape[2]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, without which the codes cannot be read or added to later."""
+        content = {"quantizer": asdict(self.quantizer), "shape": self.entries.shape}
+        write_text(spark, path, json.dumps({**content, "entries": self.entries.tolist()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read exactly the codebooks that :meth:`save` wrote."""
+        content = json.loads(read_text(spark, path))
+        entries = np.array(content["entries"], object).reshape(content["shape"])
+        return cls(Quantizer(**content["quantizer"]), whole_numbers(entries))
+
     def decoded(self, code: Column) -> Column:
         """The vector that a code stands for: the middle of what rounds down to its entries."""
         vectors = ((self.entries.astype(float) + 0.5) / self.quantizer.scale).tolist()
