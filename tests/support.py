@@ -103,6 +103,12 @@ def file_states(folder):
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
 
 
+def scratch_tables(spark):
+    """The folders of all intermediate tables that the session has stored and not removed."""
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "tillcast", "scratch")
+    return {path.parent for path in scratch.rglob("*.parquet")}
+
+
 def exported_forecast(folder):
     """The sales by id in the CSV files of a folder, each of which must have the header."""
     sales = {}

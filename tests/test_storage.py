@@ -9,7 +9,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, exported_forecast, file_states, frame
+from tests.support import (
+    assert_same_rows,
+    configured,
+    exported_forecast,
+    file_states,
+    frame,
+    scratch_tables,
+)
+from tillcast.concurrency import run_each
 from tillcast.operators.reshape import add_up
 from tillcast.plans import scoring
 from tillcast.sources import folders
@@ -169,3 +177,25 @@ def test_each_suites_blend_is_exported(spark, sample_dir, tmp_path):
     for suite in {row.suite for row in blend}:
         expected = {row.row_id: row.sales for row in blend if row.suite == suite}
         assert exported_forecast(folder / f"part={suite}") == expected
+
+
+def test_only_what_a_block_keeps_outlives_it(spark, tmp_path):
+    earlier, before = folders.materialize(spark.range(5)), scratch_tables(spark)
+    with folders.working_tables(spark) as keep:
+        with folders.working_tables(spark) as keep_for_outer:
+            odd = keep_for_outer(folders.materialize(earlier).where("id % 2 = 1"))
+        assert len(scratch_tables(spark) - before) == 1
+        named = folders.materialize(odd, str(tmp_path / "named"))
+        one, other = run_each(spark, folders.materialize, [odd, odd])
+        total = keep(one.union(other).agg(F.sum("id").alias("total")))
+    assert len(scratch_tables(spark) - before) == 1
+    assert (earlier.count(), named.count(), total.first().total) == (5, 2, 8)
+
+
+def test_a_block_that_fails_leaves_no_tables(spark):
+    before = scratch_tables(spark)
+    with pytest.raises(InterruptedError), folders.working_tables(spark):
+        folders.materialize(spark.range(5))
+        raise InterruptedError
+    assert scratch_tables(spark) == before
+    assert folders.materialize(spark.range(5)).count() == 5

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,10 +18,14 @@ def run_each[Item, Result](
 
     Each job is still spread over the cluster. Running a few at once fills the executors that one
     job leaves idle between its stages. After a failure, the jobs not yet started are dropped.
+    The jobs' working tables last as long as the caller's.
     """
     n_threads = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
     with ThreadPoolExecutor(n_threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

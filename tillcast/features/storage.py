@@ -125,7 +125,7 @@ def open_matrix(
         tables = ChainTables.read(spark, data_dir)
         if replay_through:
             tables = tables.replayed(settings.as_of, replay_through)
-        with matrices.publish(fingerprint) as folder:
+        with matrices.publish(fingerprint) as folder, folders.working_tables(spark):
             write_matrix(tables, folder, settings, strict)
     matrix = StoredMatrix(spark, matrices.latest(fingerprint), fingerprint, reused)
     if strict and reused:

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.tuning import WIDE_ROWS, tuned
 
+# The folder of the innermost ``working_tables`` block that is open.
+_open_block: ContextVar[str | None] = ContextVar("open_block", default=None)
+
 
 def join(base: str, *names: str) -> str:
     """Join the parts of a path or URI."""
@@ -102,14 +108,39 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _folder_within(spark: SparkSession, block: str | None) -> str:
+    return join(block, uuid.uuid4().hex) if block else scratch_folder(spark)
+
+
+def working_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as the ``working_tables`` block, or else the application."""
+    return _folder_within(spark, _open_block.get())
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that a block stores without naming a path, when it ends or fails.
+
+    Yields ``keep``, which stores a result as :func:`materialize` would just outside the block. No
+    other plan that reads a working table may be used afterwards.
+    """
+    outer, folder = _open_block.get(), scratch_folder(spark)
+    token = _open_block.set(folder)
+    try:
+        yield lambda frame: materialize(frame, join(_folder_within(spark, outer), "table"))
+    finally:
+        _open_block.reset(token)
+        remove(spark, folder)
+
+
 def materialize(frame: DataFrame, path: str | None = None, **options: str) -> DataFrame:
-    """Compute a table once, by default into the shared folder, and return the stored copy.
+    """Compute a table once, by default into a working folder, and return the stored copy.
 
     The copy survives the loss of executors. Unlike a checkpoint it is columnar, and its true
     size is known to the joins that use it. ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
-    path = path or join(scratch_folder(spark), "table")
+    path = path or join(working_folder(spark), "table")
     with tuned(spark, WIDE_ROWS):
         frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
