@@ -5,9 +5,18 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_tables
 from tests.test_worked_examples import NEW_YEAR, chain
-from tillcast.plans import features, incremental, outliers, quality, sales, series, stores
+from tillcast.plans import (
+    features,
+    incremental,
+    inspection,
+    outliers,
+    quality,
+    sales,
+    series,
+    stores,
+)
 
 CHRISTMAS = date(2014, 12, 25)
 SATURDAY, SUNDAY, WEDNESDAY = (date(2015, 6, day) for day in (13, 14, 17))
@@ -146,6 +155,14 @@ EXPECTED = {
             *[(4, 200.0, 10.0), (9, 200.0, 10.0), (5, 200.0, 30.0)],
         ],
     ),
+    features.feature_cache_reload: (
+        "",
+        [
+            ("train", 4, 2, 4, CHRISTMAS, SUNDAY, 58, 44, True),
+            ("validation", 1, 1, 1, WEDNESDAY, WEDNESDAY, 58, 44, True),
+            ("test", 1, 1, 0, AUGUST, AUGUST, 58, 44, True),
+        ],
+    ),
     incremental.incremental_store_ratios: (
         "",
         [(1, 4, 1, 800 / 30, 3 / 8, 1 / 8, 1 / 8), (2, 1, 0, 200 / 30, 0.0, 0.0, 0.0)],
@@ -178,3 +195,32 @@ def test_a_closure_needs_six_days_and_a_later_one(spark, tmp_path):
     days = [{"sale_date": NEW_YEAR + timedelta(n), "is_open": x} for n, x in enumerate(is_open)]
     runs = series.event_runs(spark, chain(tmp_path, days + days[:2]))
     assert runs.collect() == [(1, "closure", NEW_YEAR, date(2015, 1, 6), 6)]
+
+
+def test_inputs_are_binned_over_all_splits_and_a_build_leaves_no_tables(spark, data_dir, tmp_path):
+    before = scratch_tables(spark)
+    found = inspection.input_histograms(spark, data_dir, tmp_path, columns=["day_of_week"], bins=2)
+    expected = [("day_of_week", 1, 3.0, 5.0, 2), ("day_of_week", 2, 5.0, 7.0, 4)]
+    assert_same_rows(found.collect(), expected)
+    # Only the histogram's own value counts are left.
+    assert len(scratch_tables(spark) - before) == 1
+
+
+def test_the_census_counts_the_one_in_ten_that_differs(spark, tmp_path):
+    # One in ten lies 2.85 deviations from the mean, where 2.29 are allowed. Two in ten lie 1.90.
+    unusual = {
+        1: [{"promo": 1}, {}],
+        2: [{"promo": 1}, {"day_of_week": 3}],
+        3: [{"promo": 1}, {"promo": 1}],
+        4: [{"promo": 1, "sale_date": WEDNESDAY}, {}],
+    }
+    days = [
+        {"store": store, "day_of_week": 4, "promo": 0, "sales": 100, **changes}
+        for store, reports in unusual.items()
+        for changes in [*reports, *[{}] * 8]
+    ]
+    data_dir = chain(tmp_path, days)
+    census = outliers.outlier_census(spark, data_dir).collect()
+    assert_same_rows(census, [(1, "promo", 1), (2, "promo", 1), (2, "day_of_week", 1)])
+    summary = outliers.outlier_summary(spark, data_dir).collect()
+    assert_same_rows(summary, [("promo", 2, 2, 3), ("day_of_week", 1, 1, 3)])
