@@ -11,7 +11,8 @@ applied to every group alike, and where it cannot give the answer of the uncut g
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 from operator import or_
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.operators.ordering import with_position
 from tillcast.operators.skew import group_limit, lookup, require_within_limit
 from tillcast.operators.summaries import N_ROWS, Expression, Figures, Series, as_column, summarise
-from tillcast.sources.folders import materialize
+from tillcast.sources.folders import materialize, working_tables
 
 RowFunction = Callable[[dict], Mapping[str, object]]
 GroupFunction = Callable[..., pd.DataFrame]
@@ -35,7 +37,7 @@ GroupFunction = Callable[..., pd.DataFrame]
 _Pieces = tuple[DataFrame, DataFrame]
 _Call = Callable[[pa.Table], pa.Table]
 
-_PIECE, _N_PIECES, _OWN = "_part", "_n_parts", "_own"
+_PIECE, _N_PIECES, _OWN, _POSITION = "_part", "_n_parts", "_own", "_position"
 
 # Tasks receive this code with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,12 +47,6 @@ def _call_once(call: _Call, piece: pa.Table) -> pa.Table:
     return call(piece)
 
 
-def _call_for_own_dates(call: _Call, piece: pa.Table) -> pa.Table:
-    result = call(piece.drop_columns(_OWN))
-    own_dates = piece["sale_date"].filter(piece[_OWN]).unique()
-    return result.filter(pc.is_in(result["sale_date"], own_dates))
-
-
 def _flat(table: pa.Table) -> pa.Table:
     """A table that can be sorted by all its columns: the nested ones are written as text."""
     columns = [
@@ -75,17 +71,58 @@ def _same_rows(one: pa.Table, other: pa.Table) -> bool:
     )
 
 
-def _call_and_verify(call: _Call, piece: pa.Table) -> pa.Table:
-    result = call(piece)
-    shares = [share for share in (piece[:1], piece[1::2], piece[2::2]) if share.num_rows]
-    if len(shares) > 1 and not _same_rows(result, pa.concat_tables(map(call, shares))):
+def _verified(result_for: Callable, whole: object, parts: Sequence, remedy: str) -> pa.Table:
+    """The result for ``whole``, provided that its ``parts``, if it has several, give the same."""
+    result = result_for(whole)
+    if len(parts) > 1 and not _same_rows(result, pa.concat_tables(map(result_for, parts))):
         raise ValueError(
             "The function's result depends on which rows it is given together. Pass what it needs "
-            "of the other rows as figures, or choose another cut than ByRows."
+            f"of the other rows as figures, or {remedy}."
         )
     return result
 
 
+def _call_and_verify(call: _Call, piece: pa.Table) -> pa.Table:
+    shares = [share for share in (piece[:1], piece[1::2], piece[2::2]) if share.num_rows]
+    return _verified(call, piece, shares, "choose another cut than ByRows")
+
+
+def _stretches(whole: range) -> list[range]:
+    """A range cut after its first number, in its middle and before its last."""
+    cuts = {whole.start, whole.start + 1, whole[len(whole) // 2], whole[-1], whole.stop}
+    return [range(*ends) for ends in pairwise(sorted(cuts))]
+
+
+def _call_for_own_rows(
+    call: _Call, piece: pa.Table, preceding: int, following: int, verify: bool
+) -> pa.Table:
+    rows, (places,) = piece.drop_columns([_OWN, _POSITION]), piece[_OWN].to_numpy().nonzero()
+
+    def result_for(own: range) -> pa.Table:
+        first = max(0, own.start - preceding)
+        shown = rows[first : own.stop + following]
+        if (result := call(shown)).num_rows != shown.num_rows:
+            raise ValueError("With ByWindow, a function must return one row for each that it gets")
+        return result.slice(own.start - first, len(own))
+
+    whole = range(places[0], places[-1] + 1)
+    return _verified(result_for, whole, _stretches(whole) if verify else [], "widen the window")
+
+
+def _call_for_own_dates(call: _Call, piece: pa.Table, overlap_days: int, verify: bool) -> pa.Table:
+    rows, dates = piece.drop_columns(_OWN), piece["sale_date"].filter(piece[_OWN]).unique()
+    days, own_days = (each.to_numpy(zero_copy_only=False) for each in (rows["sale_date"], dates))
+
+    def result_for(own: range) -> pa.Table:
+        first = days.searchsorted(own_days[own.start] - overlap_days)
+        end = days.searchsorted(own_days[own[-1]] + overlap_days, "right")
+        result = call(rows[first:end])
+        return result.filter(pc.is_in(result["sale_date"], dates[own.start : own.stop]))
+
+    whole = range(len(dates))
+    return _verified(result_for, whole, _stretches(whole) if verify else [], "widen the overlap")
+
+
 def _comparable(rows: DataFrame) -> list[Column]:
     """All columns in a form that Spark can hash and sort."""
     return [
@@ -132,6 +169,60 @@ class ByRows:
         return ordered.select(*rows.columns, piece.alias(_PIECE)), summaries
 
 
+def _numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with their ``_POSITION`` in their group, from 1. All other columns break ties."""
+    working = {name: f"_column_{number}" for number, name in enumerate(rows.columns)}
+    # Copies of one row differ in where they lie, which lets a range shuffle spread them.
+    renamed = rows.toDF(*working.values()).withColumn("_source", F.spark_partition_id())
+    full_order = [*(F.asc_nulls_last(working[name]) for name in order), *_comparable(renamed)]
+    numbered = with_position(renamed, _POSITION, [working[key] for key in by], full_order)
+    return numbered.drop("_source").toDF(*rows.columns, _POSITION)
+
+
+@dataclass(frozen=True)
+class ByWindow:
+    """For a function that looks a fixed number of rows back and ahead. Takes any size.
+
+    A group is put in order and cut into blocks of ``spark.tillcast.maxGroupRows``. A call gets a
+    block with the rows around it, and must return one row for each that it gets, in their order.
+
+    Attributes:
+        preceding, following: How many rows before and after a row its result may depend on.
+        order: The columns to sort by, ascending with nulls last. The other columns break ties.
+        verify: Also run every block in four parts, each with only the rows around it, and fail if
+            that changes the result. A function that looks further than stated then fails.
+    """
+
+    preceding: int = 0
+    following: int = 0
+    order: Sequence[str] = ("sale_date", "row_id")
+    verify: bool = True
+
+    def __post_init__(self):
+        if min(self.preceding, self.following) < 0:
+            raise ValueError("The numbers of preceding and following rows must not be negative")
+
+    @property
+    def run(self) -> Callable[[_Call, pa.Table], pa.Table]:
+        """How a task gets the result of a piece."""
+        reach = {"preceding": self.preceding, "following": self.following}
+        return partial(_call_for_own_rows, **reach, verify=self.verify)
+
+    def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
+        """Put each row into its own block and the neighbouring ones that look at it."""
+        block_rows = max(group_limit(rows.sparkSession), self.preceding + self.following)
+
+        def block(position: str, shift: int = 0) -> Column:
+            return F.expr(f"greatest({position} - 1 + {shift}, 0) div {block_rows}")
+
+        reached = F.sequence(block(_POSITION, -self.following), block(_POSITION, self.preceding))
+        dealt = _numbered(rows, by, self.order).withColumn(_PIECE, F.explode(reached))
+        return (
+            dealt.withColumn(_OWN, F.col(_PIECE) == block(_POSITION)),
+            summary.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), block(N_ROWS)))),
+        )
+
+
 @dataclass(frozen=True)
 class ByPeriod:
     """For a function that needs all rows of a group, but only of nearby dates.
@@ -139,12 +230,20 @@ class ByPeriod:
     A call gets a period of ``period_days`` and ``overlap_days`` on either side of it. Its result
     must have ``sale_date``, and counts for the dates of the period on which the group has rows.
     If any call would get more rows than a task may hold, the job is refused before it starts.
+
+    Attributes:
+        verify: Also run every period in four parts, each with its own overlap, and fail if that
+            changes the result. A function that looks further than the overlap then fails.
     """
 
     period_days: int = 28
     overlap_days: int = 0
+    verify: bool = True
 
-    run = staticmethod(_call_for_own_dates)
+    @property
+    def run(self) -> Callable[[_Call, pa.Table], pa.Table]:
+        """How a task gets the result of a piece."""
+        return partial(_call_for_own_dates, overlap_days=self.overlap_days, verify=self.verify)
 
     def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
         """Put each row into its own period and those that it overlaps."""
@@ -155,7 +254,7 @@ class ByPeriod:
         reached = F.sequence(period(-self.overlap_days), period(self.overlap_days))
         dealt = rows.withColumn(_PIECE, F.explode_outer(reached))
         sizes = materialize(dealt.groupBy(*by, _PIECE).agg(F.count("*").alias(N_ROWS)))
-        require_within_limit(sizes.drop(_PIECE), "Shorten the period, or use ByRows with figures")
+        require_within_limit(sizes.drop(_PIECE), "Shorten the period, or use ByRows or ByWindow")
         return (
             dealt.withColumn(_OWN, F.col(_PIECE).eqNullSafe(period(0))),
             lookup(sizes.drop(N_ROWS), summary, by, [_PIECE]),
@@ -189,11 +288,11 @@ class Whole:
     def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
         """Make one piece of each group."""
         sizes = summary.select(*by, N_ROWS)
-        require_within_limit(sizes, "Use ByRows with figures, ByPeriod or ByDay")
+        require_within_limit(sizes, "Use ByRows with figures, ByWindow, ByPeriod or ByDay")
         return rows.withColumn(_PIECE, F.lit(0)), summary.withColumn(_PIECE, F.lit(0))
 
 
-Cut = ByRows | ByPeriod | ByDay | Whole
+Cut = ByRows | ByWindow | ByPeriod | ByDay | Whole
 
 
 def _as_series(pairs: pa.ChunkedArray) -> pd.Series:
@@ -211,16 +310,16 @@ def map_groups(
 ) -> DataFrame:
     """Call ``function(piece, **figures)`` on every piece of every group, and stack the results.
 
-    A piece is a pandas table, in order of ``sale_date`` and ``row_id`` if it has them, whose
-    Arrow-backed columns keep their types and nulls. A figure arrives as a plain value, None for
-    null, or as a pandas series. The function returns a table with the columns of ``schema``.
+    A piece is a pandas table, in the cut's order or else by ``sale_date`` and ``row_id`` if it has
+    them, whose Arrow-backed columns keep their types and nulls. A figure arrives as a plain value,
+    None for null, or as a pandas series. The function returns the columns of ``schema``.
 
     Args:
         by: The grouping columns. A row with a null in one is in no group. The function never sees
             it, and it is handed through with null in the columns of ``schema`` that it lacks.
         cut: By default ``ByRows`` if there are figures, and otherwise ``Whole``.
     """
-    if reserved := sorted({_PIECE, _N_PIECES, _OWN, N_ROWS} & set(rows.columns)):
+    if reserved := sorted({_PIECE, _N_PIECES, _OWN, _POSITION, N_ROWS} & set(rows.columns)):
         raise ValueError(f"Rename the columns {reserved}: these names are needed to cut groups")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     cut, figures = cut or (ByRows() if figures else Whole()), figures or {}
@@ -236,15 +335,18 @@ def map_groups(
             given = function(share.to_pandas(types_mapper=pd.ArrowDtype), **values)
             return pa.Table.from_pandas(given, fields, preserve_index=False, nthreads=1)
 
-        if not piece.num_rows:
+        # Beside a gap or the end of a group, a piece may hold nothing but its neighbours' rows.
+        if not piece.num_rows or (_OWN in piece.column_names and not pc.any(piece[_OWN]).as_py()):
             return fields.empty_table()
-        order = [name for name in (_PIECE, "sale_date", "row_id") if name in piece.column_names]
-        ordered = piece.sort_by([(name, "ascending") for name in order])
+        order = (_PIECE, _POSITION, "sale_date", "row_id")
+        ordered = piece.sort_by([(key, "ascending") for key in order if key in piece.column_names])
         return run(call, ordered.drop_columns(_PIECE))
 
     has_no_group = reduce(or_, [F.col(key).isNull() for key in by])
     grouped = rows.where(~has_no_group)
-    pieces, summaries = cut.pieces(grouped, materialize(summarise(grouped, by, figures)), by)
+    with working_tables(rows.sparkSession) as keep:
+        per_group = keep(summarise(grouped, by, figures))
+    pieces, summaries = cut.pieces(grouped, per_group, by)
     both = pieces.groupBy(*by, _PIECE).cogroup(summaries.groupBy(*by, _PIECE))
     as_they_are = [
         (rows[field.name] if field.name in rows.columns else F.lit(None)).try_cast(field.dataType)

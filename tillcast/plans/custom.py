@@ -13,6 +13,7 @@ from tillcast.operators.reshape import stack_tagged
 from tillcast.operators.skew import lookup
 from tillcast.operators.summaries import Figures, Median, Series, Sum
 from tillcast.operators.user_functions import (
+    ByWindow,
     Cut,
     GroupFunction,
     RowFunction,
@@ -25,6 +26,7 @@ from tillcast.sources.tables import SCHEMAS, read_table
 DAY_COLUMNS = SCHEMAS["store_days"]
 AFTER_PROMO_DAYS = 5
 FATIGUE_HALF_LIFE_DAYS = 14
+NEARBY_REPORTS = 7
 
 PROMO_DAYS = {"promoted": Series("count_if(promo = 1) > 0")}
 OPEN_PROMO_DAYS = {"promoted": Series("max(double(promo <=> 1)) FILTER (WHERE is_open = 1)")}
@@ -40,6 +42,7 @@ SALES_RATIOS = (
     "sales_per_customer DOUBLE, ratio_on_school_holiday DOUBLE, ratio_on_promo DOUBLE, "
     "ratio_on_saturday DOUBLE, sales_share DOUBLE, ratio_to_median DOUBLE"
 )
+RECENT_TRADE = "recent_sales DOUBLE, ratio_to_recent DOUBLE, promos_ahead INT"
 
 # The default functions travel with their tasks, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,6 +90,15 @@ def add_sales_ratios(days: pd.DataFrame, **group: float | None) -> pd.DataFrame:
     )
 
 
+def add_recent_trade(days: pd.DataFrame) -> pd.DataFrame:
+    """How each report compares with the seven before it, and the promotions in the seven after."""
+    sales = days["sales"].astype(float)
+    recent = sales.where(sales > 0).rolling(NEARBY_REPORTS, min_periods=1).median().shift()
+    backwards = (days["promo"] == 1).fillna(False).astype(int)[::-1]
+    ahead = backwards.rolling(NEARBY_REPORTS, min_periods=1).sum().shift(fill_value=0)
+    return days.assign(recent_sales=recent, ratio_to_recent=sales / recent, promos_ahead=ahead)
+
+
 def per_store_function(
     spark: SparkSession,
     data_dir: str,
@@ -175,3 +187,24 @@ def custom_group_features(
         return result.select("row_id", group_key, "sales", *result.columns[len(days.columns) :])
 
     return stack_tagged({key: grouped_by(key) for key in by}, "grouped_by")
+
+
+def custom_window_features(
+    spark: SparkSession,
+    data_dir: str,
+    by: str = "store",
+    window_function: GroupFunction = add_recent_trade,
+    window_columns: str = RECENT_TRADE,
+    preceding: int = NEARBY_REPORTS,
+    following: int = NEARBY_REPORTS,
+    figures: Figures | None = None,
+) -> DataFrame:
+    """Add columns to every day report from a function that rolls or shifts over its group.
+
+    The reports of each ``by``, which is as in :func:`custom_group_features`, are in order of date
+    and arrival. The function may look ``preceding`` of them back and ``following`` ahead, and a
+    group may be of any size. By default it adds the median of the positive sales among the last
+    seven reports, the report's sales as a multiple of that, and the promotions in the next seven.
+    """
+    days, cut = _reports_with(spark, data_dir, by), ByWindow(preceding, following)
+    return with_group_columns(days, [by], window_function, window_columns, figures, cut)
