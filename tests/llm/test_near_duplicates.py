@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, prose, words_of
-from tests.support import configured, frame
+from tests.support import configured, frame, scratch_tables
 from tillcast.llm import near_duplicates
 from tillcast.llm.components import connected_components
 from tillcast.llm.minhash import Similarity, sketch
@@ -167,7 +167,10 @@ def test_the_filter_keeps_one_row_per_group_with_all_columns(spark):
     rows = [(5, text), (5, text), (6, text + " more"), (6, other), (7, other), (None, text)]
     docs = documents(spark, [*rows, (8, None), (9, None)], "row", "kept")
     later = documents(spark, [(5, text)], "row").withColumn("kept", F.lit("other"))
+    before = scratch_tables(spark)
     kept = drop_near_duplicates(later.union(docs).union(later))
+    # Only the ids to drop are still stored.
+    assert len(scratch_tables(spark) - before) == 1
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == [
         (*row, "mine", "mine") for row in [(5, text), (8, None), (9, None), (None, text)]

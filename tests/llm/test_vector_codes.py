@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id
+from tests.support import scratch_tables
 from tillcast.llm.anchor_tree import AnchorTree, whole_numbers
 from tillcast.llm.queries import compressed_embeddings, vector_codes
 from tillcast.llm.tables import read_table
@@ -137,3 +138,11 @@ def test_a_later_delivery_is_coded_by_the_stored_codebooks(spark, sample_dir, tm
     later.write.parquet(str(tmp_path / "embeddings.parquet"))
     found = by_id(compressed_embeddings(spark, str(tmp_path), path))
     assert found and found == {vec_id: row for vec_id, row in first.items() if vec_id >= 50}
+
+
+def test_the_trees_are_removed_once_the_codes_are_stored(spark):
+    rows, before = [(n, [n / 4, -n / 2]) for n in range(9)], scratch_tables(spark)
+    _, codes = compress_vectors(embeddings(spark, rows), SMALL)
+    (stored,) = scratch_tables(spark) - before
+    assert spark.read.parquet(str(stored)).columns == ["vec_id", "code", "error"]
+    assert sorted(map(tuple, codes.collect())) == plain_codes(rows, SMALL)[1]

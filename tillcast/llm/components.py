@@ -74,7 +74,7 @@ def connected_components(
     n_tasks = max(1, math.ceil(expected_links / links_at_once))
     spark, edges, earlier = links.sparkSession, _shortened(links, n_tasks, links_at_once), None
     while True:
-        folder = folders.scratch_folder(spark)
+        folder = folders.working_folder(spark)
         edges = folders.materialize(edges, folders.join(folder, "edges"))
         parents = folders.materialize(_parents(edges), folders.join(folder, "parents"))
         if earlier:

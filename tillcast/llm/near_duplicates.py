@@ -25,7 +25,7 @@ from tillcast.llm.minhash import BAND_HASHES, FULL_SET, SKETCH, Similarity, Tile
 from tillcast.llm.tables import keyed_texts
 from tillcast.llm.tasks import Batches, map_batches, text_function, whole_groups
 from tillcast.operators.skew import lookup
-from tillcast.sources.folders import materialize
+from tillcast.sources.folders import materialize, working_tables
 
 # In a slice, a long document takes the room of one for every so many shingles.
 _SHINGLES_PER_PLACE = 2048
@@ -147,6 +147,32 @@ def _links_in_crowds(
     return materialize(_confirmed_links(seats, suspects, similarity).union(division.links))
 
 
+def _roots(
+    texts: DataFrame, sketches: DataFrame, similarity: Similarity, slice_size: int
+) -> DataFrame:
+    """The smallest id that each document reaches, if that is not its own."""
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    distinct = materialize(
+        linkable.groupBy("digest")
+        .agg(
+            F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first"),
+            (F.count("*") > 1).alias("copied"),
+        )
+        .select("digest", "copied", "first.*", F.monotonically_increasing_id().alias("serial"))
+    )
+    originals = distinct.where("copied").select("digest", F.col("doc_id").alias("original"))
+    copies = lookup(linkable, materialize(originals), ["digest"], ["doc_id"])
+
+    suspects = _suspects(texts, distinct, similarity, slice_size)
+    links = _confirmed_links(_seats_within_slices(suspects), suspects, similarity)
+    n_docs = sketches.count()
+    roots = connected_components(links.union(copies.select("doc_id", "original")), n_docs)
+    links = _links_in_crowds(suspects, roots, similarity, _THICK * slice_size)
+    if links is not None and not links.isEmpty():
+        roots = connected_components(links.union(roots), n_docs)
+    return roots
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_size: int = 256
 ) -> DataFrame:
@@ -169,26 +195,8 @@ def find_near_duplicates(
     sketches = materialize(
         texts.withColumn("sketch", sketch_of("text")).select("doc_id", "text_hash", "sketch.*")
     )
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    distinct = materialize(
-        linkable.groupBy("digest")
-        .agg(
-            F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first"),
-            (F.count("*") > 1).alias("copied"),
-        )
-        .select("digest", "copied", "first.*", F.monotonically_increasing_id().alias("serial"))
-    )
-    originals = distinct.where("copied").select("digest", F.col("doc_id").alias("original"))
-    copies = lookup(linkable, materialize(originals), ["digest"], ["doc_id"])
-
-    suspects = _suspects(texts, distinct, similarity, slice_size)
-    links = _confirmed_links(_seats_within_slices(suspects), suspects, similarity)
-    n_docs = sketches.count()
-    roots = connected_components(links.union(copies.select("doc_id", "original")), n_docs)
-    links = _links_in_crowds(suspects, roots, similarity, _THICK * slice_size)
-    if links is not None and not links.isEmpty():
-        roots = connected_components(links.union(roots), n_docs)
-
+    with working_tables(docs.sparkSession) as keep:
+        roots = keep(_roots(texts, sketches, similarity, slice_size))
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id",
         "text_hash",
@@ -205,7 +213,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     If that too is equal, the other columns decide, as JSON. They may have any names. Rows without
     an id all stay, and so does one row per id that has no words. An empty table stays empty.
     """
-    dropped = materialize(find_near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
+    with working_tables(docs.sparkSession) as keep:
+        dropped = keep(find_near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     others = F.to_json(F.col("row").dropFields("text"))
     one_each = (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.anchor_tree import AnchorTree, whole_numbers
 from tillcast.llm.tasks import Batches, map_batches
-from tillcast.sources.folders import materialize, read_text, write_text
+from tillcast.sources.folders import materialize, read_text, working_tables, write_text
 from tillcast.tuning import tuned
 
 # Beyond every scaled 32-bit float, yet safe to square in 64 bits.
@@ -166,8 +166,18 @@ def _codes(blocks: DataFrame, codebooks: Codebooks) -> DataFrame:
 
     schema = blocks.select(F.explode("kept").alias("kept")).schema
     coded = map_batches(blocks, encode, schema.add("code", "binary").add("error", "long"))
-    with tuned(blocks.sparkSession, _LARGE_ROWS):
-        return materialize(coded.select("kept.*", "code", "error"))
+    return coded.select("kept.*", "code", "error")
+
+
+def _quantize(rows: DataFrame, codebooks: Codebooks, n_rounds: int) -> tuple[Codebooks, DataFrame]:
+    """The codebooks after some rounds, and the stored codes. The far larger trees are removed."""
+    with working_tables(rows.sparkSession) as keep:
+        trees = _plant_trees(rows, codebooks.dimension, codebooks.quantizer)
+        blocks = materialize(trees, **_LARGE_ROW_FILES)
+        with tuned(rows.sparkSession, _LARGE_ROWS):
+            for _ in range(n_rounds):
+                codebooks = _improved(blocks, codebooks)
+            return codebooks, keep(_codes(blocks, codebooks))
 
 
 def compress_vectors(
@@ -202,18 +212,12 @@ def compress_vectors(
     seeds = np.floor(np.array([row.vector for row in first]) * quantizer.scale)
     shape = len(first), quantizer.n_parts, dimension // quantizer.n_parts
     codebooks = Codebooks(quantizer, whole_numbers(seeds.reshape(shape).swapaxes(0, 1)))
-
-    blocks = materialize(_plant_trees(rows, dimension, quantizer), **_LARGE_ROW_FILES)
-    with tuned(vectors.sparkSession, _LARGE_ROWS):
-        for _ in range(quantizer.n_rounds if first else 0):
-            codebooks = _improved(blocks, codebooks)
-    return codebooks, _codes(blocks, codebooks)
+    return _quantize(rows, codebooks, quantizer.n_rounds if first else 0)
 
 
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of :func:`compress_vectors` for further vectors, under codebooks that stay fixed."""
-    quantizer = codebooks.quantizer
     if not codebooks.entries.size:
         raise ValueError("These codebooks were learned from no vectors")
-    blocks = _plant_trees(_usable(vectors, keep, quantizer.scale), codebooks.dimension, quantizer)
-    return _codes(materialize(blocks, **_LARGE_ROW_FILES), codebooks)
+    _, codes = _quantize(_usable(vectors, keep, codebooks.quantizer.scale), codebooks, n_rounds=0)
+    return codes
