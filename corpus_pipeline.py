@@ -70,11 +70,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` table and return the last one's result.
 
     Every result is written as Parquet and read again: into a new folder per stage under
-    ``output``, or else into the session's shared folder until the application ends. Null and empty
-    texts go at the first stage and repeated rows at the second. No documents give no pieces.
+    ``output``, or else into the session's shared folder until the application ends. A stage's
+    working tables are removed before the next one starts. Null and empty texts go at the first
+    stage and repeated rows at the second. No documents give no pieces.
     """
     docs = read_table(spark, sf_dir, "documents")
+    output = output or folders.working_folder(spark)
     for name, stage in STAGES:
-        path = folders.join(output, name) if output else None
-        docs = folders.materialize(stage(spark, docs, sf_dir), path)
+        with folders.working_tables(spark):
+            docs = folders.materialize(stage(spark, docs, sf_dir), folders.join(output, name))
     return docs
