@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, scratch_tables
 from tillcast.llm.__main__ import main
 from tillcast.llm.tables import SCHEMAS
 
@@ -36,7 +36,9 @@ def corpus_dir(tmp_path):
 
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus_dir, plain_ids):
+    before = scratch_tables(spark)
     pieces = corpus_pipeline.run(spark, corpus_dir, f"{corpus_dir}/out").collect()
+    assert scratch_tables(spark) == before
     left_after = {
         "quality": [3, 11, 12, 13, 14],
         "near_duplicates": [13, 14],
