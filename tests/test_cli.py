@@ -46,6 +46,11 @@ def test_figures_are_given_by_name_and_sql():
     }
 
 
+def test_a_window_is_given_by_its_key_and_reach():
+    words = ["custom_window_features", "data", "--key", "state", "--preceding", "30"]
+    assert job_arguments(build_parser().parse_args(words)) == {"key": "state", "preceding": 30}
+
+
 def test_parameters_without_a_default_are_required(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["merge_delivery", "data", "--workspace", "work"])

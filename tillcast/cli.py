@@ -51,6 +51,11 @@ _OPTIONS = {
     "group_function": {**_FUNCTION, "help": "a function from a table and figures to a table"},
     "group_columns": {"metavar": "DDL", "help": "the columns that the group function adds"},
     "by": {"nargs": "+", "metavar": "COLUMN", "help": "group by each of these in turn"},
+    "key": {"metavar": "COLUMN", "help": "group by this"},
+    "window_function": {**_FUNCTION, "help": "a function that adds columns to ordered rows"},
+    "window_columns": {"metavar": "DDL", "help": "the columns that the window function adds"},
+    "preceding": {**_COUNT, "help": "how many rows the function looks back"},
+    "following": {**_COUNT, "help": "how many rows the function looks ahead"},
     "sums": {**_FIGURES, "help": "sums over the whole group that the function takes"},
     "medians": {**_FIGURES, "help": "medians of the whole group that the function takes"},
     "aggregates": {**_FIGURES, "help": "other aggregates that the function takes"},

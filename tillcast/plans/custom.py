@@ -192,7 +192,7 @@ def custom_group_features(
 def custom_window_features(
     spark: SparkSession,
     data_dir: str,
-    by: str = "store",
+    key: str = "store",
     window_function: GroupFunction = add_recent_trade,
     window_columns: str = RECENT_TRADE,
     preceding: int = NEARBY_REPORTS,
@@ -201,10 +201,10 @@ def custom_window_features(
 ) -> DataFrame:
     """Add columns to every day report from a function that rolls or shifts over its group.
 
-    The reports of each ``by``, which is as in :func:`custom_group_features`, are in order of date
+    The reports of each ``key``, which is as in :func:`custom_group_features`, are in order of date
     and arrival. The function may look ``preceding`` of them back and ``following`` ahead, and a
     group may be of any size. By default it adds the median of the positive sales among the last
     seven reports, the report's sales as a multiple of that, and the promotions in the next seven.
     """
-    days, cut = _reports_with(spark, data_dir, by), ByWindow(preceding, following)
-    return with_group_columns(days, [by], window_function, window_columns, figures, cut)
+    days, cut = _reports_with(spark, data_dir, key), ByWindow(preceding, following)
+    return with_group_columns(days, [key], window_function, window_columns, figures, cut)
