@@ -1,6 +1,7 @@
 """Every credential in this file is made up for the tests."""
 
 import hashlib
+import random
 import re
 import time
 
@@ -181,7 +182,31 @@ def test_the_report_lists_all_spans_and_digests_the_pattern_hits(spark, tmp_path
     rows = [(1, f"token={HEX} AKIA{'Q' * 14} pwd='t0p!Sec'"), (2, None)]
     pq.write_table(arrow_table(SCHEMAS["documents"], rows), tmp_path / "documents.parquet")
     report = by_id(secret_findings(spark, str(tmp_path)))
-    hits = "assign:6:22,hex:6:22,access:23:41"
+    hits = "assign:0:22,hex:6:22,access:23:41"
     digest = hashlib.sha256(hits.encode()).hexdigest()
     assert tuple(report[1]) == (1, 1, 1, 1, digest, hits + ",literal:47:54")
     assert tuple(report[2]) == (2, 0, 0, 0, hashlib.sha256().hexdigest(), "")
+
+
+def test_the_report_lists_whole_matches_in_order_of_their_start(spark, tmp_path):
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = {
+        "assign": (re.compile(assign, re.A | re.I), 2, 12),
+        "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
+        "hex": (re.compile("[0-9a-f]+"), 0, 16),
+    }
+    rng, parts = random.Random(1), [*FRAGMENTS, HEX, "Secret=", "apikey: ", "😀", "\0", "ſecret="]
+    texts = ["".join(rng.choices(parts, k=300)) if n % 9 else None for n in range(1500)]
+    rows = list(enumerate([*texts, *ODD_TEXTS, f"{HEX}apikey={HEX}"]))
+    pq.write_table(arrow_table(SCHEMAS["documents"], rows), tmp_path / "documents.parquet")
+    report = by_id(secret_findings(spark, str(tmp_path)))
+    for doc_id, text in rows:
+        hits = [
+            (kind, *match.span())
+            for kind, (pattern, group, least) in kinds.items()
+            for match in pattern.finditer(text or "")
+            if len(match[group]) >= least
+        ]
+        listed = ",".join("{}:{}:{}".format(*hit) for hit in sorted(hits, key=lambda hit: hit[1]))
+        counts = [sum(hit[0] == kind for hit in hits) for kind in kinds]
+        assert list(report[doc_id][1:5]) == [*counts, hashlib.sha256(listed.encode()).hexdigest()]
