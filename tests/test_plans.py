@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from tests.support import configured, cramped
+from tests.support import configured, cramped, write_tables
 from tillcast.features.matrix import assemble_matrix
 from tillcast.features.panel import ChainTables
 from tillcast.features.storage import open_matrix
+from tillcast.models.blending import usable_predictions
 from tillcast.operators.skew import HotKeys
 from tillcast.plans import features, outliers, quality, scoring, series
 from tillcast.settings import DEFAULT_SETTINGS
+from tillcast.sources.tables import read_table
 
 
 @pytest.fixture
@@ -54,3 +56,13 @@ def test_the_matrix_shuffles_the_panel_once_and_needs_no_python(spark, sample_di
     plan = plan_of(assemble_matrix(tables, dictionary, DEFAULT_SETTINGS, HotKeys({}, {})))
     assert plan.count("Exchange hashpartitioning(store") == 1
     assert not re.search("Python|Arrow|SinglePartition|NestedLoop|Cartesian", plan)
+
+
+def test_predictions_lose_their_copies_and_meet_their_rows_in_one_shuffle(spark, tmp_path, plan_of):
+    tables = {"run_predictions": [(1, "a", 7, 8.5)] * 2, "holdout_rows": [(1, "public")]}
+    folder = write_tables(tmp_path, tables)
+    predictions, held_out = (read_table(spark, folder, name) for name in tables)
+    with cramped(spark, 1000):
+        judged = usable_predictions(predictions).join(held_out, "row_id")
+        assert plan_of(judged).count("Exchange") == 2
+        assert judged.collect() == [(1, "a", 7, 8.5, "public")]

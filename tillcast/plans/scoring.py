@@ -14,6 +14,7 @@ from tillcast.sources.run_table import RUN_KEY, RunTable
 from tillcast.sources.tables import read_table
 from tillcast.sources.versions import VersionedFolder
 from tillcast.sources.workspace import state_path, workspace_path
+from tillcast.tuning import shuffles_for, tuned
 
 _BOARD_COUNTS = [f"n_{board}" for board in blending.BOARDS]
 
@@ -76,12 +77,12 @@ def score_model_suite(
         *RUN_KEY, *_BOARD_COUNTS, "public_score", "private_score"
     )
     location = workspace_path(spark, data_dir, workspace, "scores")
-    if suite is None:
-        return publish_table(scores, location, split_by="suite")
-    if VersionedFolder(spark, location).find():
+    if suite is not None and VersionedFolder(spark, location).find():
         scores = scores.unionByName(read_published(spark, location).where(F.col("suite") != suite))
-    publish_table(scores, location, split_by="suite")
-    return read_published(spark, location, part=suite)
+    n_predictions = _of_suite(spark, data_dir, "run_predictions", suite).count()
+    with tuned(spark, shuffles_for(spark, n_predictions)):
+        published = publish_table(scores, location, split_by="suite")
+    return published if suite is None else read_published(spark, location, part=suite)
 
 
 def top_models(
