@@ -4,10 +4,14 @@ from dataclasses import replace
 
 import pytest
 
+from tests.support import scratch_tables
 from tests.test_packed_training import INPUTS, UNSAMPLED, observations, pack, predictions
+from tillcast.functions.metrics import sales_error
 from tillcast.models import growing
-from tillcast.models.boosting import boost
+from tillcast.models.boosting import boost, first_trees
 from tillcast.models.data import vectorize
+from tillcast.models.evaluation import score
+from tillcast.models.packed import Binned
 
 
 def test_a_long_fit_grows_no_tree_twice_and_gives_the_model_that_mllib_gives(spark, monkeypatch):
@@ -25,3 +29,22 @@ def test_a_long_fit_grows_no_tree_twice_and_gives_the_model_that_mllib_gives(spa
     assert grown == list(range(12)) and fit.train_scores == pytest.approx(fit.scores)
     expected = settings.estimator().fit(vectors)
     assert predictions(fit.model, vectors) == pytest.approx(predictions(expected, vectors))
+
+
+def test_each_round_is_scored_once_and_as_the_model_scores_vectors(spark, monkeypatch):
+    scored = []
+
+    def watched(rows, model, first_round, predict=Binned.predictions):
+        scored.extend(range(first_round, model.getNumTrees + 1))
+        return predict(rows, model, first_round)
+
+    monkeypatch.setattr(Binned, "predictions", watched)
+    # Halves lie exactly on the thresholds between the whole numbers that were learned from.
+    later = observations(spark, 2)
+    later = vectorize(later.withColumn("signal", later.signal + 0.5), INPUTS).drop("id")
+    settings, before = replace(UNSAMPLED, max_depth=1, max_round=6), scratch_tables(spark)
+    with pack(observations(spark, 1)) as rows:
+        fit = boost(rows, later, settings, track_train=False)
+    assert scored == [1, 2, 3, 4, 5, 6] and scratch_tables(spark) == before
+    errors = [score(first_trees(fit.model, n), later, sales_error) for n in scored]
+    assert fit.scores == pytest.approx(errors)
