@@ -105,3 +105,16 @@ def test_many_training_rows_are_cached_in_a_fraction_of_their_size(spark):
     assert model._java_obj.trees()[0].rootNode().impurityStats().count() == data.n_train == 20_000
     assert sum(added) < 70 * data.n_train
     assert cached_bytes(spark).keys() <= before.keys()
+
+
+def test_no_vectors_are_cached_beside_packed_rows(spark):
+    class Matrix:
+        target, inputs = "label", INPUTS
+
+        def split(self, name):
+            return observations(spark, name)
+
+    before = cached_bytes(spark)
+    with configured(spark, {VECTOR_LIMIT_SETTING: "1000"}), training_data(Matrix()) as data:
+        assert data.n_validation == len(data.validation.collect()) == N_ROWS
+        assert cached_bytes(spark).keys() <= before.keys()
