@@ -1,6 +1,7 @@
 """Training on packed rows, as tables too large for cached vectors need it."""
 
 import random
+import time
 from dataclasses import replace
 
 import pytest
@@ -118,3 +119,20 @@ def test_no_vectors_are_cached_beside_packed_rows(spark):
     with configured(spark, {VECTOR_LIMIT_SETTING: "1000"}), training_data(Matrix()) as data:
         assert data.n_validation == len(data.validation.collect()) == N_ROWS
         assert cached_bytes(spark).keys() <= before.keys()
+
+
+def test_the_histograms_of_a_forest_do_not_pile_up_on_disk(spark, train):
+    def shuffle_files():
+        disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        paths = disk.getAllFiles().mkString("\n").splitlines()
+        return {path for path in paths if path.endswith(".data")}
+
+    settings = ForestSettings(n_trees=2, max_depth=3)
+    train.binned(settings.max_bins)
+    before = shuffle_files()
+    grow_forest(train, N_ROWS, settings)
+    # Executors remove the files in the background.
+    deadline = time.monotonic() + 5
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
