@@ -14,7 +14,7 @@ from tillcast.functions.numbers import finite, total
 from tillcast.operators.grubbs import grubbs_fences
 from tillcast.operators.quantiles import group_medians, quantiles_of_counts
 from tillcast.operators.reshape import merge_columns, value_counts
-from tillcast.operators.skew import require_within_limit
+from tillcast.operators.skew import HotKeys, require_within_limit
 from tillcast.sources.folders import materialize
 
 Expression = Column | str
@@ -87,14 +87,27 @@ class Series:
 
     def per_group(self, rows: DataFrame, keys: Keys, name: str) -> DataFrame:
         """The ``_index`` and ``_value`` pairs of each group that has any."""
-        by_index = rows.groupBy(*keys, as_column(self.index).alias("_index"))
-        entries = by_index.agg(as_column(self.aggregate).alias("_value")).dropna(subset=["_index"])
-        entries = materialize(entries)
-        if dict(entries.dtypes)["_index"] != "date":
-            sizes = entries.groupBy(*keys).count().toDF(*keys.values(), N_ROWS)
-            require_within_limit(sizes, f"Choose a coarser index than {self.index}")
-        pairs = F.sort_array(F.collect_list(F.struct("_index", "_value")))
-        return entries.groupBy(*keys).agg(pairs.alias(name))
+        index, value = as_column(self.index), as_column(self.aggregate)
+
+        def entries_of(part: DataFrame) -> DataFrame:
+            entries = part.groupBy(*keys, index.alias("_index")).agg(value.alias("_value"))
+            return entries.dropna(subset=["_index"])
+
+        def listed(entries: DataFrame) -> DataFrame:
+            pairs = F.sort_array(F.collect_list(F.struct("_index", "_value")))
+            return entries.groupBy(*keys).agg(pairs.alias(name))
+
+        if dict(entries_of(rows).dtypes)["_index"] == "date":
+            # An ordinary group has about a row per date, so summing before the shuffle saves none.
+            return HotKeys.find(rows, list(keys)).route(
+                rows,
+                lambda part: listed(entries_of(part.repartition(*keys))),
+                lambda part: listed(entries_of(part)),
+            )
+        entries = materialize(entries_of(rows))
+        sizes = entries.groupBy(*keys).count().toDF(*keys.values(), N_ROWS)
+        require_within_limit(sizes, f"Choose a coarser index than {self.index}")
+        return listed(entries)
 
 
 Figure = Expression | Sum | Median | Quantile | GrubbsRange | Series

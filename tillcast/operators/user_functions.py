@@ -29,6 +29,7 @@ from tillcast.operators.ordering import with_position
 from tillcast.operators.skew import group_limit, lookup, require_within_limit
 from tillcast.operators.summaries import N_ROWS, Expression, Figures, Series, as_column, summarise
 from tillcast.sources.folders import materialize, working_tables
+from tillcast.tuning import NO_LEFTOVERS, ROWS_PER_PARTITION, shuffles_for, tuned
 
 RowFunction = Callable[[dict], Mapping[str, object]]
 GroupFunction = Callable[..., pd.DataFrame]
@@ -154,8 +155,8 @@ class ByRows:
     def pieces(self, rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> _Pieces:
         """Deal the rows of large groups by their place in their partition.
 
-        A hash of the row would keep copies together. The partition is sorted first, so that a
-        retried task deals the same way again, in whatever order its rows arrive.
+        A hash of the row would keep copies together. These rows, and no others, are sorted first, so
+        that a retried task deals the same way again, in whatever order its rows arrive.
         """
         n_pieces = F.ceil(F.col(N_ROWS) / group_limit(rows.sparkSession))
         summaries = summary.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), n_pieces - 1)))
@@ -164,9 +165,11 @@ class ByRows:
             return rows.withColumn(_PIECE, F.lit(0).cast("long")), summaries
         values = _comparable(rows)
         sized = lookup(rows, materialize(large), by, values)
-        piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce(_N_PIECES, F.lit(1)))
-        ordered = sized.sortWithinPartitions(F.xxhash64(*values), *values)
-        return ordered.select(*rows.columns, piece.alias(_PIECE)), summaries
+        piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(_N_PIECES))
+        is_large = F.col(_N_PIECES).isNotNull()
+        ordered = sized.where(is_large).sortWithinPartitions(F.xxhash64(*values), *values)
+        whole = sized.where(~is_large).withColumn(_PIECE, F.lit(0).cast("long"))
+        return ordered.withColumn(_PIECE, piece).union(whole)[[*rows.columns, _PIECE]], summaries
 
 
 def _numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -344,9 +347,15 @@ def map_groups(
 
     has_no_group = reduce(or_, [F.col(key).isNull() for key in by])
     grouped = rows.where(~has_no_group)
-    with working_tables(rows.sparkSession) as keep:
+    spark, n_rows = rows.sparkSession, grouped.count()
+    many_tasks = shuffles_for(spark, n_rows)
+    with tuned(spark, NO_LEFTOVERS | many_tasks), working_tables(spark) as keep:
         per_group = keep(summarise(grouped, by, figures))
     pieces, summaries = cut.pieces(grouped, per_group, by)
+    if many_tasks:
+        # The caller runs this plan, so its number of tasks cannot come from a passing setting.
+        n_tasks = n_rows // ROWS_PER_PARTITION
+        pieces, summaries = (each.repartition(n_tasks, *by, _PIECE) for each in (pieces, summaries))
     both = pieces.groupBy(*by, _PIECE).cogroup(summaries.groupBy(*by, _PIECE))
     as_they_are = [
         (rows[field.name] if field.name in rows.columns else F.lit(None)).try_cast(field.dataType)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,14 @@ RECENT_TRADE = "recent_sales DOUBLE, ratio_to_recent DOUBLE, promos_ahead INT"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _numbers(values: pd.Series | pd.Index) -> np.ndarray:
+    """Numbers, or dates as days, with NaN for null. On a store's rows numpy is far the faster."""
+    column = pa.array(values.array)
+    if pa.types.is_date32(column.type):
+        column = column.cast(pa.int32())
+    return column.to_numpy(zero_copy_only=False).astype(float)
+
+
 def count_missing(row: dict) -> dict:
     """The number of nulls in a row."""
     return {"n_missing": sum(value is None for value in row.values())}
@@ -69,8 +78,11 @@ def add_promo_fatigue(days: pd.DataFrame, promoted: pd.Series) -> pd.DataFrame:
 
     Spark has no recursive window, which makes this the kind of step that users write themselves.
     """
-    shares = promoted.astype(float).ewm(halflife=FATIGUE_HALF_LIFE_DAYS, ignore_na=True).mean()
-    return days.assign(promo_fatigue=shares.shift().reindex(days["sale_date"]).to_numpy())
+    today, known = _numbers(days["sale_date"]), _numbers(promoted.index)
+    fading = pd.Series(_numbers(promoted)).ewm(halflife=FATIGUE_HALF_LIFE_DAYS, ignore_na=True)
+    place = np.searchsorted(known, today)
+    listed, shares = np.append(known, np.nan)[place] == today, np.append(np.nan, fading.mean())
+    return days.assign(promo_fatigue=np.where(listed, shares[place], np.nan))
 
 
 def add_sales_ratios(days: pd.DataFrame, **group: float | None) -> pd.DataFrame:
