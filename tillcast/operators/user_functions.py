@@ -303,6 +303,18 @@ def _as_series(pairs: pa.ChunkedArray) -> pd.Series:
     return pd.Series(values, index)
 
 
+def _as_frame(table: pa.Table) -> pd.DataFrame:
+    """A table's own columns as a pandas table, which ``to_pandas`` takes far longer to give."""
+    columns = zip(table.column_names, map(pd.arrays.ArrowExtensionArray, table.columns))
+    return pd.DataFrame(dict(columns), copy=False)
+
+
+def _as_table(frame: pd.DataFrame, fields: pa.Schema) -> pa.Table:
+    """The way back, without the pandas metadata that costs more than a thousand rows do."""
+    columns = [pa.array(frame[field.name], field.type, from_pandas=True) for field in fields]
+    return pa.Table.from_arrays(columns, schema=fields)
+
+
 def map_groups(
     rows: DataFrame,
     by: Sequence[str],
@@ -335,8 +347,7 @@ def map_groups(
                 name: _as_series(summary[name]) if series else summary[name][0].as_py()
                 for name, series in is_series.items()
             }
-            given = function(share.to_pandas(types_mapper=pd.ArrowDtype), **values)
-            return pa.Table.from_pandas(given, fields, preserve_index=False, nthreads=1)
+            return _as_table(function(_as_frame(share), **values), fields)
 
         # Beside a gap or the end of a group, a piece may hold nothing but its neighbours' rows.
         if not piece.num_rows or (_OWN in piece.column_names and not pc.any(piece[_OWN]).as_py()):

@@ -88,10 +88,10 @@ def add_promo_fatigue(days: pd.DataFrame, promoted: pd.Series) -> pd.DataFrame:
 def add_sales_ratios(days: pd.DataFrame, **group: float | None) -> pd.DataFrame:
     """How the group's sales are made up, and how each day compares with its total and median."""
 
-    def over(amount: pd.Series | float, divisor: str) -> pd.Series | float | None:
-        return amount / group[divisor] if group[divisor] else None
+    def over(amount: np.ndarray | float, divisor: str) -> np.ndarray | float:
+        return amount / group[divisor] if group[divisor] else np.nan
 
-    sales = days["sales"].astype(float)
+    sales = _numbers(days["sales"])
     return days.assign(
         sales_per_customer=over(group["all_sales"], "all_customers"),
         ratio_on_school_holiday=over(group["school_holiday_sales"], "all_sales"),
