@@ -39,6 +39,8 @@ _Pieces = tuple[DataFrame, DataFrame]
 _Call = Callable[[pa.Table], pa.Table]
 
 _PIECE, _N_PIECES, _OWN, _POSITION = "_part", "_n_parts", "_own", "_position"
+# Beside whole numbers, the types that numpy turns into the same Python values as Arrow does.
+_PLAIN_TYPES = (pa.bool_(), pa.float64(), pa.string(), pa.date32(), pa.timestamp("us"))
 
 # Tasks receive this code with their closures, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -395,6 +397,15 @@ def with_group_columns(
     return map_groups(rows, by, function, _extended(rows.schema, added), figures, cut)
 
 
+def _python_values(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, but for the plain types without an Arrow scalar for each value."""
+    if not (pa.types.is_integer(column.type) or column.type in _PLAIN_TYPES):
+        return column.to_pylist()
+    values = np.full(len(column), None, object)
+    values[column.is_valid().to_numpy(False)] = column.drop_null().to_numpy(False).astype(object)
+    return values.tolist()
+
+
 def map_rows(
     rows: DataFrame, function: RowFunction, schema: str, shown: Sequence[str] | None = None
 ) -> DataFrame:
@@ -407,7 +418,8 @@ def map_rows(
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [function(row) for row in batch.select(shown).to_pylist()]
+            given = zip(*map(_python_values, batch.select(shown).columns))
+            values = [function(dict(zip(shown, row))) for row in given]
             new = pa.RecordBatch.from_pylist(values, fields)
             columns = zip(batch.schema.names + fields.names, batch.columns + new.columns)
             yield pa.record_batch(dict(columns))

@@ -64,12 +64,10 @@ def count_missing(row: dict) -> dict:
 
 def add_days_after_promo(days: pd.DataFrame, promoted: pd.Series) -> pd.DataFrame:
     """On open days, how many days ago the last promotion was, if that is one to five."""
-    today, promo_days = (
-        dates.astype("int32[pyarrow]").to_numpy(float)
-        for dates in (days["sale_date"], promoted[promoted].index)
-    )
+    today, promo_days = _numbers(days["sale_date"]), _numbers(promoted.index)
+    promo_days = promo_days[_numbers(promoted) == 1]
     gap = today - np.append(-np.inf, promo_days)[np.searchsorted(promo_days, today)]
-    counts = (days["is_open"] == 1).fillna(False) & (gap <= AFTER_PROMO_DAYS)
+    counts = (_numbers(days["is_open"]) == 1) & (gap <= AFTER_PROMO_DAYS)
     return days.assign(days_after_promo=np.where(counts, gap, np.nan))
 
 
