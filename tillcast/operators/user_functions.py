@@ -63,6 +63,8 @@ def _flat(table: pa.Table) -> pa.Table:
 
 def _same_rows(one: pa.Table, other: pa.Table) -> bool:
     """Whether two tables differ at most in their order and by rounding."""
+    if one.equals(other):
+        return True
     one, other = _flat(one), _flat(other)
     exact_first = sorted(one.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]

@@ -102,10 +102,10 @@ def add_sales_ratios(days: pd.DataFrame, **group: float | None) -> pd.DataFrame:
 
 def add_recent_trade(days: pd.DataFrame) -> pd.DataFrame:
     """How each report compares with the seven before it, and the promotions in the seven after."""
-    sales = days["sales"].astype(float)
-    recent = sales.where(sales > 0).rolling(NEARBY_REPORTS, min_periods=1).median().shift()
-    backwards = (days["promo"] == 1).fillna(False).astype(int)[::-1]
-    ahead = backwards.rolling(NEARBY_REPORTS, min_periods=1).sum().shift(fill_value=0)
+    sales, promos = _numbers(days["sales"]), np.cumsum(_numbers(days["promo"]) == 1)
+    trading = pd.Series(np.where(sales > 0, sales, np.nan))
+    recent = np.append(np.nan, trading.rolling(NEARBY_REPORTS, min_periods=1).median())[:-1]
+    ahead = promos.take(np.arange(len(promos)) + NEARBY_REPORTS, mode="clip") - promos
     return days.assign(recent_sales=recent, ratio_to_recent=sales / recent, promos_ahead=ahead)
 
 
