@@ -4,7 +4,9 @@ import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import file_states, write_tables
@@ -71,3 +73,8 @@ def test_strict_mode_also_refuses_a_faulty_stored_matrix(spark, awkward_dir, job
     open_matrix(spark, awkward_dir)
     with pytest.raises(FaultyMatrixError, match="day_of_week"):
         job(spark, awkward_dir, strict=True)
+
+
+def test_the_rows_are_stored_with_the_tighter_codec(spark, awkward_dir):
+    files = Path(open_matrix(spark, awkward_dir).folder, "rows").rglob("*.parquet")
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
