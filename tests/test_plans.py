@@ -66,3 +66,9 @@ def test_predictions_lose_their_copies_and_meet_their_rows_in_one_shuffle(spark,
         judged = usable_predictions(predictions).join(held_out, "row_id")
         assert plan_of(judged).count("Exchange") == 2
         assert judged.collect() == [(1, "a", 7, 8.5, "public")]
+
+
+def test_medians_gather_measures_that_are_already_computed(spark, sample_dir, plan_of):
+    plan = plan_of(features.store_medians(spark, sample_dir))
+    gathered = re.findall(r"collect_list\(([^,]*),", plan)
+    assert gathered and all(map(str.isidentifier, gathered))
