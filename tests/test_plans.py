@@ -72,3 +72,11 @@ def test_medians_gather_measures_that_are_already_computed(spark, sample_dir, pl
     plan = plan_of(features.store_medians(spark, sample_dir))
     gathered = re.findall(r"collect_list\(([^,]*),", plan)
     assert gathered and all(map(str.isidentifier, gathered))
+
+
+def test_only_the_last_step_of_the_matrix_copies_each_figure_of_a_store(spark, sample_dir, plan_of):
+    tables = ChainTables.read(spark, sample_dir)
+    dictionary = open_matrix(spark, sample_dir).dictionary()
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = plan_of(assemble_matrix(tables, dictionary, DEFAULT_SETTINGS, HotKeys({}, {})))
+    assert len(re.findall(r"Project .*avg_promo_sales", plan)) == 1
