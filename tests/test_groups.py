@@ -3,10 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tests.support import configured, frame
 from tillcast.operators.grubbs import grubbs_fences
+from tillcast.operators.grubbs_math import surviving_range, survivors
 
 
 @pytest.mark.parametrize("order", ["store", "amount"])
@@ -23,3 +25,19 @@ def test_counting_before_the_shuffle_finds_the_same_fences_however_rows_lie(spar
             found = grubbs_fences(rows, ["store"], columns, clustered=clustered).collect()
             assert sorted(found) == sorted(expected.collect())
     assert len(found) == 11 and any(row.n_outliers for row in found)
+
+
+@pytest.mark.filterwarnings("error")
+def test_series_tested_together_keep_what_each_keeps_alone():
+    rng = np.random.default_rng(1)
+    samples = [np.round(rng.standard_t(2, size), 1) for size in rng.integers(1, 80, 300)]
+    samples += map(np.array, ([0.0] * 5, [0.1] * 7, [0.0, 1.0], [1e300, -1e300, *range(30)]))
+    weights = [rng.integers(1, 4, len(sample)) for sample in samples]
+    expected = []
+    for sample, counts in zip(samples, weights):
+        distinct, places = np.unique(sample, return_inverse=True)
+        kept = distinct[surviving_range(distinct, np.bincount(places, counts), 0.05)]
+        expected += np.isin(sample, kept).tolist()
+    series = np.repeat(range(len(samples)), list(map(len, samples)))
+    found = survivors(series, np.concatenate(samples), np.concatenate(weights), 0.05)
+    assert found.tolist() == expected and not all(expected)
