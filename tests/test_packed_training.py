@@ -136,3 +136,9 @@ def test_the_histograms_of_a_forest_do_not_pile_up_on_disk(spark, train):
     while (left := shuffle_files() - before) and time.monotonic() < deadline:
         time.sleep(0.2)
     assert not left
+
+
+def test_packed_rows_have_no_second_copy_in_a_shuffle(train, capsys):
+    train.binned(UNSAMPLED.max_bins).blocks.explain()
+    plan = capsys.readouterr().out
+    assert "InMemoryRelation" in plan and "MapInArrow" in plan and "Exchange" not in plan
