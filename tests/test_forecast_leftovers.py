@@ -14,3 +14,10 @@ def test_a_blend_frees_the_predictions_of_its_members(spark, sample_dir):
     assert len(scratch_tables(spark) - before) == 1
     n_days = read_table(spark, sample_dir, "future_days").count()
     assert [row.n_members for row in forecast.collect()] == [2] * n_days
+
+
+def test_trials_of_blend_sizes_keep_only_their_scores(spark, sample_dir):
+    before = scratch_tables(spark)
+    trials = forecasting.ensemble_size_trials(spark, sample_dir, budget=STUMPS)
+    assert len(scratch_tables(spark) - before) == 1
+    assert sorted(row.n_top for row in trials.collect()) == [1, 2]
