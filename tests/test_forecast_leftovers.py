@@ -21,3 +21,11 @@ def test_trials_of_blend_sizes_keep_only_their_scores(spark, sample_dir):
     trials = forecasting.ensemble_size_trials(spark, sample_dir, budget=STUMPS)
     assert len(scratch_tables(spark) - before) == 1
     assert sorted(row.n_top for row in trials.collect()) == [1, 2]
+
+
+def test_a_revised_plan_keeps_only_its_forecast(spark, sample_dir):
+    plan, before = read_table(spark, sample_dir, "future_days"), scratch_tables(spark)
+    forecast = forecasting.forecast_revised_plan(spark, sample_dir, plan, budget=STUMPS)
+    assert len(scratch_tables(spark) - before) == 1
+    moves = [(row.inputs_changed, row.new_sales - row.old_sales) for row in forecast.collect()]
+    assert moves == [(False, 0)] * plan.count()
