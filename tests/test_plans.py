@@ -10,7 +10,7 @@ from tillcast.features.panel import ChainTables
 from tillcast.features.storage import open_matrix
 from tillcast.models.blending import usable_predictions
 from tillcast.operators.skew import HotKeys
-from tillcast.plans import features, outliers, quality, scoring, series
+from tillcast.plans import features, inspection, outliers, quality, scoring, series
 from tillcast.settings import DEFAULT_SETTINGS
 from tillcast.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def test_only_the_last_step_of_the_matrix_copies_each_figure_of_a_store(spark, s
     with configured(spark, {"spark.sql.debug.maxToStringFields": "100"}):
         plan = plan_of(assemble_matrix(tables, dictionary, DEFAULT_SETTINGS, HotKeys({}, {})))
     assert len(re.findall(r"Project .*avg_promo_sales", plan)) == 1
+
+
+def test_drift_groups_rows_by_store_and_not_by_all_its_figures(spark, sample_dir, plan_of):
+    plan = plan_of(inspection._input_counts(open_matrix(spark, sample_dir)))
+    assert "keys=[split, store]" in plan and not re.search(r"keys=\[[^]]*avg_sales", plan)

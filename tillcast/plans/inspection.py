@@ -62,12 +62,17 @@ def _input_counts(matrix: StoredMatrix) -> DataFrame:
     def values(names: list[str]) -> dict:
         return {name: finite(F.col(name).cast("double")) for name in names}
 
-    parts, others = [], matrix.inputs
-    for kind in (CONSTANT_PER_STORE, CALENDAR_INPUTS):
-        names = [name for name in others if name in kind]
-        others = [name for name in others if name not in kind]
-        combinations = matrix.rows.groupBy("split", *names).count()
-        parts.append(value_counts(combinations, ["split"], values(names), weight="count"))
+    of_store = [name for name in matrix.inputs if name in CONSTANT_PER_STORE]
+    of_date = [name for name in matrix.inputs if name in CALENDAR_INPUTS]
+    others = [name for name in matrix.inputs if name not in of_store + of_date]
+    stores = matrix.rows.groupBy("split", "store").agg(
+        F.count("*").alias("count"), *[F.any_value(name).alias(name) for name in of_store]
+    )
+    dates = matrix.rows.groupBy("split", *of_date).count()
+    parts = [
+        value_counts(combinations, ["split"], values(names), weight="count")
+        for combinations, names in ((stores, of_store), (dates, of_date))
+    ]
     return stack([*parts, value_counts(matrix.rows, ["split"], values(others))])
 
 
