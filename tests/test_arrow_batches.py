@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillcast.features import storage
 from tillcast.models import linear
 
 BYTE_LIMIT, NONE = "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)
@@ -28,3 +29,9 @@ def test_least_squares_lifts_the_byte_limit_only_for_its_scan(spark, limits_duri
     model = linear.fit_least_squares(rows, ["x"])
     assert (model.weights["x"], model.intercept) == pytest.approx((3, 1))
     assert limits == [NONE] and spark.conf.get(BYTE_LIMIT) != NONE
+
+
+def test_a_build_lifts_the_byte_limit_for_its_census(spark, awkward_dir, tmp_path, limits_during):
+    limits = limits_during(storage, "count_outliers")
+    assert not storage.open_matrix(spark, awkward_dir, tmp_path).census().isEmpty()
+    assert limits == [NONE] and spark.conf.get(BYTE_LIMIT) != NONE
