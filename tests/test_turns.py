@@ -23,3 +23,11 @@ def test_a_matrix_written_in_turns_is_whole(spark, awkward_dir, tmp_path, monkey
         stores_by_write[write].update(pq.read_table(path, columns=["store"])["store"].to_pylist())
     assert len(stores_by_write) == 3
     assert sum(map(len, stores_by_write.values())) == matrix.rows.select("store").distinct().count()
+
+
+def test_later_turns_take_fewer_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ROWS_PER_TURN", 10)
+    stored = folders.materialize_in_turns(spark.range(0, 9000, 1, 1), "id", 9000, f"{tmp_path}/ids")
+    assert sorted(row.id for row in stored.collect()) == list(range(9000))
+    files = sorted(tmp_path.rglob("*.parquet"), key=lambda path: path.stat().st_mtime_ns)
+    assert [round(pq.read_metadata(path).num_rows, -3) for path in files] == [4000, 3000, 2000]
