@@ -37,6 +37,11 @@ def test_the_repair_shuffles_the_history_for_one_table_at_a_time(repair_plans):
     assert max(plan.count("REPARTITION_BY_COL") for plan in repair_plans) == 1
 
 
+def test_medians_are_gathered_in_one_pass_over_sorted_rows(repair_plans):
+    (plan,) = (plan for plan in repair_plans if "collect_list" in plan)
+    assert re.findall(r"\w+Aggregate", plan) == ["SortAggregate"] and plan.count("Sort [") == 1
+
+
 def test_values_that_repeat_from_store_to_store_take_little_room(spark, tmp_path):
     n_days, n_stores = 1000, 500
     weather = (F.hash(F.col("id") % n_days) % 100 / 10).alias("max_temperature_c")

@@ -78,3 +78,14 @@ def test_strict_mode_also_refuses_a_faulty_stored_matrix(spark, awkward_dir, job
 def test_the_rows_are_stored_with_the_tighter_codec(spark, awkward_dir):
     files = Path(open_matrix(spark, awkward_dir).folder, "rows").rglob("*.parquet")
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
+def test_inputs_are_stored_without_statistics_and_can_still_be_filtered(spark, awkward_dir):
+    matrix = open_matrix(spark, awkward_dir)
+    for path in Path(matrix.folder, "rows").rglob("*.parquet"):
+        chunks = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+        described = {chunk["path_in_schema"] for chunk in chunks if chunk["is_stats_set"]}
+        assert {"id", "store", "sale_date"} <= described and described.isdisjoint(INPUTS)
+    weekdays = Counter(row.day_of_week for row in matrix.rows.collect())
+    assert matrix.rows.where("day_of_week = 6").count() == weekdays[6] > 0
+    assert matrix.rows.where("day_of_week IS NULL").count() == weekdays[None] > 0
