@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import configured, frame
+from tillcast.operators import grubbs
 from tillcast.operators.grubbs import grubbs_fences
 from tillcast.operators.grubbs_math import surviving_range, survivors
 
@@ -41,3 +42,21 @@ def test_series_tested_together_keep_what_each_keeps_alone():
     series = np.repeat(range(len(samples)), list(map(len, samples)))
     found = survivors(series, np.concatenate(samples), np.concatenate(weights), 0.05)
     assert found.tolist() == expected and not all(expected)
+
+
+def test_many_stores_are_tested_in_a_few_calls(spark, monkeypatch):
+    n_stores, n_days, n_calls = 300, 40, spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        n_calls.add(1)
+        return survivors(*arguments)
+
+    monkeypatch.setattr(grubbs, "survivors", counted)
+    days = [(store, day) for store in range(n_stores) for day in range(n_days)]
+    values = [(store, store + (day % 3 if day else 99), day % 2) for store, day in days]
+    rows = frame(spark, "store INT, amount INT, promo INT", values)
+    found = grubbs_fences(rows, ["store"], ["amount", "promo"], clustered=True).collect()
+    amounts = [(store, "amount", store, store + 2, 1) for store in range(n_stores)]
+    promos = [(store, "promo", 0, 1, 0) for store in range(n_stores)]
+    assert sorted(found) == sorted(amounts + promos)
+    assert 0 < n_calls.value < 10
